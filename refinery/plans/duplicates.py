@@ -43,7 +43,8 @@ def film_clusters(deliveries: DataFrame) -> DataFrame:
     title = F.lower(F.trim("movies.Title"))
     day = F.substring("movies.ReleaseDate", 1, 10)
     traits = F.array(
-        F.when(image != "", F.array(image)), F.when((title != "") & (day != ""), F.array(title, day))
+        F.when(image != "", F.array(image)),
+        F.when((title != "") & (day != ""), F.array(title, day)),
     )
     listings = stage(
         deliveries.where(F.col("movies.Id").isNotNull())

@@ -21,12 +21,15 @@ def field_profile(rows: DataFrame) -> DataFrame:
 
     The range of a text or list is that of its length.
     """
-    values = F.inline(F.array(*map(_profiled, rows.schema["movies"].dataType)))
+    record = rows.schema["movies"].dataType
+    values = F.inline(F.array(*map(_profiled, record)))
+    every_field = rows.sparkSession.tvf.explode(F.lit(record.names)).toDF("field")
     count, absent = F.col("count"), F.col("token").isNull()
     return (
         rows.select(values)
         .groupBy("field", "token", "measure", "empty")
         .count()
+        .unionByName(every_field, allowMissingColumns=True)
         .groupBy("field")
         .agg(
             total(F.when(absent, count)).alias("null_count"),
@@ -102,7 +105,7 @@ def failure_alerts(
     baseline_days: int = 7,
     factor: Fraction = Fraction(3, 2),
 ) -> DataFrame:
-    """Each arrival day's share of failing deliveries, and whether it jumped above the days before."""
+    """Each arrival day's share of failing deliveries, with an alert if it has jumped."""
     day = utc_day("arrived_at").alias("arrival_day")
     days = (
         distinct_deliveries(deliveries, day, QualityRule.on_records(floor).failing.alias("fails"))

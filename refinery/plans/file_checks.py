@@ -94,7 +94,9 @@ def field_types(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     filled = F.sum(F.when(F.col("type").isNotNull(), F.col("count")).otherwise(0))
-    return counts.groupBy("field").agg(common.alias("inferred_type"), filled.alias("filled_records"))
+    return counts.groupBy("field").agg(
+        common.alias("inferred_type"), filled.alias("filled_records")
+    )
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -120,7 +122,10 @@ def cast_numbers(files: DataFrame) -> DataFrame:
     """Each record's numbers in silver's types, even from text or fractions, and how many failed."""
     record = F.col("record")
     names = {field: "movie_id" if field == "Id" else field for field in _NUMBER_FIELDS}
-    casts = {name: loose_number(record[field], field in WHOLE_FIELDS) for field, name in names.items()}
+    casts = {
+        name: loose_number(record[field], whole=field in WHOLE_FIELDS)
+        for field, name in names.items()
+    }
     rejected = sum(
         (json_type(record[field]).isNotNull() & F.col(name).isNull()).cast("int")
         for field, name in names.items()

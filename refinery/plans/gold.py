@@ -41,7 +41,8 @@ def language_summary(silver: DataFrame, floor: float = BUDGET_FLOOR) -> DataFram
         F.col("language_code").alias("code"),
         (F.col("lower") / 2 + F.col("upper") / 2).alias("median_runtime"),
     )
-    return figures.join(medians, F.col("language_code").eqNullSafe(F.col("code")), "left").drop("code")
+    same_language = F.col("language_code").eqNullSafe(F.col("code"))
+    return figures.join(medians, same_language, "left").drop("code")
 
 
 def genre_year_rollup(deliveries: DataFrame) -> DataFrame:
@@ -68,8 +69,11 @@ def genre_year_rollup(deliveries: DataFrame) -> DataFrame:
 
     level = F.lit(["genre_year", "genre", "year", "all"])[F.grouping_id().cast("int")]
     measures = ("movies", "budget_sum", "revenue_sum")
-    rollup = cells.cube("genre_id", "release_year").agg(level.alias("level"), *map(subtotal, measures))
-    return rollup.select("level", "genre_id", "release_year", *measures)
+    return (
+        cells.cube("genre_id", "release_year")
+        .agg(level.alias("level"), *map(subtotal, measures))
+        .select("level", "genre_id", "release_year", *measures)
+    )
 
 
 def most_profitable(deliveries: DataFrame, size: int = 10) -> DataFrame:

@@ -17,7 +17,8 @@ def version_history(deliveries: DataFrame) -> DataFrame:
 
     The runs are found on record keys alone. Whole records cross one shuffle, at the end.
     """
-    rows = with_previous(_dated(deliveries, record_key(deliveries)), ["Id"], _ORDER, F.col(KEY), "old")
+    rows = _dated(deliveries, record_key(deliveries))
+    rows = with_previous(rows, ["Id"], _ORDER, F.col(KEY), "old")
     starts = ~F.col(KEY).eqNullSafe(F.col("old"))
     rows = rows.select("Id", *_ORDER, starts.cast("int").alias("starts"))
     rows = with_running(rows, ["Id"], _ORDER, F.sum, "starts", "own_version")
@@ -26,6 +27,7 @@ def version_history(deliveries: DataFrame) -> DataFrame:
     own = F.col("own_version")
     rows = rows.withColumn("version", F.explode(F.sequence(own - F.col("starts"), own)))
     inside = F.col("version") == own
+    first = inside & (F.col("starts") == 1)
     versions = (
         rows.where(F.col("version") > 0)
         .groupBy("Id", "version")
@@ -33,7 +35,7 @@ def version_history(deliveries: DataFrame) -> DataFrame:
             F.min(F.when(inside, F.col("exported_at"))).alias("valid_from"),
             F.min(F.when(~inside, F.col("exported_at"))).alias("valid_to"),
             F.count_if(inside).alias("deliveries"),
-            F.min(F.when(inside & (F.col("starts") == 1), F.col("delivery_id"))).alias("delivery_id"),
+            F.min(F.when(first, F.col("delivery_id"))).alias("delivery_id"),
         )
     )
     records = deliveries.select("delivery_id", "movies").dropDuplicates(["delivery_id"])
@@ -54,9 +56,8 @@ def field_changes(deliveries: DataFrame) -> DataFrame:
         rows.where(F.col("old").isNotNull())
         .withColumn("change", F.explode(F.array(*map(change, MEASURES))))
         .where(F.col("change").isNotNull())
-        .select(
-            "delivery_id", "change.field", "Id", "exported_at", "change.old_value", "change.new_value"
-        )
+        .select("*", "change.*")
+        .select("delivery_id", "field", "Id", "exported_at", "old_value", "new_value")
     )
 
 
@@ -66,9 +67,10 @@ def best_rows(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
     `older_fields` counts the fields that the movie's very latest delivery could not supply.
     """
     record, runtime = F.col("movies"), int32("movies.RunTime")
+    title, language = record["Title"], record["OriginalLanguage"]
     usable = {
-        "Title": F.when(has_text(record["Title"]), record["Title"]),
-        "OriginalLanguage": F.when(has_text(record["OriginalLanguage"]), record["OriginalLanguage"]),
+        "Title": F.when(has_text(title), title),
+        "OriginalLanguage": F.when(has_text(language), language),
         "RunTime": F.when(runtime > 0, runtime),
         "Budget": F.when(record["Budget"] >= floor, record["Budget"]),
         "Revenue": F.when(record["Revenue"] > 0, record["Revenue"]),

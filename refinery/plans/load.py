@@ -1,32 +1,43 @@
 """The bronze-to-silver run: load the clean records, then repair and load the failing ones."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from uuid import uuid4
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.functions.fields import silver_fields
 from refinery.operators.records import flatten, repair, split_by_rule, with_status
 from refinery.plans.statuses import advance, load_outcome
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED
+from refinery.sources.scratch import scratch_scope
 from refinery.sources.zones import Zones
 
+_FIRST_STEP = "-clean"
+
+
+def new_run_id() -> str:
+    """An id that sorts after those of earlier runs."""
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+
 
 @dataclass(frozen=True)
 class SilverLoad:
     """One run of four steps. Each step is a single write and returns the rows that it wrote.
 
     Writes are labelled with the `run_id`, and a table skips a label that it already has. So a run
-    that stopped anywhere is resumed by running it again under the same id, and no progress is
+    that stopped anywhere is finished by running it again under the same id, and no progress is
     kept outside the tables themselves. Silver is always written before bronze says so.
 
     `silver_mode` is how the clean rows are written: 'overwrite' starts silver afresh, 'append'
-    adds to it. `unique` promises that bronze holds each record once, as it does after an ingest.
+    adds to it. `unique` promises that bronze holds each record once, as it does after an ingest;
+    no step then needs a shuffle.
     """
 
     zones: Zones
-    run_id: str = field(default_factory=lambda: uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     floor: float = BUDGET_FLOOR
     silver_mode: str = "overwrite"
     unique: bool = False
@@ -38,27 +49,40 @@ class SilverLoad:
     def run(self) -> list[DataFrame]:
         return [step() for step in self.steps]
 
+    def resumed(self) -> Self:
+        """This load under the id of the last run that wrote to silver, if there was one."""
+        label = self.zones.silver.last_label(f"*{_FIRST_STEP}")
+        return replace(self, run_id=label.removesuffix(_FIRST_STEP)) if label else self
+
     def load_clean(self) -> DataFrame:
         """Write the new records that pass the quality rule to silver."""
-        new = flatten(with_status(self.zones.bronze.by_name(), NEW))
+        new = self._flat(with_status(self.zones.bronze.by_name(), NEW), typed=True)
         clean = split_by_rule(new, self.floor).clean
-        label = f"{self.run_id}-clean"
+        label = self.run_id + _FIRST_STEP
         return self.zones.silver.write(clean, ["movies"], self.silver_mode, label=label)
 
     def mark_checked(self) -> DataFrame:
         """Merge 'loaded' for the clean new records and 'quarantined' for the failing ones."""
-        bronze = self.zones.bronze
-        checked = advance(bronze.read(), NEW, load_outcome(self.floor), self.unique)
-        return bronze.overwrite(checked, label=f"{self.run_id}-checked")
+        return self._mark(NEW, load_outcome(self.floor), f"{self.run_id}-checked")
 
     def load_repaired(self) -> DataFrame:
         """Repair all quarantined records and append them to silver."""
-        quarantined = flatten(with_status(self.zones.bronze.read(), QUARANTINED), typed=False)
+        quarantined = self._flat(with_status(self.zones.bronze.read(), QUARANTINED), typed=False)
         repaired = repair(quarantined, self.floor)
         return self.zones.silver.write(repaired, ["movies"], label=f"{self.run_id}-repaired")
 
     def mark_repaired(self) -> DataFrame:
         """Merge 'loaded' for the repaired records."""
+        return self._mark(QUARANTINED, F.lit(LOADED), f"{self.run_id}-repaired")
+
+    @scratch_scope()
+    def _mark(self, current: str, following: Column, label: str) -> DataFrame:
         bronze = self.zones.bronze
-        loaded = advance(bronze.read(), QUARANTINED, F.lit(LOADED), self.unique)
-        return bronze.overwrite(loaded, label=f"{self.run_id}-repaired")
+        # Preparing a merge already scans bronze, so look for the label first.
+        if (earlier := bronze.written(label)) is not None:
+            return earlier
+        marked = advance(bronze.read(), current, following, self.unique)
+        return bronze.overwrite(marked, label=label)
+
+    def _flat(self, rows: DataFrame, typed: bool) -> DataFrame:
+        return rows.select("movies", *silver_fields(typed)) if self.unique else flatten(rows, typed)

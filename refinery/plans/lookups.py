@@ -1,6 +1,6 @@
 """The genre and language lookups, and the tables that refer to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import has_text
@@ -15,15 +15,20 @@ from refinery.sources.table import Table
 LANGUAGE = "Originallanguage"
 
 
-def genre_entries(rows: DataFrame, *columns: str) -> DataFrame:
-    """The id and name of each entry of the genre lists that has an id and a non-empty name."""
-    entries = rows.select(F.inline("movies.genres"), *columns).select("id", "name", *columns)
-    return entries.where(F.col("id").isNotNull() & (F.col("name") != ""))
+def is_named_genre(genre: Column) -> Column:
+    """True for an entry of a genre list that has an id and a non-empty name."""
+    return genre["id"].isNotNull() & (genre["name"] != "")
 
 
-def languages(rows: DataFrame, *columns: str) -> DataFrame:
+def genre_entries(rows: DataFrame) -> DataFrame:
+    """The id and name of each named entry of the records' genre lists."""
+    entries = rows.select(F.explode("movies.genres").alias("genre"))
+    return entries.where(is_named_genre(F.col("genre"))).select("genre.id", "genre.name")
+
+
+def languages(rows: DataFrame) -> DataFrame:
     """The language of each record that has one. Spark finds the field whatever its case."""
-    return rows.select(f"movies.{LANGUAGE}", *columns).where(F.col(LANGUAGE).isNotNull())
+    return rows.select(f"movies.{LANGUAGE}").where(F.col(LANGUAGE).isNotNull())
 
 
 def genre_lookup(rows: DataFrame) -> DataFrame:
@@ -62,6 +67,13 @@ def extend_languages(bronze: DataFrame, table: Table) -> DataFrame:
     return table.write(unseen_languages(languages(bronze).distinct(), table.read()))
 
 
+def extend_genres(bronze: DataFrame, table: Table) -> DataFrame:
+    """Append bronze's unseen pairs of genre id and name to the lookup and return them."""
+    found = genre_lookup(bronze)
+    table.create(found.schema)
+    return table.write(found.join(table.read(), ["id", "name"], "left_anti"))
+
+
 def usual_genre_names(rows: DataFrame) -> DataFrame:
     """Each genre id's most used non-blank name, and how many `variants` of it there are."""
     return most_frequent(genre_entries(rows).where(has_text(F.col("name"))), "id", "name")
@@ -72,8 +84,8 @@ def upsert_genres(bronze: DataFrame, table: Table) -> DataFrame:
 
     The spelling that bronze uses most wins. Genres that bronze no longer has are kept.
     """
-    stored = table.read().groupBy("id").agg(F.min("name").alias("first"), F.max("name").alias("last"))
     name, first = F.col("name"), F.col("first")
+    stored = table.read().groupBy("id").agg(F.min(name).alias("first"), F.max(name).alias("last"))
     action = (
         F.when(name.isNull(), "kept")
         .when(first.isNull(), "inserted")

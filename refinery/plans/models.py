@@ -57,9 +57,12 @@ def estimate_budgets(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> Data
     estimate = F.lit(float(floor))
     if count:
         hashing = HashingTF(inputCol="categories", outputCol="hashed", numFeatures=CATEGORY_BUCKETS)
-        movies = hashing.transform(movies).withColumn("clues", array_to_vector("clues"))
-        movies = VectorAssembler(inputCols=["clues", "hashed"], outputCol="features").transform(movies)
-        ridge = LinearRegression(solver="normal", regParam=PRIOR_MOVIES / count, standardization=False)
+        assembler = VectorAssembler(inputCols=["clues", "hashed"], outputCol="features")
+        movies = movies.withColumn("clues", array_to_vector("clues"))
+        movies = assembler.transform(hashing.transform(movies))
+        ridge = LinearRegression(
+            solver="normal", regParam=PRIOR_MOVIES / count, standardization=False
+        )
         model = ridge.fit(movies.where(training).withColumn("label", F.log("Budget")))
         movies = model.transform(movies)
         estimate = F.greatest(estimate, F.exp(F.least("prediction", F.lit(math.log(largest)))))
@@ -120,7 +123,7 @@ def suggest_genres(deliveries: DataFrame) -> DataFrame:
 
 
 def segment_movies(deliveries: DataFrame, segments: int = 6) -> DataFrame:
-    """Group the earning movies by k-means on their standardised log budget, takings and run time."""
+    """Group the earning movies by k-means on standardised log budget, takings and run time."""
     movies = stage(earning_movies(deliveries)).rows
     count, point, _ = _standardised(movies)
     if count:
@@ -172,7 +175,7 @@ def _standardised(movies: DataFrame) -> tuple[int, list[Column], np.ndarray]:
     ).first()
     covariance = np.nan_to_num(np.array(covariance, dtype=float))
     # Adding up equal values can leave a variance of rounding noise.
-    scales = [1 / math.sqrt(variance) if variance > 1e-24 else 0.0 for variance in covariance.diagonal()]
+    scales = [variance**-0.5 if variance > 1e-24 else 0.0 for variance in covariance.diagonal()]
     point = [(log - (mean or 0.0)) * scale for log, mean, scale in zip(logs, means, scales)]
     return count, point, covariance * np.outer(scales, scales)
 

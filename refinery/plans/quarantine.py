@@ -74,7 +74,8 @@ def repair_and_recheck(
 
     values = QualityRule.on_records(floor).repairs(only_failing=True)
     recheck = QualityRule(values["RunTime"], values["Budget"], floor)
-    zones.bronze.overwrite(advance(bronze, QUARANTINED, F.when(recheck.clean, LOADED)), label=run_id)
+    marked = advance(bronze, QUARANTINED, F.when(recheck.clean, LOADED))
+    zones.bronze.overwrite(marked, label=run_id)
     return checked
 
 

@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators.records import with_status
+from refinery.functions.fields import silver_fields
+from refinery.operators.records import clean_or_repaired, stamp, with_status
 from refinery.plans.bronze import ingest
 from refinery.plans.load import SilverLoad
 from refinery.plans.lookups import genre_lookup, language_lookup
+from refinery.plans.statuses import final_status
 from refinery.schema import BUDGET_FLOOR, FILE_MARKER, NEW, QUARANTINED
 from refinery.session import side_by_side
-from refinery.sources.landing import read_records
+from refinery.sources.landing import read_inferred_records, read_records
 from refinery.sources.zones import Zones
 
 log = logging.getLogger(__name__)
@@ -35,11 +37,17 @@ def refine_folder(
     spark: SparkSession,
     landing: str,
     base: str,
+    *,
     floor: float = BUDGET_FLOOR,
     database: str | None = None,
+    infer_schema: bool = False,
 ) -> Refresh:
-    """Refine the JSON files of a landing folder into the zones under a base folder."""
-    refresh = refine_records(read_records(spark, landing), Zones(spark, base, database), floor)
+    """Refine the JSON files of a landing folder into the zones under a base folder.
+
+    With `infer_schema`, undeclared fields ride along in bronze and tell records apart.
+    """
+    records = (read_inferred_records if infer_schema else read_records)(spark, landing)
+    refresh = refine_records(records, Zones(spark, base, database), floor)
     if refresh.bronze.isEmpty():
         log.warning("no file in %s with %r in its name holds a record", landing, FILE_MARKER)
     return refresh
@@ -62,6 +70,23 @@ def refine_records(records: DataFrame, zones: Zones, floor: float = BUDGET_FLOOR
     return Refresh(bronze, zones.silver.read(), genres, languages, clean, quarantined)
 
 
+def refine_in_one_pass(records: DataFrame, zones: Zones, floor: float = BUDGET_FLOOR) -> None:
+    """Store the same four tables as `refine_records`, writing bronze once instead of three times.
+
+    In a full refresh a record's final status follows from the record alone. The price is that
+    bronze never shows 'quarantined', and that a stopped run must start over.
+    """
+    settled = stamp(records.select("movies").distinct()).withColumn("status", final_status(floor))
+    bronze = zones.bronze.overwrite(settled, replace_schema=True)
+    silver = clean_or_repaired(bronze.select(*silver_fields()), floor)
+    side_by_side(
+        zones.spark,
+        lambda: zones.silver.overwrite(silver, exclude=["repaired"]),
+        lambda: zones.genres.overwrite(genre_lookup(bronze)),
+        lambda: zones.languages.overwrite(language_lookup(bronze)),
+    )
+
+
 def stage_counts(records: DataFrame, refresh: Refresh) -> DataFrame:
     """The row counts that an operator checks after a refresh; bronze = silver + left_new."""
     stages = {

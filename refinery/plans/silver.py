@@ -7,7 +7,8 @@ from refinery.functions.fields import int32, silver_fields, utc_day
 from refinery.functions.identity import KEY, record_key
 from refinery.functions.quality import QualityRule
 from refinery.operators.lookup import lookup
-from refinery.operators.records import clean_or_repaired, flatten, latest_records
+from refinery.operators.records import clean_or_repaired, flatten, latest_records, with_status
+from refinery.plans.statuses import final_status, set_status
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, SILVER_COLUMNS
 from refinery.sources.location import Location
 from refinery.sources.scratch import Stored, stage
@@ -43,11 +44,23 @@ def replay_bronze(zones: Zones, floor: float) -> DataFrame:
     bronze = zones.bronze.read()
     rows = clean_or_repaired(flatten(bronze), floor).drop("movies")
     zones.silver.overwrite(rows, exclude=["repaired"])
-    status = F.when(QualityRule.on_records(floor).undecided, NEW).otherwise(LOADED)
-    zones.bronze.overwrite(bronze.withColumn("status", status))
+    zones.bronze.overwrite(bronze.withColumn("status", final_status(floor)))
     return rows
 
 
+def requeue_lost(zones: Zones, floor: float = BUDGET_FLOOR) -> DataFrame:
+    """Set the loaded records whose row is not in silver back to 'new', and return bronze.
+
+    The next load in append mode then restores them.
+    """
+    row = F.struct(*SILVER_COLUMNS).alias("row")
+    loaded = with_status(zones.bronze.read(), LOADED)
+    expected = clean_or_repaired(loaded.select("movies", *silver_fields()), floor)
+    present = zones.silver.read().select(row, F.lit(True).alias("present")).distinct()
+    lost = lookup(expected.select("movies", row), present, "row").where("present IS NULL")
+    return set_status(zones.bronze, lost, NEW)
+
+
 def load_export_days(deliveries: DataFrame, path: str, floor: float = BUDGET_FLOOR) -> DataFrame:
     """Add clean deliveries to a table with a folder per export day, and return that table.
 
@@ -57,7 +70,7 @@ def load_export_days(deliveries: DataFrame, path: str, floor: float = BUDGET_FLO
     spark = deliveries.sparkSession
     clean = deliveries.where(QualityRule.on_records(floor).clean).dropna(subset="exported_at")
     day = utc_day("exported_at").alias("export_day")
-    rows = clean.select(record_key(clean), *silver_fields(), day).distinct()
+    rows = clean.select("movies", record_key(clean), day).dropDuplicates([KEY, "export_day"])
     reader = spark.read.schema(rows.schema)
 
     if Location(spark, path).exists():

@@ -13,9 +13,11 @@ from refinery.functions.quality import QualityRule
 from refinery.operators.lookup import lookup
 from refinery.operators.merge import merge_by_record, share_flags
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED
+from refinery.sources.scratch import scratch_scope
 from refinery.sources.table import Table
 
 
+@scratch_scope()
 def set_status(bronze: Table, records: DataFrame, status: str) -> DataFrame:
     """Merge a status into every bronze row whose record is among the given ones."""
     source = records.select("movies", F.lit(status).alias("status"))
@@ -34,8 +36,10 @@ def advance(bronze: DataFrame, current: str, following: Column, unique: bool = F
     if unique:
         flagged = bronze.withColumn("due", due)
     else:
-        flagged = share_flags(bronze, {"due": due}, only=(status != current) & (status != following))
-    return flagged.withColumn("status", F.when(F.col("due"), following).otherwise(status)).drop("due")
+        in_doubt = (status != current) & (status != following)
+        flagged = share_flags(bronze, {"due": due}, only=in_doubt)
+    moved = F.when(F.col("due"), following).otherwise(status)
+    return flagged.withColumn("status", moved).drop("due")
 
 
 def load_outcome(floor: float = BUDGET_FLOOR) -> Column:
@@ -44,6 +48,11 @@ def load_outcome(floor: float = BUDGET_FLOOR) -> Column:
     return F.when(rule.clean, LOADED).when(rule.failing, QUARANTINED)
 
 
+def final_status(floor: float = BUDGET_FLOOR) -> Column:
+    """The status that a new record has after both the load and the repair."""
+    return F.when(QualityRule.on_records(floor).undecided, NEW).otherwise(LOADED)
+
+
 def trace_statuses(bronze: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
     """Add status_after_load and status_after_repair: a run's three merges, done as one."""
     status, outcome = F.col("status"), load_outcome(floor)
@@ -64,7 +73,8 @@ def settle(bronze: Table, floor: float = BUDGET_FLOOR) -> DataFrame:
     """Store the statuses that a whole run leaves, in one rewrite, and return their trace."""
     before = bronze.read()
     trace = trace_statuses(before, floor)
-    bronze.overwrite(trace.withColumn("status", F.col("status_after_repair")).select(before.columns))
+    after = trace.withColumn("status", F.col("status_after_repair"))
+    bronze.overwrite(after.select(before.columns))
     return trace
 
 

@@ -39,9 +39,9 @@ def backlog_by_day(bronze: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
         F.count_if(~status.isin(*known)).alias("other_rows"),
         F.count_if((status == NEW) & QualityRule.on_records(floor).undecided).alias("stuck_rows"),
     )
+    open_rows = F.col("new_rows") + F.col("quarantined_rows")
     # The window sees one row per calendar day, however large bronze is.
-    backlog = F.sum(F.col("new_rows") + F.col("quarantined_rows")).over(Window.orderBy("ingestdate"))
-    return days.withColumn("open_to_date", backlog)
+    return days.withColumn("open_to_date", F.sum(open_rows).over(Window.orderBy("ingestdate")))
 
 
 def floor_scenarios(
@@ -94,7 +94,9 @@ def reconcile(bronze: DataFrame, silver: DataFrame, floor: float = BUDGET_FLOOR)
     )
 
 
-def silver_checks(silver: DataFrame, languages: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
+def silver_checks(
+    silver: DataFrame, languages: DataFrame, floor: float = BUDGET_FLOOR
+) -> DataFrame:
     """The checks that silver should pass before it is published, with their violations.
 
     Silver is read once and rolled up from distinct rows to movie ids to totals.
@@ -115,8 +117,13 @@ def silver_checks(silver: DataFrame, languages: DataFrame, floor: float = BUDGET
     checks = by_id | {name: F.col(name) for name in by_row}
     return (
         rows.groupBy("movie_id")
-        .agg(F.sum(copies).alias("copies"), *[F.sum(v).alias(name) for name, v in by_row.items()])
-        .agg(total(copies).alias("total_rows"), *[total(v).alias(name) for name, v in checks.items()])
+        .agg(*_totals(copies=copies, **by_row))
+        .agg(*_totals(total_rows=copies, **checks))
         .unpivot("total_rows", list(checks), "check_name", "violations")
-        .select("check_name", "violations", "total_rows", (F.col("violations") == 0).alias("passed"))
+        .select("check_name", "violations", "total_rows")
+        .withColumn("passed", F.col("violations") == 0)
     )
+
+
+def _totals(**amounts: Column) -> list[Column]:
+    return [total(amount).alias(name) for name, amount in amounts.items()]

@@ -13,7 +13,7 @@ CANDIDATE_FLOORS = (1, 100_000, 500_000, 1_000_000, 5_000_000)
 
 
 def repair_impact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many good budgets the standard repair would overwrite, and how many bad run times load."""
+    """The good budgets that the standard repair would overwrite, and the bad run times it keeps."""
     return zone_checks.repair_impact(read_dataset(spark, data_dir, "stored_bronze"))
 
 
@@ -139,10 +139,10 @@ UPLOADER_QUALITY_SCORECARD_SQL = f"""
     SELECT uploader, count(*) AS deliveries, count(*) FILTER {sql.CLEAN} AS clean,
            count(*) FILTER {sql.FAILING} AS failing, count(*) FILTER {sql.UNDECIDED} AS undecided,
            failing / deliveries AS failing_share,
-           count(*) FILTER (movies IS NOT NULL AND sending > 1) AS resent,
+           count(*) FILTER (movies IS NOT NULL AND nth > 1) AS resent,
            count(*) FILTER (epoch_us(arrived_at) - epoch_us(exported_at) > 86400000000) AS late
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY movies ORDER BY arrived_at, delivery_id) AS sending
+        SELECT *, row_number() OVER (PARTITION BY movies ORDER BY arrived_at, delivery_id) AS nth
         FROM {sql.DELIVERIES})
     GROUP BY uploader"""
 

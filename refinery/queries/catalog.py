@@ -39,7 +39,7 @@ REGISTER_ZONE_TABLES_SQL = " UNION ALL ".join(
 
 
 def silver_distinct_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the registered silver table by SQL which languages it holds, and how many rows of each."""
+    """Ask the registered silver table by SQL for its languages and their row counts."""
     trial_zones(spark, data_dir, "silver")
     return spark.sql(
         "SELECT OriginalLanguage, count(*) AS row_count FROM movie_silver GROUP BY OriginalLanguage"

@@ -35,5 +35,17 @@ def records_with_status(status: str) -> str:
     return f"(SELECT DISTINCT movies FROM stored_bronze WHERE status = '{status}')"
 
 
+def loaded_and_repaired(bronze: str) -> str:
+    """The rows that one load and repair of a bronze table give."""
+    records = f"""(
+        SELECT movies, bool_or(status = 'new') AS is_new, bool_or(status = 'quarantined') AS is_held
+        FROM {bronze} GROUP BY movies)"""
+    return f"""
+        SELECT {silver_columns()} FROM {records} WHERE is_new AND {CLEAN}
+        UNION ALL
+        SELECT {repaired_columns()} FROM {records}
+        WHERE (is_new AND {CLEAN}) IS NOT TRUE AND (is_held OR is_new AND {FAILING})"""
+
+
 def utc_date(column: str) -> str:
     return f"make_timestamp(epoch_us({column}))::DATE"

@@ -33,7 +33,7 @@ _TOTALS = "count(*) AS movies, sum(Budget) AS budget_sum, sum(takings) AS revenu
 GOLD_GENRE_YEAR_ROLLUP_SQL = f"""
     WITH films AS (
         SELECT {sql.GENRE_IDS} AS ids, movies.Budget, greatest(movies.Revenue, 0) AS takings,
-               TRY_CAST(regexp_extract(movies.ReleaseDate, '^[0-9]{{4}}') AS INTEGER) AS release_year
+               TRY_CAST(regexp_extract(movies.ReleaseDate, '^[0-9]{{4}}') AS INT) AS release_year
         FROM {sql.LATEST} WHERE {sql.CLEAN}),
     members AS (SELECT *, unnest(if(len(ids) = 0, [NULL], ids)) AS genre_id FROM films)
     SELECT 'genre_year' AS level, genre_id, release_year, {_TOTALS} FROM members GROUP BY 2, 3

@@ -8,6 +8,7 @@ from refinery.plans.history import best_rows, field_changes, version_history
 from refinery.queries import common_sql as sql
 from refinery.schema import MEASURES
 from refinery.sources.datasets import read_dataset, trial_zones
+from refinery.sources.scratch import scratch_scope
 
 _DATED = f"""
     FROM {sql.DELIVERIES} WHERE movies.Id IS NOT NULL AND exported_at IS NOT NULL
@@ -16,13 +17,15 @@ _DATED = f"""
 
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each movie's versions with the interval in which each was valid."""
-    history = version_history(read_dataset(spark, data_dir, "movie_raw"))
-    stored = trial_zones(spark, data_dir).table("history").overwrite(history)
+    table = trial_zones(spark, data_dir).table("history")
+    with scratch_scope():
+        stored = table.overwrite(version_history(read_dataset(spark, data_dir, "movie_raw")))
     return stored.select("*", *record_fields(*MEASURES)).drop("movies")
 
 
 MOVIE_VERSION_HISTORY_SQL = f"""
-    WITH flagged AS (SELECT *, movies IS DISTINCT FROM lag(movies) OVER in_order AS starts {_DATED}),
+    WITH flagged AS (
+        SELECT *, movies IS DISTINCT FROM lag(movies) OVER in_order AS starts {_DATED}),
     numbered AS (
         SELECT *, count(*) FILTER (starts) OVER (
             PARTITION BY movies.Id ORDER BY exported_at, delivery_id) AS version

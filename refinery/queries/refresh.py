@@ -5,7 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.plans.refresh import refine_folder, refine_records, row_counts, stage_counts
+from refinery.plans.increment import load_increment
+from refinery.plans.refresh import (
+    refine_folder,
+    refine_in_one_pass,
+    refine_records,
+    row_counts,
+    stage_counts,
+)
 from refinery.queries import common_sql as sql
 from refinery.sources.datasets import read_dataset, trial_landing, trial_zones
 from refinery.sources.scratch import scratch_folder
@@ -41,6 +48,35 @@ REFINE_RAW_WITH_CHECKS_SQL = f"""
     UNION ALL SELECT 'language_lookup', count(DISTINCT movies.OriginalLanguage) FROM bronze"""
 
 
+def refine_raw_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine the delivered records into all zones with one write per table, and return silver."""
+    zones = trial_zones(spark, data_dir)
+    refine_in_one_pass(read_dataset(spark, data_dir, "movie_raw"), zones)
+    return zones.silver.read()
+
+
+REFINE_RAW_IN_ONE_PASS_SQL = f"""
+    WITH bronze AS (SELECT DISTINCT movies FROM movie_raw)
+    SELECT {sql.silver_columns()} FROM bronze WHERE {sql.CLEAN}
+    UNION ALL SELECT {sql.repaired_columns()} FROM bronze WHERE {sql.FAILING}"""
+
+
+def load_nightly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the unseen deliveries to the stored zones, keeping their history, and return silver."""
+    zones = trial_zones(spark, data_dir, *TABLE_NAMES)
+    load_increment(read_dataset(spark, data_dir, "movie_raw"), zones)
+    return zones.silver.read()
+
+
+LOAD_NIGHTLY_INCREMENT_SQL = f"""
+    WITH bronze AS (
+        SELECT movies, status FROM stored_bronze
+        UNION ALL
+        SELECT movies, 'new'
+        FROM (SELECT movies FROM movie_raw EXCEPT SELECT movies FROM stored_bronze))
+    {sql.SILVER_ROWS} UNION ALL {sql.loaded_and_repaired("bronze")}"""
+
+
 def rerun_full_refresh(
     spark: SparkSession, data_dir: str, changed_at: datetime = FOURTH_QUARTER
 ) -> DataFrame:

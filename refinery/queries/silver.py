@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.fields import record_fields
 from refinery.plans.load import SilverLoad
-from refinery.plans.silver import load_export_days, replay_bronze, upsert_latest
+from refinery.plans.silver import load_export_days, replay_bronze, requeue_lost, upsert_latest
 from refinery.queries import common_sql as sql
 from refinery.queries.refresh import FOURTH_QUARTER
 from refinery.sources.datasets import read_dataset, trial_zones
@@ -60,18 +61,11 @@ def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped.load_repaired()
 
     zones = Zones(spark, stopped.zones.base.path)
-    SilverLoad(zones, stopped.run_id).run()
+    SilverLoad(zones).resumed().run()
     return zones.silver.read()
 
 
-RESUME_LOAD_AFTER_STOP_SQL = f"""
-    WITH records AS (
-        SELECT movies, bool_or(status = 'new') AS is_new, bool_or(status = 'quarantined') AS is_held
-        FROM stored_bronze GROUP BY movies)
-    SELECT {sql.silver_columns()} FROM records WHERE is_new AND {sql.CLEAN}
-    UNION ALL
-    SELECT {sql.repaired_columns()} FROM records
-    WHERE (is_new AND {sql.CLEAN}) IS NOT TRUE AND (is_held OR is_new AND {sql.FAILING})"""
+RESUME_LOAD_AFTER_STOP_SQL = sql.loaded_and_repaired("stored_bronze")
 
 
 def upsert_silver_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +101,28 @@ REPLAY_BRONZE_UNDER_NEW_FLOOR_SQL = f"""
     FROM records WHERE {sql.RUNTIME} <= 0 OR movies.Budget < 500000"""
 
 
+def requeue_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the loaded records that silver has lost back to 'new', and return bronze's statuses."""
+    bronze = requeue_lost(trial_zones(spark, data_dir, "bronze", "silver"))
+    return bronze.select(*record_fields("Id"), "ingesttime", "status")
+
+
+REQUEUE_LOST_RECORDS_SQL = f"""
+    WITH loaded AS {sql.records_with_status("loaded")},
+    expected AS (
+        SELECT movies, {sql.silver_columns()} FROM loaded WHERE {sql.CLEAN}
+        UNION ALL SELECT movies, {sql.repaired_columns()} FROM loaded WHERE {sql.FAILING}),
+    lost AS (
+        SELECT movies FROM expected
+        WHERE NOT EXISTS (
+            FROM stored_silver AS silver
+            WHERE silver IS NOT DISTINCT FROM (
+                expected.movie_id, expected.Budget, expected.OriginalLanguage,
+                expected.Revenue, expected.Price, expected.RunTime)))
+    SELECT bronze.movies.Id, ingesttime, if(lost.movies IS NULL, status, 'new') AS status
+    FROM stored_bronze AS bronze LEFT JOIN lost ON bronze.movies = lost.movies"""
+
+
 def backfill_late_days(
     spark: SparkSession, data_dir: str, cutoff: datetime = FOURTH_QUARTER
 ) -> DataFrame:
@@ -125,7 +141,7 @@ def backfill_late_days(
     )
     return (
         after.groupBy("export_day")
-        .agg(F.count("*").alias("rows_after"), F.sum("Budget").alias("budget_sum"))
+        .agg(F.count("*").alias("rows_after"), F.sum("movies.Budget").alias("budget_sum"))
         .join(before.groupBy("export_day").count(), "export_day", "left")
         .withColumns({"rows_before": rows_before, "action": action})
         .select("export_day", "rows_before", "rows_after", "budget_sum", "action")

@@ -10,18 +10,23 @@ from refinery.plans.lookups import LANGUAGE
 from refinery.plans.statuses import with_marks
 from refinery.queries import common_sql as sql
 from refinery.queries.bronze import MERGE_STATUS_MARKS_SQL, bronze_overview, mark_overview
+from refinery.schema import MEASURES
+from refinery.session import settings
 from refinery.sources.archive import restore_files
-from refinery.sources.datasets import SCHEMAS, dataset_path, read_dataset, trial_zones
-from refinery.sources.landing import watch_records
+from refinery.sources.datasets import dataset_path, dataset_schema, read_dataset, trial_zones
+from refinery.sources.landing import small_file_settings, watch_records
 from refinery.sources.scratch import scratch_folder
 from refinery.streaming import marks, records, summaries
 from refinery.streaming.replay import BATCHES, replay, replay_options
 from refinery.streaming.runner import StreamOptions
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, StreamOptions]:
+def _replayed(
+    spark: SparkSession, data_dir: str, name: str, *fields: str
+) -> tuple[DataFrame, StreamOptions]:
+    """A table as a stream, with whole records or just the named fields, and options to suit it."""
     path = dataset_path(data_dir, name)
-    return replay(spark, path, SCHEMAS[name]), replay_options(spark, path)
+    return replay(spark, path, dataset_schema(name, *fields)), replay_options(spark, path)
 
 
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,9 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     files = restore_files(read_dataset(spark, data_dir, "movie_files"), landing)
     stream = watch_records(spark, landing, files_per_batch=math.ceil(files / BATCHES))
     zones = trial_zones(spark, data_dir)
-    records.stream_to_bronze(stream, zones, replay_options(spark, landing)).awaitTermination()
+    options = replay_options(spark, dataset_path(data_dir, "movie_files"))
+    with settings(spark, small_file_settings(spark)):
+        records.stream_to_bronze(stream, zones, options).awaitTermination()
     return bronze_overview(zones.bronze.read())
 
 
@@ -63,7 +70,7 @@ STREAM_STATUS_MARKS_SQL = f"SELECT * FROM ({MERGE_STATUS_MARKS_SQL}) WHERE statu
 
 def stream_latest_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per movie from repeated and out-of-order deliveries."""
-    deliveries, options = _replayed(spark, data_dir, "movie_raw")
+    deliveries, options = _replayed(spark, data_dir, "movie_raw", "Id", "Title", *MEASURES)
     zones = trial_zones(spark, data_dir)
     summaries.stream_latest(deliveries, zones, options).awaitTermination()
     return zones.table(summaries.LATEST_MOVIES).read()
@@ -79,7 +86,7 @@ STREAM_LATEST_MOVIE_SQL = f"""
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count clean, failing and undecided deliveries in sliding 24-hour windows of export time."""
-    deliveries, options = _replayed(spark, data_dir, "movie_raw")
+    deliveries, options = _replayed(spark, data_dir, "movie_raw", "RunTime", "Budget")
     zones = trial_zones(spark, data_dir)
     summaries.stream_window_counts(deliveries, zones, options).awaitTermination()
     return zones.table(summaries.QUALITY_WINDOWS).read()
@@ -95,7 +102,7 @@ STREAM_QUALITY_WINDOWS_SQL = f"""
 
 def stream_lookup_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the genre and language lookups current from the deliveries, and return both."""
-    deliveries, options = _replayed(spark, data_dir, "movie_raw")
+    deliveries, options = _replayed(spark, data_dir, "movie_raw", "OriginalLanguage", "genres")
     zones = trial_zones(spark, data_dir)
     summaries.stream_lookups(deliveries, zones, options).awaitTermination()
     genres = zones.genres.read().select(F.lit("genre"), "id", "name", "first_arrived_at")

@@ -8,14 +8,12 @@ from refinery.sources.archive import restore_files
 from refinery.sources.scratch import scratch_folder
 from refinery.sources.zones import Zones
 
-_MOVIES = f"movies {RECORD.simpleString()}"
-
-SCHEMAS = {
+_COLUMNS = {
     "movie_files": "file_path string, modified_at timestamp_ltz, file_text string",
     "movie_raw": "delivery_id bigint, uploader string, exported_at timestamp_ltz, "
-    f"arrived_at timestamp_ltz, {_MOVIES}",
-    "status_marks": f"mark_id bigint, marked_at timestamp_ltz, status string, {_MOVIES}",
-    "stored_bronze": f"{_MOVIES}, datasource string, ingesttime timestamp_ltz, status string, "
+    "arrived_at timestamp_ltz, movies {record}",
+    "status_marks": "mark_id bigint, marked_at timestamp_ltz, status string, movies {record}",
+    "stored_bronze": "movies {record}, datasource string, ingesttime timestamp_ltz, status string, "
     "ingestdate date",
     "stored_silver": "movie_id int, Budget double, OriginalLanguage string, Revenue double, "
     "Price double, RunTime int",
@@ -28,9 +26,15 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def dataset_schema(name: str, *fields: str) -> str:
+    """A table's columns. Naming record fields narrows its records to those."""
+    record = StructType([RECORD[field] for field in fields]) if fields else RECORD
+    return _COLUMNS[name].format(record=record.simpleString())
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with its columns spelled as the zones spell them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    return spark.read.schema(dataset_schema(name)).parquet(dataset_path(data_dir, name))
 
 
 def trial_zones(spark: SparkSession, data_dir: str, *stored: str) -> Zones:
@@ -41,7 +45,8 @@ def trial_zones(spark: SparkSession, data_dir: str, *stored: str) -> Zones:
     zones = Zones(spark, scratch_folder(spark, "zones").path)
     for zone in stored:
         name = f"stored_{zone}"
-        getattr(zones, zone).adopt(dataset_path(data_dir, name), StructType.fromDDL(SCHEMAS[name]))
+        schema = StructType.fromDDL(dataset_schema(name))
+        zones.table(zone).adopt(dataset_path(data_dir, name), schema)
     return zones
 
 

@@ -1,7 +1,10 @@
-"""Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of executors.
+
+Each process works in a subfolder of its own, which it removes when it exits.
+"""
 
 import atexit
-import shutil
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.sources.location import Location
 
+log = logging.getLogger(__name__)
+
+_PROCESS_FOLDER = f"refinery-{uuid4().hex}"
+_roots_in_use: set[str] = set()
 _made_in_scope: ContextVar[list[Location]] = ContextVar("scratch_folders")
 
 
@@ -31,16 +38,16 @@ def shared_root(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own = tempfile.mkdtemp(prefix="refinery-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A path in the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    folder = Location(spark, f"{shared_root(spark)}/refinery-{application}/{purpose}-{uuid4().hex}")
+    own = f"{shared_root(spark)}/{_PROCESS_FOLDER}"
+    if own not in _roots_in_use:
+        _roots_in_use.add(own)
+        atexit.register(_tidy, Location(spark, own))
+    folder = Location(spark, f"{own}/{purpose}-{uuid4().hex}")
     _made_in_scope.get([]).append(folder)
     return folder
 
@@ -63,4 +70,12 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.remove()
+            _tidy(folder)
+
+
+def _tidy(own_folder: Location) -> None:
+    """Failing to tidy up must neither fail a finished job nor hide why another one failed."""
+    try:
+        own_folder.remove()
+    except Exception as error:
+        log.warning("could not remove %s: %s", own_folder.path, error)

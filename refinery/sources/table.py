@@ -19,6 +19,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
 from refinery.sources.location import Location
@@ -52,9 +53,15 @@ class Table:
     def exists(self) -> bool:
         return self.folder.last(_VERSIONS) is not None
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label was completed."""
-        return self.folder.last(f"{_VERSIONS}/{label}") is not None
+    def last_label(self, pattern: str) -> str | None:
+        """The last label of a completed write, by version and then name, that fits a glob."""
+        written = self.folder.last(f"{_VERSIONS}/{pattern}")
+        return written and written.name
+
+    def written(self, label: str) -> DataFrame | None:
+        """The rows of the write with this label, if it was completed."""
+        folder = self.folder.last(f"{_VERSIONS}/{label}")
+        return folder and self._scan(folder, self._require().schema)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change what the frame returns."""
@@ -92,20 +99,18 @@ class Table:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"{label!r} is not usable as a folder name")
 
+        if label and (earlier := self.written(label)) is not None:
+            self._announce()
+            return earlier
+
         rows = rows.drop(*exclude) if exclude else rows
         current = self._current()
         if current and not replace_schema:
             rows = _conform(rows, current.schema)
-        written = self.folder.last(f"{_VERSIONS}/{label}") if label else None
-        if written is None:
-            label = label or uuid4().hex
-            if current and mode == "append":
-                written = self._add_to_version(rows, current, label)
-            else:
-                written = self._begin_version(rows, current, label)
-        if self.name:
-            self.register()
-        return self._scan(written, rows.schema)
+        store = self._add_to_version if current and mode == "append" else self._begin_version
+        folder = store(rows, current, label or uuid4().hex)
+        self._announce()
+        return self._scan(folder, rows.schema)
 
     def overwrite(
         self,
@@ -118,12 +123,14 @@ class Table:
         """Replace the table's content; see `write`."""
         return self.write(rows, exclude, "overwrite", replace_schema=replace_schema, label=label)
 
+    def create(self, schema: StructType) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self._declare(schema, origin=None)
+
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the table's content without copying or ever changing them."""
-        with self._publishing(self._next_folder(self._current())) as pending:
-            _describe(pending, schema, Location(self.spark, path).path)
-        if self.name:
-            self.register()
+        self._declare(schema, Location(self.spark, path).path)
 
     def register(self) -> None:
         """Point the table's name at its current version.
@@ -131,17 +138,17 @@ class Table:
         While the schema stays the same, the name is moved in one step and never goes missing.
         """
         version = self._require()
-        catalog = self.spark.catalog
         digest = hashlib.sha256(version.schema.simpleString().encode()).hexdigest()[:16]
         description = f"Refinery zone table, schema {digest}"
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).description == description:
+        entry = self._catalog_entry()
+        if entry and entry.description == description:
             self.spark.sql(
                 "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path",
                 {"name": self.name, "path": version.data.path},
             )
             return
         self.unregister()
-        catalog.createTable(
+        self.spark.catalog.createTable(
             self.name,
             path=version.data.path,
             source="parquet",
@@ -152,8 +159,8 @@ class Table:
 
     def unregister(self) -> None:
         """Drop the name, if it exists, and keep the data."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+        entry = self._catalog_entry()
+        if entry and entry.tableType != "EXTERNAL":
             raise ValueError(f"{self.name} is not an external table; dropping it could lose data")
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
 
@@ -162,14 +169,18 @@ class Table:
         while len(self._own_versions) > max(keep, 1):
             self._own_versions.pop(0).remove()
 
+    def _catalog_entry(self) -> CatalogEntry | None:
+        catalog = self.spark.catalog
+        return catalog.getTable(self.name) if catalog.tableExists(self.name) else None
+
     def _current(self) -> _Version | None:
         folder = self.folder.last(_VERSIONS)
         if folder is None:
             return None
         stored = json.loads((folder / _DESCRIPTION).read_text())
-        origin = stored["origin"]
+        schema, origin = StructType.fromJson(stored["schema"]), stored["origin"]
         data = Location(self.spark, origin) if origin else folder
-        return _Version(int(folder.name[1:]), StructType.fromJson(stored["schema"]), data, bool(origin))
+        return _Version(int(folder.name[1:]), schema, data, bool(origin))
 
     def _require(self) -> _Version:
         version = self._current()
@@ -183,6 +194,15 @@ class Table:
     def _next_folder(self, current: _Version | None) -> Location:
         return self.folder / f"v{current.number + 1 if current else 1:08d}"
 
+    def _declare(self, schema: StructType, origin: str | None) -> None:
+        with self._publishing(self._next_folder(self._current())) as pending:
+            _describe(pending, schema, origin)
+        self._announce()
+
+    def _announce(self) -> None:
+        if self.name:
+            self.register()
+
     def _begin_version(self, rows: DataFrame, current: _Version | None, label: str) -> Location:
         folder = self._next_folder(current)
         with self._publishing(folder) as pending:
@@ -214,7 +234,8 @@ class Table:
 
 
 def _describe(version: Location, schema: StructType, origin: str | None = None) -> None:
-    (version / _DESCRIPTION).write_text(json.dumps({"schema": schema.jsonValue(), "origin": origin}))
+    description = {"schema": schema.jsonValue(), "origin": origin}
+    (version / _DESCRIPTION).write_text(json.dumps(description))
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,16 +1,21 @@
 """Deduplication of a stream over its whole life."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-SALTS = 4096
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def first_seen(stream: DataFrame, key: str) -> DataFrame:
     """Pass on one row per key, however late its copies come. The state holds only keys.
 
     Streaming deduplication combines nothing before its shuffle, so a flood of one key would land
-    on one task. A first, salted stage thins the flood to one row per input split.
+    on one task. Each Arrow batch of thousands of rows is therefore thinned to one row per key.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

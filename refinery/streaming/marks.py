@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from refinery.functions.fields import HOUR, SECOND, record_fields
 from refinery.functions.identity import KEY, record_key
@@ -16,6 +17,10 @@ from refinery.streaming.summaries import upsert_table
 
 APPLIED_MARKS = "applied_marks"
 FIRST_MARKS = "first_marks"
+_FIRST_MARK_COLUMNS = (
+    f"{KEY} binary, Id bigint, ingesttime timestamp_ltz, "
+    "mark_id bigint, mark_status string, wait_seconds bigint"
+)
 
 
 def stream_marks(
@@ -34,8 +39,10 @@ def stream_marks(
 
         side_by_side(zones.spark, merge, lambda: applied.write(winners, label=label))
 
+    newest = winning_marks(marks)
+    applied.create(newest.schema)
     checkpoint = zones.checkpoint(APPLIED_MARKS)
-    return start_stream(winning_marks(marks), checkpoint, write_batch, options, "update", [zones.bronze])
+    return start_stream(newest, checkpoint, write_batch, options, "update", [zones.bronze])
 
 
 def stream_first_marks(
@@ -52,24 +59,30 @@ def stream_first_marks(
     narrow event table, and each batch redoes an as-of join for the records that it touches.
     """
     log, table = zones.table("mark_events"), zones.table(FIRST_MARKS)
-
-    def events(rows: DataFrame, time: str, *more: Column) -> DataFrame:
-        present = rows.where(F.col("movies").isNotNull())
-        return present.select(record_key(rows), *record_fields("Id"), F.col(time).alias("at"), *more)
-
-    both = events(bronze, "ingesttime").unionByName(
-        events(marks, "marked_at", F.struct("marked_at", "mark_id", "status").alias("mark")),
-        allowMissingColumns=True,
-    )
+    table.create(StructType.fromDDL(_FIRST_MARK_COLUMNS))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        touched = log.write(_merge_instants(batch), label=label).select(KEY).distinct()
-        history = lookup(log.read(), touched.withColumn("touched", F.lit(True)), KEY).where("touched")
+        logged = log.write(_merge_instants(batch), label=label)
+        touched = logged.select(KEY, F.lit(True).alias("touched")).distinct()
+        history = lookup(log.read(), touched, KEY).where("touched")
         changes = _first_marks(_merge_instants(history), hours)
         upsert_table(table, changes, [KEY, "ingesttime"], label)
 
-    both = both.withColumn("ingested", F.col("mark").isNull())
-    return start_stream(both, zones.checkpoint(FIRST_MARKS), write_batch, options, "append", [table])
+    mark = F.struct("marked_at", "mark_id", "status")
+    both = _events(marks, "marked_at", mark).union(_events(bronze, "ingesttime", F.lit(None)))
+    checkpoint = zones.checkpoint(FIRST_MARKS)
+    return start_stream(both, checkpoint, write_batch, options, rewritten=[table])
+
+
+def _events(rows: DataFrame, time: str, mark: Column) -> DataFrame:
+    """Rows with a record as narrow events: a mark, or an ingest if the mark is null."""
+    return rows.where(F.col("movies").isNotNull()).select(
+        record_key(rows),
+        *record_fields("Id"),
+        F.col(time).alias("at"),
+        mark.isNull().alias("ingested"),
+        mark.alias("mark"),
+    )
 
 
 def _merge_instants(events: DataFrame) -> DataFrame:

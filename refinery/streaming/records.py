@@ -26,6 +26,7 @@ def stream_to_bronze(
         zones.bronze.write(batch, label=label)
 
     fresh = stamp(first_seen(keyed(records.select("movies")), KEY), source)
+    zones.bronze.create(fresh.schema)
     return start_stream(fresh, zones.checkpoint("bronze"), write_batch, options)
 
 
@@ -53,4 +54,5 @@ def stream_to_silver(
 
     flat = keyed(records).select(KEY, record_unless_clean(floor), *silver_fields())
     fresh = first_seen(flat, KEY).drop(KEY)
+    zones.silver.create(clean_or_repaired(fresh).drop("movies").schema)
     return start_stream(fresh, zones.checkpoint("silver"), write_batch, options)

@@ -9,7 +9,7 @@ from refinery.sources.scratch import scratch_folder
 from refinery.streaming.runner import StreamOptions
 
 BATCHES = 3
-_BYTES_PER_CORE = 2 * 1024 * 1024
+_BYTES_PER_CORE = 1024 * 1024
 _BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
@@ -20,18 +20,21 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = BATCHES)
     """
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < batches:
+        per_file = math.ceil(rows.count() / (batches * _partitions(spark, path)))
         path = scratch_folder(spark, "replay").path
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
     per_batch = math.ceil(len(rows.inputFiles()) / batches)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def replay_options(spark: SparkSession, path: str) -> StreamOptions:
-    """Options for a replay, whose input size is known: state partitions to match it.
+    """Options for a replay, whose input size is known: state partitions to match it."""
+    return StreamOptions(state_partitions=_partitions(spark, path))
 
-    Each partition commits files in every batch, so an idle one costs time.
-    """
+
+def _partitions(spark: SparkSession, path: str) -> int:
+    """Enough partitions for the data, but no idle ones: each commits files in every batch."""
     size = Location(spark, path).size()
-    busy_cores = min(spark.sparkContext.defaultParallelism, max(2, size // _BYTES_PER_CORE))
-    return StreamOptions(state_partitions=max(busy_cores, size // _BYTES_PER_PARTITION))
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_CORE)
+    return max(2, busy_cores, size // _BYTES_PER_PARTITION)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from refinery.functions.fields import record_fields
 from refinery.functions.quality import QualityRule, verdict_counts
 from refinery.operators.merge import upsert
-from refinery.plans.lookups import LANGUAGE, number_languages, unseen_languages
+from refinery.plans.lookups import LANGUAGE, is_named_genre, unseen_languages
 from refinery.schema import BUDGET_FLOOR, MEASURES
 from refinery.session import side_by_side
 from refinery.sources.table import Table
@@ -27,7 +27,6 @@ def stream_latest(
     deliveries: DataFrame, zones: Zones, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep one row per Id, from its latest delivery, in the table `latest_movies`."""
-    table = zones.table(LATEST_MOVIES)
     delivery = F.struct("exported_at", "delivery_id", *record_fields("Title", *MEASURES))
     shown = [f"latest.{name}" for name in ("delivery_id", "exported_at", "Title", *MEASURES)]
     latest = (
@@ -36,12 +35,7 @@ def stream_latest(
         .agg(F.max(delivery).alias("latest"), F.min("arrived_at").alias("first_arrived_at"))
         .select("Id", *shown, "first_arrived_at")
     )
-
-    def write_batch(batch: DataFrame, label: str) -> None:
-        upsert_table(table, batch, ["Id"], label)
-
-    checkpoint = zones.checkpoint(LATEST_MOVIES)
-    return start_stream(latest, checkpoint, write_batch, options, "update", [table])
+    return _keep_current(latest, "Id", zones, LATEST_MOVIES, options)
 
 
 def stream_window_counts(
@@ -51,7 +45,6 @@ def stream_window_counts(
     floor: float = BUDGET_FLOOR,
 ) -> StreamingQuery:
     """Keep the table `quality_windows`: verdict counts in 24-hour windows, one every 6 hours."""
-    table = zones.table(QUALITY_WINDOWS)
     judged = deliveries.where(F.col("exported_at").isNotNull()).select(
         "delivery_id", "exported_at", QualityRule.on_records(floor).verdict.alias("verdict")
     )
@@ -60,12 +53,7 @@ def stream_window_counts(
         .groupBy(F.window("exported_at", "24 hours", "6 hours")["start"].alias("window_start"))
         .agg(*verdict_counts())
     )
-
-    def write_batch(batch: DataFrame, label: str) -> None:
-        upsert_table(table, batch, ["window_start"], label)
-
-    checkpoint = zones.checkpoint(QUALITY_WINDOWS)
-    return start_stream(windows, checkpoint, write_batch, options, "update", [table])
+    return _keep_current(windows, "window_start", zones, QUALITY_WINDOWS, options)
 
 
 def stream_lookups(
@@ -76,7 +64,7 @@ def stream_lookups(
     def entry(lookup: str, genre_id: Column, name: Column) -> Column:
         return F.struct(F.lit(lookup).alias("lookup"), genre_id.alias("id"), name.alias("name"))
 
-    genres = F.filter("movies.genres", lambda genre: genre["id"].isNotNull() & (genre["name"] != ""))
+    genres = F.filter("movies.genres", is_named_genre)
     entries = F.array_append(
         F.coalesce(F.transform(genres, lambda g: entry("genre", g["id"], g["name"])), F.array()),
         entry("language", F.lit(None).cast("bigint"), F.col("movies.OriginalLanguage")),
@@ -98,18 +86,30 @@ def stream_lookups(
             lambda: upsert_table(zones.languages, _with_ids(found, zones.languages), ["id"], label),
         )
 
+    zones.genres.create(firsts.drop("lookup").schema)
+    zones.languages.create(firsts.drop("lookup").withColumnRenamed("name", LANGUAGE).schema)
     tables = [zones.genres, zones.languages]
     return start_stream(firsts, zones.checkpoint("lookups"), write_batch, options, "update", tables)
 
 
 def upsert_table(table: Table, changes: DataFrame, keys: list[str], label: str) -> None:
-    """Store the table with a batch of changed rows merged in; the first batch creates it."""
-    table.overwrite(upsert(table.read(), changes, keys) if table.exists() else changes, label=label)
+    """Store the table with a batch of changed rows merged in."""
+    table.overwrite(upsert(table.read(), changes, keys), label=label)
+
+
+def _keep_current(
+    changes: DataFrame, key: str, zones: Zones, name: str, options: StreamOptions
+) -> StreamingQuery:
+    table = zones.table(name)
+    table.create(changes.schema)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        upsert_table(table, batch, [key], label)
+
+    return start_stream(changes, zones.checkpoint(name), write_batch, options, "update", [table])
 
 
 def _with_ids(found: DataFrame, table: Table) -> DataFrame:
     """Give languages the id that they have in the lookup, or else the next free one."""
-    if not table.exists():
-        return number_languages(found)
     known = table.read().select("id", LANGUAGE)
     return found.join(known, LANGUAGE).unionByName(unseen_languages(found, known))
