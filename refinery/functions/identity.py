@@ -6,6 +6,9 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 
 KEY = "record_key"
 
+# Keys outlive a session in stream state and stored summaries, so no setting may change them.
+_CANONICAL_JSON = {"ignoreNullFields": "true", "timeZone": "UTC"}
+
 
 def record_key(rows: DataFrame, record: str = "movies") -> Column:
     """A 32-byte stand-in for a record: the SHA-256 digest of its JSON form.
@@ -16,7 +19,8 @@ def record_key(rows: DataFrame, record: str = "movies") -> Column:
     would compute it a second time.
     """
     content = _unsigned_zeros(F.col(record), rows.schema[record].dataType)
-    return F.coalesce(F.unhex(F.sha2(F.to_json(content), 256)), F.lit(b"")).alias(KEY)
+    digest = F.unhex(F.sha2(F.to_json(content, _CANONICAL_JSON), 256))
+    return F.coalesce(digest, F.lit(b"")).alias(KEY)
 
 
 def keyed(rows: DataFrame, record: str = "movies") -> DataFrame:
@@ -31,8 +35,11 @@ def _unsigned_zeros(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         return F.transform(value, lambda element: _unsigned_zeros(element, kind.elementType))
     if isinstance(kind, StructType):
-        fields = [_unsigned_zeros(value[f.name], f.dataType).alias(f.name) for f in kind]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        patched = value
+        for field in filter(lambda field: _holds_floats(field.dataType), kind):
+            quoted = "`" + field.name.replace("`", "``") + "`"
+            patched = patched.withField(quoted, _unsigned_zeros(value[field.name], field.dataType))
+        return patched
     return value + 0.0
 
 

@@ -22,12 +22,14 @@ def distinct_volumes(deliveries: DataFrame) -> DataFrame:
     """Rows, and estimates of distinct movies and records, per arrival day, per month and overall.
 
     The rows are sketched once, by day. Months and the total are unions of those sketches.
+    Records become keys beforehand, because a task that meets many days sorts its input.
     """
-    record = F.when(F.col("movies").isNotNull(), record_key(deliveries))
-    days = deliveries.groupBy(utc_day("arrived_at").alias("day")).agg(
+    key = F.when(F.col("movies").isNotNull(), record_key(deliveries)).alias(KEY)
+    rows = deliveries.select(utc_day("arrived_at").alias("day"), *record_fields("Id"), key)
+    days = rows.groupBy("day").agg(
         F.count("*").alias("row_count"),
-        F.hll_sketch_agg("movies.Id", HLL_LG_REGISTERS).alias("movies"),
-        F.hll_sketch_agg(record, HLL_LG_REGISTERS).alias("records"),
+        F.hll_sketch_agg("Id", HLL_LG_REGISTERS).alias("movies"),
+        F.hll_sketch_agg(KEY, HLL_LG_REGISTERS).alias("records"),
     )
     level = F.when(F.grouping("day") == 0, "day").when(F.grouping("month") == 0, "month")
     estimated = ("movies", "records")

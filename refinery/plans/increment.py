@@ -2,32 +2,58 @@
 
 from pyspark.sql import DataFrame
 
-from refinery.plans.bronze import append_unseen
-from refinery.plans.load import SilverLoad
+from refinery.functions.fields import silver_fields
+from refinery.operators.records import clean_or_repaired
+from refinery.plans.bronze import unseen_records
+from refinery.plans.load import SilverLoad, new_run_id
 from refinery.plans.lookups import extend_genres, extend_languages
+from refinery.plans.statuses import final_status, waiting
 from refinery.schema import BUDGET_FLOOR
 from refinery.session import side_by_side
 from refinery.sources.scratch import scratch_scope
 from refinery.sources.zones import Zones
 
+INCREMENT = "increment"
+_OPEN, _ADDED, _DONE = "-open", "-added", "-done"
+
 
 @scratch_scope()
 def load_increment(deliveries: DataFrame, zones: Zones, floor: float = BUDGET_FLOOR) -> None:
-    """Append the unseen records to bronze, load and repair what waits there, extend the lookups.
+    """Add the records that bronze doesn't hold to all four zones, and load what waits in bronze.
+
+    An unseen record has no equal whose status would have to follow its own, so it is appended
+    with its final status. Stored files are rewritten only if bronze has a backlog.
 
-    After a stop, simply run it again. It first finishes the last load, so that new records can
-    never be marked by a run that did not load them.
+    The unseen records are first set aside in the table `increment`. After a stop, simply run the
+    job again: it finishes that increment before it takes the next.
     """
-    load = SilverLoad(zones, floor=floor, silver_mode="append")
-    last = load.resumed()
-    if last is not load:
-        last.run()
+    pending = zones.table(INCREMENT)
+    if label := pending.last_label(f"*{_OPEN}"):
+        stopped = label.removesuffix(_OPEN)
+        if pending.written(stopped + _DONE) is None:
+            _distribute(pending.read(), zones, stopped, floor)
+
+    run_id = new_run_id()
+    unseen = pending.overwrite(unseen_records(deliveries, zones.bronze), label=run_id + _OPEN)
+    _distribute(unseen, zones, run_id, floor)
 
-    append_unseen(deliveries, zones.bronze)
-    bronze = zones.bronze.read()
+
+def _distribute(unseen: DataFrame, zones: Zones, run_id: str, floor: float) -> None:
+    """Every write here is labelled or adds only what is missing, so any may be repeated."""
+    zones.bronze.create(unseen.schema)
+    backlog = waiting(zones.bronze.read(), floor)
+    loading = unseen.select("movies").union(backlog.select("movies"))
     side_by_side(
         zones.spark,
-        load.run,
-        lambda: extend_genres(bronze, zones.genres),
-        lambda: extend_languages(bronze, zones.languages),
+        lambda: extend_genres(loading, zones.genres),
+        lambda: extend_languages(loading, zones.languages),
     )
+
+    load = SilverLoad(zones, run_id, floor, silver_mode="append")
+    if load.started or not backlog.isEmpty():
+        load.run()
+
+    rows = clean_or_repaired(unseen.select(*silver_fields()), floor)
+    zones.silver.write(rows, exclude=["repaired"], label=run_id + _ADDED)
+    zones.bronze.write(unseen.withColumn("status", final_status(floor)), label=run_id + _ADDED)
+    zones.table(INCREMENT).overwrite(unseen.limit(0), label=run_id + _DONE)

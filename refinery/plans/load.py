@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.fields import silver_fields
 from refinery.operators.records import flatten, repair, split_by_rule, with_status
-from refinery.plans.statuses import advance, load_outcome
+from refinery.plans.statuses import advance, is_due, load_outcome
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED
 from refinery.sources.scratch import scratch_scope
 from refinery.sources.zones import Zones
@@ -25,11 +25,12 @@ def new_run_id() -> str:
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """One run of four steps. Each step is a single write and returns the rows that it wrote.
+    """One run of four steps, each a single write. Loads return their rows, and marks bronze.
 
     Writes are labelled with the `run_id`, and a table skips a label that it already has. So a run
     that stopped anywhere is finished by running it again under the same id, and no progress is
-    kept outside the tables themselves. Silver is always written before bronze says so.
+    kept outside the tables themselves. Silver is always written before bronze says so. Nothing
+    else may write to bronze between a run's first step and its last.
 
     `silver_mode` is how the clean rows are written: 'overwrite' starts silver afresh, 'append'
     adds to it. `unique` promises that bronze holds each record once, as it does after an ingest;
@@ -46,6 +47,10 @@ class SilverLoad:
     def steps(self) -> list[Callable[[], DataFrame]]:
         return [self.load_clean, self.mark_checked, self.load_repaired, self.mark_repaired]
 
+    @property
+    def started(self) -> bool:
+        return self.zones.silver.written(self.run_id + _FIRST_STEP) is not None
+
     def run(self) -> list[DataFrame]:
         return [step() for step in self.steps]
 
@@ -78,11 +83,15 @@ class SilverLoad:
     @scratch_scope()
     def _mark(self, current: str, following: Column, label: str) -> DataFrame:
         bronze = self.zones.bronze
+        rows = bronze.read()
         # Preparing a merge already scans bronze, so look for the label first.
-        if (earlier := bronze.written(label)) is not None:
-            return earlier
-        marked = advance(bronze.read(), current, following, self.unique)
-        return bronze.overwrite(marked, label=label)
+        if bronze.written(label) is not None:
+            return rows
+        if rows.where(is_due(current, following)).isEmpty():
+            # An empty append records the step without rewriting the table.
+            bronze.write(rows.limit(0), label=label)
+            return rows
+        return bronze.overwrite(advance(rows, current, following, self.unique), label=label)
 
     def _flat(self, rows: DataFrame, typed: bool) -> DataFrame:
         return rows.select("movies", *silver_fields(typed)) if self.unique else flatten(rows, typed)

@@ -16,7 +16,7 @@ from refinery.plans.lookups import genre_lookup, language_lookup
 from refinery.plans.statuses import final_status
 from refinery.schema import BUDGET_FLOOR, FILE_MARKER, NEW, QUARANTINED
 from refinery.session import side_by_side
-from refinery.sources.landing import read_inferred_records, read_records
+from refinery.sources.landing import many_small_files, read_inferred_records, read_records
 from refinery.sources.zones import Zones
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,9 @@ def refine_folder(
 
     With `infer_schema`, undeclared fields ride along in bronze and tell records apart.
     """
-    records = (read_inferred_records if infer_schema else read_records)(spark, landing)
-    refresh = refine_records(records, Zones(spark, base, database), floor)
+    with many_small_files(spark):
+        records = (read_inferred_records if infer_schema else read_records)(spark, landing)
+        refresh = refine_records(records, Zones(spark, base, database), floor)
     if refresh.bronze.isEmpty():
         log.warning("no file in %s with %r in its name holds a record", landing, FILE_MARKER)
     return refresh

@@ -24,6 +24,16 @@ def set_status(bronze: Table, records: DataFrame, status: str) -> DataFrame:
     return bronze.overwrite(merge_by_record(bronze.read(), source, ["status"]))
 
 
+def is_due(current: str, following: Column) -> Column:
+    """True for a row in status `current` whose record has a status to move on to."""
+    return (F.col("status") == current) & F.col("movies").isNotNull() & following.isNotNull()
+
+
+def waiting(bronze: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
+    """The bronze rows that the next load or repair will move on."""
+    return bronze.where(is_due(NEW, load_outcome(floor)) | is_due(QUARANTINED, F.lit(LOADED)))
+
+
 def advance(bronze: DataFrame, current: str, following: Column, unique: bool = False) -> DataFrame:
     """Move each record that has a row in status `current` on to `following`, in all its rows.
 
@@ -31,8 +41,7 @@ def advance(bronze: DataFrame, current: str, following: Column, unique: bool = F
     status need no join to know their fate. If bronze is known to be `unique`, with each record in
     one row, no row does.
     """
-    status = F.col("status")
-    due = F.col("movies").isNotNull() & following.isNotNull() & (status == current)
+    status, due = F.col("status"), is_due(current, following)
     if unique:
         flagged = bronze.withColumn("due", due)
     else:

@@ -69,8 +69,12 @@ def load_nightly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_NIGHTLY_INCREMENT_SQL = f"""
-    WITH bronze AS (
-        SELECT movies, status FROM stored_bronze
+    WITH backlog AS (
+        FROM stored_bronze
+        WHERE status = 'new' AND NOT {sql.UNDECIDED}
+           OR status = 'quarantined' AND movies IS NOT NULL),
+    bronze AS (
+        SELECT movies, status FROM stored_bronze WHERE EXISTS (FROM backlog)
         UNION ALL
         SELECT movies, 'new'
         FROM (SELECT movies FROM movie_raw EXCEPT SELECT movies FROM stored_bronze))

@@ -11,10 +11,9 @@ from refinery.plans.statuses import with_marks
 from refinery.queries import common_sql as sql
 from refinery.queries.bronze import MERGE_STATUS_MARKS_SQL, bronze_overview, mark_overview
 from refinery.schema import MEASURES
-from refinery.session import settings
 from refinery.sources.archive import restore_files
 from refinery.sources.datasets import dataset_path, dataset_schema, read_dataset, trial_zones
-from refinery.sources.landing import small_file_settings, watch_records
+from refinery.sources.landing import many_small_files, watch_records
 from refinery.sources.scratch import scratch_folder
 from refinery.streaming import marks, records, summaries
 from refinery.streaming.replay import BATCHES, replay, replay_options
@@ -36,7 +35,7 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = watch_records(spark, landing, files_per_batch=math.ceil(files / BATCHES))
     zones = trial_zones(spark, data_dir)
     options = replay_options(spark, dataset_path(data_dir, "movie_files"))
-    with settings(spark, small_file_settings(spark)):
+    with many_small_files(spark):
         records.stream_to_bronze(stream, zones, options).awaitTermination()
     return bronze_overview(zones.bronze.read())
 

@@ -53,6 +53,10 @@ class Table:
     def exists(self) -> bool:
         return self.folder.last(_VERSIONS) is not None
 
+    @property
+    def columns(self) -> list[str]:
+        return self._require().schema.names
+
     def last_label(self, pattern: str) -> str | None:
         """The last label of a completed write, by version and then name, that fits a glob."""
         written = self.folder.last(f"{_VERSIONS}/{pattern}")

@@ -39,15 +39,17 @@ def stream_to_silver(
     """Append each distinct record to silver, flagged as `repaired` if it was failing.
 
     Failing records are also kept as they came in the table `quarantine`. Undecided ones go to the
-    table `undecided` only. Clean rows shed their raw record before the shuffle.
+    table `undecided` only. Clean rows shed their raw record before the shuffle. A silver table
+    that exists without the flag keeps its columns.
     """
     quarantine, undecided = zones.table("quarantine"), zones.table("undecided")
 
     def write_batch(batch: DataFrame, label: str) -> None:
         split = split_by_rule(batch, floor)
+        rows = clean_or_repaired(batch, floor).select(zones.silver.columns)
         side_by_side(
             zones.spark,
-            lambda: zones.silver.write(clean_or_repaired(batch, floor), ["movies"], label=label),
+            lambda: zones.silver.write(rows, label=label),
             lambda: quarantine.write(split.quarantined, label=label),
             lambda: undecided.write(split.undecided, label=label),
         )

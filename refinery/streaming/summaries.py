@@ -59,7 +59,10 @@ def stream_window_counts(
 def stream_lookups(
     deliveries: DataFrame, zones: Zones, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Keep both lookups, with each entry's first arrival. A language keeps its id for good."""
+    """Keep both lookups current. A language keeps its id for good.
+
+    Lookups that the stream starts itself also get each entry's first arrival.
+    """
 
     def entry(lookup: str, genre_id: Column, name: Column) -> Column:
         return F.struct(F.lit(lookup).alias("lookup"), genre_id.alias("id"), name.alias("name"))
@@ -79,11 +82,12 @@ def stream_lookups(
     def write_batch(batch: DataFrame, label: str) -> None:
         is_genre = F.col("lookup") == "genre"
         found = batch.where(~is_genre).select(F.col("name").alias(LANGUAGE), "first_arrived_at")
-        named = batch.where(is_genre).drop("lookup")
         side_by_side(
             zones.spark,
-            lambda: upsert_table(zones.genres, named, ["id", "name"], label),
-            lambda: upsert_table(zones.languages, _with_ids(found, zones.languages), ["id"], label),
+            lambda: upsert_table(zones.genres, batch.where(is_genre), ["id", "name"], label),
+            lambda: upsert_table(
+                zones.languages, _with_ids(found, zones.languages), [LANGUAGE], label
+            ),
         )
 
     zones.genres.create(firsts.drop("lookup").schema)
@@ -93,8 +97,9 @@ def stream_lookups(
 
 
 def upsert_table(table: Table, changes: DataFrame, keys: list[str], label: str) -> None:
-    """Store the table with a batch of changed rows merged in."""
-    table.overwrite(upsert(table.read(), changes, keys), label=label)
+    """Store the table with a batch of changed rows merged in, as far as it has their columns."""
+    rows = table.read()
+    table.overwrite(upsert(rows, changes.select(rows.columns), keys), label=label)
 
 
 def _keep_current(
