@@ -1,9 +1,10 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from refinery import Zones, build_session
+from refinery import Table, Zones, build_session
 from refinery.session import BROADCAST_BYTES, TASK_ROWS, settings
 from tests import odd_data
 
@@ -14,6 +15,9 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler or call-site tracking.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -35,6 +39,16 @@ def data_dirs(tmp_path_factory):
     }
 
 
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
+@pytest.fixture
+def odd_dir(data_dirs):
+    return data_dirs["odd"]
+
+
 @pytest.fixture
 def zones(spark, tmp_path):
     return Zones(spark, str(tmp_path / "zones"))
@@ -52,3 +66,26 @@ def as_if_large(spark):
 def either_size(request):
     if request.param == "as_if_large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stop_before_write():
+    """Make a job fail just before its nth write to the table in a folder, as a crash would."""
+
+    @contextmanager
+    def stopping(folder: str, nth: int = 1):
+        write, writes = Table.write, []
+
+        def write_or_stop(table, *args, **kwargs):
+            if table.folder.name == folder:
+                writes.append(table)
+                if len(writes) == nth:
+                    raise ConnectionAbortedError("stopped by the test")
+            return write(table, *args, **kwargs)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "write", write_or_stop)
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+    return stopping

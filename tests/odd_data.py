@@ -183,7 +183,8 @@ def _files(draw: random.Random, records: list[dict | None]) -> dict[str, str]:
     one, long = envelope(), envelope(6)
     texts = [
         *[envelope(size) for size in (1, 3, 3, 60)],
-        *[one, one, one + " \r\n\t", f"[{one},\n{envelope()}]", f'[{{}}, {{"movie": null}}, {one}]'],
+        *[one, one, one + " \r\n\t"],
+        *[f"[{one},\n{envelope()}]", f'[{{}}, {{"movie": null}}, {one}]'],
         *["", " \r\n\t", "\x0c", "Id,Title\n1,a\n", "[]", "{}", "null", "7", '"movie"'],
         *['{"movie": null}', '{"movie": []}', '{"movie": [null]}', '{"movie": [{}]}'],
         *['{"movie": {"Id": 1}}', '{"movie": "x"}', '{"Movie": [{"Id": 1}]}'],

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.odd_data import SCHEMAS, arrow_table
+from tests.plain_records import identity
 
 
 def frame(spark, name: str, rows: list[dict]) -> DataFrame:
@@ -27,12 +29,23 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     return connection.sql(statement).to_arrow_table()
 
 
+def dicts(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
+    """Rows as tuples, with whole records replaced by their identity."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*[column.to_pylist() for column in rows.columns])
-    return [tuple(row) for row in rows]
+    return [tuple(identity(v) if isinstance(v, dict) else v for v in row) for row in rows]
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files under a local folder, with the time of their last change."""
+    files = Path(folder.removeprefix("file:")).rglob("*.parquet")
+    return {file: file.stat().st_mtime_ns for file in files}
 
 
 def assert_same_rows(actual, expected) -> None:

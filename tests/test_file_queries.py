@@ -11,11 +11,6 @@ from tests.odd_data import START
 from tests.support import assert_same_rows, read_rows
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, data_dirs):
-    return data_dirs[request.param]
-
-
 @pytest.fixture
 def landed(data_dir):
     return read_rows(data_dir, "movie_files")
@@ -39,7 +34,8 @@ def test_bronze_holds_each_record_once(spark, data_dir, landed, query):
 def test_second_refresh_keeps_nothing_of_the_first(spark, data_dir, landed):
     expected = []
     for run in (1, 2):
-        records = plain.distinct_records([f for f in landed if (f["modified_at"] < START) == (run == 1)])
+        present = [file for file in landed if (file["modified_at"] < START) == (run == 1)]
+        records = plain.distinct_records(present)
         entries = [genre for record in records for genre in record["genres"] or [] if genre]
         zones = {
             "bronze": records,
@@ -83,7 +79,9 @@ def inferred_types(landed) -> dict[str, tuple[str, int]]:
             seen[field] += [] if value is None else [plain.json_type(value)]
 
     def common(types: set[str]) -> str:
-        return min(types) if len(types) == 1 else "double" if types == {"bigint", "double"} else "string"
+        if len(types) == 1:
+            return min(types)
+        return "double" if types == {"bigint", "double"} else "string"
 
     return {field: (common(set(types)), len(types)) for field, types in seen.items()}
 

@@ -44,11 +44,10 @@ def assert_agrees(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-def test_query_agrees_with_sql(spark, data_dirs, data, name):
-    assert_agrees(spark, name, data_dirs[data])
+def test_query_agrees_with_sql(spark, data_dir, name):
+    assert_agrees(spark, name, data_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_agrees_with_sql(spark, data_dirs, as_if_large, name):
-    assert_agrees(spark, name, data_dirs["odd"])
+def test_plan_for_large_data_agrees_with_sql(spark, odd_dir, as_if_large, name):
+    assert_agrees(spark, name, odd_dir)
