@@ -14,8 +14,8 @@ from refinery.plans.increment import load_increment
 from refinery.plans.load import SilverLoad
 from refinery.plans.refresh import refine_folder, row_counts
 from refinery.schema import BUDGET_FLOOR
-from refinery.session import build_session
-from refinery.sources.landing import many_small_files, read_files, watch_records
+from refinery.session import build_session, many_small_files
+from refinery.sources.landing import read_files, watch_records
 from refinery.sources.zones import TABLE_NAMES, Zones
 from refinery.streaming.records import stream_to_bronze
 from refinery.streaming.runner import StreamOptions

@@ -1,5 +1,7 @@
 """Small expressions over record fields. None depends on the time zone or on ANSI mode."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,14 +57,15 @@ def record_fields(*names: str) -> list[Column]:
     return [F.col(f"movies.{name}").alias(name) for name in names]
 
 
-def silver_fields(typed: bool = True) -> list[Column]:
+@cache
+def silver_fields(typed: bool = True) -> tuple[Column, ...]:
     """Silver's six columns from the record. Untyped, RunTime stays exactly as it came."""
     runtime = int32("movies.RunTime") if typed else F.col("movies.RunTime")
-    return [
+    return (
         int32("movies.Id").alias("movie_id"),
         F.col("movies.Budget").try_cast("double").alias("Budget"),
         F.col("movies.OriginalLanguage").alias("OriginalLanguage"),
         F.col("movies.Revenue").try_cast("double").alias("Revenue"),
         F.col("movies.Price").try_cast("double").alias("Price"),
         runtime.alias("RunTime"),
-    ]
+    )

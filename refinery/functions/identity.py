@@ -1,10 +1,13 @@
 """Record identity. A record is its whole content, not its Id."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 KEY = "record_key"
+FINGERPRINT = "fingerprint"
 
 # Keys outlive a session in stream state and stored summaries, so no setting may change them.
 _CANONICAL_JSON = {"ignoreNullFields": "true", "timeZone": "UTC"}
@@ -18,9 +21,7 @@ def record_key(rows: DataFrame, record: str = "movies") -> Column:
     All null records share the empty key. The key is never null, so joins add no null test that
     would compute it a second time.
     """
-    content = _unsigned_zeros(F.col(record), rows.schema[record].dataType)
-    digest = F.unhex(F.sha2(F.to_json(content, _CANONICAL_JSON), 256))
-    return F.coalesce(digest, F.lit(b"")).alias(KEY)
+    return _digest(record, rows.schema[record].dataType).alias(KEY)
 
 
 def keyed(rows: DataFrame, record: str = "movies") -> DataFrame:
@@ -28,6 +29,25 @@ def keyed(rows: DataFrame, record: str = "movies") -> DataFrame:
     return rows.withColumn(KEY, record_key(rows, record))
 
 
+def record_fingerprint(rows: DataFrame, record: str = "movies") -> Column:
+    """A 64-bit hash of a non-null record, for estimates in which a rare collision does no harm.
+
+    It costs far less than the key. Spark's hash skips nulls, so which fields are null is hashed too.
+    """
+    content = F.col(record)
+    shape = [
+        (F.array_size if isinstance(field.dataType, ArrayType) else F.isnull)(content[field.name])
+        for field in rows.schema[record].dataType
+    ]
+    return F.when(content.isNotNull(), F.xxhash64(content, *shape)).alias(FINGERPRINT)
+
+
+@cache
+def _digest(record: str, kind: DataType) -> Column:
+    content = _unsigned_zeros(F.col(record), kind)
+    return F.coalesce(F.unhex(F.sha2(F.to_json(content, _CANONICAL_JSON), 256)), F.lit(b""))
+
+
 def _unsigned_zeros(value: Column, kind: DataType) -> Column:
     """Turn -0.0 into 0.0 at any depth: the two are equal but print differently."""
     if not _holds_floats(kind):

@@ -1,6 +1,7 @@
 """The quality rule: a movie needs a positive run time and a budget at or above the floor."""
 
 from dataclasses import dataclass
+from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import Column
@@ -26,34 +27,36 @@ class QualityRule:
     floor: float
 
     @classmethod
+    @cache
     def on_records(cls, floor: float = BUDGET_FLOOR) -> Self:
         """The rule over the nested record, judging its values as silver would store them."""
         return cls(int32("movies.RunTime"), F.col("movies.Budget").try_cast("double"), floor)
 
     @classmethod
+    @cache
     def on_rows(cls, floor: float = BUDGET_FLOOR) -> Self:
         """The rule over flat RunTime and Budget columns."""
         return cls(int32("RunTime"), F.col("Budget"), floor)
 
-    @property
+    @cached_property
     def clean(self) -> Column:
         return (self.runtime > 0) & (self.budget >= self.floor)
 
-    @property
+    @cached_property
     def failing(self) -> Column:
         return ~self.clean
 
-    @property
+    @cached_property
     def undecided(self) -> Column:
         return self.clean.isNull()
 
-    @property
+    @cached_property
     def verdict(self) -> Column:
         """'clean', 'quarantined' or 'undecided'; never null."""
         clean = self.clean
         return F.when(clean, CLEAN).when(~clean, QUARANTINED).otherwise(UNDECIDED)
 
-    @property
+    @cached_property
     def broken_rule(self) -> Column:
         """'runtime', 'budget' or 'both' for a failing row, else null."""
         return name_fields(self.runtime <= 0, self.budget < self.floor)

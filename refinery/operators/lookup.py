@@ -1,5 +1,7 @@
 """A many-to-one join that stays balanced however the many side is skewed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,14 @@ from refinery.sources.scratch import Stored, stage
 
 MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_TASK = 100
-_PROBE, _SALT, _WAYS = "_probe", "_salt", "_ways"
+_FOUND, _PROBE, _SALT, _WAYS = "_found", "_probe", "_salt", "_ways"
+
+
+class Matches(NamedTuple):
+    """Every row is in exactly one of the two."""
+
+    matched: DataFrame
+    unmatched: DataFrame
 
 
 def lookup(
@@ -35,6 +44,17 @@ def lookup(
     return joined.drop(_PROBE)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame | Stored, key: str) -> Matches:
+    """Divide rows by whether their key is among the given distinct ones, as `lookup` would.
+
+    This is a semi join and an anti join that a hot key cannot unbalance.
+    """
+    stored = keys if isinstance(keys, Stored) else stage(keys)
+    flags = stored._replace(rows=stored.rows.select(key, F.lit(True).alias(_FOUND)))
+    flagged, found = lookup(rows, flags, key), F.col(_FOUND).isNotNull()
+    return Matches(*[flagged.where(side).select(rows.columns) for side in (found, ~found)])
+
+
 def _salted_join(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Deal the rows of each hot key out over several tasks, each with a copy of its entry.
 

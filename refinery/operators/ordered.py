@@ -1,36 +1,61 @@
 """Ordered windows that never put all rows of a key into one task.
 
-A sample of the rows cuts every long sequence into chunks of about `spark.refinery.taskRows` rows,
-however their sort values are spread. Each chunk is a window partition of its own, and receives
-what it has to know about the other chunks as one or two extra rows that are dropped afterwards.
-
-In all functions, `order` must be unique and non-null within a key. Null keys form one group.
+Each chunk of a long sequence is a window partition of its own, and is told the little that it has
+to know about the other chunks. `Chunking` says what is asked of the keys and the order.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from refinery.session import task_rows
+from refinery.operators.chunks import CHUNK, SPLIT, Chunking
 from refinery.sources.scratch import stage
 
-MAX_CUTS = 2**16 - 1
-_CHUNK, _CUTS, _GROUP, _SIDE = "_chunk", "_cuts", "_group", "_side"
+_SIDE = "_side"
 _BEFORE, _OWN, _AFTER = -1, 0, 1
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add the value of the row before, like `lag`; null in a key's first row."""
-    chunks, cuts = _chunk(rows, keys, order)
-    if cuts is not None:
-        # The row that ends a chunk is lent to the next one.
-        following = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        chunks = chunks.unionByName(cuts.withColumns({_CHUNK: following, _SIDE: F.lit(_BEFORE)}))
-    return _own_rows(chunks.withColumn(name, F.lag(value).over(_in_chunk(keys, order))))
+    """Each distinct row with the value of the one before, like `lag`; null in a key's first row."""
+    chunking = Chunking(rows, keys, order)
+    window = chunking.window()
+    first_copy = F.row_number().over(window) == F.rank().over(window)
+    added = {name: F.lag(value).over(window), "_own": first_copy & (_position(window) > 0)}
+    return chunking.overlapping().withColumns(added).where("_own").select(*rows.columns, name)
+
+
+def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """The first row of each run of equal values, which must not be null, in a key's sequence.
+
+    Adds the number of the `run`, from 1, its `length` in distinct rows, and `following`: the sort
+    values at which the next run starts, or null. The rows cross one shuffle. Only the keys that
+    are cut are worked through a second time, to carry runs from one chunk into the next.
+    """
+    chunking = Chunking(rows, keys, order)
+    chunks, window = chunking.overlapping(), chunking.window()
+    in_chunk = {
+        "run": F.row_number().over(window).cast("bigint"),
+        "_next": F.lead("_start").over(window),
+        "_size": F.coalesce(F.lead("_position").over(window), "_position"),
+    }
+    found = _run_edges(chunks, chunking, value).withColumns(in_chunk).where("_start IS NOT NULL")
+
+    run, last_end, last_following = F.col("run"), F.col("_size") + 1, F.lit(None)
+    if chunking.has_cuts:
+        carried = _across_chunks(_run_edges(chunks.where(SPLIT), chunking, value), keys)
+        found = found.withColumn("_at", F.struct(*keys, CHUNK))
+        found = found.join(F.broadcast(carried), "_at", "left")
+        run = run + F.coalesce("_runs_before", F.lit(0))
+        last_end, last_following = F.coalesce("_last_end", last_end), F.col("_last_following")
+    return found.select(
+        *rows.columns,
+        run.alias("run"),
+        (F.coalesce("_next.position", last_end) - F.col("_position")).alias("length"),
+        F.coalesce("_next.place", last_following).alias("following"),
+    )
 
 
 def with_running(
@@ -42,29 +67,26 @@ def with_running(
     name: str,
     overall: str | None = None,
 ) -> DataFrame:
-    """Add a running sum, minimum or maximum of a column, and under `overall` its final value."""
-    chunks, cuts = _chunk(rows, keys, order)
-    if cuts is not None:
-        split = chunks.where(F.col(_CHUNK).isNotNull())
-        totals = split.groupBy(*keys, _CHUNK).agg(combine(column).alias(column))
-
-        def carried(side: int, direction: Column) -> DataFrame:
-            others = Window.partitionBy(*keys).orderBy(direction)
-            value = combine(column).over(others.rowsBetween(Window.unboundedPreceding, -1))
-            return totals.withColumns({column: value, _SIDE: F.lit(side)})
-
-        extra = [carried(_BEFORE, F.asc(_CHUNK))]
-        if overall:
-            extra.append(carried(_AFTER, F.desc(_CHUNK)))
-        chunks = chunks.unionByName(reduce(DataFrame.union, extra), allowMissingColumns=True)
+    """Add a running sum, minimum or maximum of a column, and under `overall` its final value.
+
+    `order` must be unique within a key. The rows are staged, so they may be costly.
+    """
+    chunking = Chunking(stage(rows).rows, keys, order)
+    chunks = chunking.separate().withColumn(_SIDE, F.lit(_OWN))
+    if chunking.has_cuts:
+        # A chunk gets one more row for all chunks before it, and one for all chunks after it.
+        totals = chunks.where(SPLIT).groupBy(*keys, CHUNK).agg(combine(column).alias(column))
+        for side in (_BEFORE, _AFTER) if overall else (_BEFORE,):
+            others = {column: combine(column).over(_other_chunks(keys, side)), _SIDE: F.lit(side)}
+            chunks = chunks.unionByName(totals.withColumns(others), allowMissingColumns=True)
 
     ends = {name: Window.currentRow} | ({overall: Window.unboundedFollowing} if overall else {})
-    window = _in_chunk(keys, order)
+    window = chunking.window(_SIDE)
     results = {
         result: combine(column).over(window.rowsBetween(Window.unboundedPreceding, end))
         for result, end in ends.items()
     }
-    return _own_rows(chunks.withColumns(results))
+    return chunks.withColumns(results).where(F.col(_SIDE) == _OWN).select(*rows.columns, *ends)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -74,35 +96,49 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str, start: int
     return counted.withColumn(name, F.col(name) - 1 + start).drop("_all", "_one")
 
 
-def _chunk(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows with their chunk number (null in an uncut key), and the rows that end a chunk."""
-    rows = stage(rows).rows
-    count = rows.count()
-    wanted = min(count // task_rows(rows.sparkSession), MAX_CUTS // 2)
-    own = rows.withColumn(_SIDE, F.lit(_OWN))
-    if not wanted:
-        return own.withColumn(_CHUNK, F.lit(None).cast("int")), None
-
-    most = min(2 * wanted + 8, MAX_CUTS)
-    cuts = stage(rows.sample(wanted / count, seed=0).limit(most)).rows
-    group, place = F.struct(*keys), F.struct(*order)
-    by_key = cuts.groupBy(group.alias(_GROUP)).agg(F.sort_array(F.collect_list(place)).alias(_CUTS))
-    own = own.withColumn(_GROUP, group).join(F.broadcast(by_key), _GROUP, "left")
+def _position(window: WindowSpec) -> Column:
+    """Counts the distinct rows of a chunk from 1. The row shared with the chunk before is 0."""
+    return (F.dense_rank().over(window) - F.least(CHUNK, F.lit(1))).cast("bigint")
 
-    # A binary search for the number of cuts before the row, unrolled to stay in generated code.
-    chunk = F.col(_CHUNK)
-    own = own.withColumn(_CHUNK, F.lit(0))
-    for step in (2**power for power in reversed(range(most.bit_length()))):
-        passed = F.get(_CUTS, chunk + (step - 1)) < place
-        own = own.withColumn(_CHUNK, chunk + F.when(passed, step).otherwise(0))
-    return own.withColumn(_CHUNK, F.when(F.col(_CUTS).isNotNull(), chunk)).drop(_GROUP, _CUTS), cuts
 
+def _other_chunks(keys: Sequence[str], side: int) -> WindowSpec:
+    """Over one row per chunk: all chunks of the key on one side of the current one."""
+    direction = F.asc(CHUNK) if side == _BEFORE else F.desc(CHUNK)
+    return Window.partitionBy(*keys).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
 
-def _in_chunk(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, _CHUNK).orderBy(_SIDE, *order)
 
-
-def _own_rows(chunks: DataFrame) -> DataFrame:
-    return chunks.where(F.col(_SIDE) == _OWN).drop(_CHUNK, _SIDE)
+def _run_edges(chunks: DataFrame, chunking: Chunking, value: str) -> DataFrame:
+    """The rows that start a run, marked by `_start`, and the last row of each chunk."""
+    window = chunking.window()
+    position = _position(window)
+    starts = (position > 0) & ~F.lag(value).over(window).eqNullSafe(F.col(value))
+    start = F.struct(position.alias("position"), F.struct(*chunking.order).alias("place"))
+    marks = {
+        "_position": position,
+        "_start": F.when(starts, start),
+        "_last": F.lead(CHUNK).over(window).isNull(),
+    }
+    return chunks.withColumns(marks).where("_start IS NOT NULL OR _last")
+
+
+def _across_chunks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each chunk, the runs before it and where its last run ends. At most two rows per cut."""
+    before, after = _other_chunks(keys, _BEFORE), _other_chunks(keys, _AFTER)
+    offset = F.col("_offset")
+    next_start = F.min(offset + F.col("_first.position")).over(after)
+    past_the_end = F.sum("_size").over(Window.partitionBy(*keys)) + 1
+    return (
+        edges.groupBy(*keys, CHUNK)
+        .agg(
+            F.count("_start").alias("_runs"),
+            F.max("_position").alias("_size"),
+            F.min("_start").alias("_first"),
+        )
+        .withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+        .select(
+            F.struct(*keys, CHUNK).alias("_at"),
+            F.sum("_runs").over(before).alias("_runs_before"),
+            (F.coalesce(next_start, past_the_end) - offset).alias("_last_end"),
+            F.min("_first.place").over(after).alias("_last_following"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import record_fields, utc_day
-from refinery.functions.identity import KEY, record_key
+from refinery.functions.identity import FINGERPRINT, record_fingerprint
 from refinery.operators.bloom import build_filter, probe_filter
 from refinery.operators.records import distinct_deliveries
 from refinery.schema import MEASURES
@@ -22,14 +22,14 @@ def distinct_volumes(deliveries: DataFrame) -> DataFrame:
     """Rows, and estimates of distinct movies and records, per arrival day, per month and overall.
 
     The rows are sketched once, by day. Months and the total are unions of those sketches.
-    Records become keys beforehand, because a task that meets many days sorts its input.
+    Records are hashed beforehand, because a task that meets many days sorts its input.
     """
-    key = F.when(F.col("movies").isNotNull(), record_key(deliveries)).alias(KEY)
-    rows = deliveries.select(utc_day("arrived_at").alias("day"), *record_fields("Id"), key)
+    day = utc_day("arrived_at").alias("day")
+    rows = deliveries.select(day, *record_fields("Id"), record_fingerprint(deliveries))
     days = rows.groupBy("day").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("Id", HLL_LG_REGISTERS).alias("movies"),
-        F.hll_sketch_agg(KEY, HLL_LG_REGISTERS).alias("records"),
+        F.hll_sketch_agg(FINGERPRINT, HLL_LG_REGISTERS).alias("records"),
     )
     level = F.when(F.grouping("day") == 0, "day").when(F.grouping("month") == 0, "month")
     estimated = ("movies", "records")
@@ -85,12 +85,13 @@ def flooding_ids(deliveries: DataFrame, one_in: int = 2000) -> DataFrame:
 
 def summarise_bronze(bronze: DataFrame, summary: Table) -> None:
     """Save a Bloom filter of bronze's records, at a little over two bytes per record."""
-    summary.overwrite(build_filter(bronze.select(record_key(bronze)), KEY, bronze.count()))
+    held = bronze.select(record_fingerprint(bronze))
+    summary.overwrite(build_filter(held, FINGERPRINT, bronze.count()))
 
 
 def screen_deliveries(deliveries: DataFrame, summary: Table) -> DataFrame:
     """Say for each delivered record whether bronze may hold it. A no is always right."""
     rows = deliveries.where(F.col("movies").isNotNull())
-    rows = rows.select("delivery_id", *record_fields("Id"), record_key(rows))
-    screened = probe_filter(rows, KEY, summary.stored(), "maybe_seen")
+    rows = rows.select("delivery_id", *record_fields("Id"), record_fingerprint(rows))
+    screened = probe_filter(rows, FINGERPRINT, summary.stored(), "maybe_seen")
     return distinct_deliveries(screened, "Id", "maybe_seen")

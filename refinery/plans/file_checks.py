@@ -9,22 +9,23 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from refinery.functions.json_text import (
     STRICT_JSON,
-    first_document,
     is_blank,
     is_ill_typed,
     is_one_document,
     json_type,
     loose_number,
-    loose_records,
-    typed_records,
+    opens_with_document,
+    parse_envelope,
+    records_in,
 )
 from refinery.functions.salvage import lost_records
 from refinery.operators.lookup import lookup
 from refinery.schema import FILE_MARKER, MONEY_FIELDS, RECORD, WHOLE_FIELDS
+from refinery.sources.landing import unpack_files
 from refinery.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,10 @@ log = logging.getLogger(__name__)
 SELECTED = "selected"
 _NUMBER_FIELDS = (*WHOLE_FIELDS, *MONEY_FIELDS)
 
+# Records with their values as they were written: all that they hold, or just the number fields.
+_LOOSE_FIELDS = MapType(StringType(), VariantType())
+_LOOSE_NUMBERS = StructType([StructField(name, VariantType()) for name in _NUMBER_FIELDS])
+
 
 def file_decisions(files: DataFrame) -> DataFrame:
     """Each file with whether a run picks it up, its size, and the picked file that it copies.
@@ -60,32 +65,31 @@ def file_decisions(files: DataFrame) -> DataFrame:
 
 def unusable_files(files: DataFrame) -> DataFrame:
     """The picked files that lose content in the normal read, with their first problem and text."""
-    text, document = F.col("file_text"), F.col("document")
-    ids_only = StructType().add("movie", ArrayType(StructType([RECORD["Id"]])))
-    records_read = F.when(document.isNotNull(), F.size(typed_records(text, ids_only))).otherwise(0)
+    text, records = F.col("file_text"), F.col("records")
+    records_read = F.coalesce(F.array_size(records), F.lit(0)).cast("bigint")
 
     def has_ill_typed(record: Column) -> Column:
         return reduce(or_, [is_ill_typed(record, field) for field in _NUMBER_FIELDS])
 
+    damage = F.when(is_blank(text), "blank").when(opens_with_document(text), "extra_text")
     problem = (
-        F.when(is_blank(text), "blank")
-        .when(document.isNull(), "unparsable")
-        .when(~is_one_document(text), "extra_text")
-        .when(F.col("records_read") == 0, "no_records")
-        .when(F.exists(loose_records(document), has_ill_typed), "ill_typed")
+        F.when(~is_one_document(text), damage.otherwise("unparsable"))
+        .when(records_read == 0, "no_records")
+        .when(F.exists(records, has_ill_typed), "ill_typed")
     )
     # Exploding keeps the files with a problem; a filter would parse each text again for its test.
     return (
-        _parsed(files)
-        .withColumn("records_read", records_read.cast("bigint"))
+        _picked(files)
+        .withColumn("envelope", parse_envelope(text, _LOOSE_NUMBERS))
+        .withColumn("records", records_in(F.col("envelope"), _LOOSE_NUMBERS))
         .withColumn("problem", F.explode(F.array_compact(F.array(problem))))
-        .select("file_path", "problem", "records_read", "file_text")
+        .select("file_path", "problem", records_read.alias("records_read"), "file_text")
     )
 
 
 def field_types(files: DataFrame) -> DataFrame:
     """Each key of the records with the type that fits all its values, and how many there are."""
-    values = _loose(files).select(F.explode("record").alias("field", "value"))
+    values = _loose(files, _LOOSE_FIELDS).select(F.explode("movies").alias("field", "value"))
     counts = values.groupBy("field", json_type(F.col("value")).alias("type")).count()
     types = F.sort_array(F.collect_list("type"))
     common = (
@@ -101,7 +105,7 @@ def field_types(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """How many records of each file have a field that is unknown, absent or ill-typed."""
-    record = F.col("record")
+    record = F.col("movies")
     keys, declared = F.map_keys(record), F.lit(RECORD.names)
     ill_typed = [F.when(is_ill_typed(record, field), field) for field in _NUMBER_FIELDS]
     issues = F.create_map(
@@ -110,7 +114,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
         *(F.lit("ill_typed"), F.array_compact(F.array(*ill_typed))),
     )
     return (
-        _loose(files)
+        _loose(files, _LOOSE_FIELDS)
         .select("file_path", F.explode(issues).alias("issue", "fields"))
         .select("file_path", F.explode("fields").alias("field"), "issue")
         .groupBy("file_path", "field", "issue")
@@ -120,7 +124,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 def cast_numbers(files: DataFrame) -> DataFrame:
     """Each record's numbers in silver's types, even from text or fractions, and how many failed."""
-    record = F.col("record")
+    record = F.col("movies")
     names = {field: "movie_id" if field == "Id" else field for field in _NUMBER_FIELDS}
     casts = {
         name: loose_number(record[field], whole=field in WHOLE_FIELDS)
@@ -130,7 +134,7 @@ def cast_numbers(files: DataFrame) -> DataFrame:
         (json_type(record[field]).isNotNull() & F.col(name).isNull()).cast("int")
         for field, name in names.items()
     )
-    numbers = _loose(files).withColumns(casts)
+    numbers = _loose(files, _LOOSE_NUMBERS).withColumns(casts)
     return numbers.select("file_path", "position", *casts, rejected.alias("rejected_values"))
 
 
@@ -158,11 +162,6 @@ def _picked(files: DataFrame) -> DataFrame:
     return files.where(_decision() == SELECTED)
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return _picked(files).withColumn("document", first_document(F.col("file_text")))
-
-
-def _loose(files: DataFrame) -> DataFrame:
-    """Each non-null record as a map of untyped values. Null records use up a position too."""
-    elements = F.posexplode(loose_records(F.col("document"))).alias("position", "record")
-    return _parsed(files).select("file_path", elements).where(F.col("record").isNotNull())
+def _loose(files: DataFrame, record: DataType) -> DataFrame:
+    """The non-null records of the picked files. Null records use up a position too."""
+    return unpack_files(_picked(files), record).where(F.col("movies").isNotNull())

@@ -27,7 +27,7 @@ def fill_genre_names(deliveries: DataFrame, table: Table) -> DataFrame:
         .select("delivery_id", "position", entry["id"].alias("genre_id"))
         .distinct()
     )
-    fills = lookup(blanks, stage(names), "genre_id")
+    fills = stage(lookup(blanks, names, "genre_id")).rows
 
     # A patch is no longer than the one list that it belongs to.
     patch = F.map_from_entries(F.collect_list(F.struct("position", "name"))).alias("patch")

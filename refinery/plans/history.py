@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import has_text, holds, int32, record_fields
-from refinery.functions.identity import KEY, record_key
-from refinery.operators.ordered import with_previous, with_running
-from refinery.operators.records import distinct_deliveries, recency
+from refinery.operators.ordered import runs, with_previous
+from refinery.operators.records import recency
 from refinery.schema import BUDGET_FLOOR, MEASURES
 
 _ORDER = ("exported_at", "delivery_id")
@@ -15,31 +14,16 @@ _ORDER = ("exported_at", "delivery_id")
 def version_history(deliveries: DataFrame) -> DataFrame:
     """One row per run of equal records of a movie, with its validity and its whole record.
 
-    The runs are found on record keys alone. Whole records cross one shuffle, at the end.
+    A record that returns after another one starts a new version.
     """
-    rows = _dated(deliveries, record_key(deliveries))
-    rows = with_previous(rows, ["Id"], _ORDER, F.col(KEY), "old")
-    starts = ~F.col(KEY).eqNullSafe(F.col("old"))
-    rows = rows.select("Id", *_ORDER, starts.cast("int").alias("starts"))
-    rows = with_running(rows, ["Id"], _ORDER, F.sum, "starts", "own_version")
-
-    # A version's first delivery is also sent to the version before it, which it ends.
-    own = F.col("own_version")
-    rows = rows.withColumn("version", F.explode(F.sequence(own - F.col("starts"), own)))
-    inside = F.col("version") == own
-    first = inside & (F.col("starts") == 1)
-    versions = (
-        rows.where(F.col("version") > 0)
-        .groupBy("Id", "version")
-        .agg(
-            F.min(F.when(inside, F.col("exported_at"))).alias("valid_from"),
-            F.min(F.when(~inside, F.col("exported_at"))).alias("valid_to"),
-            F.count_if(inside).alias("deliveries"),
-            F.min(F.when(first, F.col("delivery_id"))).alias("delivery_id"),
-        )
+    return runs(_dated(deliveries, F.col("movies")), ["Id"], _ORDER, "movies").select(
+        "Id",
+        F.col("run").alias("version"),
+        F.col("exported_at").alias("valid_from"),
+        F.col("following.exported_at").alias("valid_to"),
+        F.col("length").alias("deliveries"),
+        "movies",
     )
-    records = deliveries.select("delivery_id", "movies").dropDuplicates(["delivery_id"])
-    return versions.join(records, "delivery_id").drop("delivery_id")
 
 
 def field_changes(deliveries: DataFrame) -> DataFrame:
@@ -94,6 +78,6 @@ def best_rows(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
 
 
 def _dated(deliveries: DataFrame, *columns: Column) -> DataFrame:
-    """Each delivery that has an Id and an export time, once."""
+    """The deliveries that have an Id and an export time. The ordered windows drop their replays."""
     dated = deliveries.where(F.col("movies.Id").isNotNull() & F.col("exported_at").isNotNull())
-    return distinct_deliveries(dated, *record_fields("Id"), "exported_at", *columns)
+    return dated.select(*record_fields("Id"), *_ORDER, *columns)

@@ -5,9 +5,9 @@ import math
 import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +21,10 @@ from refinery.sources.scratch import stage
 TRAIN = "train"
 HELD_OUT_EVERY = 5
 
-# A language or genre needs about this many movies before its own budget level is believed.
-PRIOR_MOVIES = 10
-CATEGORY_BUCKETS = 512
+# The commonest languages and genres get a budget level of their own, if enough movies show it.
+MAX_CATEGORIES = 256
+MIN_CATEGORY_MOVIES = 30
+RIDGE_PENALTY = 1e-3
 
 # The genre model holds one number per genre and word bucket, and is sent to every executor.
 MAX_MODEL_CELLS = 2**22
@@ -56,13 +57,16 @@ def estimate_budgets(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> Data
 
     estimate = F.lit(float(floor))
     if count:
-        hashing = HashingTF(inputCol="categories", outputCol="hashed", numFeatures=CATEGORY_BUCKETS)
-        assembler = VectorAssembler(inputCols=["clues", "hashed"], outputCol="features")
+        encoder = CountVectorizer(
+            inputCol="categories",
+            outputCol="levels",
+            vocabSize=MAX_CATEGORIES,
+            minDF=MIN_CATEGORY_MOVIES,
+        ).fit(movies.where(training))
+        assembler = VectorAssembler(inputCols=["clues", "levels"], outputCol="features")
         movies = movies.withColumn("clues", array_to_vector("clues"))
-        movies = assembler.transform(hashing.transform(movies))
-        ridge = LinearRegression(
-            solver="normal", regParam=PRIOR_MOVIES / count, standardization=False
-        )
+        movies = assembler.transform(encoder.transform(movies))
+        ridge = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
         model = ridge.fit(movies.where(training).withColumn("label", F.log("Budget")))
         movies = model.transform(movies)
         estimate = F.greatest(estimate, F.exp(F.least("prediction", F.lit(math.log(largest)))))

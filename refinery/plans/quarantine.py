@@ -41,7 +41,7 @@ def split_records(records: DataFrame, zones: Zones, floor: float = BUDGET_FLOOR)
         rule.verdict.alias("verdict"),
         rule.broken_rule.alias("broken_rule"),
     )
-    judged = judged.dropDuplicates(judged.columns[1:]).drop(KEY)
+    judged = judged.distinct().drop(KEY)
     files = zones.base / f"split/files-{uuid4().hex}"
     judged.withColumn("part", F.col("verdict")).write.parquet(files.path, partitionBy="part")
 
@@ -64,17 +64,20 @@ def repair_and_recheck(
     bronze = zones.bronze.read()
     repaired = repair(flatten(with_status(bronze, QUARANTINED)), floor, only_failing=True)
     outcome = F.when(QualityRule.on_rows(floor).clean, LOADED).otherwise(HELD)
-    checked = stage(repaired.withColumn("outcome", outcome)).rows
+    values = QualityRule.on_records(floor).repairs(only_failing=True)
+    recheck = QualityRule(values["RunTime"], values["Budget"], floor)
+    checked, marked = side_by_side(
+        zones.spark,
+        lambda: stage(repaired.withColumn("outcome", outcome)).rows,
+        lambda: advance(bronze, QUARANTINED, F.when(recheck.clean, LOADED)),
+    )
+
     passed = F.col("outcome") == LOADED
     side_by_side(
         zones.spark,
         lambda: zones.silver.write(checked.where(passed), ["movies", "outcome"], label=run_id),
         lambda: zones.table("quarantine").overwrite(checked.where(~passed), ["outcome"]),
     )
-
-    values = QualityRule.on_records(floor).repairs(only_failing=True)
-    recheck = QualityRule(values["RunTime"], values["Budget"], floor)
-    marked = advance(bronze, QUARANTINED, F.when(recheck.clean, LOADED))
     zones.bronze.overwrite(marked, label=run_id)
     return checked
 
@@ -89,24 +92,29 @@ def release_undecided(
     Repeating a stopped run with its `run_id` doubles no silver row.
     """
     bronze = zones.bronze.read()
-    medians = _clean_medians(bronze, floor)
+    undecided = QualityRule.on_records(floor).undecided
+    stuck = flatten(with_status(bronze, NEW).where(F.col("movies").isNotNull() & undecided))
+    medians, gaps, marked = side_by_side(
+        zones.spark,
+        lambda: _clean_medians(bronze, floor),
+        lambda: stage(stuck.drop("movies")).rows,
+        lambda: advance(bronze, NEW, F.when(undecided, LOADED)),
+    )
     overall = medians.rows.where(F.col("OriginalLanguage").isNull()).first()
 
     def completed(name: str) -> Column:
         return F.coalesce(name, f"typical_{name}", F.lit(overall and overall[f"typical_{name}"]))
 
-    new = flatten(with_status(bronze, NEW).where(F.col("movies").isNotNull()))
     fills = {
         "filled": name_fields(F.col("RunTime").isNull(), F.col("Budget").isNull()),
         "RunTime": completed("RunTime").cast("int"),
         "Budget": completed("Budget"),
     }
-    released = lookup(split_by_rule(new, floor).undecided, medians, "OriginalLanguage")
-    released = released.withColumns(fills).select(*SILVER_COLUMNS, "filled")
+    released = lookup(gaps, medians, "OriginalLanguage").withColumns(fills)
+    released = released.select(*SILVER_COLUMNS, "filled")
     if overall:
         zones.silver.write(released, ["filled"], label=run_id)
-        undecided = QualityRule.on_records(floor).undecided
-        zones.bronze.overwrite(advance(bronze, NEW, F.when(undecided, LOADED)), label=run_id)
+        zones.bronze.overwrite(marked, label=run_id)
     return released
 
 

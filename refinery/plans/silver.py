@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from refinery.functions.fields import int32, silver_fields, utc_day
 from refinery.functions.identity import KEY, record_key
 from refinery.functions.quality import QualityRule
-from refinery.operators.lookup import lookup
+from refinery.operators.lookup import split_by_keys
 from refinery.operators.records import clean_or_repaired, flatten, latest_records, with_status
 from refinery.plans.statuses import final_status, set_status
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, SILVER_COLUMNS
+from refinery.session import many_small_files, side_by_side
 from refinery.sources.location import Location
-from refinery.sources.scratch import Stored, stage
+from refinery.sources.scratch import stage
 from refinery.sources.table import Table
 from refinery.sources.zones import Zones
 
@@ -28,9 +29,8 @@ def upsert_latest(deliveries: DataFrame, silver: Table, floor: float = BUDGET_FL
     known = before.select("movie_id").distinct().withColumn("action", F.lit("updated"))
     changes = stage(decided.join(known, "movie_id", "left").fillna("inserted", "action"))
 
-    touched = Stored(changes.rows.select("movie_id", "action"), changes.location)
-    kept = lookup(before, touched, "movie_id").where(F.col("action").isNull())
-    after = kept.fillna("kept", "action").unionByName(changes.rows)
+    kept = split_by_keys(before, changes, "movie_id").unmatched
+    after = kept.withColumn("action", F.lit("kept")).unionByName(changes.rows)
     silver.overwrite(after, exclude=["action"])
     return after
 
@@ -38,13 +38,17 @@ def upsert_latest(deliveries: DataFrame, silver: Table, floor: float = BUDGET_FL
 def replay_bronze(zones: Zones, floor: float) -> DataFrame:
     """Rebuild silver from all of bronze under a budget floor, and reset the statuses to match.
 
-    A status then follows from the record alone, so bronze is rewritten without a join. Returns
-    silver's rows and whether each was repaired.
+    A status then follows from the record alone, so bronze is rewritten without a join. Neither
+    write depends on earlier statuses, so a stopped replay is simply repeated. Returns silver's rows
+    and whether each was repaired.
     """
     bronze = zones.bronze.read()
-    rows = clean_or_repaired(flatten(bronze), floor).drop("movies")
-    zones.silver.overwrite(rows, exclude=["repaired"])
-    zones.bronze.overwrite(bronze.withColumn("status", final_status(floor)))
+    rows = stage(clean_or_repaired(flatten(bronze), floor).drop("movies")).rows
+    side_by_side(
+        zones.spark,
+        lambda: zones.silver.overwrite(rows, exclude=["repaired"]),
+        lambda: zones.bronze.overwrite(bronze.withColumn("status", final_status(floor))),
+    )
     return rows
 
 
@@ -56,8 +60,8 @@ def requeue_lost(zones: Zones, floor: float = BUDGET_FLOOR) -> DataFrame:
     row = F.struct(*SILVER_COLUMNS).alias("row")
     loaded = with_status(zones.bronze.read(), LOADED)
     expected = clean_or_repaired(loaded.select("movies", *silver_fields()), floor)
-    present = zones.silver.read().select(row, F.lit(True).alias("present")).distinct()
-    lost = lookup(expected.select("movies", row), present, "row").where("present IS NULL")
+    present = zones.silver.read().select(row).distinct()
+    lost = split_by_keys(expected.select("movies", row), present, "row").unmatched
     return set_status(zones.bronze, lost, NEW)
 
 
@@ -73,11 +77,12 @@ def load_export_days(deliveries: DataFrame, path: str, floor: float = BUDGET_FLO
     rows = clean.select("movies", record_key(clean), day).dropDuplicates([KEY, "export_day"])
     reader = spark.read.schema(rows.schema)
 
-    if Location(spark, path).exists():
-        # One value per calendar day, however many rows there are.
-        days = clean.agg(F.collect_set(day)).first()[0]
-        held = reader.parquet(path).where(F.col("export_day").isin(days))
-        rows = rows.join(held, [KEY, "export_day"], "left_anti")
-    # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
-    rows.hint("rebalance", "export_day").write.parquet(path, "append", partitionBy="export_day")
-    return reader.parquet(path)
+    with many_small_files(spark):
+        if Location(spark, path).exists():
+            # One value per calendar day, however many rows there are.
+            days = clean.agg(F.collect_set(day)).first()[0]
+            held = reader.parquet(path).where(F.col("export_day").isin(days))
+            rows = rows.join(held, [KEY, "export_day"], "left_anti")
+        # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
+        rows.hint("rebalance", "export_day").write.parquet(path, "append", partitionBy="export_day")
+        return reader.parquet(path)

@@ -11,9 +11,10 @@ from refinery.plans.statuses import with_marks
 from refinery.queries import common_sql as sql
 from refinery.queries.bronze import MERGE_STATUS_MARKS_SQL, bronze_overview, mark_overview
 from refinery.schema import MEASURES
+from refinery.session import many_small_files, side_by_side
 from refinery.sources.archive import restore_files
 from refinery.sources.datasets import dataset_path, dataset_schema, read_dataset, trial_zones
-from refinery.sources.landing import many_small_files, watch_records
+from refinery.sources.landing import watch_records
 from refinery.sources.scratch import scratch_folder
 from refinery.streaming import marks, records, summaries
 from refinery.streaming.replay import BATCHES, replay, replay_options
@@ -123,8 +124,11 @@ STREAM_LOOKUP_UPKEEP_SQL = """
 
 def stream_time_to_first_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streams of bronze rows and status marks: how soon is each record looked at?"""
-    bronze, options = _replayed(spark, data_dir, "stored_bronze")
-    status_marks, _ = _replayed(spark, data_dir, "status_marks")
+    (bronze, options), (status_marks, _) = side_by_side(
+        spark,
+        lambda: _replayed(spark, data_dir, "stored_bronze"),
+        lambda: _replayed(spark, data_dir, "status_marks"),
+    )
     zones = trial_zones(spark, data_dir)
     marks.stream_first_marks(bronze, status_marks, zones, options).awaitTermination()
     return zones.table(marks.FIRST_MARKS).read().drop(KEY)

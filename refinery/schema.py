@@ -20,9 +20,6 @@ RECORD = (
     .add("genres", ArrayType(GENRE))
 )
 
-# A landed file holds one envelope, or an array of them.
-ENVELOPE = StructType().add("movie", ArrayType(RECORD))
-
 WHOLE_FIELDS = ("Id", "RunTime")
 MONEY_FIELDS = ("Budget", "Revenue", "Price")
 MEASURES = ("RunTime", *MONEY_FIELDS)

@@ -3,7 +3,7 @@
 import contextvars
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +15,8 @@ TASK_ROWS = "spark.refinery.taskRows"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The JSON reader lets the last of two equal keys win; the file audits should agree with it.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -52,9 +52,25 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Session settings for the time that many small files or folders are listed and read.
+
+    By default Spark packs at most 32 files into a task, asks where the blocks of each one lie, and
+    spends a task on listing each path.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    values = {
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return settings(spark, values)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs together, so that one's last tasks don't leave the cluster idle."""
+    first, *others = jobs
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(contextvars.copy_context().run, inherit(job)) for job in jobs]
-        return [job.result() for job in running]
+        running = [pool.submit(contextvars.copy_context().run, inherit(job)) for job in others]
+        return [first(), *[job.result() for job in running]]

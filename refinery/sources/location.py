@@ -1,7 +1,9 @@
 """Paths on any file system that the session can reach."""
 
+from copy import copy
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,14 +11,14 @@ class Location:
     """A file or folder, handled through Hadoop's file system API. Only metadata passes here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+        return self._at(self._new_path(f"{self.path}/{name}"))
 
     @property
     def name(self) -> str:
@@ -37,9 +39,7 @@ class Location:
     def last(self, pattern: str) -> Self | None:
         """The last path under this one, in name order, that matches a glob pattern."""
         matches = self._fs.globStatus((self / pattern)._path)
-        if not matches:
-            return None
-        return type(self)(self.spark, matches[len(matches) - 1].getPath().toString())
+        return self._at(matches[len(matches) - 1].getPath()) if matches else None
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -72,3 +72,9 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Only for folders that the running job made itself."""
         self._fs.delete(self._path, True)
+
+    def _at(self, path: JavaObject) -> Self:
+        """Another qualified path on the same file system."""
+        other = copy(self)
+        other._path, other.path = path, path.toString()
+        return other

@@ -12,9 +12,11 @@ The highest version is the table. A table has one writer at a time and any numbe
 
 import hashlib
 import json
+import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,9 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
+from refinery.session import side_by_side
 from refinery.sources.location import Location
 from refinery.sources.scratch import Stored
 
+log = logging.getLogger(__name__)
+
 _VERSIONS = "v" + "[0-9]" * 8
 _DESCRIPTION = "_table.json"
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -104,6 +109,7 @@ class Table:
             raise ValueError(f"{label!r} is not usable as a folder name")
 
         if label and (earlier := self.written(label)) is not None:
+            log.info("%s already has the write %s", self.folder.path, label)
             self._announce()
             return earlier
 
@@ -111,10 +117,14 @@ class Table:
         current = self._current()
         if current and not replace_schema:
             rows = _conform(rows, current.schema)
-        store = self._add_to_version if current and mode == "append" else self._begin_version
-        folder = store(rows, current, label or uuid4().hex)
+        label = label or uuid4().hex
+        if current and mode == "append":
+            version = self._append(rows, current, label)
+        else:
+            version = self._begin_version({label: rows}, rows.schema, current)
+        log.info("stored the %s %s in %s", mode, label, version.path)
         self._announce()
-        return self._scan(folder, rows.schema)
+        return self._scan(version / label, rows.schema)
 
     def overwrite(
         self,
@@ -207,23 +217,27 @@ class Table:
         if self.name:
             self.register()
 
-    def _begin_version(self, rows: DataFrame, current: _Version | None, label: str) -> Location:
+    def _begin_version(
+        self, writes: Mapping[str, DataFrame], schema: StructType, current: _Version | None
+    ) -> Location:
+        """Store rows under their labels as the next version, and return its folder."""
         folder = self._next_folder(current)
         with self._publishing(folder) as pending:
-            rows.write.parquet((pending / label).path)
-            _describe(pending, rows.schema)
+            jobs = [partial(rows.write.parquet, (pending / at).path) for at, rows in writes.items()]
+            side_by_side(self.spark, *jobs)
+            _describe(pending, schema)
         self._own_versions.append(folder)
-        return folder / label
+        return folder
 
-    def _add_to_version(self, rows: DataFrame, current: _Version, label: str) -> Location:
-        folder = current.data
+    def _append(self, rows: DataFrame, current: _Version, label: str) -> Location:
+        """Add rows to the current version, and return its folder."""
         if current.adopted:
-            # Adopted files belong to someone else, so the table first takes its own copy.
-            folder = self._next_folder(current)
-            self._begin_version(self._scan(current.data, current.schema), current, uuid4().hex)
-        with self._publishing(folder / label) as pending:
+            # Adopted files belong to someone else, so the table goes on with a copy of its own.
+            copy = {uuid4().hex: self._scan(current.data, current.schema)}
+            return self._begin_version({label: rows} | copy, current.schema, current)
+        with self._publishing(current.data / label) as pending:
             rows.write.parquet(pending.path)
-        return folder / label
+        return current.data
 
     @contextmanager
     def _publishing(self, target: Location) -> Iterator[Location]:
@@ -248,6 +262,8 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     def columns(struct: StructType) -> list[str]:
         return sorted(field.simpleString().lower() for field in struct)
 
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     given, wanted = columns(rows.schema), columns(schema)
     if given != wanted:
         raise SchemaMismatchError(

@@ -7,13 +7,13 @@ from pyspark.sql.types import StructType
 
 from refinery.functions.fields import HOUR, SECOND, record_fields
 from refinery.functions.identity import KEY, record_key
-from refinery.operators.lookup import lookup
+from refinery.operators.lookup import split_by_keys
 from refinery.operators.ordered import with_running
 from refinery.plans.statuses import with_marks, winning_marks
 from refinery.session import side_by_side
+from refinery.sources.scratch import stage
 from refinery.sources.zones import Zones
 from refinery.streaming.runner import StreamOptions, start_stream
-from refinery.streaming.summaries import upsert_table
 
 APPLIED_MARKS = "applied_marks"
 FIRST_MARKS = "first_marks"
@@ -62,11 +62,12 @@ def stream_first_marks(
     table.create(StructType.fromDDL(_FIRST_MARK_COLUMNS))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        logged = log.write(_merge_instants(batch), label=label)
-        touched = logged.select(KEY, F.lit(True).alias("touched")).distinct()
-        history = lookup(log.read(), touched, KEY).where("touched")
-        changes = _first_marks(_merge_instants(history), hours)
-        upsert_table(table, changes, [KEY, "ingesttime"], label)
+        logged = log.write(batch, label=label)
+        touched = stage(logged.select(KEY).distinct())
+        history = split_by_keys(log.read(), touched, KEY).matched
+        redone = _first_marks(_merge_instants(history), hours)
+        kept = split_by_keys(table.read(), touched, KEY).unmatched
+        table.overwrite(kept.unionByName(redone), label=label)
 
     mark = F.struct("marked_at", "mark_id", "status")
     both = _events(marks, "marked_at", mark).union(_events(bronze, "ingesttime", F.lit(None)))

@@ -3,19 +3,20 @@
 import random
 import statistics
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators.chunks import CHUNK, MAX_CUTS, Chunking
 from refinery.operators.components import connected_components
-from refinery.operators.lookup import lookup
+from refinery.operators.lookup import lookup, split_by_keys
 from refinery.operators.medians import middle_values
 from refinery.operators.merge import merge_by_record, upsert
-from refinery.operators.ordered import with_previous, with_row_number, with_running
+from refinery.operators.ordered import runs, with_previous, with_row_number, with_running
 from refinery.operators.ranking import most_frequent, top_per_group
 from refinery.operators.trimming import trim_outliers
-from refinery.session import settings
+from refinery.session import TASK_ROWS, settings
 from tests.odd_data import movie
 from tests.support import assert_same_rows, frame, tuples
 
@@ -68,13 +69,59 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, uncoalesced):
     assert largest_task(found.where("name IS NULL OR name = 2")) < 500
 
 
+def test_rows_are_split_by_their_keys(spark, skewed, either_size):
+    keys = spark.createDataFrame([(0, "x"), (3, "y"), (None, "z")], "key int, value string")
+    matched, unmatched = split_by_keys(skewed, keys, "key")
+    assert_same_rows(matched, [row for row in skewed_rows() if row[0] in (0, 3)])
+    assert_same_rows(unmatched, [row for row in skewed_rows() if row[0] not in (0, 3)])
+
+
+def chunk_sizes(chunks) -> list[int]:
+    return [row[-1] for row in tuples(chunks.groupBy("key", CHUNK).count())]
+
+
+def test_only_long_sequences_are_cut_and_their_chunks_are_even(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), "id")
+    with settings(spark, {TASK_ROWS: 1000}):
+        assert not Chunking(rows.dropna(), ["key"], ["id"]).has_cuts
+        assert max(chunk_sizes(Chunking(rows, ["key"], ["id"]).separate())) < 2000
+
+
+def test_flood_of_one_row_ends_before_the_shuffle(spark):
+    rows = spark.range(30_000).select(F.lit(1).alias("key"), F.least("id", F.lit(99)).alias("id"))
+    with settings(spark, {TASK_ROWS: 1000}):
+        assert sorted(chunk_sizes(Chunking(rows, ["key"], ["id"]).overlapping())) == [1, 100]
+
+
+def test_chunks_grow_once_the_cuts_reach_their_bound(spark):
+    rows = spark.range(3 * MAX_CUTS).select(F.lit(1).alias("key"), "id", F.expr("id div 5 AS fifth"))
+    with settings(spark, {TASK_ROWS: 1}):
+        assert max(chunk_sizes(Chunking(rows, ["key"], ["id"]).separate())) == 3
+        found = runs(rows, ["key"], ["id"], "fifth").select("id", "run", "length")
+        starts = range(0, 3 * MAX_CUTS, 5)
+        assert_same_rows(found, [(at, at // 5 + 1, min(5, starts.stop - at)) for at in starts])
+
+
+def test_runs_cross_chunks_and_count_copies_once(skewed, groups, either_size):
+    expected = []
+    for key, rows in groups.items():
+        found = [[*run] for _, run in groupby(rows, key=lambda row: row[1] < 3)]
+        for number, (run, later) in enumerate(zip(found, [*found[1:], None]), 1):
+            expected.append((key, run[0][0], number, len(run), later and later[0][0]))
+
+    rows = skewed.union(skewed.where("place % 3 = 0")).withColumn("rare", F.col("value") < 3)
+    found = runs(rows, ["key"], ["place"], "rare")
+    assert_same_rows(found.select("key", "place", "run", "length", "following.place"), expected)
+
+
 def test_previous_value_crosses_chunks(skewed, groups, either_size):
     expected = [
         (key, place, value, before)
         for key, rows in groups.items()
         for (place, value), before in zip(rows, [None, *[value for _, value in rows]])
     ]
-    assert_same_rows(with_previous(skewed, ["key"], ["place"], F.col("value"), "old"), expected)
+    for rows in (skewed, skewed.union(skewed)):
+        assert_same_rows(with_previous(rows, ["key"], ["place"], F.col("value"), "old"), expected)
 
 
 def test_running_sum_crosses_chunks(skewed, groups, either_size):

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from refinery.operators.lookup import lookup
 from refinery.operators.records import flatten, latest_records, with_status
+from refinery.plans.bronze import unseen_records
 from refinery.plans.gold import most_profitable
+from refinery.plans.history import field_changes, version_history
 from refinery.plans.lookups import genre_lookup, languages
 from refinery.plans.statuses import advance, load_outcome
 from refinery.schema import NEW
 from refinery.session import BROADCAST_BYTES, settings
-from refinery.sources.datasets import read_dataset
+from refinery.sources.datasets import read_dataset, trial_zones
 from tests.support import plan_of
 
 
@@ -59,6 +61,17 @@ def test_status_merge_doesnt_shuffle_bronze(bronze, capsys):
         assert ("Join" in plan) != unique
 
 
+def test_unseen_records_are_combined_before_their_one_shuffle(spark, odd_dir, deliveries, capsys):
+    plan = plan_of(unseen_records(deliveries, trial_zones(spark, odd_dir, "bronze").bronze), capsys)
+    assert len(shuffled_columns(plan)) == 1
+    assert plan.index("partial_first") < plan.index(") Exchange")
+
+
+@pytest.mark.parametrize("job", [version_history, field_changes])
+def test_history_takes_one_shuffle(deliveries, capsys, job):
+    assert len(shuffled_columns(plan_of(job(deliveries), capsys))) == 1
+
+
 def test_top_movies_are_limited_before_the_shuffle(deliveries, capsys):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(most_profitable(deliveries), capsys))
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from refinery import session
-from refinery.functions.identity import record_key
+from refinery.functions.identity import record_fingerprint, record_key
 from refinery.operators.records import (
     clean_or_repaired,
     flatten,
@@ -44,6 +44,15 @@ def test_records_that_differ_in_any_way_have_different_keys(spark):
     assert len(set(keys(records(spark, *different)))) == len(different)
 
 
+def test_fingerprint_tells_which_field_is_null(spark):
+    different = [movie(), movie(Title="a"), movie(Overview="a"), movie(genres=[])]
+    different += [movie(genres=[None]), movie(Price=0.0), movie(Revenue=0.0)]
+    rows = records(spark, *different, movie(Price=-0.0), None)
+    prints = tuples(rows.select(record_fingerprint(rows)))
+    assert len(set(prints[:-1])) == len(different)
+    assert prints[-1] == (None,)
+
+
 def test_sign_of_a_zero_doesnt_count_at_any_depth(spark):
     rows = spark.sql(
         "SELECT named_struct('a.`b', zero, 'list', array(named_struct('x', zero))) AS movies "

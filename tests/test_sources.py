@@ -36,6 +36,14 @@ def test_listed_files_are_read_whatever_their_name(spark, folder):
     assert_same_rows(landing.read_listed_records(spark, paths).select("movies.Id"), [(3,), (5,)])
 
 
+def test_last_of_two_equal_keys_wins_even_beside_an_ill_typed_value(spark, tmp_path):
+    # A made-up file with two flaws.
+    (tmp_path / "movie_1.json").write_text('{"movie": [{"Id": 1, "Id": 2, "RunTime": "long"}]}')
+    for read in (landing.read_records, landing.read_records_with_origin):
+        records = read(spark, str(tmp_path))
+        assert tuples(records.select("movies.Id", "movies.RunTime")) == [(2, None)]
+
+
 def test_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landing.read_records(spark, str(tmp_path / "nowhere"))
