@@ -3,16 +3,20 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import queries
+from refinery.plans.bronze import append_recovered, compact
 from refinery.plans.file_checks import unusable_files
 from refinery.plans.increment import load_increment
 from refinery.plans.load import SilverLoad
 from refinery.plans.refresh import refine_folder, row_counts
+from refinery.plans.statuses import apply_marks, winning_marks
+from refinery.plans.zone_checks import silver_checks
 from refinery.schema import BUDGET_FLOOR
 from refinery.session import build_session, many_small_files
 from refinery.sources.landing import read_files, watch_records
@@ -35,6 +39,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("refinery").setLevel(logging.INFO)
     if options.command == "list":
         for name, function in named_queries().items():
             print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
@@ -79,8 +85,30 @@ def _watch(zones: Zones, options: argparse.Namespace) -> None:
 
 
 def _rejects(zones: Zones, options: argparse.Namespace) -> None:
-    rejects = unusable_files(read_files(zones.spark, options.landing))
-    zones.table("rejects").overwrite(rejects).groupBy("problem").count().show()
+    with many_small_files(zones.spark):
+        rejects = unusable_files(read_files(zones.spark, options.landing))
+        zones.table("rejects").overwrite(rejects).groupBy("problem").count().show()
+
+
+def _recover(zones: Zones, options: argparse.Namespace) -> None:
+    with many_small_files(zones.spark):
+        append_recovered(read_files(zones.spark, options.landing), zones.bronze)
+
+
+def _mark(zones: Zones, options: argparse.Namespace) -> None:
+    apply_marks(zones.bronze, winning_marks(zones.spark.read.parquet(options.marks)))
+
+
+def _compact(zones: Zones, options: argparse.Namespace) -> None:
+    compact(zones.bronze)
+
+
+def _validate(zones: Zones, options: argparse.Namespace) -> None:
+    """Ends with an error if a check fails, so that a scheduler holds back what depends on it."""
+    checks = silver_checks(zones.silver.read(), zones.languages.read(), options.floor).collect()
+    failed = [f"{row.check_name} ({row.violations} rows)" for row in checks if not row.passed]
+    if failed:
+        raise SystemExit(f"silver fails {', '.join(failed)}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +141,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
 
     job(_rejects, "keep the landed files that cannot be read in full", "landing")
+    job(_recover, "add the records that damaged files still hold to bronze", "landing")
+
+    command = job(_mark, "merge status marks into bronze")
+    command.add_argument("--marks", required=True, help="Parquet in the shape of status_marks")
+
+    job(_compact, "rewrite bronze with each record once")
+    job(_validate, "check silver, and fail if it is not fit to publish", "floor")
 
     commands.add_parser("list", help="list the named queries")
     command = commands.add_parser("query", help="run a named query over a data folder")

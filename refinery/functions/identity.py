@@ -32,7 +32,7 @@ def keyed(rows: DataFrame, record: str = "movies") -> DataFrame:
 def record_fingerprint(rows: DataFrame, record: str = "movies") -> Column:
     """A 64-bit hash of a non-null record, for estimates in which a rare collision does no harm.
 
-    It costs far less than the key. Spark's hash skips nulls, so which fields are null is hashed too.
+    It costs far less than the key. Spark's hash skips nulls, so their places are hashed too.
     """
     content = F.col(record)
     shape = [
@@ -55,11 +55,8 @@ def _unsigned_zeros(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         return F.transform(value, lambda element: _unsigned_zeros(element, kind.elementType))
     if isinstance(kind, StructType):
-        patched = value
-        for field in filter(lambda field: _holds_floats(field.dataType), kind):
-            quoted = "`" + field.name.replace("`", "``") + "`"
-            patched = patched.withField(quoted, _unsigned_zeros(value[field.name], field.dataType))
-        return patched
+        fields = [_unsigned_zeros(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
     return value + 0.0
 
 

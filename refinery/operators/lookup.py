@@ -28,19 +28,20 @@ def lookup(
 
     The table is stored first, so that its size is a fact and not an estimate. A small one is
     broadcast and the rows never move. A large one is joined by shuffle, with hot keys salted.
-    Rows whose key is null or for which `only` doesn't hold get nulls and bypass that shuffle.
+    Rows for which `only` doesn't hold get nulls and bypass that shuffle, at the price of one more
+    scan. Null keys match nothing.
     """
     stored = table if isinstance(table, Stored) else stage(table)
     entries = stored.rows.withColumnRenamed(key, _PROBE)
-    wanted = F.col(key).isNotNull() if only is None else holds(only) & F.col(key).isNotNull()
+    probing = rows.withColumn(_PROBE, F.col(key) if only is None else F.when(only, F.col(key)))
 
     if stored.location.size() <= broadcast_bytes(rows.sparkSession):
-        probing = rows.withColumn(_PROBE, F.when(wanted, F.col(key)))
         joined = probing.join(F.broadcast(entries), _PROBE, "left")
-    else:
-        probing = rows.where(wanted).withColumn(_PROBE, F.col(key))
+    elif only is None:
         joined = _salted_join(probing, entries)
-        joined = joined.unionByName(rows.where(~wanted), allowMissingColumns=True)
+    else:
+        joined = _salted_join(probing.where(only), entries)
+        joined = joined.unionByName(rows.where(~holds(only)), allowMissingColumns=True)
     return joined.drop(_PROBE)
 
 
@@ -60,6 +61,7 @@ def _salted_join(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
     Adaptive skew handling goes by compressed bytes and so overlooks a flood of equal rows. A
     sample finds such keys. It only steers the balance: a key that it misses joins the usual way.
+    Rows without a key need no entry and may go anywhere.
     """
     per_task = task_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / per_task)
@@ -78,6 +80,7 @@ def _salted_join(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
     ways = F.coalesce(F.col(_WAYS), F.lit(1))
     # Unlike a random salt, the partition number is the same when a lost task runs again.
-    dealt = salted(rows, F.spark_partition_id() % ways)
+    origin = F.spark_partition_id()
+    dealt = salted(rows, F.when(F.col(_PROBE).isNull(), origin).otherwise(origin % ways))
     copied = salted(entries, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [_PROBE, _SALT], "left").drop(_SALT)

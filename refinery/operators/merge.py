@@ -33,7 +33,7 @@ def merge_by_record(
         .otherwise(F.col(name))
         for name in columns
     }
-    matched = lookup(keyed(target, record), changes, KEY, only=F.col(record).isNotNull())
+    matched = lookup(keyed(target, record), changes, KEY)
     return matched.withColumns(updates).select(*target.columns)
 
 

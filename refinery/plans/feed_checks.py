@@ -11,7 +11,7 @@ from refinery.functions.identity import record_key
 from refinery.functions.quality import QualityRule, verdict_counts
 from refinery.operators.ranking import top_per_group
 from refinery.operators.records import distinct_deliveries
-from refinery.schema import BUDGET_FLOOR
+from refinery.schema import BUDGET_FLOOR, MEASURES
 
 _DIGEST_BYTES = 32
 
@@ -126,6 +126,40 @@ def failure_alerts(
     )
 
 
+def value_drift(deliveries: DataFrame, bronze: DataFrame, limit: float = 0.1) -> DataFrame:
+    """How far each arrival month's run times and amounts have moved from those in bronze.
+
+    A change of unit or currency passes the quality rule but shows here. `distance` is the share of
+    a month's rows that would have to change their band to be spread like bronze's rows (the total
+    variation distance). Beyond `limit` the month has `drifted`. There are few bands, so each side
+    is reduced to a small histogram before anything is shuffled.
+    """
+    month = F.trunc(utc_day("arrived_at"), "month").alias("month")
+    arrived = _band_shares(deliveries.select(month, "movies"), "month")
+    usual = _band_shares(bronze).select("field", "band", F.col("share").alias("usual"))
+    excess = F.greatest(F.col("share") - F.coalesce("usual", F.lit(0)), F.lit(0))
+    return (
+        arrived.join(usual, ["field", "band"], "left")
+        .groupBy("month", "field")
+        .agg(F.sum("count").alias("row_count"), F.sum(excess).alias("distance"))
+        .withColumn("drifted", F.round("distance", 9) > limit)
+    )
+
+
+def _band_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each measure's rows by band: one per power of two, and one each for null, 0 and less."""
+    value = F.col("value")
+    band = F.struct(F.signum(value).alias("sign"), F.floor(F.log2(value)).alias("power"))
+    size = F.sum("count").over(Window.partitionBy(*keys, "field"))
+    return (
+        rows.select(*keys, *record_fields(*MEASURES))
+        .unpivot(list(keys), list(MEASURES), "field", "value")
+        .groupBy(*keys, "field", band.alias("band"))
+        .count()
+        .withColumn("share", F.col("count") / size)
+    )
+
+
 def failing_sample(deliveries: DataFrame, size: int = 5, floor: float = BUDGET_FLOOR) -> DataFrame:
     """Up to `size` failing deliveries per uploader, each weighted by how many it stands for.
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.fields import silver_fields
+from refinery.functions.fields import holds, record_fields, silver_fields
 from refinery.functions.identity import KEY, record_key
 from refinery.functions.quality import (
     CLEAN,
@@ -16,8 +16,8 @@ from refinery.functions.quality import (
 )
 from refinery.operators.lookup import lookup
 from refinery.operators.medians import middle_values
-from refinery.operators.records import flatten, repair, split_by_rule, with_status
-from refinery.plans.statuses import advance
+from refinery.operators.records import distinct_records, flatten, repair, split_by_rule, with_status
+from refinery.plans.statuses import advance, set_status
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED, SILVER_COLUMNS
 from refinery.session import side_by_side
 from refinery.sources.scratch import Stored, stage
@@ -33,15 +33,10 @@ def split_records(records: DataFrame, zones: Zones, floor: float = BUDGET_FLOOR)
     One pass feeds all three. Clean rows shed their raw record before the shuffle; the others keep
     it. Returns the rows of all three tables with their verdict.
     """
-    rule = QualityRule.on_records(floor)
-    judged = records.select(
-        record_unless_clean(floor),
-        record_key(records),
-        *silver_fields(),
-        rule.verdict.alias("verdict"),
-        rule.broken_rule.alias("broken_rule"),
-    )
-    judged = judged.distinct().drop(KEY)
+    rule = QualityRule.on_rows(floor)
+    flat = records.select(record_unless_clean(floor), record_key(records), *silver_fields())
+    verdicts = {"verdict": rule.verdict, "broken_rule": rule.broken_rule}
+    judged = flat.distinct().drop(KEY).withColumns(verdicts)
     files = zones.base / f"split/files-{uuid4().hex}"
     judged.withColumn("part", F.col("verdict")).write.parquet(files.path, partitionBy="part")
 
@@ -82,6 +77,38 @@ def repair_and_recheck(
     return checked
 
 
+def repair_from_versions(
+    zones: Zones, floor: float = BUDGET_FLOOR, run_id: str | None = None
+) -> DataFrame:
+    """Load the quarantined records whose movie also has a clean record in bronze.
+
+    A bad or missing run time or budget is taken from the clean record that was ingested last, ties
+    going to the greater budget and run time. That is a real value, where the standard repair puts
+    in the floor. Other records stay quarantined. Returns the loaded ones and what they `borrowed`.
+    Repeating a stopped run with its `run_id` doubles no silver row.
+    """
+    bronze, rule = zones.bronze.read(), QualityRule.on_records(floor)
+    version = F.struct("ingesttime", rule.budget.alias("Budget"), rule.runtime.alias("RunTime"))
+    movie = record_fields("Id")
+    donors = bronze.where(rule.clean).groupBy(*movie).agg(F.max(version).alias("donor"))
+    quarantined = distinct_records(with_status(bronze, QUARANTINED), *movie, *silver_fields())
+
+    unusable = {"RunTime": ~holds(F.col("RunTime") > 0), "Budget": ~holds(F.col("Budget") >= floor)}
+    values = {
+        name: F.when(bad, F.col("donor")[name]).otherwise(F.col(name))
+        for name, bad in unusable.items()
+    }
+    repaired = stage(
+        lookup(quarantined, donors, "Id")
+        .where(F.col("donor").isNotNull())
+        .withColumns(values | {"borrowed": name_fields(*unusable.values())})
+        .select("movies", *SILVER_COLUMNS, "borrowed")
+    ).rows
+    zones.silver.write(repaired, ["movies", "borrowed"], label=run_id)
+    set_status(zones.bronze, repaired, LOADED)
+    return repaired
+
+
 def release_undecided(
     zones: Zones, floor: float = BUDGET_FLOOR, run_id: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from refinery.plans.lookups import genre_lookup, language_lookup
 from refinery.plans.statuses import final_status
 from refinery.schema import BUDGET_FLOOR, FILE_MARKER, NEW, QUARANTINED
 from refinery.session import many_small_files, side_by_side
-from refinery.sources.landing import read_inferred_records, read_records
+from refinery.sources.inference import read_inferred_records
+from refinery.sources.landing import read_records
 from refinery.sources.zones import Zones
 
 log = logging.getLogger(__name__)

@@ -98,7 +98,7 @@ def winning_marks(marks: DataFrame) -> DataFrame:
 
 def with_marks(bronze: DataFrame, winners: DataFrame) -> DataFrame:
     """Bronze with the winning marks applied, plus each row's old_status and mark_id."""
-    marked = lookup(keyed(bronze), winners, KEY, only=F.col("movies").isNotNull())
+    marked = lookup(keyed(bronze), winners, KEY)
     changes = {
         "old_status": F.col("status"),
         "status": F.coalesce("mark.status", "status"),
@@ -137,7 +137,7 @@ def audit_marks(marks: DataFrame, bronze: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lookup(keyed(marks), rivalry.join(held, KEY, "left"), KEY, only=present)
+        lookup(keyed(marks), rivalry.join(held, KEY, "left"), KEY)
         .fillna(0, ["bronze_rows", "rival_marks"])
         .select("mark_id", "bronze_rows", "rival_marks", outcome.alias("outcome"))
     )

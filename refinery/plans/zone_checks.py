@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import holds, total
-from refinery.functions.quality import QualityRule
+from refinery.functions.identity import KEY, keyed
+from refinery.functions.quality import UNDECIDED, QualityRule
 from refinery.operators.lookup import lookup
 from refinery.operators.records import clean_or_repaired, flatten, with_status
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED, SILVER_COLUMNS
@@ -44,6 +45,30 @@ def backlog_by_day(bronze: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
     return days.withColumn("open_to_date", F.sum(open_rows).over(Window.orderBy("ingestdate")))
 
 
+def misplaced_rows(bronze: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
+    """The bronze rows whose status no run would have given them, by status and verdict.
+
+    No run picks up an 'unknown_status'. The standard repair would overwrite the budget of a row
+    that is 'wrongly_quarantined'. A row that is 'loaded_undecided' reached silver, if at all, by
+    another way than the load. Only these few rows are hashed and shuffled.
+    """
+    status, verdict = F.col("status"), QualityRule.on_records(floor).verdict
+    finding = (
+        F.when(~status.isin(NEW, QUARANTINED, LOADED), "unknown_status")
+        .when((status == QUARANTINED) & (verdict != QUARANTINED), "wrongly_quarantined")
+        .when((status == LOADED) & (verdict == UNDECIDED), "loaded_undecided")
+    )
+    return (
+        keyed(bronze.where(finding.isNotNull()))
+        .groupBy(finding.alias("finding"), status, verdict.alias("verdict"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(KEY).alias("records"),
+            F.min("ingestdate").alias("first_ingestdate"),
+        )
+    )
+
+
 def floor_scenarios(
     bronze: DataFrame, floors: Sequence[int], current: float = BUDGET_FLOOR
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.plans import feed_checks, zone_checks
 from refinery.queries import common_sql as sql
-from refinery.schema import RECORD
+from refinery.schema import MEASURES, RECORD
 from refinery.sources.datasets import read_dataset
 
 CANDIDATE_FLOORS = (1, 100_000, 500_000, 1_000_000, 5_000_000)
@@ -46,6 +46,20 @@ BRONZE_BACKLOG_BY_DAY_SQL = f"""
         FROM stored_bronze GROUP BY ingestdate)"""
 
 
+def audit_bronze_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses that were set by hand against the quality rule, or to text that no run knows."""
+    return zone_checks.misplaced_rows(read_dataset(spark, data_dir, "stored_bronze"))
+
+
+AUDIT_BRONZE_STATUSES_SQL = f"""
+    SELECT CASE WHEN status NOT IN ('new', 'quarantined', 'loaded') THEN 'unknown_status'
+                WHEN status = 'quarantined' AND {sql.FAILING} IS NOT TRUE THEN 'wrongly_quarantined'
+                WHEN status = 'loaded' AND {sql.UNDECIDED} THEN 'loaded_undecided' END AS finding,
+           status, {sql.VERDICT} AS verdict, count(*) AS row_count,
+           count(DISTINCT [movies]) AS records, min(ingestdate) AS first_ingestdate
+    FROM stored_bronze WHERE finding IS NOT NULL GROUP BY ALL"""
+
+
 def budget_floor_what_if(
     spark: SparkSession, data_dir: str, floors: Sequence[int] = CANDIDATE_FLOORS
 ) -> DataFrame:
@@ -166,6 +180,36 @@ DAILY_QUARANTINE_ALERTS_SQL = f"""
     GROUP BY 1, 2, 3"""
 
 
+def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the months whose run times or amounts are spread unlike those already in bronze."""
+    deliveries = read_dataset(spark, data_dir, "movie_raw")
+    return feed_checks.value_drift(deliveries, read_dataset(spark, data_dir, "stored_bronze"))
+
+
+def _band_shares(table: str, month: str) -> str:
+    values = " UNION ALL ".join(
+        f"SELECT {month} AS month, '{field}' AS field, movies.{field}::DOUBLE AS value FROM {table}"
+        for field in MEASURES
+    )
+    return f"""(
+        SELECT month, field, count(*) AS size,
+               CASE WHEN value > 0 THEN floor(ln(value) / ln(2))::VARCHAR WHEN value = 0 THEN 'zero'
+                    WHEN value < 0 THEN 'negative' ELSE 'null' END AS band,
+               size / sum(size) OVER (PARTITION BY month, field) AS share
+        FROM ({values}) GROUP BY month, field, band)"""
+
+
+_ARRIVAL_MONTH = f"date_trunc('month', {sql.utc_date('arrived_at')})::DATE"
+
+MONTHLY_VALUE_DRIFT_SQL = f"""
+    SELECT arrived.month, field, sum(arrived.size)::BIGINT AS row_count,
+           sum(greatest(arrived.share - coalesce(usual.share, 0), 0)) AS distance,
+           round(distance, 9) > 0.1 AS drifted
+    FROM {_band_shares("movie_raw", _ARRIVAL_MONTH)} AS arrived
+    LEFT JOIN {_band_shares("stored_bronze", "NULL")} AS usual USING (field, band)
+    GROUP BY 1, 2"""
+
+
 def sample_failing_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small, reproducible sample of each uploader's failing deliveries."""
     return feed_checks.failing_sample(read_dataset(spark, data_dir, "movie_raw"))

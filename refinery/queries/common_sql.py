@@ -4,6 +4,7 @@ RUNTIME = "TRY_CAST(movies.RunTime AS INTEGER)"
 CLEAN = f"({RUNTIME} > 0 AND movies.Budget >= 1000000)"
 FAILING = f"({RUNTIME} <= 0 OR movies.Budget < 1000000)"
 UNDECIDED = f"({CLEAN} IS NOT TRUE AND {FAILING} IS NOT TRUE)"
+VERDICT = f"CASE WHEN {CLEAN} THEN 'clean' WHEN {FAILING} THEN 'quarantined' ELSE 'undecided' END"
 ABSOLUTE_RUNTIME = "TRY_CAST(abs(movies.RunTime::HUGEINT) AS INTEGER)"
 
 SILVER_ROWS = """

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.operators.records import flatten
-from refinery.plans.quarantine import release_undecided, repair_and_recheck, split_records
+from refinery.plans.quarantine import (
+    release_undecided,
+    repair_and_recheck,
+    repair_from_versions,
+    split_records,
+)
 from refinery.queries import common_sql as sql
 from refinery.sources.datasets import read_dataset, trial_zones
 
@@ -15,9 +20,7 @@ def split_by_quality_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_BY_QUALITY_RULE_SQL = f"""
-    SELECT {sql.silver_columns()},
-           CASE WHEN {sql.CLEAN} THEN 'clean' WHEN {sql.FAILING} THEN 'quarantined'
-                ELSE 'undecided' END AS verdict,
+    SELECT {sql.silver_columns()}, {sql.VERDICT} AS verdict,
            CASE WHEN RunTime <= 0 AND Budget < 1000000 THEN 'both' WHEN RunTime <= 0 THEN 'runtime'
                 WHEN Budget < 1000000 THEN 'budget' END AS broken_rule
     FROM (SELECT DISTINCT movies FROM movie_raw)"""
@@ -48,6 +51,28 @@ REPAIR_FAILING_FIELDS_ONLY_SQL = f"""
     FROM {sql.records_with_status("quarantined")}"""
 
 
+def repair_from_clean_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined records with real values from a clean record of the same movie."""
+    return repair_from_versions(trial_zones(spark, data_dir, "bronze")).drop("movies")
+
+
+REPAIR_FROM_CLEAN_VERSIONS_SQL = f"""
+    WITH donors AS (
+        SELECT movies.Id, movies.Budget AS good_budget, {sql.RUNTIME} AS good_runtime
+        FROM stored_bronze WHERE {sql.CLEAN}
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY movies.Id ORDER BY ingesttime DESC, good_budget DESC, good_runtime DESC)),
+    held AS (
+        SELECT movies.Id, {sql.silver_columns()},
+               coalesce(Budget, 0) < 1000000 AS bad_budget, coalesce(RunTime, 0) <= 0 AS bad_runtime
+        FROM {sql.records_with_status("quarantined")})
+    SELECT movie_id, if(bad_budget, good_budget, Budget) AS Budget, OriginalLanguage, Revenue,
+           Price, if(bad_runtime, good_runtime, RunTime) AS RunTime,
+           CASE WHEN bad_runtime AND bad_budget THEN 'both' WHEN bad_runtime THEN 'runtime'
+                WHEN bad_budget THEN 'budget' END AS borrowed
+    FROM held JOIN donors USING (Id)"""
+
+
 def fill_undecided_from_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records that a null keeps stuck as new, filled with their language's medians."""
     return release_undecided(trial_zones(spark, data_dir, "bronze"))

@@ -8,8 +8,11 @@ from refinery.queries import bronze, files, refresh, streams
 from refinery.schema import RECORD
 from tests import plain_files as plain
 from tests.odd_data import START
+from tests.plain_records import identity
 from tests.support import assert_same_rows, read_rows
 
+SHOWN = ("Id", "Title", "RunTime", "Budget", "Price", "OriginalLanguage")
+
 
 @pytest.fixture
 def landed(data_dir):
@@ -23,9 +26,8 @@ def test_main_job_gives_clean_and_repaired_rows(spark, data_dir, landed):
 
 @pytest.mark.parametrize("query", [bronze.ingest_files_to_bronze, streams.stream_files_to_bronze])
 def test_bronze_holds_each_record_once(spark, data_dir, landed, query):
-    fields = ("Id", "Title", "RunTime", "Budget", "Price", "OriginalLanguage")
     expected = [
-        (*map(record.get, fields), plain.genre_count(record), "local_json_files", "new")
+        (*map(record.get, SHOWN), plain.genre_count(record), "local_json_files", "new")
         for record in plain.distinct_records(landed)
     ]
     assert_same_rows(query(spark, data_dir), expected)
@@ -130,3 +132,14 @@ def test_complete_records_are_recovered(spark, data_dir, landed):
         for position, cause, record in plain.lost_records(text)
     ]
     assert_same_rows(files.recover_lost_records(spark, data_dir), expected)
+
+
+def test_recovered_records_are_appended_unless_bronze_holds_them(spark, data_dir, landed):
+    held = {identity(row["movies"]) for row in read_rows(data_dir, "stored_bronze")}
+    lost = [found[-1] for _, text in plain.picked(landed) for found in plain.lost_records(text)]
+    expected = [
+        (*map(record.get, SHOWN), plain.genre_count(record), "recovered_json_files", "new")
+        for text, record in {identity(record): record for record in lost}.items()
+        if text not in held
+    ]
+    assert_same_rows(bronze.append_recovered_to_bronze(spark, data_dir), expected)

@@ -63,8 +63,10 @@ def test_lookup_is_a_left_join_that_keeps_every_row(spark, skewed, either_size):
     assert_same_rows(found.select("key", "place", "value", "name"), expected)
 
 
-def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, uncoalesced):
-    rows = spark.range(0, 1000, 1, 16).select(F.lit(1).cast("bigint").alias("id"))
+@pytest.mark.parametrize("hot", [1, None])
+def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, uncoalesced, hot):
+    key = F.when(F.col("id") > 0, F.lit(hot)).otherwise(1)
+    rows = spark.range(0, 1000, 1, 16).select(key.cast("bigint").alias("id"))
     found = lookup(rows, spark.range(50).withColumn("name", F.col("id") * 2), "id")
     assert largest_task(found.where("name IS NULL OR name = 2")) < 500
 

@@ -7,9 +7,12 @@ from datetime import UTC, datetime
 import pytest
 
 from refinery import Zones, refine_folder, refine_records
+from refinery.operators.records import flatten, repair, split_by_rule, with_status
+from refinery.plans.bronze import ingest
 from refinery.plans.increment import load_increment
 from refinery.plans.load import SilverLoad
 from refinery.plans.refresh import refine_in_one_pass
+from refinery.plans.statuses import set_status
 from refinery.queries import common_sql
 from refinery.sources.datasets import read_dataset, trial_zones
 from refinery.sources.zones import TABLE_NAMES
@@ -63,6 +66,16 @@ def test_undeclared_fields_tell_records_apart_when_the_schema_is_inferred(spark,
     assert_same_rows(spark.table("movie_silver"), [(1, 2e6, "fr", None, 2.0, 100)] * 2)
 
 
+def test_inferred_fields_that_differ_only_in_case_are_all_kept(spark, tmp_path):
+    record = CLEAN | {"ID": "x", "runtime": 7, "genres": [{"id": 1, "name": "a", "Name": "b"}]}
+    landing = land(tmp_path / "landing", movie_0=[record])
+    refresh = refine_folder(spark, landing, str(tmp_path / "zones"), infer_schema=True)
+    extra = refresh.bronze.select("movies.ID_2", "movies.runtime_2", "movies.genres.Name_2")
+    assert tuples(extra) == [("x", 7, ["b"])]
+    assert_same_rows(refresh.silver, plain_files.silver_rows([CLEAN]))
+    assert_same_rows(refresh.genres, [(1, "a")])
+
+
 def test_refresh_from_a_folder_without_records_says_so(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         refresh = refine_folder(spark, land(tmp_path / "in", films=[CLEAN]), str(tmp_path / "out"))
@@ -79,6 +92,22 @@ def test_one_pass_stores_the_same_tables_as_the_steps(spark, odd_dir, zones):
         assert_same_rows(*[rows.drop("ingesttime", "ingestdate") for rows in pair])
 
 
+def test_three_merges_by_whole_record_give_the_tables_of_a_refresh(spark, odd_dir, zones):
+    records = read_dataset(spark, odd_dir, "movie_raw")
+    refresh = refine_records(records, zones)
+
+    clean, failing, _ = split_by_rule(flatten(with_status(ingest(records, zones.bronze), "new")))
+    zones.silver.overwrite(clean, exclude=["movies"])
+    set_status(zones.bronze, clean, "loaded")
+    checked = set_status(zones.bronze, failing, "quarantined")
+    repaired = repair(flatten(with_status(checked, "quarantined"), typed=False))
+    zones.silver.write(repaired, exclude=["movies"])
+    bronze = set_status(zones.bronze, repaired, "loaded")
+
+    assert_same_rows(*[rows.select("movies", "status") for rows in (bronze, refresh.bronze)])
+    assert_same_rows(zones.silver.read(), refresh.silver)
+
+
 @pytest.mark.parametrize("steps_done", range(5))
 def test_load_gives_the_same_tables_wherever_it_stopped(spark, odd_dir, steps_done):
     stopped = SilverLoad(trial_zones(spark, odd_dir, "bronze"))

@@ -116,6 +116,23 @@ def test_commands_take_a_folder_through_the_zones(spark, run, folder, tmp_path,
     assert tuples(rejects) == [("movie_6.json", "unparsable")]
 
 
+def test_commands_look_after_stored_zones(spark, run, folder, tmp_path, zones):
+    base = ["--base", zones.base.path]
+    run("refresh", "--landing", folder, *base)
+    run("recover", "--landing", folder, *base)
+    mark = {"mark_id": 1, "marked_at": START, "status": "on_hold", "movies": movie(Id=2)}
+    write_folder(tmp_path, {"status_marks": [mark]})
+    run("mark", "--marks", tmp_path / "status_marks.parquet", *base)
+    zones.bronze.write(zones.bronze.read())
+    run("compact", *base)
+    statuses = zones.bronze.read().select("movies.Id", "status")
+    assert_same_rows(statuses, [(1, "loaded"), (2, "on_hold"), (6, "new")])
+
+    run("validate", *base)
+    with pytest.raises(SystemExit, match=r"budget_invalid \(2 rows\)"):
+        run("validate", *base, "--floor", 3e6)
+
+
 def test_named_query_is_written_to_a_folder(spark, run, odd_dir, tmp_path):
     run("query", "validate_silver", "--data", odd_dir, "--out", tmp_path / "checks")
     assert spark.read.parquet(str(tmp_path / "checks")).count() == 6

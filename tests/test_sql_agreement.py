@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
     "movie_field_changes",
     "movie_genre_bridge",
     "movie_version_history",
+    "repair_from_clean_versions",
     "requeue_lost_records",
     "resume_load_after_stop",
     "select_landing_files",

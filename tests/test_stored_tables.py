@@ -9,7 +9,12 @@ from refinery.plans import lookups, statuses
 from refinery.plans.bronze import append_unseen, compact
 from refinery.plans.genre_names import fill_genre_names
 from refinery.plans.history import version_history
-from refinery.plans.quarantine import release_undecided, repair_and_recheck, split_records
+from refinery.plans.quarantine import (
+    release_undecided,
+    repair_and_recheck,
+    repair_from_versions,
+    split_records,
+)
 from refinery.plans.silver import load_export_days, replay_bronze, upsert_latest
 from refinery.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from refinery.sources.datasets import read_dataset, trial_zones
@@ -102,6 +107,16 @@ def test_careful_repair_holds_back_what_still_fails(stored, bronze):
     assert_same_rows(stored.table("quarantine").read(), held)
 
 
+def test_records_repaired_from_versions_are_clean_and_loaded_once(stored, bronze):
+    before = stored.silver.read()
+    repaired = repair_from_versions(stored)
+    assert repair_from_versions(stored).isEmpty()
+
+    assert repaired.where("RunTime > 0 AND Budget >= 1e6").count() == repaired.count() > 0
+    assert_same_rows(stored.silver.read(), before.union(repaired.select(*SILVER_COLUMNS)))
+    assert_bronze(stored, with_loaded(bronze, [row["movies"] for row in dicts(repaired)]))
+
+
 def test_released_records_reach_silver_and_are_marked(stored, bronze):
     before = stored.silver.read()
     released = release_undecided(stored)
