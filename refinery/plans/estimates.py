@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import record_fields, utc_day
@@ -12,10 +12,11 @@ from refinery.operators.records import distinct_deliveries
 from refinery.schema import MEASURES
 from refinery.sources.table import Table
 
-# 2^14 registers give a standard error of 0.8%; the quantile sketch errs by 0.05% of the ranks.
+# 2^14 registers give a standard error of 0.8%; the quantile sketch errs by 0.15% of the ranks.
 HLL_LG_REGISTERS = 14
-QUANTILE_ACCURACY = 2000
+KLL_SIZE = 2000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+TASKS_PER_MERGE = 1000
 
 
 def distinct_volumes(deliveries: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def distinct_volumes(deliveries: DataFrame) -> DataFrame:
     """
     day = utc_day("arrived_at").alias("day")
     rows = deliveries.select(day, *record_fields("Id"), record_fingerprint(deliveries))
-    days = rows.groupBy("day").agg(
+    days = rows.groupBy("day", _merge_lane()).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("Id", HLL_LG_REGISTERS).alias("movies"),
         F.hll_sketch_agg(FINGERPRINT, HLL_LG_REGISTERS).alias("records"),
@@ -47,23 +48,20 @@ def distinct_volumes(deliveries: DataFrame) -> DataFrame:
 
 def field_quantiles(deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of the raw run time, budget, revenue and price, per language."""
-    shares = [pct / 100 for pct in percentiles]
-    sketches = [
-        F.struct(
-            F.lit(field).alias("field"),
-            F.count(f"movies.{field}").alias("value_count"),
-            F.percentile_approx(f"movies.{field}", shares, QUANTILE_ACCURACY)
-            .cast("array<double>")
-            .alias("estimates"),
-        )
-        for field in MEASURES
-    ]
-    pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
+    values = {field: F.col("movies")[field].cast("double") for field in MEASURES}
+    sketches = [F.kll_sketch_agg_double(values[name], KLL_SIZE).alias(name) for name in MEASURES]
+    shares = F.lit([pct / 100 for pct in percentiles])
+    estimates = F.kll_sketch_get_quantile_double("sketch", shares)
+    pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates))
     return (
-        deliveries.groupBy(*record_fields("OriginalLanguage"))
-        .agg(F.array(*sketches).alias("fields"))
-        .select("OriginalLanguage", F.inline("fields"))
-        .select("*", pairs.alias("pct", "estimate"))
+        deliveries.groupBy(*record_fields("OriginalLanguage"), _merge_lane())
+        .agg(*sketches)
+        .unpivot("OriginalLanguage", list(MEASURES), "field", "sketch")
+        .groupBy("OriginalLanguage", "field")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .select("OriginalLanguage", "field", "value_count", pairs.alias("pct", "estimate"))
         .select("OriginalLanguage", "field", "pct", "value_count", "estimate")
     )
 
@@ -95,3 +93,8 @@ def screen_deliveries(deliveries: DataFrame, summary: Table) -> DataFrame:
     rows = rows.select("delivery_id", *record_fields("Id"), record_fingerprint(rows))
     screened = probe_filter(rows, FINGERPRINT, summary.stored(), "maybe_seen")
     return distinct_deliveries(screened, "Id", "maybe_seen")
+
+
+def _merge_lane() -> Column:
+    """Every task has a sketch for a common group, so these are merged in two steps, by lanes."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("lane")

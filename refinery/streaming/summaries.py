@@ -84,10 +84,8 @@ def stream_lookups(
         found = batch.where(~is_genre).select(F.col("name").alias(LANGUAGE), "first_arrived_at")
         side_by_side(
             zones.spark,
-            lambda: upsert_table(zones.genres, batch.where(is_genre), ["id", "name"], label),
-            lambda: upsert_table(
-                zones.languages, _with_ids(found, zones.languages), [LANGUAGE], label
-            ),
+            lambda: _upsert_table(zones.genres, batch.where(is_genre), ["id", "name"], label),
+            lambda: _upsert_languages(zones.languages, found, label),
         )
 
     zones.genres.create(firsts.drop("lookup").schema)
@@ -96,7 +94,7 @@ def stream_lookups(
     return start_stream(firsts, zones.checkpoint("lookups"), write_batch, options, "update", tables)
 
 
-def upsert_table(table: Table, changes: DataFrame, keys: list[str], label: str) -> None:
+def _upsert_table(table: Table, changes: DataFrame, keys: list[str], label: str) -> None:
     """Store the table with a batch of changed rows merged in, as far as it has their columns."""
     rows = table.read()
     table.overwrite(upsert(rows, changes.select(rows.columns), keys), label=label)
@@ -109,12 +107,19 @@ def _keep_current(
     table.create(changes.schema)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        upsert_table(table, batch, [key], label)
+        _upsert_table(table, batch, [key], label)
 
     return start_stream(changes, zones.checkpoint(name), write_batch, options, "update", [table])
 
 
-def _with_ids(found: DataFrame, table: Table) -> DataFrame:
-    """Give languages the id that they have in the lookup, or else the next free one."""
-    known = table.read().select("id", LANGUAGE)
-    return found.join(known, LANGUAGE).unionByName(unseen_languages(found, known))
+def _upsert_languages(table: Table, found: DataFrame, label: str) -> None:
+    """Known languages keep their id and their earliest arrival; others get the next free ids."""
+    known = table.read()
+    unseen = unseen_languages(found, known.select("id", LANGUAGE))
+    if "first_arrived_at" not in known.columns:
+        table.write(unseen, exclude=["first_arrived_at"], label=label)
+        return
+    arrivals = found.withColumnRenamed("first_arrived_at", "arrived_at")
+    earliest = F.least("first_arrived_at", "arrived_at")
+    updated = known.join(arrivals, LANGUAGE, "left").withColumn("first_arrived_at", earliest)
+    table.overwrite(unseen.unionByName(updated.drop("arrived_at")), label=label)

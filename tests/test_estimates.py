@@ -9,8 +9,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from refinery.plans import estimates as plans
 from refinery.queries import estimates, gold, history
 from refinery.schema import MEASURES
+from refinery.sources.datasets import read_dataset
 from tests import plain_records as plain
 from tests.odd_data import START, movie, write_folder
 from tests.support import assert_same_rows, dicts, read_rows, tuples
@@ -70,6 +72,14 @@ def test_quantiles_are_real_values_within_half_a_percent(spark, data_dir, delive
         assert bisect_right(values, estimate) >= (pct / 100 - 0.005) * count
 
 
+@pytest.mark.parametrize("job", [plans.distinct_volumes, plans.field_quantiles])
+def test_sketches_merged_in_lanes_give_the_same_answers(spark, odd_dir, monkeypatch, job):
+    rows = read_dataset(spark, odd_dir, "movie_raw").repartition(6)
+    in_one_step = tuples(job(rows))
+    monkeypatch.setattr(plans, "TASKS_PER_MERGE", 2)
+    assert_same_rows(job(rows), in_one_step)
+
+
 def test_screening_never_misses_a_held_record(spark, data_dir, deliveries):
     held = {plain.identity(row["movies"]) for row in read_rows(data_dir, "stored_bronze")}
     sent = {row["delivery_id"]: row["movies"] for row in deliveries if row["movies"]}
