@@ -103,9 +103,10 @@ def suggest_genres(deliveries: DataFrame) -> DataFrame:
             F.array_distinct(words).alias("words"),
         )
     ).rows
-    examples = movies.where(F.col("split") == TRAIN).withColumn("genre", F.explode("genre_ids"))
+    training, genre = F.col("split") == TRAIN, F.explode("genre_ids").alias("genre")
     most = MAX_MODEL_CELLS // MIN_WORD_BUCKETS
-    genres = sorted(row["genre"] for row in examples.select("genre").distinct().take(most + 1))
+    found = movies.where(training).select(genre).distinct().take(most + 1)
+    genres = sorted(row["genre"] for row in found)
     if len(genres) > most:
         raise ValueError(f"the model has no room for more than {most} genres")
 
@@ -119,9 +120,9 @@ def suggest_genres(deliveries: DataFrame) -> DataFrame:
             "label": F.array_position(known, F.col("genre")) - 1,
             "weight": 1 / F.size("genre_ids"),
         }
-        bayes = NaiveBayes(smoothing=0.05, weightCol="weight")
-        model = bayes.fit(hashing.transform(examples).withColumns(targets))
-        movies = model.transform(hashing.transform(movies))
+        movies = hashing.transform(movies)
+        examples = movies.where(training).select("*", genre).withColumns(targets)
+        movies = NaiveBayes(smoothing=0.05, weightCol="weight").fit(examples).transform(movies)
         suggestion = known[F.col("prediction").cast("int")]
     return movies.select("Id", "split", suggestion.cast("bigint").alias("suggested_genre_id"))
 

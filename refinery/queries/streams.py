@@ -16,7 +16,7 @@ from refinery.sources.archive import restore_files
 from refinery.sources.datasets import dataset_path, dataset_schema, read_dataset, trial_zones
 from refinery.sources.landing import watch_records
 from refinery.sources.scratch import scratch_folder
-from refinery.streaming import marks, records, summaries
+from refinery.streaming import first_marks, marks, records, summaries
 from refinery.streaming.replay import BATCHES, replay, replay_options
 from refinery.streaming.runner import StreamOptions
 
@@ -33,10 +33,10 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and append each record to bronze once."""
     landing = scratch_folder(spark, "landing").path
     files = restore_files(read_dataset(spark, data_dir, "movie_files"), landing)
-    stream = watch_records(spark, landing, files_per_batch=math.ceil(files / BATCHES))
     zones = trial_zones(spark, data_dir)
     options = replay_options(spark, dataset_path(data_dir, "movie_files"))
     with many_small_files(spark):
+        stream = watch_records(spark, landing, files_per_batch=math.ceil(files / BATCHES))
         records.stream_to_bronze(stream, zones, options).awaitTermination()
     return bronze_overview(zones.bronze.read())
 
@@ -130,8 +130,8 @@ def stream_time_to_first_mark(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _replayed(spark, data_dir, "status_marks"),
     )
     zones = trial_zones(spark, data_dir)
-    marks.stream_first_marks(bronze, status_marks, zones, options).awaitTermination()
-    return zones.table(marks.FIRST_MARKS).read().drop(KEY)
+    first_marks.stream_first_marks(bronze, status_marks, zones, options).awaitTermination()
+    return first_marks.read_first_marks(zones)
 
 
 STREAM_TIME_TO_FIRST_MARK_SQL = """

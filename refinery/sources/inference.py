@@ -1,39 +1,40 @@
 """Read the landing folder without a declared record schema."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
-from refinery.functions.json_text import STRICT_JSON
+from refinery.functions.json_text import CORRUPT
 from refinery.schema import RECORD
-from refinery.session import settings
 from refinery.sources.landing import read_records_with_origin
-from refinery.sources.scratch import scratch_folder
+from refinery.sources.scratch import stage
+
+# The word for a struct in a variant's schema, unless it is part of a quoted field name.
+_OBJECT = re.compile(r"(`[^`]*`)|OBJECT(?=<)")
 
 
 def read_inferred_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record in the column `movies`, typed by what all records in the files hold.
 
-    Spark infers from the records alone, unpacked to JSON lines. Inferring from whole files would
-    let one envelope with a wrong shape turn every other envelope into plain text.
+    The files are opened once, and the schema is merged from the records alone. Inferring from whole
+    files would let one envelope with a wrong shape turn every other envelope into plain text.
 
-    Keys that differ only in case are different fields. A table cannot hold both names, so all but
-    the declared spelling, or else the first in byte order, get a number, as in `runtime_2`.
+    A field of mixed types is text. Keys that differ only in case are different fields. A table
+    cannot hold both names, so all but the declared spelling, or else the first in order, get a
+    number, as in `runtime_2`. A record that repeats a key is read, but has no say in the schema.
     """
-    lines = scratch_folder(spark, "lines").path
-    texts = read_records_with_origin(spark, folder, StringType())
-    texts = texts.where(F.col("movies").isNull() | F.col("movies").startswith("{"))
-    line = F.concat(F.lit('{"movies":'), F.coalesce("movies", F.lit("null")), F.lit("}"))
-    texts.select(line).write.text(lines)
+    text = F.col("movies")
+    texts = read_records_with_origin(spark, folder, T.StringType())
+    texts = stage(texts.where(text.isNull() | text.startswith("{")).select(text)).rows
 
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        reader = spark.read.options(**STRICT_JSON)
-        found = [field.dataType for field in reader.json(lines).schema]
-        record = next((kind for kind in found if isinstance(kind, StructType)), RECORD)
-        records = reader.schema(StructType().add("movies", record)).json(lines)
-    return records.select(F.col("movies").cast(_storable(record, RECORD)))
+    merged = texts.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
+    found = _readable(T.DataType.fromDDL(_OBJECT.sub(lambda match: match[1] or "STRUCT", merged)))
+    record = found if isinstance(found, T.StructType) else RECORD
+    options = {"columnNameOfCorruptRecord": distinct_names([*record.names, CORRUPT])[-1]}
+    return texts.select(F.from_json(text, record, options).cast(_storable(record)).alias("movies"))
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:
@@ -48,16 +49,27 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(taken.values())
 
 
-def _storable(kind: DataType, declared: DataType | None) -> DataType:
+def _readable(kind: T.DataType) -> T.DataType:
+    """A variant's type in the terms of the JSON reader: fractions are doubles, mixtures text."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_readable(kind.elementType))
+    if isinstance(kind, T.StructType) and kind.fields:
+        return T.StructType([T.StructField(f.name, _readable(f.dataType)) for f in kind])
+    if isinstance(kind, T.FractionalType):
+        return T.DoubleType()
+    return kind if isinstance(kind, (T.LongType, T.BooleanType)) else T.StringType()
+
+
+def _storable(kind: T.DataType, declared: T.DataType | None = RECORD) -> T.DataType:
     """The type with field names that differ in more than case, at every depth."""
-    if isinstance(kind, ArrayType):
-        element = declared.elementType if isinstance(declared, ArrayType) else None
-        return ArrayType(_storable(kind.elementType, element))
-    if not isinstance(kind, StructType):
+    if isinstance(kind, T.ArrayType):
+        element = declared.elementType if isinstance(declared, T.ArrayType) else None
+        return T.ArrayType(_storable(kind.elementType, element))
+    if not isinstance(kind, T.StructType):
         return kind
-    known = {f.name: f.dataType for f in declared} if isinstance(declared, StructType) else {}
+    known = {f.name: f.dataType for f in declared} if isinstance(declared, T.StructType) else {}
     declared_first = sorted(kind.names, key=lambda name: name not in known)
     names = dict(zip(declared_first, distinct_names(declared_first)))
-    return StructType(
-        [StructField(names[f.name], _storable(f.dataType, known.get(f.name))) for f in kind]
+    return T.StructType(
+        [T.StructField(names[f.name], _storable(f.dataType, known.get(f.name))) for f in kind]
     )

@@ -4,7 +4,7 @@ Each is a streaming aggregation in update mode: tasks combine their rows before
 state remembers one value per key, and a batch hands on only the keys that it touched.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from refinery.functions.fields import record_fields
 from refinery.functions.quality import QualityRule, verdict_counts
 from refinery.operators.merge import upsert
 from refinery.plans.lookups import LANGUAGE, is_named_genre, unseen_languages
-from refinery.schema import BUDGET_FLOOR, MEASURES
+from refinery.schema import BUDGET_FLOOR, GENRE, MEASURES
 from refinery.session import side_by_side
 from refinery.sources.table import Table
 from refinery.sources.zones import Zones
@@ -63,24 +63,19 @@ def stream_lookups(
 
     Lookups that the stream starts itself also get each entry's first arrival.
     """
-
-    def entry(lookup: str, genre_id: Column, name: Column) -> Column:
-        return F.struct(F.lit(lookup).alias("lookup"), genre_id.alias("id"), name.alias("name"))
-
-    genres = F.filter("movies.genres", is_named_genre)
-    entries = F.array_append(
-        F.coalesce(F.transform(genres, lambda g: entry("genre", g["id"], g["name"])), F.array()),
-        entry("language", F.lit(None).cast("bigint"), F.col("movies.OriginalLanguage")),
-    )
+    # A record's language travels as one more entry at the head of its genre list.
+    language = F.struct(F.lit(None).alias("id"), F.col("movies.OriginalLanguage").alias("name"))
+    entries = F.concat(F.array(language.cast(GENRE)), F.coalesce("movies.genres", F.array()))
+    entry, is_genre = F.col("entry"), F.col("is_genre")
     firsts = (
-        deliveries.select(F.inline(entries), "arrived_at")
-        .dropna(subset="name")
-        .groupBy("lookup", "id", "name")
+        deliveries.select(F.posexplode(entries).alias("place", "entry"), "arrived_at")
+        .withColumn("is_genre", F.col("place") > 0)
+        .where(F.when(is_genre, is_named_genre(entry)).otherwise(entry["name"].isNotNull()))
+        .groupBy("is_genre", "entry.id", "entry.name")
         .agg(F.min("arrived_at").alias("first_arrived_at"))
     )
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        is_genre = F.col("lookup") == "genre"
         found = batch.where(~is_genre).select(F.col("name").alias(LANGUAGE), "first_arrived_at")
         side_by_side(
             zones.spark,
@@ -88,8 +83,8 @@ def stream_lookups(
             lambda: _upsert_languages(zones.languages, found, label),
         )
 
-    zones.genres.create(firsts.drop("lookup").schema)
-    zones.languages.create(firsts.drop("lookup").withColumnRenamed("name", LANGUAGE).schema)
+    zones.genres.create(firsts.drop("is_genre").schema)
+    zones.languages.create(firsts.drop("is_genre").withColumnRenamed("name", LANGUAGE).schema)
     tables = [zones.genres, zones.languages]
     return start_stream(firsts, zones.checkpoint("lookups"), write_batch, options, "update", tables)
 

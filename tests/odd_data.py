@@ -62,6 +62,14 @@ _VALUES = {
     "BackdropUrl": [None, ""] * 60 + [f"{number}.jpg" for number in range(15)],
     "CreatedBy": [None, "", "desk"],
 }
+# JSON values that may stand in a number field.
+_LOOSE_NUMBERS = [
+    *["2.7", "-2.7", "95.0", "1e2", "2147483647.9", "-2147483648.9", "2147483648", "1.5e-7"],
+    *["9223372036854775807", "9223372036854775808", "true", "[1]", '{"a": 1}', "null"],
+    *['"95"', '" +095.50 "', '"-0.9"', '"95."', '".5"', '"1e2"', '"95\\n"', '"\\t95"', '""'],
+    *['"95 min"', '"1,500"', '"NaN"', '"Infinity"', '"٩"', '"2147483648"'],
+]
+MIXED_FILES = 120
 
 
 def movie(**fields) -> dict:
@@ -174,12 +182,6 @@ def _files(draw: random.Random, records: list[dict | None]) -> dict[str, str]:
         layout = {"indent": draw.choice([None, 2]), "ensure_ascii": draw.random() < 0.5}
         return json.dumps({"movie": draw.choices(records, k=size)}, sort_keys=size == 3, **layout)
 
-    loose = [
-        *["2.7", "-2.7", "95.0", "1e2", "2147483647.9", "-2147483648.9", "2147483648", "1.5e-7"],
-        *["9223372036854775807", "9223372036854775808", "true", "[1]", '{"a": 1}', "null"],
-        *['"95"', '" +095.50 "', '"-0.9"', '"95."', '".5"', '"1e2"', '"95\\n"', '"\\t95"', '""'],
-        *['"95 min"', '"1,500"', '"NaN"', '"Infinity"', '"٩"', '"2147483648"'],
-    ]
     one, long = envelope(), envelope(6)
     texts = [
         *[envelope(size) for size in (1, 3, 3, 60)],
@@ -199,9 +201,10 @@ def _files(draw: random.Random, records: list[dict | None]) -> dict[str, str]:
         '{"movie": [{"Id": 1, "a b.c": [1]}, null, {"Id": 1, "Tags": ["x"]}]}',
         *[
             f'{{"movie": [{{"{field}": {value}, "Title": "t"}}, null, {{"Price": {value}}}]}}'
-            for value in loose
+            for value in _LOOSE_NUMBERS
             for field in [draw.choice(["Id", "RunTime"])]
         ],
+        *_mixed_texts(records),
     ]
     names = [
         *["eu_movie_1.JSON", "movie_ (1).json.bak", "movie_a+b%20c.json", "movie_é:[1]*?.json"],
@@ -211,3 +214,32 @@ def _files(draw: random.Random, records: list[dict | None]) -> dict[str, str]:
     ]
     numbered = {f"movie_{number}.json": text for number, text in enumerate(texts)}
     return numbered | {name: envelope() for name in names} | {"film.json": one}
+
+
+def _mixed_texts(records: list[dict | None]) -> list[str]:
+    """Files that combine flaws: odd numbers, in arrays or rows of envelopes, perhaps cut off."""
+    draw = random.Random(len(json.dumps(records)))
+
+    def record() -> str:
+        fields = draw.choice(records)
+        if fields is None:
+            return "null"
+        values = {name: json.dumps(value, ensure_ascii=False) for name, value in fields.items()}
+        for name in draw.sample(["Id", "RunTime", "Budget", "Price"], draw.choice([0, 0, 1, 2])):
+            values[name] = draw.choice(_LOOSE_NUMBERS)
+        kept = draw.sample(sorted(values), draw.choice([9, 12, 12]))
+        return "{" + ",\n".join(f'"{name}": {values[name]}' for name in kept) + "}"
+
+    def envelope() -> str:
+        listed = "[" + ", ".join(record() for _ in range(draw.randrange(4))) + "]"
+        return '{"movie": ' + draw.choice([listed] * 12 + ["null", '"x"', '{"Id": 1}']) + "}"
+
+    def document() -> str:
+        several = "[" + ", ".join(envelope() for _ in range(draw.randrange(4))) + "]"
+        return draw.choice([envelope(), several])
+
+    def text() -> str:
+        whole = "\n".join(document() for _ in range(draw.choice([1, 1, 3])))
+        return draw.choice([whole, whole, whole[: draw.randrange(len(whole))]])
+
+    return [text() for _ in range(MIXED_FILES)]

@@ -7,9 +7,9 @@ import pytest
 from refinery.queries import bronze, files, refresh, streams
 from refinery.schema import RECORD
 from tests import plain_files as plain
-from tests.odd_data import START
+from tests.odd_data import START, write_folder
 from tests.plain_records import identity
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, tuples
 
 SHOWN = ("Id", "Title", "RunTime", "Budget", "Price", "OriginalLanguage")
 
@@ -143,3 +143,41 @@ def test_recovered_records_are_appended_unless_bronze_holds_them(spark, data_dir
         if text not in held
     ]
     assert_same_rows(bronze.append_recovered_to_bronze(spark, data_dir), expected)
+
+
+# Made-up files of shapes that no rule covers, and two from which the Id 77 must still be read.
+MISSHAPEN = [
+    '{"movie": [{"Id": 77, "RunTime": 77, "Budget": 2e6, "77": 1}]}',
+    '{"movie": [{"Id": 77}, {',
+    '{"movie": [{"Id": 1}, "text", 5, [], {"Id": 2}]}',
+    '{"movie": ["{\\n", {"Title": 7, "genres": "Drama"}, {"genres": ["a", {"id": "b"}]}]}',
+    '{"movie": [{"": 1, "status": "x", "Title": "\\ud800\\u0000", "Studio": {"a": 1, "a": 2}}]}',
+    '{"movie": [{"Budget": 1e999, "Id": ' + "9" * 2000 + "}]}",
+    '{"movie": [{"Studio": ' + "[" * 5000 + "]" * 5000 + "}]}",
+    '{"_corrupt_record": "x", "movie": [{"_corrupt_record": "y"}], "movie": []}',
+    '[null, 1, {"movie": [{"Id": 1}]}]',
+    "\x00\x00\x00{\xff\xfe",
+    '\ufeff{"movie": [{"Id": "1"}]}',
+]
+
+
+@pytest.mark.parametrize(
+    "query, sign",
+    [
+        (refresh.refine_files_to_silver, 77),
+        (bronze.ingest_with_inferred_schema, 2e6),
+        (files.read_records_with_lineage, 77),
+        (files.cast_loose_numbers, 77),
+        (files.recover_lost_records, 77),
+        (files.infer_record_schema, "77"),
+        (files.audit_schema_drift, "77"),
+        (files.reject_unusable_files, "movie_1.json"),
+    ],
+)
+def test_misshapen_files_stop_nothing(spark, tmp_path, query, sign):
+    landed = [
+        {"file_path": f"movie_{number}.json", "modified_at": START, "file_text": text}
+        for number, text in enumerate(MISSHAPEN)
+    ]
+    result = query(spark, write_folder(tmp_path, {"movie_files": landed}))
+    assert any(sign in row for row in tuples(result))

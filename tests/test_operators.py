@@ -96,7 +96,7 @@ def test_flood_of_one_row_ends_before_the_shuffle(spark):
 
 
 def test_chunks_grow_once_the_cuts_reach_their_bound(spark):
-    rows = spark.range(3 * MAX_CUTS).select(F.lit(1).alias("key"), "id", F.expr("id div 5 AS fifth"))
+    rows = spark.range(3 * MAX_CUTS).selectExpr("1 AS key", "id", "id div 5 AS fifth")
     with settings(spark, {TASK_ROWS: 1}):
         assert max(chunk_sizes(Chunking(rows, ["key"], ["id"]).separate())) == 3
         found = runs(rows, ["key"], ["id"], "fifth").select("id", "run", "length")
