@@ -13,7 +13,10 @@ CANDIDATE_FLOORS = (1, 100_000, 500_000, 1_000_000, 5_000_000)
 
 
 def repair_impact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good budgets that the standard repair would overwrite, and the bad run times it keeps."""
+    """The good budgets that the standard repair would overwrite, and the bad run times it keeps.
+
+    The repair cannot be undone in silver, so look here first. There is one row per broken rule.
+    """
     return zone_checks.repair_impact(read_dataset(spark, data_dir, "stored_bronze"))
 
 
@@ -31,7 +34,10 @@ REPAIR_IMPACT_AUDIT_SQL = f"""
 
 
 def bronze_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze by ingest date: rows in each status, stuck rows, and the backlog so far."""
+    """Bronze by ingest date: rows in each status, stuck rows, and the backlog so far.
+
+    A growing `open_to_date` means that loads don't keep up. Stuck rows are new but undecided.
+    """
     return zone_checks.backlog_by_day(read_dataset(spark, data_dir, "stored_bronze"))
 
 
@@ -47,7 +53,11 @@ BRONZE_BACKLOG_BY_DAY_SQL = f"""
 
 
 def audit_bronze_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statuses that were set by hand against the quality rule, or to text that no run knows."""
+    """The statuses that were set by hand against the quality rule, or to text that no run knows.
+
+    Such rows are skipped or wrongly repaired without any error. There is one row per status and
+    verdict.
+    """
     return zone_checks.misplaced_rows(read_dataset(spark, data_dir, "stored_bronze"))
 
 
@@ -63,7 +73,10 @@ AUDIT_BRONZE_STATUSES_SQL = f"""
 def budget_floor_what_if(
     spark: SparkSession, data_dir: str, floors: Sequence[int] = CANDIDATE_FLOORS
 ) -> DataFrame:
-    """How bronze's records would be split under other budget floors."""
+    """How bronze's records would be split under other budget floors.
+
+    `changed` counts the records whose verdict would differ from today's.
+    """
     return zone_checks.floor_scenarios(read_dataset(spark, data_dir, "stored_bronze"), floors)
 
 
@@ -82,7 +95,11 @@ BUDGET_FLOOR_WHAT_IF_SQL = " UNION ALL ".join(
 
 
 def reconcile_bronze_with_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies with lost, doubled, stale or orphaned rows in silver."""
+    """The movies with lost, doubled, stale or orphaned rows in silver.
+
+    Silver is compared with the rows that bronze's loaded records should have given. An empty result
+    means that the two agree.
+    """
     bronze = read_dataset(spark, data_dir, "stored_bronze")
     return zone_checks.reconcile(bronze, read_dataset(spark, data_dir, "stored_silver"))
 
@@ -108,7 +125,10 @@ RECONCILE_BRONZE_WITH_SILVER_SQL = f"""
 
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check silver's ids, repeats, quality and language coverage before it is published."""
+    """Check silver's ids, repeats, quality and language coverage before it is published.
+
+    Each of the six checks has a row with its number of violations.
+    """
     silver = read_dataset(spark, data_dir, "stored_silver")
     return zone_checks.silver_checks(silver, read_dataset(spark, data_dir, "stored_languages"))
 
@@ -127,7 +147,10 @@ VALIDATE_SILVER_SQL = """
 
 
 def profile_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empties, distinct values and range of every field of the delivered records."""
+    """Nulls, empties, distinct values and range of every field of the delivered records.
+
+    New quality rules should start from these figures. Texts and lists are measured by their length.
+    """
     return feed_checks.field_profile(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -145,7 +168,10 @@ PROFILE_RECORD_FIELDS_SQL = " UNION ALL ".join(
 
 
 def uploader_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which uploaders send the failing, incomplete, repeated and late records."""
+    """Which uploaders send the failing, incomplete, repeated and late records.
+
+    A delivery is resent if anyone sent its record before, and late if it took over a day to arrive.
+    """
     return feed_checks.uploader_scorecard(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -162,7 +188,10 @@ UPLOADER_QUALITY_SCORECARD_SQL = f"""
 
 
 def daily_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days whose share of failing deliveries jumps above that of the week before."""
+    """Flag the days whose share of failing deliveries jumps above that of the week before.
+
+    An alert needs more than one and a half times that share, and usually means a broken export.
+    """
     return feed_checks.failure_alerts(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -181,7 +210,10 @@ DAILY_QUARANTINE_ALERTS_SQL = f"""
 
 
 def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the months whose run times or amounts are spread unlike those already in bronze."""
+    """Flag the months whose run times or amounts are spread unlike those already in bronze.
+
+    A `distance` of 0 means the same spread, and 1 that the two have nothing in common.
+    """
     deliveries = read_dataset(spark, data_dir, "movie_raw")
     return feed_checks.value_drift(deliveries, read_dataset(spark, data_dir, "stored_bronze"))
 
@@ -211,7 +243,11 @@ MONTHLY_VALUE_DRIFT_SQL = f"""
 
 
 def sample_failing_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small, reproducible sample of each uploader's failing deliveries."""
+    """A small, reproducible sample of each uploader's failing deliveries.
+
+    Small uploaders get as much attention as large ones. `weight` scales a finding back up to all of
+    an uploader's failing deliveries.
+    """
     return feed_checks.failing_sample(read_dataset(spark, data_dir, "movie_raw"))
 
 

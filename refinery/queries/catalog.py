@@ -11,7 +11,10 @@ from refinery.sources.zones import TABLE_NAMES
 
 
 def register_zone_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the four zones, drop their names, register them again, and count them by SQL."""
+    """Store the four zones, drop their names, register them again, and count them by SQL.
+
+    The tables are external, so the counts show that dropping a name costs no data.
+    """
     zones = trial_zones(spark, data_dir)
 
     def register(zone: str) -> DataFrame:
@@ -39,7 +42,10 @@ REGISTER_ZONE_TABLES_SQL = " UNION ALL ".join(
 
 
 def silver_distinct_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the registered silver table by SQL for its languages and their row counts."""
+    """Ask the registered silver table by SQL for its languages and their row counts.
+
+    Values are not tidied, so that padded or upper-case codes stand out.
+    """
     trial_zones(spark, data_dir, "silver")
     return spark.sql(
         "SELECT OriginalLanguage, count(*) AS row_count FROM movie_silver GROUP BY OriginalLanguage"
@@ -52,7 +58,11 @@ SILVER_DISTINCT_LANGUAGES_SQL = """
 
 
 def overwrite_silver_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape silver from its own content, under its own name."""
+    """Reshape silver from its own content, under its own name.
+
+    It widens the whole numbers, drops the price and adds the profit. Readers keep the old table
+    until the new one is complete.
+    """
     silver = trial_zones(spark, data_dir, "silver").silver
     reshaped = spark.table(silver.name).select(
         F.col("movie_id").cast("bigint"),

@@ -7,17 +7,27 @@ from refinery.sources.datasets import read_dataset, trial_zones
 
 
 def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different movies and records arrive per day, per month and overall."""
+    """About how many different movies and records arrive per day, per month and overall.
+
+    It sizes bronze without the shuffle of a deduplication. Estimates err by about one percent.
+    """
     return estimates.distinct_volumes(read_dataset(spark, data_dir, "movie_raw"))
 
 
 def approx_field_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of run time, budget, revenue and price per language, to choose thresholds by."""
+    """Percentiles of run time, budget, revenue and price per language, to choose thresholds by.
+
+    Each estimate is a value that occurs, at most half a percent of the ranks away from the true
+    one.
+    """
     return estimates.field_quantiles(read_dataset(spark, data_dir, "movie_raw"))
 
 
 def approx_most_resent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie ids that flood the feed."""
+    """The movie ids that flood the feed.
+
+    An Id is listed if it has one in 2000 of all rows or more, which points to a sender in a loop.
+    """
     return estimates.flooding_ids(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -28,32 +38,52 @@ APPROX_MOST_RESENT_MOVIES_SQL = """
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a compact summary of bronze, and screen the deliveries against it for repeats."""
+    """Save a compact summary of bronze, and screen the deliveries against it for repeats.
+
+    A delivery that is not `maybe_seen` is certainly new and can skip the comparison with bronze.
+    """
     summary = trial_zones(spark, data_dir).table("bronze_summary")
     estimates.summarise_bronze(read_dataset(spark, data_dir, "stored_bronze"), summary)
     return estimates.screen_deliveries(read_dataset(spark, data_dir, "movie_raw"), summary)
 
 
 def runtime_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plausible run-time range per language, to catch run times given in a wrong unit."""
+    """A plausible run-time range per language, to catch run times given in a wrong unit.
+
+    Seconds or milliseconds pass the quality rule, but lie far outside the range that is kept here.
+    """
     return models.runtime_ranges(read_dataset(spark, data_dir, "stored_silver"))
 
 
 def learn_budget_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A learned budget for every movie, as a better repair than the constant floor."""
+    """A learned budget for every movie, as a better repair than the constant floor.
+
+    The 'repair' rows are the ones that need it. The 'test' rows were held out, to judge the model
+    by.
+    """
     return models.estimate_budgets(read_dataset(spark, data_dir, "movie_raw"))
 
 
 def learn_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested genre for every movie, learned from the movies that have genres."""
+    """A suggested genre for every movie, learned from the movies that have genres.
+
+    The 'missing' rows are the ones that need it. The 'test' rows were held out, to judge the model
+    by.
+    """
     return models.suggest_genres(read_dataset(spark, data_dir, "movie_raw"))
 
 
 def learn_movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six segments of movies with similar budget, revenue and run time."""
+    """Six segments of movies with similar budget, revenue and run time.
+
+    They let reports compare a movie with its peers. The segment numbers themselves mean nothing.
+    """
     return models.segment_movies(read_dataset(spark, data_dir, "movie_raw"))
 
 
 def score_implausible_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the movies that pass the quality rule but whose numbers don't go together."""
+    """Flag the movies that pass the quality rule but whose numbers don't go together.
+
+    A flagged movie often has one value in a wrong unit. Scores average 3.
+    """
     return models.plausibility_scores(read_dataset(spark, data_dir, "movie_raw"))

@@ -16,7 +16,11 @@ def genre_count() -> Column:
 
 
 def select_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files a run picks up, why it skips the others, and which picked ones are copies."""
+    """Which files a run picks up, why it skips the others, and which picked ones are copies.
+
+    It answers an uploader who asks why a file had no effect. `copy_of` names the oldest picked file
+    with the same text.
+    """
     return file_checks.file_decisions(read_dataset(spark, data_dir, "movie_files"))
 
 
@@ -34,7 +38,10 @@ SELECT_LANDING_FILES_SQL = """
 
 
 def read_records_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the landing folder, repeats included, with its file and its place in it."""
+    """Every record of the landing folder, repeats included, with its file and its place in it.
+
+    With these, a bad value in silver can be traced to the spot where it was sent.
+    """
     landing = trial_landing(read_dataset(spark, data_dir, "movie_files"))
     return read_records_with_origin(spark, landing).select(
         archived_path("file_path").alias("file_path"),
@@ -45,28 +52,47 @@ def read_records_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the files that the normal read would lose, in whole or in part, in a rejects table."""
+    """Keep the files that the normal read would lose, in whole or in part, in a rejects table.
+
+    The read itself never complains, so this is the only notice of such a loss. Each file is listed
+    with its first problem and the number of records that it still gives.
+    """
     rejects = file_checks.unusable_files(read_dataset(spark, data_dir, "movie_files"))
     return trial_zones(spark, data_dir).table("rejects").overwrite(rejects).drop("file_text")
 
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the landed records really have, and the type that each would need."""
+    """The fields that the landed records really have, and the type that each would need.
+
+    Run it before changing the declared schema. A single value of another type turns a field into
+    text, and `filled_records` shows how widely a field is used.
+    """
     return file_checks.field_types(read_dataset(spark, data_dir, "movie_files"))
 
 
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each file departs from the declared record schema."""
+    """Where each file departs from the declared record schema.
+
+    It counts the records with an unknown, absent or ill-typed field, which shows when a source
+    began to export something else.
+    """
     return file_checks.schema_drift(read_dataset(spark, data_dir, "movie_files"))
 
 
 def cast_loose_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records' numbers, including those that came as text or with fractions."""
+    """The records' numbers, including those that came as text or with fractions.
+
+    The normal read turns those into nulls. `rejected_values` counts a record's values that are no
+    number even on a generous reading, or are too large.
+    """
     return file_checks.cast_numbers(read_dataset(spark, data_dir, "movie_files"))
 
 
 def recover_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the normal read drops: those of later documents and of cut-off files."""
+    """The records that the normal read drops: those of later documents and of cut-off files.
+
+    Only records that are complete before the first syntax error count, so no value is guessed.
+    """
     recovered = file_checks.recovered_records(read_dataset(spark, data_dir, "movie_files"))
     return recovered.select(
         "file_path", "position", "cause", *record_fields("Id", "Title", "RunTime", "Budget")

@@ -8,7 +8,11 @@ from refinery.sources.datasets import read_dataset, trial_zones
 
 
 def gold_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the gold table of money and run-time figures per language."""
+    """Overwrite the gold table of money and run-time figures per language.
+
+    Codes are trimmed and put in lower case first. `floor_budgets` hints at how much of a total
+    comes from repairs.
+    """
     summary = gold.language_summary(read_dataset(spark, data_dir, "stored_silver"))
     return trial_zones(spark, data_dir).table("gold/languages").overwrite(summary)
 
@@ -23,7 +27,10 @@ GOLD_LANGUAGE_SUMMARY_SQL = """
 
 
 def gold_genre_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the gold table of budget and revenue by genre and year, with subtotals."""
+    """Overwrite the gold table of budget and revenue by genre and year, with subtotals.
+
+    Adding up the genres would count a movie once for each, so use the 'year' and 'all' levels.
+    """
     rollup = gold.genre_year_rollup(read_dataset(spark, data_dir, "movie_raw"))
     return trial_zones(spark, data_dir).table("gold/genre_years").overwrite(rollup)
 
@@ -43,7 +50,10 @@ GOLD_GENRE_YEAR_ROLLUP_SQL = f"""
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable movies of each genre."""
+    """The ten most profitable movies of each genre.
+
+    Only movies whose latest record is clean and has known takings compete.
+    """
     return gold.most_profitable(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -59,5 +69,8 @@ TOP_MOVIES_PER_GENRE_SQL = f"""
 
 
 def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of genres that at least one movie in a hundred carries."""
+    """The combinations of genres that at least one movie in a hundred carries.
+
+    A `lift` above 1 marks genres that go together more often than chance would have it.
+    """
     return gold.genre_combinations(read_dataset(spark, data_dir, "movie_raw"))

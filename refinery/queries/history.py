@@ -16,7 +16,11 @@ _DATED = f"""
 
 
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each movie's versions with the interval in which each was valid."""
+    """Write each movie's versions with the interval in which each was valid.
+
+    It answers what the catalog said on a given date. Unchanged deliveries extend a version, and the
+    current one has no `valid_to`.
+    """
     table = trial_zones(spark, data_dir).table("history")
     with scratch_scope():
         stored = table.overwrite(version_history(read_dataset(spark, data_dir, "movie_raw")))
@@ -40,7 +44,11 @@ MOVIE_VERSION_HISTORY_SQL = f"""
 
 
 def movie_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed of run time, budget, revenue and price."""
+    """A change feed of run time, budget, revenue and price.
+
+    Each row is one value that differs from the movie's previous export, so consumers need not
+    compare whole records themselves.
+    """
     return field_changes(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -55,7 +63,10 @@ MOVIE_FIELD_CHANGES_SQL = " UNION ALL ".join(
 
 
 def consolidate_movie_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One best row per movie, each field from the newest delivery in which it is usable."""
+    """One best row per movie, each field from the newest delivery in which it is usable.
+
+    A new delivery with a gap then doesn't wipe out a value that was known before.
+    """
     return best_rows(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -84,7 +95,11 @@ CONSOLIDATE_MOVIE_RECORDS_SQL = f"""
 
 
 def duplicate_movie_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Ids that come more than once, and how much of that is exact repetition."""
+    """The Ids that come more than once, and how much of that is exact repetition.
+
+    The counts narrow from rows to deliveries, distinct records and distinct flat rows. Ingest gets
+    an Id down to its distinct records, and no further.
+    """
     return repeated_ids(read_dataset(spark, data_dir, "movie_raw"))
 
 
@@ -98,5 +113,8 @@ DUPLICATE_MOVIE_REPORT_SQL = """
 
 
 def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the Ids under which one film is listed, along shared images and titles."""
+    """Group the Ids under which one film is listed, along shared images and titles.
+
+    Links are followed through chains of any length. A cluster is named after its smallest Id.
+    """
     return film_clusters(read_dataset(spark, data_dir, "movie_raw"))

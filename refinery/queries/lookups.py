@@ -10,7 +10,10 @@ from refinery.sources.datasets import read_dataset, trial_zones
 
 
 def build_genre_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the genre lookup from the genre lists of all bronze records."""
+    """Overwrite the genre lookup from the genre lists of all bronze records.
+
+    Silver has no room for nested lists, so this is where SQL users find the names of genre ids.
+    """
     genres = lookups.genre_lookup(read_dataset(spark, data_dir, "stored_bronze"))
     return trial_zones(spark, data_dir).genres.overwrite(genres)
 
@@ -22,7 +25,10 @@ BUILD_GENRE_LOOKUP_SQL = """
 
 
 def build_language_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the language lookup from all bronze records."""
+    """Overwrite the language lookup from all bronze records.
+
+    Ids count from 0 in byte order, so the same languages always get the same ids.
+    """
     languages = lookups.language_lookup(read_dataset(spark, data_dir, "stored_bronze"))
     return trial_zones(spark, data_dir).languages.overwrite(languages)
 
@@ -34,7 +40,10 @@ BUILD_LANGUAGE_LOOKUP_SQL = """
 
 
 def extend_language_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append bronze's unseen languages to the stored lookup, and return all of it."""
+    """Append bronze's unseen languages to the stored lookup, and return all of it.
+
+    Rebuilding the lookup would renumber languages that other tables already refer to.
+    """
     table = trial_zones(spark, data_dir, "languages").languages
     before = table.read()
     added = lookups.extend_languages(read_dataset(spark, data_dir, "stored_bronze"), table)
@@ -53,7 +62,11 @@ EXTEND_LANGUAGE_LOOKUP_SQL = """
 
 
 def upsert_genre_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored genre lookup to one name per id."""
+    """Bring the stored genre lookup to one name per id.
+
+    An id with two names doubles rows in every join. The spelling that bronze uses most wins, and
+    each id is returned with what was done to it.
+    """
     table = trial_zones(spark, data_dir, "genres").genres
     return lookups.upsert_genres(read_dataset(spark, data_dir, "stored_bronze"), table)
 
@@ -75,7 +88,10 @@ UPSERT_GENRE_LOOKUP_SQL = """
 
 
 def movie_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the table that links each movie to the genre lookup."""
+    """Overwrite the table that links each movie to the genre lookup.
+
+    Silver drops the genre lists, so any question by genre goes through this table.
+    """
     deliveries = read_dataset(spark, data_dir, "movie_raw")
     bridge = lookups.genre_bridge(deliveries, read_dataset(spark, data_dir, "stored_genres"))
     return trial_zones(spark, data_dir).table("movie_genres").overwrite(bridge)
@@ -92,7 +108,11 @@ MOVIE_GENRE_BRIDGE_SQL = f"""
 
 
 def fill_blank_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the deliveries with their blank genre names filled in, and list the fills."""
+    """Write the deliveries with their blank genre names filled in, and list the fills.
+
+    A blank takes the name that its genre id has most often elsewhere, and stays blank if it has
+    none.
+    """
     table = trial_zones(spark, data_dir).table("named_deliveries")
     return fill_genre_names(read_dataset(spark, data_dir, "movie_raw"), table)
 
@@ -115,7 +135,10 @@ FILL_BLANK_GENRE_NAMES_SQL = f"""
 
 
 def silver_with_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver with language ids in place of the text, and the lookup for those ids."""
+    """Write silver with language ids in place of the text, and the lookup for those ids.
+
+    Joining the two gives silver back exactly.
+    """
     zones = trial_zones(spark, data_dir)
     silver = read_dataset(spark, data_dir, "stored_silver")
     normalised = lookups.normalise_languages(silver, zones.languages)

@@ -14,7 +14,11 @@ from refinery.sources.datasets import read_dataset, trial_zones
 
 
 def split_by_quality_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the distinct delivered records into clean, quarantined and undecided tables."""
+    """Sort the distinct delivered records into clean, quarantined and undecided tables.
+
+    A record with a null can pass neither the test for clean nor that for failing, and would vanish
+    without the third table. Returns all records with their verdict and the rule that they break.
+    """
     records = read_dataset(spark, data_dir, "movie_raw")
     return split_records(records, trial_zones(spark, data_dir)).drop("movies")
 
@@ -27,7 +31,10 @@ SPLIT_BY_QUALITY_RULE_SQL = f"""
 
 
 def flatten_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined records as flat rows, with their faulty values as they came."""
+    """The quarantined records as flat rows, with their faulty values as they came.
+
+    It is the list to look through before a repair changes those values.
+    """
     trial_zones(spark, data_dir, "bronze")
     quarantined = spark.sql("SELECT * FROM movie_bronze WHERE status = 'quarantined'")
     return flatten(quarantined, typed=False).drop("movies")
@@ -39,7 +46,11 @@ FLATTEN_QUARANTINED_RECORDS_SQL = f"""
 
 
 def repair_failing_fields_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the quarantined records without losing good budgets; hold those that still fail."""
+    """Repair the quarantined records without losing good budgets; hold those that still fail.
+
+    Unlike the standard repair, it lets no invalid row into silver. Returns each record as 'loaded'
+    or 'held'.
+    """
     return repair_and_recheck(trial_zones(spark, data_dir, "bronze")).drop("movies")
 
 
@@ -52,7 +63,10 @@ REPAIR_FAILING_FIELDS_ONLY_SQL = f"""
 
 
 def repair_from_clean_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair quarantined records with real values from a clean record of the same movie."""
+    """Repair quarantined records with real values from a clean record of the same movie.
+
+    Run it before the standard repair, which then has to invent values only for the rest.
+    """
     return repair_from_versions(trial_zones(spark, data_dir, "bronze")).drop("movies")
 
 
@@ -74,7 +88,10 @@ REPAIR_FROM_CLEAN_VERSIONS_SQL = f"""
 
 
 def fill_undecided_from_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the records that a null keeps stuck as new, filled with their language's medians."""
+    """Load the records that a null keeps stuck as new, filled with their language's medians.
+
+    No run would ever pick them up otherwise. `filled` says which values are not the movie's own.
+    """
     return release_undecided(trial_zones(spark, data_dir, "bronze"))
 
 

@@ -22,13 +22,21 @@ FOURTH_QUARTER = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def refine_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: refine the landed files into all zones, and return silver."""
+    """The main job: refine the landed files into all zones, and return silver.
+
+    Silver gets one row for each distinct record that is clean or could be repaired. Bronze keeps
+    every record whole, with a status that says what became of it.
+    """
     landing = trial_landing(read_dataset(spark, data_dir, "movie_files"))
     return refine_folder(spark, landing, scratch_folder(spark, "zones").path).silver
 
 
 def refine_raw_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the delivered records into all zones, and return the row count of each stage."""
+    """Refine the delivered records into all zones, and return the row count of each stage.
+
+    The counts come from the written tables, so they show whether rows went missing on the way:
+    bronze must equal silver plus the undecided records that are left new.
+    """
     records = read_dataset(spark, data_dir, "movie_raw")
     return stage_counts(records, refine_records(records, trial_zones(spark, data_dir)))
 
@@ -49,7 +57,10 @@ REFINE_RAW_WITH_CHECKS_SQL = f"""
 
 
 def refine_raw_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the delivered records into all zones with one write per table, and return silver."""
+    """Refine the delivered records into all zones with one write per table, and return silver.
+
+    It saves two rewrites of bronze when nobody has to see the quarantine in between.
+    """
     zones = trial_zones(spark, data_dir)
     refine_in_one_pass(read_dataset(spark, data_dir, "movie_raw"), zones)
     return zones.silver.read()
@@ -62,7 +73,11 @@ REFINE_RAW_IN_ONE_PASS_SQL = f"""
 
 
 def load_nightly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the unseen deliveries to the stored zones, keeping their history, and return silver."""
+    """Add the unseen deliveries to the stored zones, keeping their history, and return silver.
+
+    This is the everyday job once a full refresh has become too costly. It also loads whatever was
+    still waiting in bronze.
+    """
     zones = trial_zones(spark, data_dir, *TABLE_NAMES)
     load_increment(read_dataset(spark, data_dir, "movie_raw"), zones)
     return zones.silver.read()
@@ -84,7 +99,10 @@ LOAD_NIGHTLY_INCREMENT_SQL = f"""
 def rerun_full_refresh(
     spark: SparkSession, data_dir: str, changed_at: datetime = FOURTH_QUARTER
 ) -> DataFrame:
-    """Refresh the same zones from the older files, then from the newer; count rows after each."""
+    """Refresh the same zones from the older files, then from the newer; count rows after each.
+
+    The counts are read through the table names, and show that a refresh leaves nothing behind.
+    """
     files = read_dataset(spark, data_dir, "movie_files")
     base = scratch_folder(spark, "zones").path
 

@@ -15,7 +15,10 @@ from refinery.sources.zones import Zones
 
 
 def load_new_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite silver with the clean new records, and write their verdicts back to bronze."""
+    """Overwrite silver with the clean new records, and write their verdicts back to bronze.
+
+    Failing records are quarantined for the repair, and undecided ones stay new. Returns silver.
+    """
     load = SilverLoad(trial_zones(spark, data_dir, "bronze"))
     silver = load.load_clean()
     load.mark_checked()
@@ -27,7 +30,10 @@ LOAD_NEW_BRONZE_TO_SILVER_SQL = f"""
 
 
 def append_clean_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the clean new records to the existing silver table, and return all of it."""
+    """Append the clean new records to the existing silver table, and return all of it.
+
+    The raw record is left out. Rows that don't fit silver's schema would be refused as a whole.
+    """
     zones = trial_zones(spark, data_dir, "bronze", "silver")
     SilverLoad(zones, silver_mode="append").load_clean()
     return zones.silver.read()
@@ -37,7 +43,11 @@ APPEND_CLEAN_TO_SILVER_SQL = f"{sql.SILVER_ROWS} UNION ALL {LOAD_NEW_BRONZE_TO_S
 
 
 def repair_quarantine_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the quarantined records, append them to silver and mark them loaded."""
+    """Repair the quarantined records, append them to silver and mark them loaded.
+
+    This is the standard repair: the floor as budget and the absolute run time, with no second
+    check. Returns all of silver.
+    """
     zones = trial_zones(spark, data_dir, "bronze", "silver")
     load = SilverLoad(zones)
     load.load_repaired()
@@ -69,7 +79,11 @@ RESUME_LOAD_AFTER_STOP_SQL = sql.loaded_and_repaired("stored_bronze")
 
 
 def upsert_silver_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each delivered movie's silver rows by its latest record."""
+    """Replace each delivered movie's silver rows by its latest record.
+
+    Readers then find one current row for such a movie instead of a pile of versions. Returns all of
+    silver, each row as 'inserted', 'updated' or 'kept'.
+    """
     silver = trial_zones(spark, data_dir, "silver").silver
     return upsert_latest(read_dataset(spark, data_dir, "movie_raw"), silver)
 
@@ -88,7 +102,10 @@ UPSERT_SILVER_BY_MOVIE_SQL = f"""
 def replay_bronze_under_new_floor(
     spark: SparkSession, data_dir: str, floor: float = 500_000
 ) -> DataFrame:
-    """Rebuild silver from bronze under another budget floor, without going back to the files."""
+    """Rebuild silver from bronze under another budget floor, without going back to the files.
+
+    Bronze still has the budgets that earlier repairs overwrote, so a lower floor brings them back.
+    """
     return replay_bronze(trial_zones(spark, data_dir, "bronze"), floor)
 
 
@@ -102,7 +119,10 @@ REPLAY_BRONZE_UNDER_NEW_FLOOR_SQL = f"""
 
 
 def requeue_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the loaded records that silver has lost back to 'new', and return bronze's statuses."""
+    """Send the loaded records that silver has lost back to 'new', and return bronze's statuses.
+
+    It is the remedy for missing rows that a reconciliation finds: the next load restores them.
+    """
     bronze = requeue_lost(trial_zones(spark, data_dir, "bronze", "silver"))
     return bronze.select(*record_fields("Id"), "ingesttime", "status")
 
@@ -126,7 +146,11 @@ REQUEUE_LOST_RECORDS_SQL = f"""
 def backfill_late_days(
     spark: SparkSession, data_dir: str, cutoff: datetime = FOURTH_QUARTER
 ) -> DataFrame:
-    """Load what arrived before a cutoff and then the rest, and show how each export day grew."""
+    """Load what arrived before a cutoff and then the rest, and show how each export day grew.
+
+    Late deliveries belong to days that are already stored. Each day has a folder of its own, so a
+    load costs only as much as the days that it touches.
+    """
     deliveries = read_dataset(spark, data_dir, "movie_raw")
     path = trial_zones(spark, data_dir).path("clean_by_day")
     early = F.col("arrived_at") < cutoff

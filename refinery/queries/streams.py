@@ -30,7 +30,10 @@ def _replayed(
 
 
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the landing folder and append each record to bronze once."""
+    """Watch the landing folder and append each record to bronze once.
+
+    New files reach bronze without a refresh that reads all the old ones again. Returns bronze.
+    """
     landing = scratch_folder(spark, "landing").path
     files = restore_files(read_dataset(spark, data_dir, "movie_files"), landing)
     zones = trial_zones(spark, data_dir)
@@ -42,7 +45,10 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_records_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate, check and repair the deliveries as they come, appending them to silver."""
+    """Deduplicate, check and repair the deliveries as they come, appending them to silver.
+
+    Failing and undecided records are kept whole in tables of their own. Returns silver.
+    """
     deliveries, options = _replayed(spark, data_dir, "movie_raw")
     zones = trial_zones(spark, data_dir)
     records.stream_to_silver(deliveries, zones, options).awaitTermination()
@@ -56,7 +62,10 @@ STREAM_RECORDS_TO_SILVER_SQL = f"""
 
 
 def stream_status_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply status marks to bronze as they come, and return the rows that ended up changed."""
+    """Apply status marks to bronze as they come, and return the rows that ended up changed.
+
+    Marks count by the time they were decided, so one that arrives late cannot undo a newer one.
+    """
     stream, options = _replayed(spark, data_dir, "status_marks")
     zones = trial_zones(spark, data_dir, "bronze")
     before = zones.bronze.read()
@@ -69,7 +78,10 @@ STREAM_STATUS_MARKS_SQL = f"SELECT * FROM ({MERGE_STATUS_MARKS_SQL}) WHERE statu
 
 
 def stream_latest_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per movie from repeated and out-of-order deliveries."""
+    """Keep one current row per movie from repeated and out-of-order deliveries.
+
+    The latest export wins, whenever it arrives. Returns the table as it is at the end.
+    """
     deliveries, options = _replayed(spark, data_dir, "movie_raw", "Id", "Title", *MEASURES)
     zones = trial_zones(spark, data_dir)
     summaries.stream_latest(deliveries, zones, options).awaitTermination()
@@ -85,7 +97,10 @@ STREAM_LATEST_MOVIE_SQL = f"""
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count clean, failing and undecided deliveries in sliding 24-hour windows of export time."""
+    """Count clean, failing and undecided deliveries in sliding 24-hour windows of export time.
+
+    A window is never closed, because deliveries can be weeks late.
+    """
     deliveries, options = _replayed(spark, data_dir, "movie_raw", "RunTime", "Budget")
     zones = trial_zones(spark, data_dir)
     summaries.stream_window_counts(deliveries, zones, options).awaitTermination()
@@ -101,7 +116,10 @@ STREAM_QUALITY_WINDOWS_SQL = f"""
 
 
 def stream_lookup_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the genre and language lookups current from the deliveries, and return both."""
+    """Keep the genre and language lookups current from the deliveries, and return both.
+
+    Bronze is not scanned again, and an id that was given out never changes.
+    """
     deliveries, options = _replayed(spark, data_dir, "movie_raw", "OriginalLanguage", "genres")
     zones = trial_zones(spark, data_dir)
     summaries.stream_lookups(deliveries, zones, options).awaitTermination()
@@ -123,7 +141,10 @@ STREAM_LOOKUP_UPKEEP_SQL = """
 
 
 def stream_time_to_first_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the streams of bronze rows and status marks: how soon is each record looked at?"""
+    """Join the streams of bronze rows and status marks: how soon is each record looked at?
+
+    Each ingest of a record gets its first mark within a week. Nulls show what nobody has looked at.
+    """
     (bronze, options), (status_marks, _) = side_by_side(
         spark,
         lambda: _replayed(spark, data_dir, "stored_bronze"),
