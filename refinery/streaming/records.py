@@ -20,7 +20,10 @@ def stream_to_bronze(
     options: StreamOptions = StreamOptions(),
     source: str = DATASOURCE,
 ) -> StreamingQuery:
-    """Append each record of the stream to bronze once, stamped with the time of its batch."""
+    """Append each record of the stream to bronze once, stamped with the time of its batch.
+
+    The stream knows only its own records, not those that reached bronze by another job.
+    """
 
     def write_batch(batch: DataFrame, label: str) -> None:
         zones.bronze.write(batch, label=label)

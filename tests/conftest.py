@@ -15,9 +15,9 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimising compiler or call-site tracking.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Most plans run on three data folders, so their generated classes are worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
