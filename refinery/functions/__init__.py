@@ -1 +1,4 @@
-"""Column expressions: record identity, silver fields, the quality rule and JSON text."""
+"""Column expressions: record identity, silver fields, the quality rule and JSON text.
+
+Those that many jobs share are cached, because building one takes dozens of calls into the JVM.
+"""

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 KEY = "record_key"
 FINGERPRINT = "fingerprint"
 
-# Keys outlive a session in stream state and stored summaries, so no setting may change them.
+# Keys outlive a session in stream state and stored tables, so no setting may change them.
 _CANONICAL_JSON = {"ignoreNullFields": "true", "timeZone": "UTC"}
 
 

@@ -65,14 +65,19 @@ def repair(flat: DataFrame, floor: float = BUDGET_FLOOR, only_failing: bool = Fa
     return flat.withColumns(QualityRule.on_rows(floor).repairs(only_failing))
 
 
-def clean_or_repaired(flat: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
-    """What reaches silver, in one pass: clean rows, and failing rows marked as `repaired`."""
-    rule = QualityRule.on_rows(floor)
+def repair_where(flat: DataFrame, needed: Column, floor: float = BUDGET_FLOOR) -> DataFrame:
+    """Apply the standard repair to some flat rows, and mark those as `repaired`."""
     repairs = {
         name: F.when(F.col("repaired"), value).otherwise(F.col(name))
-        for name, value in rule.repairs().items()
+        for name, value in QualityRule.on_rows(floor).repairs().items()
     }
-    return flat.where(~rule.undecided).withColumn("repaired", rule.failing).withColumns(repairs)
+    return flat.withColumn("repaired", needed).withColumns(repairs)
+
+
+def clean_or_repaired(flat: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
+    """What reaches silver, in one pass: clean rows, and failing rows marked as `repaired`."""
+    rule = QualityRule.on_rows(floor)
+    return repair_where(flat.where(~rule.undecided), rule.failing, floor)
 
 
 def recency() -> Column:

@@ -1,20 +1,23 @@
 """The nightly job for zones that keep their history: add what is new and nothing else."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from refinery.functions.fields import silver_fields
-from refinery.operators.records import clean_or_repaired
+from refinery.functions.fields import holds, silver_fields
+from refinery.functions.identity import record_key
+from refinery.functions.quality import QualityRule
+from refinery.operators.records import clean_or_repaired, repair_where
 from refinery.plans.bronze import unseen_records
-from refinery.plans.load import SilverLoad, new_run_id
+from refinery.plans.load import new_run_id
 from refinery.plans.lookups import extend_genres, extend_languages
-from refinery.plans.statuses import final_status, waiting
-from refinery.schema import BUDGET_FLOOR
+from refinery.plans.statuses import final_status, settle, waiting
+from refinery.schema import BUDGET_FLOOR, NEW, QUARANTINED, SILVER_COLUMNS
 from refinery.session import side_by_side
 from refinery.sources.scratch import scratch_scope
 from refinery.sources.zones import Zones
 
 INCREMENT = "increment"
-_OPEN, _ADDED, _DONE = "-open", "-added", "-done"
+_OPEN, _BACKLOG, _ADDED, _DONE = "-open", "-backlog", "-added", "-done"
 
 
 @scratch_scope()
@@ -22,7 +25,7 @@ def load_increment(deliveries: DataFrame, zones: Zones, floor: float = BUDGET_FL
     """Add the records that bronze doesn't hold to all four zones, and load what waits in bronze.
 
     An unseen record has no equal whose status would have to follow its own, so it is appended
-    with its final status. Stored files are rewritten only if bronze has a backlog.
+    with its final status. Stored files are rewritten only if bronze has a backlog, and then once.
 
     The unseen records are first set aside in the table `increment`. After a stop, simply run the
     job again: it finishes that increment before it takes the next.
@@ -49,11 +52,24 @@ def _distribute(unseen: DataFrame, zones: Zones, run_id: str, floor: float) -> N
         lambda: extend_languages(loading, zones.languages),
     )
 
-    load = SilverLoad(zones, run_id, floor, silver_mode="append")
-    if load.started or not backlog.isEmpty():
-        load.run()
+    if not backlog.isEmpty():
+        zones.silver.write(_backlog_rows(zones.bronze.read(), floor), label=run_id + _BACKLOG)
+        settle(zones.bronze, floor)
 
     rows = clean_or_repaired(unseen.select(*silver_fields()), floor)
     zones.silver.write(rows, exclude=["repaired"], label=run_id + _ADDED)
     zones.bronze.write(unseen.withColumn("status", final_status(floor)), label=run_id + _ADDED)
     zones.table(INCREMENT).overwrite(unseen.limit(0), label=run_id + _DONE)
+
+
+def _backlog_rows(bronze: DataFrame, floor: float) -> DataFrame:
+    """The silver rows that a load and the repair after it would give, in one pass."""
+    status, rule = F.col("status"), QualityRule.on_rows(floor)
+    records = (
+        bronze.where(status.isin(NEW, QUARANTINED))
+        .groupBy(record_key(bronze), *silver_fields())
+        .agg(F.max(status == NEW).alias("is_new"), F.max(status == QUARANTINED).alias("is_held"))
+        .where(F.col("is_held") | ~rule.undecided)
+    )
+    loaded_as_is = F.col("is_new") & holds(rule.clean)
+    return repair_where(records, ~loaded_as_is, floor).select(*SILVER_COLUMNS)

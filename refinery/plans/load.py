@@ -47,10 +47,6 @@ class SilverLoad:
     def steps(self) -> list[Callable[[], DataFrame]]:
         return [self.load_clean, self.mark_checked, self.load_repaired, self.mark_repaired]
 
-    @property
-    def started(self) -> bool:
-        return self.zones.silver.written(self.run_id + _FIRST_STEP) is not None
-
     def run(self) -> list[DataFrame]:
         return [step() for step in self.steps]
 

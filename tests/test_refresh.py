@@ -158,3 +158,16 @@ def test_stopped_increment_is_finished_by_the_next(spark, zones, stop_before_wri
     assert_same_rows(zones.bronze.read().select("movies"), [(CLEAN,), (FAILING,), (UNDECIDED,)])
     assert_same_rows(zones.silver.read(), plain_files.silver_rows([CLEAN, FAILING]))
     assert_same_rows(zones.languages.read(), enumerate(["en", "fr", "de"]))
+
+
+@pytest.mark.parametrize("nth", [1, 2])
+def test_increment_loads_a_backlog_once_wherever_it_stopped(spark, odd_dir, stop_before_write, nth):
+    zones = trial_zones(spark, odd_dir, "bronze")
+    with stop_before_write("bronze", nth):
+        load_increment(night(spark), zones)
+    load_increment(night(spark), Zones(spark, zones.base.path))
+
+    bronze = plain.after_repair(plain.after_load(read_rows(odd_dir, "stored_bronze")))
+    assert_same_rows(zones.bronze.read(), plain.bronze_rows(bronze))
+    silver = run_sql(odd_dir, common_sql.loaded_and_repaired("stored_bronze"))
+    assert_same_rows(zones.silver.read(), silver)
