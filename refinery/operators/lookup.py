@@ -9,7 +9,8 @@ from refinery.functions.fields import holds
 from refinery.session import broadcast_bytes, task_rows
 from refinery.sources.scratch import Stored, stage
 
-MAX_HOT_KEYS = 10_000
+BROADCAST_ROWS = 2_000_000
+_UNCOUNTED_BYTES = 256 * 1024
 _SAMPLES_PER_TASK = 100
 _FOUND, _PROBE, _SALT, _WAYS = "_found", "_probe", "_salt", "_ways"
 
@@ -21,6 +22,14 @@ class Matches(NamedTuple):
     unmatched: DataFrame
 
 
+def fits_broadcast(table: Stored) -> bool:
+    """Whether a table is small both in stored bytes and in rows, which compression can hide."""
+    size = table.location.size()
+    if size > broadcast_bytes(table.rows.sparkSession):
+        return False
+    return size <= _UNCOUNTED_BYTES or table.rows.count() <= BROADCAST_ROWS
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Stored, key: str, only: Column | None = None
 ) -> DataFrame:
@@ -35,7 +44,7 @@ def lookup(
     entries = stored.rows.withColumnRenamed(key, _PROBE)
     probing = rows.withColumn(_PROBE, F.col(key) if only is None else F.when(only, F.col(key)))
 
-    if stored.location.size() <= broadcast_bytes(rows.sparkSession):
+    if fits_broadcast(stored):
         joined = probing.join(F.broadcast(entries), _PROBE, "left")
     elif only is None:
         joined = _salted_join(probing, entries)
@@ -45,6 +54,13 @@ def lookup(
     return joined.drop(_PROBE)
 
 
+def matching(rows: DataFrame, table: DataFrame | Stored, key: str) -> DataFrame:
+    """The inner join that `lookup` would plan. Here the table may hold a key more than once."""
+    stored = table if isinstance(table, Stored) else stage(table)
+    flagged = stored._replace(rows=stored.rows.withColumn(_FOUND, F.lit(True)))
+    return lookup(rows, flagged, key).where(F.col(_FOUND).isNotNull()).drop(_FOUND)
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame | Stored, key: str) -> Matches:
     """Divide rows by whether their key is among the given distinct ones, as `lookup` would.
 
@@ -71,12 +87,11 @@ def _salted_join(rows: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(_PROBE)
         .agg(F.ceil(F.count("*") / (fraction * per_task)).cast("int").alias(_WAYS))
         .where(F.col(_WAYS) > 1)
-        .orderBy(F.desc(_WAYS))
-        .limit(MAX_HOT_KEYS)
-    ).rows
+    )
+    hot_keys = F.broadcast(hot.rows) if hot.rows.count() <= BROADCAST_ROWS else hot.rows
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), _PROBE, "left").withColumn(_SALT, salt).drop(_WAYS)
+        return side.join(hot_keys, _PROBE, "left").withColumn(_SALT, salt).drop(_WAYS)
 
     ways = F.coalesce(F.col(_WAYS), F.lit(1))
     # Unlike a random salt, the partition number is the same when a lost task runs again.

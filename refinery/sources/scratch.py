@@ -6,7 +6,7 @@ Each process works in a subfolder of its own, which it removes when it exits.
 import atexit
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -54,10 +54,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 def stage(rows: DataFrame) -> Stored:
     """Compute rows once and cut their lineage by writing them to the shared folder."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
+    """Stage the result of several steps, and remove whatever those steps staged on the way."""
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder.path, compression="snappy")
-    return Stored(spark.read.schema(rows.schema).parquet(folder.path), folder)
+    with scratch_scope():
+        return _store(compute(), folder)
 
 
 @contextmanager
@@ -73,6 +77,11 @@ def scratch_scope() -> Iterator[None]:
             _tidy(folder)
 
 
+def _store(rows: DataFrame, folder: Location) -> Stored:
+    rows.write.parquet(folder.path, compression="snappy")
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder)
+
+
 def _tidy(own_folder: Location) -> None:
     """Failing to tidy up must neither fail a finished job nor hide why another one failed."""
     try:
