@@ -10,7 +10,7 @@ KEY = "record_key"
 FINGERPRINT = "fingerprint"
 
 # Keys outlive a session in stream state and stored tables, so no setting may change them.
-_CANONICAL_JSON = {"ignoreNullFields": "true", "timeZone": "UTC"}
+_CANONICAL_JSON = "map('ignoreNullFields', 'true', 'timeZone', 'UTC')"
 
 
 def record_key(rows: DataFrame, record: str = "movies") -> Column:
@@ -21,7 +21,7 @@ def record_key(rows: DataFrame, record: str = "movies") -> Column:
     All null records share the empty key. The key is never null, so joins add no null test that
     would compute it a second time.
     """
-    return _digest(record, rows.schema[record].dataType).alias(KEY)
+    return F.expr(record_key_sql(rows.schema[record].dataType, record)).alias(KEY)
 
 
 def keyed(rows: DataFrame, record: str = "movies") -> DataFrame:
@@ -32,32 +32,45 @@ def keyed(rows: DataFrame, record: str = "movies") -> DataFrame:
 def record_fingerprint(rows: DataFrame, record: str = "movies") -> Column:
     """A 64-bit hash of a non-null record, for estimates in which a rare collision does no harm.
 
-    It costs far less than the key. Spark's hash skips nulls, so their places are hashed too.
+    It costs far less than the key. Spark's hash skips nulls and the ends of lists, so their places
+    are hashed too, at every depth.
     """
     content = F.col(record)
-    shape = [
-        (F.array_size if isinstance(field.dataType, ArrayType) else F.isnull)(content[field.name])
-        for field in rows.schema[record].dataType
-    ]
-    return F.when(content.isNotNull(), F.xxhash64(content, *shape)).alias(FINGERPRINT)
+    shape = _shape(content, rows.schema[record].dataType)
+    return F.when(content.isNotNull(), F.xxhash64(content, shape)).alias(FINGERPRINT)
 
 
 @cache
-def _digest(record: str, kind: DataType) -> Column:
-    content = _unsigned_zeros(F.col(record), kind)
-    return F.coalesce(F.unhex(F.sha2(F.to_json(content, _CANONICAL_JSON), 256)), F.lit(b""))
+def record_key_sql(kind: DataType, record: str = "movies") -> str:
+    """The record key as SQL text, for views."""
+    content = _unsigned_zeros(_quoted(record), kind)
+    return f"coalesce(unhex(sha2(to_json({content}, {_CANONICAL_JSON}), 256)), X'')"
 
 
-def _unsigned_zeros(value: Column, kind: DataType) -> Column:
+def _shape(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        elements = F.transform(value, lambda element: _shape(element, kind.elementType))
+        return F.struct(value.isNull(), F.array_size(value), elements)
+    if isinstance(kind, StructType):
+        return F.struct(value.isNull(), *[_shape(value[f.name], f.dataType) for f in kind])
+    return value.isNull()
+
+
+def _unsigned_zeros(value: str, kind: DataType) -> str:
     """Turn -0.0 into 0.0 at any depth: the two are equal but print differently."""
     if not _holds_floats(kind):
         return value
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: _unsigned_zeros(element, kind.elementType))
+        return f"transform({value}, element -> {_unsigned_zeros('element', kind.elementType)})"
     if isinstance(kind, StructType):
-        fields = [_unsigned_zeros(value[f.name], f.dataType).alias(f.name) for f in kind]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return value + 0.0
+        fields = [(_quoted(field.name), field.dataType) for field in kind]
+        values = [f"{_unsigned_zeros(f'{value}.{name}', own)} AS {name}" for name, own in fields]
+        return f"CASE WHEN {value} IS NOT NULL THEN struct({', '.join(values)}) END"
+    return f"({value} + 0.0D)"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _holds_floats(kind: DataType) -> bool:
