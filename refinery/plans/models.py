@@ -1,17 +1,16 @@
 """Models of the catalog that fill gaps and find oddities. All train on Spark, on every movie."""
 
 import math
+from itertools import groupby
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.fields import genre_ids, holds, positive, release_year
+from refinery.functions.fields import genre_ids, holds, positive, release_year, total
+from refinery.operators.lookup import lookup, matching
 from refinery.operators.records import latest_records
 from refinery.operators.trimming import trim_outliers
 from refinery.plans.gold import earning_movies
@@ -21,14 +20,16 @@ from refinery.sources.scratch import stage
 TRAIN = "train"
 HELD_OUT_EVERY = 5
 
-# The commonest languages and genres get a budget level of their own, if enough movies show it.
-MAX_CATEGORIES = 256
-MIN_CATEGORY_MOVIES = 30
-RIDGE_PENALTY = 1e-3
+RIDGE_PENALTY = 1.0
+# A category with this many movies gets half of their mean as its level.
+CATEGORY_SMOOTHING = 30
+# By how many standard errors the richer budget model must beat the line.
+SURE_GAIN = 3.0
+# The places of two clues, and a logarithm whose power is still finite.
+_NO_TAKINGS, _TAKINGS = 1, 5
+_LARGEST_LOG = 700.0
 
-# The genre model holds one number per genre and word bucket, and is sent to every executor.
-MAX_MODEL_CELLS = 2**22
-MIN_WORD_BUCKETS, MAX_WORD_BUCKETS = 2**6, 2**14
+WORD_SMOOTHING = 0.05
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 IMPLAUSIBLE_SCORE = 16.27
@@ -36,10 +37,11 @@ _POINT = ("Budget", "Revenue", "RunTime")
 
 
 def estimate_budgets(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
-    """A plausible budget for every movie, from a ridge regression on the trustworthy budgets.
+    """A plausible budget for every movie, learned from the trustworthy budgets.
 
-    It learns the log budget from takings, run time, price, year, language and genres. Estimates
-    are kept between the floor and the largest budget that was learned from.
+    The plain model is a line through log takings. A richer one adds run time, price and year by
+    ridge regression, and a level for every language and genre. It is used only if it clearly beats
+    the line on a quarter of the training movies that it has not seen. No estimate is below the floor.
     """
     fields = ("Budget", "Revenue", "RunTime", "Price", "ReleaseDate", "OriginalLanguage", "genres")
     language = F.concat_ws(":", F.lit("language"), F.trim("OriginalLanguage"))
@@ -48,29 +50,69 @@ def estimate_budgets(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> Data
             "Id",
             "Budget",
             _split(~holds(F.col("Budget") >= floor), "repair"),
-            _budget_clues().alias("clues"),
+            (F.pmod(F.xxhash64("Id"), 4) == 0).alias("validates"),
+            F.array_prepend(_budget_clues(), 1.0).alias("clues"),
             F.array_append(genre_ids().cast("array<string>"), language).alias("categories"),
         )
     ).rows
-    training = F.col("split") == TRAIN
-    count, largest = movies.where(training).agg(F.count("*"), F.max("Budget")).first()
+    training, validates, target = F.col("split") == TRAIN, F.col("validates"), F.log("Budget")
+    products = _clue_products(movies.where(training))
+    estimate = _takings_line(sum(products.values())) if products else F.lit(0.0)
+
+    if len(products) == 2:
+        gram, moment = products[False][:-1, :-1], products[False][:-1, -1]
+        penalty = np.diag([0.0] + [RIDGE_PENALTY] * (len(moment) - 1))
+        weights = np.linalg.solve(gram + penalty, moment).tolist()
+        linear = sum(weight * F.col("clues")[place] for place, weight in enumerate(weights))
+        movies = _with_levels(movies.withColumn("linear", linear), training & ~validates)
+        richer = F.col("linear") + F.col("level")
+        gain = (target - estimate) ** 2 - (target - richer) ** 2
+        margin = F.avg(gain) - SURE_GAIN * F.stddev(gain) / F.sqrt(F.count("*"))
+        if (movies.where(training & validates).agg(margin).first()[0] or 0) > 0:
+            estimate = richer
+    budget = F.greatest(F.lit(float(floor)), F.exp(F.least(estimate, F.lit(_LARGEST_LOG))))
+    return movies.select("Id", "Budget", "split", budget.alias("predicted_budget"))
+
+
+def _clue_products(movies: DataFrame) -> dict[bool, np.ndarray]:
+    """By `validates`, the sums of all products of two clues, the log budget being the last."""
+    values = F.array_append("clues", F.log("Budget"))
+    cells = (
+        movies.select("validates", values.alias("all"), F.posexplode(values).alias("row", "a"))
+        .select("validates", "row", "a", F.posexplode("all").alias("column", "b"))
+        .groupBy("validates", "row", "column")
+        .agg(F.sum(F.col("a") * F.col("b")))
+    )
+    folds = groupby(sorted(cells.collect()), key=lambda cell: cell.validates)
+    sums = {fold: np.array([cell[-1] for cell in own]) for fold, own in folds}
+    return {fold: flat.reshape(math.isqrt(len(flat)), -1) for fold, flat in sums.items()}
 
-    estimate = F.lit(float(floor))
-    if count:
-        encoder = CountVectorizer(
-            inputCol="categories",
-            outputCol="levels",
-            vocabSize=MAX_CATEGORIES,
-            minDF=MIN_CATEGORY_MOVIES,
-        ).fit(movies.where(training))
-        assembler = VectorAssembler(inputCols=["clues", "levels"], outputCol="features")
-        movies = movies.withColumn("clues", array_to_vector("clues"))
-        movies = assembler.transform(encoder.transform(movies))
-        ridge = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
-        model = ridge.fit(movies.where(training).withColumn("label", F.log("Budget")))
-        movies = model.transform(movies)
-        estimate = F.greatest(estimate, F.exp(F.least("prediction", F.lit(math.log(largest)))))
-    return movies.select("Id", "Budget", "split", estimate.alias("predicted_budget"))
+
+def _takings_line(products: np.ndarray) -> Column:
+    """Least squares of log budget on log takings, and the mean log budget where those are unknown."""
+    sums, takings = products[0] - products[_NO_TAKINGS], products[_TAKINGS]
+    mean = F.lit(products[0, -1] / products[0, 0])
+    if not sums[0]:
+        return mean
+    centre, height = sums[_TAKINGS] / sums[0], sums[-1] / sums[0]
+    spread = takings[_TAKINGS] - centre * sums[_TAKINGS]
+    slope = (takings[-1] - centre * sums[-1]) / spread if spread > 1e-9 * sums[0] else 0.0
+    line = F.lit(height) + F.lit(slope) * (F.col("clues")[_TAKINGS] - F.lit(centre))
+    return F.when(F.col("clues")[_NO_TAKINGS] == 0, line).otherwise(mean)
+
+
+def _with_levels(movies: DataFrame, fitting: Column) -> DataFrame:
+    """Add the `level` of a movie's categories: how far their movies lie off the `linear` estimate.
+
+    A category's mean is drawn toward 0 the rarer it is. The levels are a table, so there may be
+    any number of them. The categories of one movie overlap, hence the division by a root.
+    """
+    entries = movies.select("*", F.explode("categories").alias("category"))
+    level = F.sum(F.log("Budget") - F.col("linear")) / (F.count("*") + CATEGORY_SMOOTHING)
+    levels = entries.where(fitting).groupBy("category").agg(level.alias("level"))
+    own = lookup(entries.select("Id", "category"), levels, "category").groupBy("Id")
+    own = own.agg((total(F.col("level")) / F.sqrt(F.count("*"))).alias("level"))
+    return stage(movies.join(own, "Id").drop("categories")).rows
 
 
 def _budget_clues() -> Column:
@@ -93,7 +135,11 @@ def _budget_clues() -> Column:
 
 
 def suggest_genres(deliveries: DataFrame) -> DataFrame:
-    """The likeliest genre of every movie, by naive Bayes over all words of its overview."""
+    """The likeliest genre of every movie, by naive Bayes over all words of its overview.
+
+    The model is a table of the words and genres that occur together, and scoring is a join, so
+    neither is limited in number. A movie with no known word gets the commonest genre.
+    """
     words = F.regexp_extract_all(F.lower(F.coalesce("Overview", F.lit(""))), F.lit(r"\p{L}+"), 0)
     movies = stage(
         latest_records(deliveries, "Overview", "genres").select(
@@ -103,28 +149,32 @@ def suggest_genres(deliveries: DataFrame) -> DataFrame:
             F.array_distinct(words).alias("words"),
         )
     ).rows
-    training, genre = F.col("split") == TRAIN, F.explode("genre_ids").alias("genre")
-    most = MAX_MODEL_CELLS // MIN_WORD_BUCKETS
-    found = movies.where(training).select(genre).distinct().take(most + 1)
-    genres = sorted(row["genre"] for row in found)
-    if len(genres) > most:
-        raise ValueError(f"the model has no room for more than {most} genres")
-
-    suggestion = F.lit(None)
-    if genres:
-        buckets = min(MAX_MODEL_CELLS // len(genres), MAX_WORD_BUCKETS)
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-        known = F.lit(np.array(genres, dtype=np.int64))
-        # A movie's words are shared out among its genres.
-        targets = {
-            "label": F.array_position(known, F.col("genre")) - 1,
-            "weight": 1 / F.size("genre_ids"),
-        }
-        movies = hashing.transform(movies)
-        examples = movies.where(training).select("*", genre).withColumns(targets)
-        movies = NaiveBayes(smoothing=0.05, weightCol="weight").fit(examples).transform(movies)
-        suggestion = known[F.col("prediction").cast("int")]
-    return movies.select("Id", "split", suggestion.cast("bigint").alias("suggested_genre_id"))
+    # Scoring multiplies the rows by words and genres, so they are spread whatever their size.
+    movies = movies.repartition(int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions")), "Id")
+    word, share = F.explode("words").alias("word"), 1 / F.size("genre_ids")
+
+    # A movie and its words are shared out among its genres.
+    examples = movies.where(F.col("split") == TRAIN).withColumn("genre", F.explode("genre_ids"))
+    uses = examples.select("*", word).groupBy("word", "genre").agg(F.sum(share).alias("uses"))
+    weights = stage(uses.select("word", "genre", F.log1p(F.col("uses") / WORD_SMOOTHING).alias("weight")))
+    vocabulary = weights.rows.agg(F.count_distinct("word")).first()[0]
+    genres = stage(
+        examples.groupBy("genre").agg(
+            F.log(F.sum(share)).alias("prior"),
+            F.log(F.sum(share * F.size("words")) + WORD_SMOOTHING * vocabulary).alias("word_cost"),
+        )
+    )
+    commonest = genres.rows.agg(F.max_by("genre", F.struct("prior", "genre"))).first()[0]
+
+    evidence = (
+        matching(movies.select("Id", F.size("words").alias("n_words"), word), weights, "word")
+        .groupBy("Id", "n_words", "genre")
+        .agg(F.sum("weight").alias("evidence"))
+    )
+    score = F.col("prior") + F.col("evidence") - F.col("n_words") * F.col("word_cost")
+    best = lookup(evidence, genres, "genre").groupBy("Id").agg(F.max_by("genre", score).alias("genre"))
+    suggestion = F.coalesce("genre", F.lit(commonest)).cast("bigint").alias("suggested_genre_id")
+    return movies.join(best, "Id", "left").select("Id", "split", suggestion)
 
 
 def segment_movies(deliveries: DataFrame, segments: int = 6) -> DataFrame:
