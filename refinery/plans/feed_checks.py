@@ -130,13 +130,13 @@ def value_drift(deliveries: DataFrame, bronze: DataFrame, limit: float = 0.1) ->
     """How far each arrival month's run times and amounts have moved from those in bronze.
 
     A change of unit or currency passes the quality rule but shows here. `distance` is the share of
-    a month's rows that would have to change their band to be spread like bronze's rows (the total
-    variation distance). Beyond `limit` the month has `drifted`. There are few bands, so each side
-    is reduced to a small histogram before anything is shuffled.
+    a month's movies that would have to change their band to be spread like bronze's (the total
+    variation distance). Beyond `limit` the month has `drifted`. A movie counts once, by its last
+    record, so that one that floods the feed moves nothing. Records without an Id are left out.
     """
     month = F.trunc(utc_day("arrived_at"), "month").alias("month")
-    arrived = _band_shares(deliveries.select(month, "movies"), "month")
-    usual = _band_shares(bronze).select("field", "band", F.col("share").alias("usual"))
+    arrived = _band_shares(deliveries.select("*", month), "arrived_at", "month")
+    usual = _band_shares(bronze, "ingesttime").selectExpr("field", "band", "share AS usual")
     excess = F.greatest(F.col("share") - F.coalesce("usual", F.lit(0)), F.lit(0))
     return (
         arrived.join(usual, ["field", "band"], "left")
@@ -146,13 +146,16 @@ def value_drift(deliveries: DataFrame, bronze: DataFrame, limit: float = 0.1) ->
     )
 
 
-def _band_shares(rows: DataFrame, *keys: str) -> DataFrame:
-    """Each measure's rows by band: one per power of two, and one each for null, 0 and less."""
+def _band_shares(rows: DataFrame, time: str, *keys: str) -> DataFrame:
+    """Each measure's movies by band: one per power of two, and one each for null, 0 and less."""
     value = F.col("value")
     band = F.struct(F.signum(value).alias("sign"), F.floor(F.log2(value)).alias("power"))
     size = F.sum("count").over(Window.partitionBy(*keys, "field"))
     return (
-        rows.select(*keys, *record_fields(*MEASURES))
+        rows.where(F.col("movies.Id").isNotNull())
+        .groupBy(*keys, "movies.Id")
+        .agg(F.max(F.struct(time, *record_fields(*MEASURES))).alias("last"))
+        .select(*keys, "last.*")
         .unpivot(list(keys), list(MEASURES), "field", "value")
         .groupBy(*keys, "field", band.alias("band"))
         .count()

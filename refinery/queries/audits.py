@@ -218,7 +218,12 @@ def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.value_drift(deliveries, read_dataset(spark, data_dir, "stored_bronze"))
 
 
-def _band_shares(table: str, month: str) -> str:
+def _band_shares(rows: str, month: str, time: str) -> str:
+    order = ", ".join(f"movies.{field} DESC NULLS LAST" for field in MEASURES)
+    table = f"""(
+        FROM {rows} WHERE movies.Id IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY {month}, movies.Id ORDER BY {time} DESC, {order}))"""
     values = " UNION ALL ".join(
         f"SELECT {month} AS month, '{field}' AS field, movies.{field}::DOUBLE AS value FROM {table}"
         for field in MEASURES
@@ -237,8 +242,8 @@ MONTHLY_VALUE_DRIFT_SQL = f"""
     SELECT arrived.month, field, sum(arrived.size)::BIGINT AS row_count,
            sum(greatest(arrived.share - coalesce(usual.share, 0), 0)) AS distance,
            round(distance, 9) > 0.1 AS drifted
-    FROM {_band_shares("movie_raw", _ARRIVAL_MONTH)} AS arrived
-    LEFT JOIN {_band_shares("stored_bronze", "NULL")} AS usual USING (field, band)
+    FROM {_band_shares("movie_raw", _ARRIVAL_MONTH, "arrived_at")} AS arrived
+    LEFT JOIN {_band_shares("stored_bronze", "NULL", "ingesttime")} AS usual USING (field, band)
     GROUP BY 1, 2"""
 
 
