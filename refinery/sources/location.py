@@ -1,5 +1,6 @@
 """Paths on any file system that the session can reach."""
 
+from collections.abc import Sequence
 from copy import copy
 from typing import Self
 
@@ -24,6 +25,10 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> Self:
+        return self._at(self._path.getParent())
+
     @property
     def depth(self) -> int:
         """How many folders deep this lies below the root of its file system."""
@@ -33,14 +38,25 @@ class Location:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        """The bytes of all files at or under this path."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """The bytes of all files at or under this path, which may list several as in `{a,b}`."""
+        several = "{" in self.path
+        paths = [one.getPath() for one in self._fs.globStatus(self._path)] if several else []
+        return sum(self._fs.getContentSummary(path).getLength() for path in paths or [self._path])
 
     def last(self, pattern: str) -> Self | None:
         """The last path under this one, in name order, that matches a glob pattern."""
-        matches = self._fs.globStatus((self / pattern)._path)
+        matches = self._glob(pattern)
         return self._at(matches[len(matches) - 1].getPath()) if matches else None
 
+    def all(self, pattern: str) -> list[Self]:
+        return [self._at(match.getPath()) for match in self._glob(pattern)]
+
+    def files(self, pattern: str) -> list[Self]:
+        return [self._at(match.getPath()) for match in self._glob(pattern) if match.isFile()]
+
+    def count(self, pattern: str) -> int:
+        return len(self._glob(pattern))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -73,6 +89,9 @@ class Location:
         """Delete this folder. Only for folders that the running job made itself."""
         self._fs.delete(self._path, True)
 
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus((self / pattern)._path) or []
+
     def _at(self, path: JavaObject) -> Self:
         """Another qualified path on the same file system."""
         other = copy(self)

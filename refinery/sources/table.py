@@ -1,85 +1,126 @@
-"""Parquet tables that are safe to rewrite from their own content.
+"""Tables of files that are safe to rewrite from their own content.
 
 Spark's overwrite mode deletes a folder before it writes, and its append checks no schema. Here
 every write goes to a hidden folder and appears by one rename:
 
-    <table>/v00000002/_table.json         the schema
+    <table>/v00000002/_table.json         the schema and the file format
     <table>/v00000002/<label>/part-...    the overwrite that began this version
-    <table>/v00000002/<label>/part-...    one more folder for each append
+    <table>/v00000002/<label>/part-...    one more piece for each append
+    <table>/patches/v00000002/            a narrow table of changed rows, if there are any
 
 The highest version is the table. A table has one writer at a time and any number of readers.
 """
 
-import hashlib
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
 from refinery.session import side_by_side
+from refinery.sources import names
 from refinery.sources.location import Location
+from refinery.sources.patches import patch_rows, patched_sql
 from refinery.sources.scratch import Stored
 
 log = logging.getLogger(__name__)
 
-_VERSIONS = "v" + "[0-9]" * 8
+VERSIONS = "v" + "[0-9]" * 8
 _DESCRIPTION = "_table.json"
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# The folders that this process has published, which are the only ones that it may remove.
+_published: set[str] = set()
+
 
 class SchemaMismatchError(ValueError):
     """A write whose columns don't fit the table."""
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """One content of a table.
+
+    Its files lie in `folder`, or at `origin` if they were adopted. A folder that only merges small
+    pieces has the `number` of the one before it, and lists the pieces it has `borrowed` unmoved.
+    """
+
     number: int
+    folder: Location
     schema: StructType
-    data: Location
-    adopted: bool
+    format: str = "parquet"
+    origin: str | None = None
+    borrowed: Sequence[str] = ()
+
+    def pieces(self) -> list[Location]:
+        """The folder of each write that the version holds."""
+        return [self.folder.parent / piece for piece in self.borrowed] + self.folder.all("[^_]*")
 
 
 class Table:
-    """A table in a folder. With a name, it is kept registered as an external table."""
+    """A table in a folder. With a name, it is kept registered as an external table.
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    `format` is any file format of Spark's and applies to a new table; an existing one keeps its own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, name: str | None = None, format: str = "parquet"
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.name = name
+        self._first_format = format.lower()
         self._own_versions: list[Location] = []
 
     def exists(self) -> bool:
-        return self.folder.last(_VERSIONS) is not None
+        return self.folder.last(VERSIONS) is not None
+
+    def current(self) -> Version:
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return version
+
+    def versions(self) -> list[Version]:
+        """The versions that are still stored, oldest first."""
+        described = [_read_version(file.parent) for file in self.folder.all(f"v*/{_DESCRIPTION}")]
+        return list({version.number: version for version in described}.values())
 
     @property
     def columns(self) -> list[str]:
-        return self._require().schema.names
+        return self.current().schema.names
 
     def last_label(self, pattern: str) -> str | None:
         """The last label of a completed write, by version and then name, that fits a glob."""
-        written = self.folder.last(f"{_VERSIONS}/{pattern}")
+        written = self.folder.last(f"{VERSIONS}/{pattern}")
         return written and written.name
 
     def written(self, label: str) -> DataFrame | None:
-        """The rows of the write with this label, if it was completed."""
-        folder = self.folder.last(f"{_VERSIONS}/{label}")
-        return folder and self._scan(folder, self._require().schema)
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change what the frame returns."""
-        return self.stored().rows
+        """The rows of the write with this label, if it was completed; none after upkeep took it."""
+        folder = self.folder.last(f"{VERSIONS}/{label}")
+        if folder is None:
+            return None
+        described = (folder.parent / _DESCRIPTION).exists()
+        return self._scan(folder, _read_version(folder.parent) if described else self.current())
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows as they are now, or in a version. Later writes don't change the frame."""
+        version = version or self.current()
+        rows, patches = self._scan(self._data(version), version), self.patches(version.folder)
+        if not patches.exists():
+            return rows
+        query = patched_sql(version.schema, patches.current().schema)
+        return self.spark.sql(query, stored=rows, patches=patches.read())
 
     def stored(self) -> Stored:
         """The rows together with their folder, for operators that decide by size."""
-        version = self._require()
-        return Stored(self._scan(version.data, version.schema), version.data)
+        version = self.current()
+        return Stored(self.read(version), self._data(version))
 
     def by_name(self) -> DataFrame:
         """The rows through the catalog, after pointing the name at the current version."""
@@ -94,12 +135,16 @@ class Table:
         *,
         replace_schema: bool = False,
         label: str | None = None,
+        notes: Sequence[str] = (),
     ) -> DataFrame:
         """Append to or overwrite the table, and return the rows of this write as stored.
 
         Columns in `exclude` are left out; the rest are matched to the table's by name, in any
         order and case. Other names or types are refused, unless an overwrite asks to replace the
         schema. A write whose `label` was completed before is skipped, which makes retries safe.
+
+        Columns in `notes` are no part of the table but come back with the written rows, so that a
+        job can report on them without computing them again.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
@@ -116,129 +161,125 @@ class Table:
         rows = rows.drop(*exclude) if exclude else rows
         current = self._current()
         if current and not replace_schema:
-            rows = _conform(rows, current.schema)
-        label = label or uuid4().hex
-        if current and mode == "append":
-            version = self._append(rows, current, label)
+            rows = _conform(rows, StructType([*current.schema, *[rows.schema[n] for n in notes]]))
+        label, appends = label or uuid4().hex, current is not None and mode == "append"
+        if appends and not current.origin and not self.patches(current.folder).exists():
+            version = current
+            with self._publishing(current.folder / label) as pending:
+                rows.write.save(pending.path, current.format)
+            self._announce()
         else:
-            version = self._begin_version({label: rows}, rows.schema, current)
-        log.info("stored the %s %s in %s", mode, label, version.path)
+            # Adopted files belong to someone else, and patches must not reach later rows.
+            earlier_rows = {uuid4().hex: self.read(current)} if appends else {}
+            schema = StructType([field for field in rows.schema if field.name not in notes])
+            version = self._following(current, schema)
+            self.publish(version, {label: rows} | earlier_rows)
+        log.info("stored the %s %s in %s", mode, label, version.folder.path)
+        return self._scan(version.folder / label, version._replace(schema=rows.schema))
+
+    def overwrite(self, rows: DataFrame, exclude: Sequence[str] = (), **options) -> DataFrame:
+        """Replace the table's content; see `write`."""
+        return self.write(rows, exclude, "overwrite", **options)
+
+    def patch(self, changes: DataFrame, key: str, label: str, inserts: bool = False) -> None:
+        """Change some rows at the cost of the change alone; the next overwrite folds it in.
+
+        `changes` has one row per `patch_key`. Its other columns replace those of the rows for which
+        the SQL expression `key` gives that value. With `inserts`, it holds whole rows, and those
+        that match nothing are added. Meanwhile the table's name is a view that applies the changes.
+        """
+        patches = self.patches(self.current().folder)
+        number = patches.folder.count(f"{VERSIONS}/[^_]*")
+        patches.write(patch_rows(changes, key, inserts, number), label=label)
         self._announce()
-        return self._scan(version / label, rows.schema)
 
-    def overwrite(
-        self,
-        rows: DataFrame,
-        exclude: Sequence[str] = (),
-        *,
-        replace_schema: bool = False,
-        label: str | None = None,
-    ) -> DataFrame:
-        """Replace the table's content; see `write`."""
-        return self.write(rows, exclude, "overwrite", replace_schema=replace_schema, label=label)
+    def patches(self, version_folder: Location) -> "Table":
+        folder = self.folder / f"patches/{version_folder.name}"
+        return Table(self.spark, folder.path, self.name and f"{self.name}_patches")
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._declare(schema, origin=None)
+            self.publish(self._following(None, schema), {})
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the table's content without copying or ever changing them."""
-        self._declare(schema, Location(self.spark, path).path)
+        origin = Location(self.spark, path).path
+        version = self._following(self._current(), schema)
+        self.publish(version._replace(format="parquet", origin=origin), {})
 
-    def register(self) -> None:
-        """Point the table's name at its current version.
+    def next_version(self) -> Version:
+        current = self.current()
+        return self._following(current, current.schema)
 
-        While the schema stays the same, the name is moved in one step and never goes missing.
-        """
-        version = self._require()
-        digest = hashlib.sha256(version.schema.simpleString().encode()).hexdigest()[:16]
-        description = f"Refinery zone table, schema {digest}"
-        entry = self._catalog_entry()
-        if entry and entry.description == description:
-            self.spark.sql(
-                "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path",
-                {"name": self.name, "path": version.data.path},
-            )
+    def publish(
+        self,
+        version: Version,
+        writes: Mapping[str, DataFrame],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Store rows under their labels as a new version, unless `check` raises on reading them."""
+        with self._publishing(version.folder) as pending:
+            if writes:
+                saves = [(rows.write.save, (pending / label).path) for label, rows in writes.items()]
+                side_by_side(self.spark, *[partial(*save, version.format) for save in saves])
+            _describe(pending, version)
+            if check:
+                check(self._scan(pending, version))
+        _published.update((version.folder / label).path for label in writes)
+        self._own_versions.append(version.folder)
+        self._announce()
+
+    def register(self) -> None:
+        """Point the table's name at its current version."""
+        version = self.current()
+        files = self._data(version).path, version.schema, version.format
+        patches = self.patches(version.folder)
+        if not patches.exists():
+            names.register_files(self.spark, self.name, *files)
             return
-        self.unregister()
-        self.spark.catalog.createTable(
-            self.name,
-            path=version.data.path,
-            source="parquet",
-            schema=version.schema,
-            description=description,
-            recursiveFileLookup="true",
-        )
+        parts = {"stored": f"{self.name}_stored", "patches": patches.name}
+        names.register_files(self.spark, parts["stored"], *files)
+        patches.register()
+        query = patched_sql(version.schema, patches.current().schema)
+        names.register_view(self.spark, self.name, query.format(**parts))
 
     def unregister(self) -> None:
         """Drop the name, if it exists, and keep the data."""
-        entry = self._catalog_entry()
-        if entry and entry.tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is not an external table; dropping it could lose data")
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
+        names.unregister(self.spark, self.name)
 
     def drop_own_history(self, keep: int) -> None:
         """Remove all but the last `keep` of the versions that this very object wrote."""
         while len(self._own_versions) > max(keep, 1):
-            self._own_versions.pop(0).remove()
-
-    def _catalog_entry(self) -> CatalogEntry | None:
-        catalog = self.spark.catalog
-        return catalog.getTable(self.name) if catalog.tableExists(self.name) else None
-
-    def _current(self) -> _Version | None:
-        folder = self.folder.last(_VERSIONS)
-        if folder is None:
-            return None
-        stored = json.loads((folder / _DESCRIPTION).read_text())
-        schema, origin = StructType.fromJson(stored["schema"]), stored["origin"]
-        data = Location(self.spark, origin) if origin else folder
-        return _Version(int(folder.name[1:]), schema, data, bool(origin))
-
-    def _require(self) -> _Version:
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return version
-
-    def _scan(self, data: Location, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(data.path, recursiveFileLookup=True)
-
-    def _next_folder(self, current: _Version | None) -> Location:
-        return self.folder / f"v{current.number + 1 if current else 1:08d}"
-
-    def _declare(self, schema: StructType, origin: str | None) -> None:
-        with self._publishing(self._next_folder(self._current())) as pending:
-            _describe(pending, schema, origin)
-        self._announce()
+            folder = self._own_versions.pop(0)
+            for own in [folder, *self.patches(folder).folder.all(VERSIONS)]:
+                remove_if_own(own)
+
+    def _current(self) -> Version | None:
+        folder = self.folder.last(VERSIONS)
+        return folder and _read_version(folder)
+
+    def _following(self, current: Version | None, schema: StructType) -> Version:
+        if current is None:
+            return Version(1, self.folder / "v00000001", schema, self._first_format)
+        folder = self.folder / f"v{int(current.folder.name[1:]) + 1:08d}"
+        return Version(current.number + 1, folder, schema, current.format)
+
+    def _data(self, version: Version) -> Location:
+        if version.origin:
+            return Location(self.spark, version.origin)
+        if version.borrowed:
+            return self.folder / f"{{{','.join([version.folder.name, *version.borrowed])}}}"
+        return version.folder
+
+    def _scan(self, data: Location, version: Version) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.load(data.path, version.format, version.schema)
 
     def _announce(self) -> None:
         if self.name:
             self.register()
 
-    def _begin_version(
-        self, writes: Mapping[str, DataFrame], schema: StructType, current: _Version | None
-    ) -> Location:
-        """Store rows under their labels as the next version, and return its folder."""
-        folder = self._next_folder(current)
-        with self._publishing(folder) as pending:
-            jobs = [partial(rows.write.parquet, (pending / at).path) for at, rows in writes.items()]
-            side_by_side(self.spark, *jobs)
-            _describe(pending, schema)
-        self._own_versions.append(folder)
-        return folder
-
-    def _append(self, rows: DataFrame, current: _Version, label: str) -> Location:
-        """Add rows to the current version, and return its folder."""
-        if current.adopted:
-            # Adopted files belong to someone else, so the table goes on with a copy of its own.
-            copy = {uuid4().hex: self._scan(current.data, current.schema)}
-            return self._begin_version({label: rows} | copy, current.schema, current)
-        with self._publishing(current.data / label) as pending:
-            rows.write.parquet(pending.path)
-        return current.data
-
     @contextmanager
     def _publishing(self, target: Location) -> Iterator[Location]:
         """Yield a hidden folder that is renamed to the target if the block succeeds."""
@@ -249,11 +290,27 @@ class Table:
         except Exception:
             pending.remove()
             raise
+        _published.add(target.path)
+
+
+def remove_if_own(folder: Location) -> bool:
+    """Remove a version or piece if this process wrote it, and say whether it did."""
+    own = folder.path in _published
+    if own:
+        folder.remove()
+        _published.remove(folder.path)
+    return own
+
+
+def _describe(folder: Location, version: Version) -> None:
+    description = version._replace(schema=version.schema.jsonValue())._asdict()
+    del description["folder"]
+    (folder / _DESCRIPTION).write_text(json.dumps(description))
 
 
-def _describe(version: Location, schema: StructType, origin: str | None = None) -> None:
-    description = {"schema": schema.jsonValue(), "origin": origin}
-    (version / _DESCRIPTION).write_text(json.dumps(description))
+def _read_version(folder: Location) -> Version:
+    stored = {"number": int(folder.name[1:])} | json.loads((folder / _DESCRIPTION).read_text())
+    return Version(folder=folder, **stored | {"schema": StructType.fromJson(stored["schema"])})
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

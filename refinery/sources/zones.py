@@ -18,12 +18,16 @@ class Zones:
     """The four registered tables, and room beside them for other tables and stream checkpoints.
 
     Refineries that share a catalog need a `database` each, because the table names are fixed.
+    `format` is the file format of the tables that don't exist yet.
     """
 
-    def __init__(self, spark: SparkSession, base: str, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, base: str, database: str | None = None, format: str = "parquet"
+    ):
         self.spark = spark
         self.base = Location(spark, base)
         self.database = database
+        self.format = format
         self.bronze = self.table("bronze")
         self.silver = self.table("silver")
         self.genres = self.table("genres")
@@ -36,7 +40,7 @@ class Zones:
         name = TABLE_NAMES.get(folder)
         if name and self.database:
             name = f"{self.database}.{name}"
-        return Table(self.spark, self.path(folder), name)
+        return Table(self.spark, self.path(folder), name, self.format)
 
     def checkpoint(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")
