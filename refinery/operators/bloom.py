@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import holds
-from refinery.operators.lookup import lookup
-from refinery.sources.scratch import Stored
+from refinery.operators.lookup import fits_broadcast, lookup
+from refinery.sources.scratch import Stored, stage
 
 KEYS_PER_BLOCK = 32
+# A screen is broadcast, so it has at most 64 MiB. Filled four times over, it passes a third.
+MAX_SCREEN_KEYS = KEYS_PER_BLOCK * 2**20
+_MOST_OVERFILL = 4
 _WORDS = [f"word{number}" for number in range(8)]
 
 
@@ -33,8 +36,28 @@ def probe_filter(rows: DataFrame, key: str, bloom: Stored, name: str) -> DataFra
     """Add a column that is true for every key in the filter and false for nearly all others."""
     first = bloom.rows.select("blocks").first()
     found = lookup(_placed(rows, key, first["blocks"] if first else 1), bloom, "block")
+    return found.select(*rows.columns, _passes().alias(name))
+
+
+def screened_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`lookup` for wide rows of which few match.
+
+    If the table is too large to broadcast, a filter of its keys is broadcast instead, and the rows
+    that it rules out bypass the shuffle.
+    """
+    stored = stage(table)
+    if fits_broadcast(stored) or (keys := stored.rows.count()) > _MOST_OVERFILL * MAX_SCREEN_KEYS:
+        return lookup(rows, stored, key)
+    size = min(keys, MAX_SCREEN_KEYS)
+    screen = F.broadcast(stage(build_filter(stored.rows, key, size)).rows)
+    probed = _placed(rows, key, size // KEYS_PER_BLOCK + 1).join(screen, "block", "left")
+    screened = probed.select(*rows.columns, _passes().alias("_passes"))
+    return lookup(screened, stored, key, only=F.col("_passes")).drop("_passes")
+
+
+def _passes() -> Column:
     hits = [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)]
-    return found.select(*rows.columns, holds(reduce(and_, hits)).alias(name))
+    return holds(reduce(and_, hits))
 
 
 def _placed(rows: DataFrame, key: str, blocks: int) -> DataFrame:

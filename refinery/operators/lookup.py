@@ -54,6 +54,12 @@ def lookup(
     return joined.drop(_PROBE)
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`lookup` for a table whose rows are too wide to broadcast, however few there are."""
+    entries = table.withColumnRenamed(key, _PROBE)
+    return _salted_join(rows.withColumn(_PROBE, F.col(key)), entries).drop(_PROBE)
+
+
 def matching(rows: DataFrame, table: DataFrame | Stored, key: str) -> DataFrame:
     """The inner join that `lookup` would plan. Here the table may hold a key more than once."""
     stored = table if isinstance(table, Stored) else stage(table)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.fields import holds
 from refinery.functions.identity import KEY, keyed, record_key
+from refinery.operators.bloom import screened_lookup
 from refinery.operators.lookup import lookup
 
 
@@ -33,7 +34,7 @@ def merge_by_record(
         .otherwise(F.col(name))
         for name in columns
     }
-    matched = lookup(keyed(target, record), changes, KEY)
+    matched = screened_lookup(keyed(target, record), changes, KEY)
     return matched.withColumns(updates).select(*target.columns)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.identity import KEY, keyed, record_key
 from refinery.functions.quality import QualityRule
+from refinery.operators.bloom import screened_lookup
 from refinery.operators.lookup import lookup
 from refinery.operators.merge import merge_by_record, share_flags
 from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED
@@ -80,11 +81,10 @@ def trace_statuses(bronze: DataFrame, floor: float = BUDGET_FLOOR) -> DataFrame:
 
 def settle(bronze: Table, floor: float = BUDGET_FLOOR) -> DataFrame:
     """Store the statuses that a whole run leaves, in one rewrite, and return their trace."""
-    before = bronze.read()
-    trace = trace_statuses(before, floor)
-    after = trace.withColumn("status", F.col("status_after_repair"))
-    bronze.overwrite(after.select(before.columns))
-    return trace
+    stored_as = {"status": "status_before", "status_after_repair": "status"}
+    after = trace_statuses(bronze.read(), floor).withColumnsRenamed(stored_as)
+    written = bronze.overwrite(after, notes=["status_before", "status_after_load"])
+    return written.withColumnsRenamed({new: old for old, new in reversed(stored_as.items())})
 
 
 def winning_marks(marks: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def winning_marks(marks: DataFrame) -> DataFrame:
 
 def with_marks(bronze: DataFrame, winners: DataFrame) -> DataFrame:
     """Bronze with the winning marks applied, plus each row's old_status and mark_id."""
-    marked = lookup(keyed(bronze), winners, KEY)
+    marked = screened_lookup(keyed(bronze), winners, KEY)
     changes = {
         "old_status": F.col("status"),
         "status": F.coalesce("mark.status", "status"),
@@ -109,9 +109,7 @@ def with_marks(bronze: DataFrame, winners: DataFrame) -> DataFrame:
 
 def apply_marks(bronze: Table, winners: DataFrame) -> DataFrame:
     """Store bronze with the winning marks applied, and return the rows of `with_marks`."""
-    merged = with_marks(bronze.read(), winners)
-    bronze.overwrite(merged, exclude=["old_status", "mark_id"])
-    return merged
+    return bronze.overwrite(with_marks(bronze.read(), winners), notes=["old_status", "mark_id"])
 
 
 def audit_marks(marks: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators import lookup as lookups
 from refinery.operators.lookup import lookup
+from refinery.operators.merge import merge_by_record
 from refinery.operators.records import flatten, latest_records, with_status
 from refinery.plans.bronze import unseen_records
 from refinery.plans.gold import most_profitable
 from refinery.plans.history import field_changes, version_history
 from refinery.plans.lookups import genre_lookup, languages
-from refinery.plans.statuses import advance, load_outcome
+from refinery.plans.statuses import advance, load_outcome, winning_marks, with_marks
 from refinery.schema import NEW
 from refinery.session import BROADCAST_BYTES, settings
 from refinery.sources.datasets import read_dataset, trial_zones
-from tests.support import plan_of
+from tests.odd_data import movie
+from tests.support import assert_same_rows, frame, plan_of
 
 
 @pytest.fixture
@@ -61,6 +64,25 @@ def test_status_merge_doesnt_shuffle_bronze(bronze, capsys):
         assert ("Join" in plan) != unique
 
 
+@pytest.mark.parametrize("marked", [True, False], ids=["marks", "set_status"])
+def test_unmatched_rows_bypass_the_shuffle_of_a_large_merge(spark, as_if_large, monkeypatch, marked):
+    def counting(rows, entries):
+        shuffled.append(rows.count())
+        return salted_join(rows, entries)
+
+    shuffled, salted_join = [], lookups._salted_join
+    monkeypatch.setattr(lookups, "_salted_join", counting)
+    rows = [{"movies": movie(Id=number), "status": "new"} for number in range(2000)]
+    bronze, marks = frame(spark, "stored_bronze", rows), frame(spark, "status_marks", rows[:100])
+    marks = marks.withColumn("status", F.lit("loaded"))
+    if marked:
+        merged = with_marks(bronze, winning_marks(marks))
+    else:
+        merged = merge_by_record(bronze, marks, ["status"])
+    assert_same_rows(merged.groupBy("status").count(), [("loaded", 100), ("new", 1900)])
+    assert 100 <= sum(shuffled) < 120
+
+
 def test_unseen_records_are_combined_before_their_one_shuffle(spark, odd_dir, deliveries, capsys):
     plan = plan_of(unseen_records(deliveries, trial_zones(spark, odd_dir, "bronze").bronze), capsys)
     assert len(shuffled_columns(plan)) == 1
