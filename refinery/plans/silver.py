@@ -1,15 +1,17 @@
 """Other ways to keep the flat tables current than the standard load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import int32, silver_fields, utc_day
-from refinery.functions.identity import KEY, record_key
-from refinery.functions.quality import QualityRule
-from refinery.operators.lookup import split_by_keys
+from refinery.functions.identity import KEY, keyed, record_key
+from refinery.functions.quality import CLEAN, QualityRule
+from refinery.operators.bloom import screened_lookup
+from refinery.operators.lookup import matching, split_by_keys
+from refinery.operators.ordered import with_running
 from refinery.operators.records import clean_or_repaired, flatten, latest_records, with_status
-from refinery.plans.statuses import final_status, set_status
-from refinery.schema import BUDGET_FLOOR, LOADED, NEW, SILVER_COLUMNS
+from refinery.plans.statuses import final_status
+from refinery.schema import BUDGET_FLOOR, LOADED, NEW, QUARANTINED, SILVER_COLUMNS
 from refinery.session import many_small_files, side_by_side
 from refinery.sources.location import Location
 from refinery.sources.scratch import stage
@@ -55,14 +57,51 @@ def replay_bronze(zones: Zones, floor: float) -> DataFrame:
 def requeue_lost(zones: Zones, floor: float = BUDGET_FLOOR) -> DataFrame:
     """Set the loaded records whose row is not in silver back to 'new', and return bronze.
 
-    The next load in append mode then restores them.
+    The next load in append mode then restores them. Each silver row accounts for one record. Rows
+    go first to the records that the standard load turns into them, then to those that the careful
+    repair does. What is left goes to records that had to be mended in some other way, by the
+    columns that no repair changes.
     """
-    row = F.struct(*SILVER_COLUMNS).alias("row")
-    loaded = with_status(zones.bronze.read(), LOADED)
-    expected = clean_or_repaired(loaded.select("movies", *silver_fields()), floor)
-    present = zones.silver.read().select(row).distinct()
-    lost = split_by_keys(expected.select("movies", row), present, "row").unmatched
-    return set_status(zones.bronze, lost, NEW)
+    row, rule = F.struct(*SILVER_COLUMNS).alias("row"), QualityRule.on_rows(floor)
+    loaded = with_status(zones.bronze.read(), LOADED).where(F.col("movies").isNotNull())
+    flat = loaded.select(record_key(loaded), *silver_fields()).distinct()
+
+    def repaired(only_failing: bool) -> Column:
+        changes = rule.repairs(only_failing)
+        values = [changes.get(name, F.col(name)).alias(name) for name in SILVER_COLUMNS]
+        return F.when(rule.failing, F.struct(*values)).otherwise(row)
+
+    verdict, stable = F.col("verdict"), F.col("row").dropFields("Budget", "RunTime")
+    records = flat.select(
+        KEY,
+        rule.verdict.alias("verdict"),
+        repaired(only_failing=False).alias("row"),
+        repaired(only_failing=True).alias("careful"),
+    )
+    records, spare = _unpaired(records, zones.silver.read().groupBy(row).count())
+    records, spare = _unpaired(records.withColumn("row", F.col("careful")), spare)
+    spare = spare.groupBy(stable.alias("row")).agg(F.sum("count").alias("count"))
+    mended, _ = _unpaired(records.where(verdict != CLEAN).withColumn("row", stable), spare)
+    lost = records.where(verdict == CLEAN).select(KEY)
+    lost = lost.union(mended.where(verdict == QUARANTINED).select(KEY))
+
+    flagged = screened_lookup(keyed(zones.bronze.read()), lost.withColumn("to", F.lit(NEW)), KEY)
+    requeued = flagged.withColumn("status", F.coalesce("to", "status"))
+    return zones.bronze.overwrite(requeued, exclude=[KEY, "to"])
+
+
+def _unpaired(records: DataFrame, spare: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the `count` copies of each `row` to the records that expect it; return what is left.
+
+    Only where copies fall short are the records put in order: clean ones first, then by key.
+    """
+    records = stage(records).rows
+    sides = spare.union(records.select("row", F.lit(-1)))
+    balance = stage(sides.groupBy("row").agg(F.sum("count").alias("count")).where("count <> 0")).rows
+    short = matching(records, balance.where("count < 0"), "row").withColumn("one", F.lit(1))
+    ranked = with_running(short, ["row"], ["verdict", KEY], F.sum, "one", "place", overall="all")
+    left = ranked.where(F.col("place") > F.col("all") + F.col("count"))
+    return left.select(records.columns), balance.where("count > 0")
 
 
 def load_export_days(deliveries: DataFrame, path: str, floor: float = BUDGET_FLOOR) -> DataFrame:

@@ -127,22 +127,6 @@ def requeue_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select(*record_fields("Id"), "ingesttime", "status")
 
 
-REQUEUE_LOST_RECORDS_SQL = f"""
-    WITH loaded AS {sql.records_with_status("loaded")},
-    expected AS (
-        SELECT movies, {sql.silver_columns()} FROM loaded WHERE {sql.CLEAN}
-        UNION ALL SELECT movies, {sql.repaired_columns()} FROM loaded WHERE {sql.FAILING}),
-    lost AS (
-        SELECT movies FROM expected
-        WHERE NOT EXISTS (
-            FROM stored_silver AS silver
-            WHERE silver IS NOT DISTINCT FROM (
-                expected.movie_id, expected.Budget, expected.OriginalLanguage,
-                expected.Revenue, expected.Price, expected.RunTime)))
-    SELECT bronze.movies.Id, ingesttime, if(lost.movies IS NULL, status, 'new') AS status
-    FROM stored_bronze AS bronze LEFT JOIN lost ON bronze.movies = lost.movies"""
-
-
 def backfill_late_days(
     spark: SparkSession, data_dir: str, cutoff: datetime = FOURTH_QUARTER
 ) -> DataFrame:

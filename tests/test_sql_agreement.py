@@ -26,7 +26,6 @@ SIZE_DEPENDENT = [
     "movie_genre_bridge",
     "movie_version_history",
     "repair_from_clean_versions",
-    "requeue_lost_records",
     "resume_load_after_stop",
     "select_landing_files",
     "settle_bronze_statuses",
