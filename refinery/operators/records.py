@@ -1,5 +1,6 @@
 """Stamping, deduplicating, flattening, splitting and repairing movie records."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,13 @@ class Split(NamedTuple):
     undecided: DataFrame
 
 
-def stamp(records: DataFrame, source: str = DATASOURCE, at: Column | None = None) -> DataFrame:
-    """Bronze rows: each record with its source, status 'new' and a time, by default the run's."""
+def stamp(
+    records: DataFrame, source: str = DATASOURCE, at: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Bronze rows: each record with its source, status 'new' and a time, by default the run's.
+
+    Of the other columns, only those in `keep` stay.
+    """
     at = F.current_timestamp() if at is None else at
     stamps = {
         "datasource": F.lit(source),
@@ -28,7 +34,7 @@ def stamp(records: DataFrame, source: str = DATASOURCE, at: Column | None = None
         "status": F.lit(NEW),
         "ingestdate": utc_day(at),
     }
-    return records.withColumns(stamps).select(*BRONZE_COLUMNS)
+    return records.withColumns(stamps).select(*BRONZE_COLUMNS, *keep)
 
 
 def with_status(bronze: DataFrame, status: str) -> DataFrame:

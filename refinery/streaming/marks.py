@@ -1,12 +1,15 @@
 """Streams of status marks: requests, made by hand, to set the status of a bronze record."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from refinery.plans.statuses import with_marks, winning_marks
+from refinery.functions.identity import KEY, record_key_sql
+from refinery.plans.statuses import winning_marks
 from refinery.session import side_by_side
+from refinery.sources.patches import PATCH_KEY
 from refinery.sources.zones import Zones
-from refinery.streaming.runner import StreamOptions, start_stream
+from refinery.streaming.runner import StreamOptions, patch_table, start_stream
 
 APPLIED_MARKS = "applied_marks"
 
@@ -16,16 +19,19 @@ def stream_marks(
 ) -> StreamingQuery:
     """Merge marks into bronze batch by batch, and log them in the table `applied_marks`.
 
-    The state holds each record's newest mark, so a late, older mark only restates that one.
+    The state holds each record's newest mark, so a late, older mark only restates that one. A
+    batch is stored as a patch of record keys and statuses, so it neither reads nor rewrites bronze.
     """
     applied = zones.table(APPLIED_MARKS)
+    key = record_key_sql(zones.bronze.current().schema["movies"].dataType)
 
     def write_batch(winners: DataFrame, label: str) -> None:
-        def merge() -> None:
-            merged = with_marks(zones.bronze.read(), winners)
-            zones.bronze.overwrite(merged, ["old_status", "mark_id"], label=label)
-
-        side_by_side(zones.spark, merge, lambda: applied.write(winners, label=label))
+        changes = winners.select(F.col(KEY).alias(PATCH_KEY), "mark.status")
+        side_by_side(
+            zones.spark,
+            lambda: patch_table(zones.bronze, changes, key, label, inserts=False),
+            lambda: applied.write(winners, label=label),
+        )
 
     newest = winning_marks(marks)
     applied.create(newest.schema)

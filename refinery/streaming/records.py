@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from refinery.functions.fields import silver_fields
 from refinery.functions.identity import KEY, keyed
 from refinery.functions.quality import record_unless_clean
+from refinery.operators.lookup import split_by_keys
 from refinery.operators.records import clean_or_repaired, split_by_rule, stamp
 from refinery.schema import BUDGET_FLOOR, DATASOURCE
 from refinery.session import side_by_side
+from refinery.sources.scratch import stage
 from refinery.sources.zones import Zones
 from refinery.streaming.distinct import first_seen
 from refinery.streaming.runner import StreamOptions, start_stream
@@ -22,14 +24,19 @@ def stream_to_bronze(
 ) -> StreamingQuery:
     """Append each record of the stream to bronze once, stamped with the time of its batch.
 
-    The stream knows only its own records, not those that reached bronze by another job.
+    The state knows the stream's own records. The keys of those that bronze holds already, from
+    whatever job, are taken once at each start.
     """
+    fresh = stamp(first_seen(keyed(records.select("movies")), KEY), source, keep=[KEY])
+    held = stage(keyed(zones.bronze.read()).select(KEY)).rows if zones.bronze.exists() else None
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        zones.bronze.write(batch, label=label)
+        if held is not None:
+            repeats = split_by_keys(held, batch.select(KEY), KEY).matched.distinct()
+            batch = batch.join(repeats, KEY, "left_anti")
+        zones.bronze.write(batch, exclude=[KEY], label=label)
 
-    fresh = stamp(first_seen(keyed(records.select("movies")), KEY), source)
-    zones.bronze.create(fresh.schema)
+    zones.bronze.create(fresh.drop(KEY).schema)
     return start_stream(fresh, zones.checkpoint("bronze"), write_batch, options)
 
 

@@ -14,11 +14,13 @@ _BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = BATCHES) -> DataFrame:
-    """The rows of a Parquet table as a stream of about so many batches.
+    """The rows of a Parquet table as a stream of about so many batches, or more if it is large.
 
     A table of enough files is streamed where it lies. Any other is first split into more files.
     """
     rows = spark.read.schema(schema).parquet(path)
+    batch_bytes = _BYTES_PER_PARTITION * spark.sparkContext.defaultParallelism
+    batches = max(batches, Location(spark, path).size() // batch_bytes)
     if len(rows.inputFiles()) < batches:
         per_file = math.ceil(rows.count() / (batches * _partitions(spark, path)))
         path = scratch_folder(spark, "replay").path

@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LEAST_FOLDED_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,17 @@ class StreamOptions:
     kept_versions: int = 10
 
 
+def patch_table(table: Table, changes: DataFrame, key: str, label: str, inserts: bool) -> None:
+    """Store a batch as a patch, and fold the patches in once they are a tenth of the table.
+
+    So a rewrite is paid for by many changes, however small the single batches are.
+    """
+    table.patch(changes, key, label, inserts)
+    patched = table.patches(table.current().folder).folder.size()
+    if patched > max(_LEAST_FOLDED_BYTES, table.stored().location.size() // 10):
+        table.overwrite(table.read())
+
+
 def start_stream(
     stream: DataFrame,
     checkpoint: str,

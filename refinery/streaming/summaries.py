@@ -14,10 +14,11 @@ from refinery.operators.merge import upsert
 from refinery.plans.lookups import LANGUAGE, is_named_genre, unseen_languages
 from refinery.schema import BUDGET_FLOOR, GENRE, MEASURES
 from refinery.session import side_by_side
+from refinery.sources.patches import PATCH_KEY
 from refinery.sources.table import Table
 from refinery.sources.zones import Zones
 from refinery.streaming.distinct import first_seen
-from refinery.streaming.runner import StreamOptions, start_stream
+from refinery.streaming.runner import StreamOptions, patch_table, start_stream
 
 LATEST_MOVIES = "latest_movies"
 QUALITY_WINDOWS = "quality_windows"
@@ -102,7 +103,7 @@ def _keep_current(
     table.create(changes.schema)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        _upsert_table(table, batch, [key], label)
+        patch_table(table, batch.withColumn(PATCH_KEY, F.col(key)), key, label, inserts=True)
 
     return start_stream(changes, zones.checkpoint(name), write_batch, options, "update", [table])
 

@@ -77,7 +77,7 @@ def stop_before_write():
         write, writes = Table.write, []
 
         def write_or_stop(table, *args, **kwargs):
-            if table.folder.name == folder:
+            if table.folder.name == folder or f"/{folder}/patches/" in table.folder.path:
                 writes.append(table)
                 if len(writes) == nth:
                     raise ConnectionAbortedError("stopped by the test")
