@@ -9,10 +9,25 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
+_DECIMAL = r"^ *([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?) *\z"
+
 
 def int32(name: str) -> Column:
-    """A number as a 32-bit integer: cut toward zero, and null where it doesn't fit."""
-    return F.col(name).try_cast("int")
+    """A number or decimal text as a 32-bit integer: cut toward zero, null where it doesn't fit."""
+    return _number(name, "int", "decimal(38, 27)")
+
+
+def amount(name: str) -> Column:
+    """A number or decimal text as a double."""
+    return _number(name, "double", "double")
+
+
+@cache
+def _number(name: str, kind: str, text_as: str) -> Column:
+    """An inferred field is text as soon as one record has text there. Spark folds the test away."""
+    value = F.col(name)
+    spelled = F.regexp_extract(value.cast("string"), _DECIMAL, 1).try_cast(text_as)
+    return F.when(F.typeof(value) == "string", spelled.try_cast(kind)).otherwise(value.try_cast(kind))
 
 
 def holds(condition: Column) -> Column:
@@ -30,9 +45,9 @@ def positive(name: str) -> Column:
     return F.when(F.col(name) > 0, F.col(name))
 
 
-def total(amount: Column) -> Column:
+def total(values: Column) -> Column:
     """A sum that is 0 instead of null when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+    return F.coalesce(F.sum(values), F.lit(0))
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -63,9 +78,9 @@ def silver_fields(typed: bool = True) -> tuple[Column, ...]:
     runtime = int32("movies.RunTime") if typed else F.col("movies.RunTime")
     return (
         int32("movies.Id").alias("movie_id"),
-        F.col("movies.Budget").try_cast("double").alias("Budget"),
+        amount("movies.Budget").alias("Budget"),
         F.col("movies.OriginalLanguage").alias("OriginalLanguage"),
-        F.col("movies.Revenue").try_cast("double").alias("Revenue"),
-        F.col("movies.Price").try_cast("double").alias("Price"),
+        amount("movies.Revenue").alias("Revenue"),
+        amount("movies.Price").alias("Price"),
         runtime.alias("RunTime"),
     )

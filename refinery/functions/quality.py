@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refinery.functions.fields import holds, int32
+from refinery.functions.fields import amount, holds, int32
 from refinery.schema import BUDGET_FLOOR, QUARANTINED
 
 CLEAN = "clean"
@@ -30,7 +30,7 @@ class QualityRule:
     @cache
     def on_records(cls, floor: float = BUDGET_FLOOR) -> Self:
         """The rule over the nested record, judging its values as silver would store them."""
-        return cls(int32("movies.RunTime"), F.col("movies.Budget").try_cast("double"), floor)
+        return cls(int32("movies.RunTime"), amount("movies.Budget"), floor)
 
     @classmethod
     @cache

@@ -63,10 +63,13 @@ def _distribute(unseen: DataFrame, zones: Zones, run_id: str, floor: float) -> N
 
 
 def _backlog_rows(bronze: DataFrame, floor: float) -> DataFrame:
-    """The silver rows that a load and the repair after it would give, in one pass."""
+    """The silver rows that a load and the repair after it would give, in one pass.
+
+    A null record can never be marked as loaded, so it would come back every night.
+    """
     status, rule = F.col("status"), QualityRule.on_rows(floor)
     records = (
-        bronze.where(status.isin(NEW, QUARANTINED))
+        bronze.where(status.isin(NEW, QUARANTINED) & F.col("movies").isNotNull())
         .groupBy(record_key(bronze), *silver_fields())
         .agg(F.max(status == NEW).alias("is_new"), F.max(status == QUARANTINED).alias("is_held"))
         .where(F.col("is_held") | ~rule.undecided)

@@ -59,8 +59,10 @@ class SilverLoad:
         """Write the new records that pass the quality rule to silver."""
         new = self._flat(with_status(self.zones.bronze.by_name(), NEW), typed=True)
         clean = split_by_rule(new, self.floor).clean
-        label = self.run_id + _FIRST_STEP
-        return self.zones.silver.write(clean, ["movies"], self.silver_mode, label=label)
+        label, afresh = self.run_id + _FIRST_STEP, self.silver_mode == "overwrite"
+        return self.zones.silver.write(
+            clean, ["movies"], self.silver_mode, replace_schema=afresh, label=label
+        )
 
     def mark_checked(self) -> DataFrame:
         """Merge 'loaded' for the clean new records and 'quarantined' for the failing ones."""

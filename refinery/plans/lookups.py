@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from refinery.functions.fields import has_text
 from refinery.operators.lookup import lookup
 from refinery.operators.ordered import with_row_number
 from refinery.operators.ranking import most_frequent
 from refinery.operators.records import latest_records
+from refinery.schema import GENRE
 from refinery.sources.scratch import stage
 from refinery.sources.table import Table
 
@@ -21,8 +23,16 @@ def is_named_genre(genre: Column) -> Column:
 
 
 def genre_entries(rows: DataFrame) -> DataFrame:
-    """The id and name of each named entry of the records' genre lists."""
-    entries = rows.select(F.explode("movies.genres").alias("genre"))
+    """The id and name of each named entry of the records' genre lists.
+
+    Under an inferred schema, one misshapen list or entry makes all of them JSON text.
+    """
+    lists, kind = F.col("movies.genres"), rows.select("movies.genres").schema[0].dataType
+    if kind == StringType():
+        lists = F.from_json(lists, ArrayType(GENRE))
+    elif kind.elementType == StringType():
+        lists = F.transform(lists, lambda entry: F.from_json(entry, GENRE))
+    entries = rows.select(F.explode(lists).alias("genre"))
     return entries.where(is_named_genre(F.col("genre"))).select("genre.id", "genre.name")
 
 

@@ -1,7 +1,6 @@
 """The main job: a full refresh of bronze, silver and both lookups."""
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,12 +15,10 @@ from refinery.plans.lookups import genre_lookup, language_lookup
 from refinery.plans.statuses import final_status
 from refinery.schema import BUDGET_FLOOR, FILE_MARKER, NEW, QUARANTINED
 from refinery.session import many_small_files, side_by_side
-from refinery.sources.inference import read_inferred_records
-from refinery.sources.landing import read_records
+from refinery.sources.inference import infer_records, read_inferred_records
+from refinery.sources.landing import read_listed_files, read_records, unpack_files
 from refinery.sources.zones import Zones
 
-log = logging.getLogger(__name__)
-
 
 class Refresh(NamedTuple):
     """What a refresh stored. Each frame reads written files, and later runs don't change it."""
@@ -36,37 +33,44 @@ class Refresh(NamedTuple):
 
 def refine_folder(
     spark: SparkSession,
-    landing: str,
+    landing: str | Sequence[str],
     base: str,
     *,
     floor: float = BUDGET_FLOOR,
     database: str | None = None,
+    format: str = "parquet",
     infer_schema: bool = False,
+    allow_empty: bool = False,
 ) -> Refresh:
-    """Refine the JSON files of a landing folder into the zones under a base folder.
+    """Refine the JSON files of a landing folder, or a list of paths, into the zones under `base`.
 
-    With `infer_schema`, undeclared fields ride along in bronze and tell records apart.
+    With `infer_schema`, undeclared fields ride along in bronze and tell records apart. Finding no
+    record at all more likely means a wrong folder than an empty catalog, so unless `allow_empty`
+    is set, that is refused before anything is overwritten.
     """
     with many_small_files(spark):
-        records = (read_inferred_records if infer_schema else read_records)(spark, landing)
-        refresh = refine_records(records, Zones(spark, base, database), floor)
-    if refresh.bronze.isEmpty():
-        log.warning("no file in %s with %r in its name holds a record", landing, FILE_MARKER)
-    return refresh
+        if isinstance(landing, str):
+            records = (read_inferred_records if infer_schema else read_records)(spark, landing)
+        else:
+            files = read_listed_files(spark, landing)
+            records = (infer_records if infer_schema else unpack_files)(files)
+        if not allow_empty and records.isEmpty():
+            raise ValueError(f"no record found in {landing}; files need {FILE_MARKER!r} in their name")
+        return refine_records(records, Zones(spark, base, database, format), floor)
 
 
 def refine_records(records: DataFrame, zones: Zones, floor: float = BUDGET_FLOOR) -> Refresh:
     """Overwrite and register all four zone tables from the records in the column `movies`.
 
-    The records are read once. The lookups don't depend on statuses, so they are built while the
-    load and the repair run.
+    Their schemas are replaced too. The records are read once. The lookups don't depend on
+    statuses, so they are built while the load and the repair run.
     """
     ingested = ingest(records, zones.bronze, replace_schema=True)
     (clean, checked, _, bronze), genres, languages = side_by_side(
         zones.spark,
         SilverLoad(zones, floor=floor, unique=True).run,
-        lambda: zones.genres.overwrite(genre_lookup(ingested)),
-        lambda: zones.languages.overwrite(language_lookup(ingested)),
+        lambda: zones.genres.overwrite(genre_lookup(ingested), replace_schema=True),
+        lambda: zones.languages.overwrite(language_lookup(ingested), replace_schema=True),
     )
     quarantined = with_status(checked, QUARANTINED)
     return Refresh(bronze, zones.silver.read(), genres, languages, clean, quarantined)
@@ -83,9 +87,9 @@ def refine_in_one_pass(records: DataFrame, zones: Zones, floor: float = BUDGET_F
     silver = clean_or_repaired(bronze.select(*silver_fields()), floor)
     side_by_side(
         zones.spark,
-        lambda: zones.silver.overwrite(silver, exclude=["repaired"]),
-        lambda: zones.genres.overwrite(genre_lookup(bronze)),
-        lambda: zones.languages.overwrite(language_lookup(bronze)),
+        lambda: zones.silver.overwrite(silver, exclude=["repaired"], replace_schema=True),
+        lambda: zones.genres.overwrite(genre_lookup(bronze), replace_schema=True),
+        lambda: zones.languages.overwrite(language_lookup(bronze), replace_schema=True),
     )
 
 

@@ -22,10 +22,11 @@ def register_zone_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         table.overwrite(read_dataset(spark, data_dir, f"stored_{zone}"))
         table.unregister()
         table.register()
+        columns = len(spark.table(table.name).columns)
         return spark.sql(
-            "SELECT :name AS table_name, count(*) AS row_count, :columns AS column_count "
+            "SELECT :shown AS table_name, count(*) AS row_count, :columns AS column_count "
             "FROM IDENTIFIER(:name)",
-            {"name": table.name, "columns": len(spark.table(table.name).columns)},
+            {"shown": TABLE_NAMES[zone], "name": table.name, "columns": columns},
         )
 
     counts = side_by_side(spark, *[partial(register, zone) for zone in TABLE_NAMES])
@@ -46,9 +47,9 @@ def silver_distinct_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values are not tidied, so that padded or upper-case codes stand out.
     """
-    trial_zones(spark, data_dir, "silver")
+    silver = trial_zones(spark, data_dir, "silver").silver.name
     return spark.sql(
-        "SELECT OriginalLanguage, count(*) AS row_count FROM movie_silver GROUP BY OriginalLanguage"
+        f"SELECT OriginalLanguage, count(*) AS row_count FROM {silver} GROUP BY OriginalLanguage"
     )
 
 

@@ -35,8 +35,8 @@ def flatten_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame
 
     It is the list to look through before a repair changes those values.
     """
-    trial_zones(spark, data_dir, "bronze")
-    quarantined = spark.sql("SELECT * FROM movie_bronze WHERE status = 'quarantined'")
+    bronze = trial_zones(spark, data_dir, "bronze").bronze.name
+    quarantined = spark.sql(f"SELECT * FROM {bronze} WHERE status = 'quarantined'")
     return flatten(quarantined, typed=False).drop("movies")
 
 

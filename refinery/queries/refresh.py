@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery.plans.increment import load_increment
 from refinery.plans.refresh import (
+    Refresh,
     refine_folder,
     refine_in_one_pass,
     refine_records,
@@ -15,8 +16,7 @@ from refinery.plans.refresh import (
 )
 from refinery.queries import common_sql as sql
 from refinery.sources.datasets import read_dataset, trial_landing, trial_zones
-from refinery.sources.scratch import scratch_folder
-from refinery.sources.zones import TABLE_NAMES
+from refinery.sources.zones import TABLE_NAMES, Zones
 
 FOURTH_QUARTER = datetime(2024, 10, 1, tzinfo=UTC)
 
@@ -27,8 +27,23 @@ def refine_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     Silver gets one row for each distinct record that is clean or could be repaired. Bronze keeps
     every record whole, with a status that says what became of it.
     """
-    landing = trial_landing(read_dataset(spark, data_dir, "movie_files"))
-    return refine_folder(spark, landing, scratch_folder(spark, "zones").path).silver
+    files = read_dataset(spark, data_dir, "movie_files")
+    return _refine_files(files, trial_zones(spark, data_dir)).silver
+
+
+def refine_files_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job without a declared schema, and its silver.
+
+    Unknown fields stay in bronze and tell records apart. Numbers that came as text or with a
+    fraction reach silver, where the declared schema would have lost them.
+    """
+    files = read_dataset(spark, data_dir, "movie_files")
+    return _refine_files(files, trial_zones(spark, data_dir), infer_schema=True).silver
+
+
+def _refine_files(files: DataFrame, zones: Zones, infer_schema: bool = False) -> Refresh:
+    options = {"database": zones.database, "infer_schema": infer_schema, "allow_empty": True}
+    return refine_folder(zones.spark, trial_landing(files), zones.base.path, **options)
 
 
 def refine_raw_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +99,8 @@ def load_nightly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_NIGHTLY_INCREMENT_SQL = f"""
-    WITH backlog AS (
-        FROM stored_bronze
-        WHERE status = 'new' AND NOT {sql.UNDECIDED}
-           OR status = 'quarantined' AND movies IS NOT NULL),
-    bronze AS (
-        SELECT movies, status FROM stored_bronze WHERE EXISTS (FROM backlog)
+    WITH bronze AS (
+        SELECT movies, status FROM stored_bronze WHERE movies IS NOT NULL
         UNION ALL
         SELECT movies, 'new'
         FROM (SELECT movies FROM movie_raw EXCEPT SELECT movies FROM stored_bronze))
@@ -104,11 +115,11 @@ def rerun_full_refresh(
     The counts are read through the table names, and show that a refresh leaves nothing behind.
     """
     files = read_dataset(spark, data_dir, "movie_files")
-    base = scratch_folder(spark, "zones").path
+    zones = trial_zones(spark, data_dir)
 
     def refresh(run: int, landed: DataFrame) -> DataFrame:
-        refine_folder(spark, trial_landing(landed), base)
-        tables = {zone: spark.table(name) for zone, name in TABLE_NAMES.items()}
+        _refine_files(landed, zones)
+        tables = {zone: spark.table(zones.table(zone).name) for zone in TABLE_NAMES}
         return row_counts(tables, "zone").select(F.lit(run).alias("run"), "*")
 
     older = F.col("modified_at") < changed_at

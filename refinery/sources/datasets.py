@@ -8,6 +8,8 @@ from refinery.sources.archive import restore_files
 from refinery.sources.scratch import scratch_folder
 from refinery.sources.zones import Zones
 
+TRIAL_DATABASE = "refinery_trial"
+
 _COLUMNS = {
     "movie_files": "file_path string, modified_at timestamp_ltz, file_text string",
     "movie_raw": "delivery_id bigint, uploader string, exported_at timestamp_ltz, "
@@ -40,9 +42,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def trial_zones(spark: SparkSession, data_dir: str, *stored: str) -> Zones:
     """New zones in the shared folder, in which the named ones start as the stored tables.
 
-    A job can change them freely: the data folder is only ever read.
+    A job can change them freely: the data folder is only ever read, and the tables are named in a
+    database of their own, so that they never take the names of real zones.
     """
-    zones = Zones(spark, scratch_folder(spark, "zones").path)
+    place = {"path": scratch_folder(spark, "database").path}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {TRIAL_DATABASE} LOCATION :path", place)
+    zones = Zones(spark, scratch_folder(spark, "zones").path, TRIAL_DATABASE)
     for zone in stored:
         name = f"stored_{zone}"
         schema = StructType.fromDDL(dataset_schema(name))

@@ -1,4 +1,4 @@
-"""Read the landing folder without a declared record schema."""
+"""Read landed files without a declared record schema."""
 
 import re
 from collections.abc import Iterable
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refinery.functions.json_text import CORRUPT
-from refinery.schema import RECORD
-from refinery.sources.landing import read_records_with_origin
-from refinery.sources.scratch import stage
+from refinery.schema import FILE_MARKER, RECORD
+from refinery.session import settings
+from refinery.sources.archive import restore_files
+from refinery.sources.landing import awkwardly_named, read_plainly_named
+from refinery.sources.scratch import scratch_folder, stage
 
 # The word for a struct in a variant's schema, unless it is part of a quoted field name.
 _OBJECT = re.compile(r"(`[^`]*`)|OBJECT(?=<)")
@@ -22,19 +23,52 @@ def read_inferred_records(spark: SparkSession, folder: str) -> DataFrame:
     The files are opened once, and the schema is merged from the records alone. Inferring from whole
     files would let one envelope with a wrong shape turn every other envelope into plain text.
 
-    A field of mixed types is text. Keys that differ only in case are different fields. A table
-    cannot hold both names, so all but the declared spelling, or else the first in order, get a
-    number, as in `runtime_2`. A record that repeats a key is read, but has no say in the schema.
+    A field of mixed types is text, with its numbers as they were written. A declared field that is
+    absent or empty everywhere has its declared type. Of a repeated key, the last value counts.
+    Keys that differ only in case are different fields. A table cannot hold both names, so all but
+    the declared spelling, or else the first in order, get a number, as in `runtime_2`.
     """
-    text = F.col("movies")
-    texts = read_records_with_origin(spark, folder, T.StringType())
-    texts = stage(texts.where(text.isNull() | text.startswith("{")).select(text)).rows
+    texts = read_plainly_named(spark, folder, T.StringType())
+    if others := awkwardly_named(spark, folder):
+        texts = texts.union(_record_texts(others))
+    return _typed(texts)
 
-    merged = texts.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
-    found = _readable(T.DataType.fromDDL(_OBJECT.sub(lambda match: match[1] or "STRUCT", merged)))
-    record = found if isinstance(found, T.StructType) else RECORD
-    options = {"columnNameOfCorruptRecord": distinct_names([*record.names, CORRUPT])[-1]}
-    return texts.select(F.from_json(text, record, options).cast(_storable(record)).alias("movies"))
+
+def infer_records(files: DataFrame) -> DataFrame:
+    """`read_inferred_records` over rows of file_path and file_text."""
+    return _typed(_record_texts(files))
+
+
+def _record_texts(files: DataFrame) -> DataFrame:
+    """Only Spark's file source keeps numbers as written, so it gets copies under plain names."""
+    folder = scratch_folder(files.sparkSession, "copies").path
+    name = F.concat(F.lit(FILE_MARKER), F.sha2("file_path", 256))
+    restore_files(files.withColumn("file_path", name), folder)
+    return read_plainly_named(files.sparkSession, folder, T.StringType())
+
+
+def _typed(texts: DataFrame) -> DataFrame:
+    """Store the records' texts one to a line, infer their type, and read them with it."""
+    spark, text = texts.sparkSession, F.col("movies")
+    body = F.coalesce(F.replace(F.replace(text, F.lit("\n")), F.lit("\r")), F.lit("null"))
+    line = F.concat(F.lit('{"movies":'), body, F.lit("}"))
+    lines = scratch_folder(spark, "records").path
+    texts.where(text.isNull() | text.startswith("{")).select(line).write.text(lines)
+
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        values = F.variant_get(F.try_parse_json("value"), "$.movies", "variant")
+        merged = spark.read.text(lines).agg(F.schema_of_variant_agg(values)).first()[0]
+    found = T.DataType.fromDDL(_OBJECT.sub(lambda match: match[1] or "STRUCT", merged))
+    record = _readable(found, RECORD)
+
+    def read() -> DataFrame:
+        schema = T.StructType().add("movies", record)
+        return spark.read.json(lines, schema).select(text.cast(_storable(record)).alias("movies"))
+
+    if _storable(record) == record:
+        return read()
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return stage(read()).rows
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:
@@ -49,12 +83,23 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(taken.values())
 
 
-def _readable(kind: T.DataType) -> T.DataType:
-    """A variant's type in the terms of the JSON reader: fractions are doubles, mixtures text."""
+def _readable(kind: T.DataType, declared: T.DataType | None) -> T.DataType:
+    """A variant's type in the terms of the JSON reader: fractions are doubles, mixtures text.
+
+    So is a declared field that holds another sort of value than it should.
+    """
+    if isinstance(kind, T.NullType):
+        return declared or T.StringType()
+    sort = T.NumericType if isinstance(declared, T.NumericType) else type(declared or kind)
+    if not isinstance(kind, sort):
+        return T.StringType()
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_readable(kind.elementType))
-    if isinstance(kind, T.StructType) and kind.fields:
-        return T.StructType([T.StructField(f.name, _readable(f.dataType)) for f in kind])
+        return T.ArrayType(_readable(kind.elementType, declared and declared.elementType))
+    if isinstance(kind, T.StructType):
+        known = {field.name: field.dataType for field in declared or []}
+        types = known | {f.name: _readable(f.dataType, known.get(f.name)) for f in kind}
+        fields = [T.StructField(name, types[name]) for name in sorted(types)]
+        return T.StructType(fields) if fields else T.StringType()
     if isinstance(kind, T.FractionalType):
         return T.DoubleType()
     return kind if isinstance(kind, (T.LongType, T.BooleanType)) else T.StringType()

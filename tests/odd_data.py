@@ -124,7 +124,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         {"mark_id": n, "marked_at": instant(), "status": draw.choice(_STATUSES), "movies": record()}
         for n in range(150)
     ]
-    silver = [_silver_row(row["movies"]) for row in draw.choices(bronze, k=250)]
+    silver = [silver_row(row["movies"]) for row in draw.choices(bronze, k=250)]
     return {
         "movie_files": [
             {"file_path": path, "modified_at": instant(), "file_text": text}
@@ -169,7 +169,7 @@ def _records(draw: random.Random) -> list[dict | None]:
     return [movie(Id=7, RunTime=-80), None, None, dict.fromkeys(RECORD.names), *records, *near]
 
 
-def _silver_row(record: dict | None) -> dict:
+def silver_row(record: dict | None) -> dict:
     values = {name.lower(): value for name, value in (record or {}).items()}
     for source, target in [("id", "movie_id"), ("runtime", "runtime")]:
         value = values.get(source)

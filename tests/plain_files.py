@@ -16,7 +16,14 @@ def _not_json(name: str):
     raise ValueError(name)
 
 
-_DECODER = json.JSONDecoder(parse_float=Decimal, parse_constant=_not_json)
+class Fractional(Decimal):
+    """A JSON number with a fraction or an exponent, which remembers how it was written."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+_DECODER = json.JSONDecoder(parse_float=Fractional, parse_constant=_not_json)
 
 
 def picked(files: list[dict]) -> list[tuple[str, str]]:
@@ -50,7 +57,7 @@ def elements(files: list[dict]) -> Iterator[tuple[str, int, dict | None]]:
 def json_type(value: object) -> str:
     if type(value) is int:
         return "bigint" if -(2**63) <= value < 2**63 else "double"
-    names = {Decimal: "double", bool: "boolean", list: "array", dict: "struct", str: "string"}
+    names = {Fractional: "double", bool: "boolean", list: "array", dict: "struct", str: "string"}
     return names[type(value)]
 
 
@@ -99,12 +106,27 @@ def silver_rows(records: list[dict]) -> Iterator[tuple]:
 
 def loose_number(value: object, field: str) -> int | float | None:
     if isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value.strip(" ")):
-        value = Decimal(value)
-    if type(value) not in (int, Decimal):
+        value = Fractional(value)
+    if type(value) not in (int, Fractional):
         return None
     return int32(int(value)) if field in WHOLE else float(value)
 
 
+def inferred_records(files: list[dict], text_fields: set[str]) -> list[dict]:
+    """The records that differ in any field, with numbers as written in the fields that hold text."""
+
+    def compared(field: str, value: object) -> object:
+        if isinstance(value, (list, dict, bool)):
+            return json.dumps(value, sort_keys=True, default=float)
+        return getattr(value, "text", str(value)) if field in text_fields else value
+
+    def identity(element: dict) -> frozenset:
+        return frozenset((f, compared(f, value)) for f, value in element.items() if value is not None)
+
+    found = {None if one is None else identity(one): one or {} for _, _, one in elements(files)}
+    return list(found.values())
+
+
 def lost_records(text: str) -> list[tuple[int, str, dict]]:
     """For a broken document, tries to close it after every brace and keeps the best attempt."""
     found, cause = [], None

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from refinery.queries import bronze, files, refresh, streams
-from refinery.schema import RECORD
+from refinery.schema import BRONZE_COLUMNS, RECORD
+from refinery.sources.datasets import TRIAL_DATABASE
 from tests import plain_files as plain
 from tests.odd_data import START, write_folder
 from tests.plain_records import identity
@@ -98,9 +99,41 @@ def test_inferred_ingest_keeps_every_field(spark, data_dir, landed):
     types = dict(result.dtypes)
     for field, (kind, _) in inferred_types(landed).items():
         assert types[field] == ("string" if kind in ("array", "struct") else kind)
-    titles = {record["Title"] for record in plain.distinct_records(landed)}
-    assert {row["Title"] for row in result.collect()} == titles
-    assert result.count() >= len(plain.distinct_records(landed))
+    assert_same_rows(result.select("Title"), [(r.get("Title"),) for r in inferred_records(landed)])
+
+
+def inferred_records(landed) -> list[dict]:
+    text_fields = {field for field, (kind, _) in inferred_types(landed).items() if kind == "string"}
+    return plain.inferred_records(landed, text_fields)
+
+
+def test_inferred_refresh_casts_loose_numbers(spark, data_dir, landed):
+    def number(value: object, field: str):
+        # In a field that holds text, an exponent reads alike with and without quotes.
+        return plain.loose_number(100 if value == "1e2" else value, field)
+
+    records = [
+        {"OriginalLanguage": record.get("OriginalLanguage")}
+        | {field: number(record.get(field), field) for field in plain.NUMBERS}
+        for record in inferred_records(landed)
+    ]
+    silver = refresh.refine_files_with_inferred_schema(spark, data_dir)
+    assert_same_rows(silver, plain.silver_rows(records))
+
+
+def test_every_listed_file_is_accounted_for(spark, landed, tmp_path):
+    landed = [file for file in landed if ".." not in file["file_path"]]
+    seen, expected = set(), []
+    for file in sorted(landed, key=lambda file: file["file_path"].encode()):
+        if file["file_path"].lower().endswith(".json"):
+            found = plain.elements([file | {"file_path": "movie_"}])
+            records = [identity(plain.typed(element)) for _, _, element in found]
+            expected.append((file["file_path"], len(records), len(set(records) - seen)))
+            seen.update(records)
+    data_dir = write_folder(tmp_path, {"movie_files": landed})
+    assert_same_rows(bronze.ingest_listed_files(spark, data_dir), expected)
+    stored = spark.table(f"{TRIAL_DATABASE}.movie_bronze")
+    assert (tuple(stored.columns), stored.count()) == (BRONZE_COLUMNS, len(seen))
 
 
 def test_drift_is_counted_per_file(spark, data_dir, landed):

@@ -1,7 +1,6 @@
 """Whole runs: the full refresh, the load that survives a stop, and the nightly increment."""
 
 import json
-import logging
 from datetime import UTC, datetime
 
 import pytest
@@ -13,7 +12,7 @@ from refinery.plans.increment import load_increment
 from refinery.plans.load import SilverLoad
 from refinery.plans.refresh import refine_in_one_pass
 from refinery.plans.statuses import set_status
-from refinery.queries import common_sql
+from refinery.queries import catalog, common_sql
 from refinery.sources.datasets import read_dataset, trial_zones
 from refinery.sources.zones import TABLE_NAMES
 from tests import plain_files
@@ -76,11 +75,44 @@ def test_inferred_fields_that_differ_only_in_case_are_all_kept(spark, tmp_path):
     assert_same_rows(refresh.genres, [(1, "a")])
 
 
-def test_refresh_from_a_folder_without_records_says_so(spark, tmp_path, caplog):
-    with caplog.at_level(logging.WARNING):
-        refresh = refine_folder(spark, land(tmp_path / "in", films=[CLEAN]), str(tmp_path / "out"))
-    assert refresh.silver.isEmpty()
-    assert "no file" in caplog.text
+def test_inferred_refresh_reads_loose_numbers_and_needs_no_field(spark, tmp_path):
+    # A made-up file: numbers as text, a repeated key, and no genre or language anywhere.
+    (file := tmp_path / "any [name].gz").write_text(
+        """{"movie": [
+        {"Id": " 1 ", "RunTime": 95.5, "Budget": 30000000.0, "genres": []},
+        {"Id": " 1 ", "RunTime": "95.5", "Budget": "30000000.0", "genres": [], "Price": null},
+        {"Id": 2.9, "RunTime": 95.50, "Budget": 3e7}, {"Id": 2.9, "RunTime": 95.5, "Budget": 3e7},
+        {"Id": 3, "RunTime": "-80.7", "Budget": "1,500", "Cut": 0, "Cut": 1},
+        {"Id": 3, "RunTime": "-80.7", "Budget": "1,500", "Cut": 0, "Cut": 2}]}"""
+    )
+    refresh = refine_folder(spark, [str(file)] * 2, str(tmp_path / "zones"), infer_schema=True)
+    expected = [(1, 3e7, 95), *[(2, 3e7, 95), (3, 1e6, 80)] * 2]
+    assert_same_rows(refresh.silver.select("movie_id", "Budget", "RunTime"), expected)
+    assert_same_rows(refresh.bronze.select("movies.Cut").dropna(), [(1,), (2,)])
+    assert refresh.genres.dtypes == [("id", "bigint"), ("name", "string")]
+
+
+@pytest.mark.parametrize("misshapen", ["Drama", ["Drama"]])
+def test_misshapen_genres_dont_stop_an_inferred_refresh(spark, tmp_path, misshapen):
+    landing = land(tmp_path / "landing", movie_0=[CLEAN, movie(genres=misshapen)])
+    refresh = refine_folder(spark, landing, str(tmp_path / "zones"), infer_schema=True)
+    assert_same_rows(refresh.genres, [(1, "Drama")])
+
+
+def test_folder_without_records_overwrites_nothing(spark, tmp_path, zones):
+    refine_folder(spark, land(tmp_path / "right", movie_0=[CLEAN]), zones.base.path)
+    wrong, files = land(tmp_path / "wrong", films=[CLEAN]), data_files(zones.base.path)
+    with pytest.raises(ValueError, match="no record"):
+        refine_folder(spark, wrong, zones.base.path)
+    assert data_files(zones.base.path) == files
+    assert refine_folder(spark, wrong, zones.base.path, allow_empty=True).silver.isEmpty()
+
+
+def test_queries_leave_the_names_of_real_zones_alone(spark, odd_dir, zones):
+    refine_records(night(spark, CLEAN), zones)
+    catalog.silver_distinct_languages(spark, odd_dir)
+    catalog.register_zone_tables(spark, odd_dir)
+    assert [spark.table(name).count() for name in TABLE_NAMES.values()] == [1] * 4
 
 
 def test_one_pass_stores_the_same_tables_as_the_steps(spark, odd_dir, zones):
@@ -169,5 +201,5 @@ def test_increment_loads_a_backlog_once_wherever_it_stopped(spark, odd_dir, stop
 
     bronze = plain.after_repair(plain.after_load(read_rows(odd_dir, "stored_bronze")))
     assert_same_rows(zones.bronze.read(), plain.bronze_rows(bronze))
-    silver = run_sql(odd_dir, common_sql.loaded_and_repaired("stored_bronze"))
-    assert_same_rows(zones.silver.read(), silver)
+    records = "(FROM stored_bronze WHERE movies IS NOT NULL)"
+    assert_same_rows(zones.silver.read(), run_sql(odd_dir, common_sql.loaded_and_repaired(records)))

@@ -40,7 +40,7 @@ def deliveries(spark, odd_dir):
 
 def assert_bronze(zones, rows: list[dict]) -> None:
     assert tuple(zones.bronze.columns) == BRONZE_COLUMNS
-    assert_same_rows(zones.spark.table("movie_bronze"), plain.bronze_rows(rows))
+    assert_same_rows(zones.spark.table(zones.bronze.name), plain.bronze_rows(rows))
 
 
 def with_loaded(bronze: list[dict], records: list[dict]) -> list[dict]:
@@ -162,10 +162,10 @@ def test_lookups_are_extended_once_and_upserted_in_place(spark, odd_dir):
     rows, before = read_dataset(spark, odd_dir, "stored_bronze"), zones.languages.read()
     added = lookups.extend_languages(rows, zones.languages)
     assert lookups.extend_languages(rows, zones.languages).isEmpty()
-    assert_same_rows(spark.table("language_silver"), before.union(added))
+    assert_same_rows(spark.table(zones.languages.name), before.union(added))
 
     report = lookups.upsert_genres(rows, zones.genres)
-    assert_same_rows(spark.table("genre_silver"), report.select("id", "name"))
+    assert_same_rows(spark.table(zones.genres.name), report.select("id", "name"))
 
 
 def test_language_ids_lead_back_to_silver(stored):
