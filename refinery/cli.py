@@ -6,20 +6,25 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import queries
-from refinery.plans.bronze import append_recovered, compact
+from refinery.plans.bronze import append_recovered, compact, ingest_with_account
 from refinery.plans.file_checks import unusable_files
 from refinery.plans.increment import load_increment
 from refinery.plans.load import SilverLoad
 from refinery.plans.refresh import refine_folder, row_counts
+from refinery.plans.retraction import retract_runs
+from refinery.plans.silver import requeue_lost
 from refinery.plans.statuses import apply_marks, winning_marks
+from refinery.plans.upkeep import maintain, migrate_zones
 from refinery.plans.zone_checks import silver_checks
 from refinery.schema import BUDGET_FLOOR
 from refinery.session import build_session, many_small_files
-from refinery.sources.landing import read_files, watch_records
+from refinery.sources.landing import read_files, read_listed_files, watch_records
 from refinery.sources.zones import TABLE_NAMES, Zones
 from refinery.streaming.records import stream_to_bronze
 from refinery.streaming.runner import StreamOptions
@@ -51,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else:
             result.show()
     else:
-        zones = Zones(build_session(), options.base, options.database)
+        zones = Zones(build_session(), options.base, options.database, options.format)
         options.job(zones, options)
         tables = [table for table in map(zones.table, TABLE_NAMES) if table.exists()]
         if tables:
@@ -65,10 +70,17 @@ def _refresh(zones: Zones, options: argparse.Namespace) -> None:
         options.base,
         floor=options.floor,
         database=options.database,
+        format=options.format,
         infer_schema=options.infer_schema,
+        allow_empty=options.allow_empty,
     )
 
 
+def _ingest(zones: Zones, options: argparse.Namespace) -> None:
+    paths = list(filter(None, options.list.read_text().split("\n")))
+    ingest_with_account(read_listed_files(zones.spark, paths, options.landing), zones.bronze).show()
+
+
 def _increment(zones: Zones, options: argparse.Namespace) -> None:
     load_increment(zones.spark.read.parquet(options.deliveries), zones, options.floor)
 
@@ -103,6 +115,24 @@ def _compact(zones: Zones, options: argparse.Namespace) -> None:
     compact(zones.bronze)
 
 
+def _requeue(zones: Zones, options: argparse.Namespace) -> None:
+    requeue_lost(zones, options.floor)
+
+
+def _retract(zones: Zones, options: argparse.Namespace) -> None:
+    retract_runs(zones, options.first, options.last, options.floor)
+
+
+def _migrate(zones: Zones, options: argparse.Namespace) -> None:
+    migrate_zones(zones, options.to)
+
+
+def _maintain(zones: Zones, options: argparse.Namespace) -> None:
+    for table in map(zones.table, options.tables):
+        for folder in maintain(table, options.keep) if table.exists() else []:
+            print(f"no longer needed: {folder}")
+
+
 def _validate(zones: Zones, options: argparse.Namespace) -> None:
     """Ends with an error if a check fails, so that a scheduler holds back what depends on it."""
     checks = silver_checks(zones.silver.read(), zones.languages.read(), options.floor).collect()
@@ -120,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=function)
         command.add_argument("--base", required=True, help="folder that holds the zones")
         command.add_argument("--database", help="database to register the tables in")
+        command.add_argument("--format", default="parquet", help="file format of new tables")
         if "landing" in inputs:
             command.add_argument("--landing", required=True, help="folder of the JSON files")
         if "floor" in inputs:
@@ -128,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command = job(_refresh, "rebuild all zones from a landing folder", "landing", "floor")
     command.add_argument("--infer-schema", action="store_true", help="keep undeclared fields")
+    command.add_argument("--allow-empty", action="store_true", help="go on without any record")
+
+    command = job(_ingest, "overwrite bronze from exactly the listed files", "landing")
+    command.add_argument("--list", required=True, type=Path, help="paths in the folder, one a line")
 
     command = job(_increment, "add unseen deliveries to all zones", "floor")
     command.add_argument("--deliveries", required=True, help="Parquet with movies and arrived_at")
@@ -147,6 +182,19 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--marks", required=True, help="Parquet in the shape of status_marks")
 
     job(_compact, "rewrite bronze with each record once")
+    job(_requeue, "send the loaded records that silver has lost back to 'new'", "floor")
+
+    command = job(_retract, "take back the ingest runs of some days", "floor")
+    for name in ("--first", "--last"):
+        command.add_argument(name, required=True, type=date.fromisoformat, help="as 2024-03-31")
+
+    command = job(_migrate, "move the zone tables to another file format")
+    command.add_argument("--to", required=True, help="a file format of Spark's, such as orc")
+
+    command = job(_maintain, "merge small appends, and list the folders that may be deleted")
+    command.add_argument("--keep", type=int, default=2, help="versions to keep")
+    command.add_argument("--tables", nargs="+", default=list(TABLE_NAMES), help="folder names")
+
     job(_validate, "check silver, and fail if it is not fit to publish", "floor")
 
     commands.add_parser("list", help="list the named queries")

@@ -1,5 +1,6 @@
 """The landing folder, the shared scratch folder and the command line."""
 
+import gzip
 import json
 from pathlib import Path
 from unittest.mock import Mock
@@ -33,7 +34,54 @@ def test_only_marked_files_directly_in_the_folder_are_read(spark, folder):
 
 def test_listed_files_are_read_whatever_their_name(spark, folder):
     paths = [str(folder / "film.json"), str(folder / "year=1/movie_5.json")]
-    assert_same_rows(landing.read_listed_records(spark, paths).select("movies.Id"), [(3,), (5,)])
+    records = landing.unpack_files(landing.read_listed_files(spark, paths))
+    assert_same_rows(records.select("movies.Id"), [(3,), (5,)])
+    with pytest.raises(FileNotFoundError, match="movie_..json"):
+        landing.read_listed_files(spark, ["film.json", "movie_?.json"], str(folder))
+
+
+def test_awkward_files_are_read_or_reported_and_stop_nothing(spark, run, tmp_path, zones, caplog):
+    (folder := tmp_path / "landing").mkdir()
+    names = ["movie_0.json", "movie_1.gz", "movie_2.json.gz", "_movie_3.json", ".movie_4"]
+    for number, name in enumerate(names):
+        text = json.dumps({"movie": [movie(Id=number)]}).encode()
+        (folder / name).write_bytes(gzip.compress(text) if number == 2 else text)
+    (folder / "movie_5.json").touch()
+    places = ["--landing", folder, "--base", zones.base.path]
+
+    run("watch", *places)
+    assert_same_rows(zones.bronze.read().select("movies.Id"), zip(range(3)))
+    assert "_movie_3.json" in caplog.text
+    for options in ([], ["--infer-schema"]):
+        run("refresh", *places, *options)
+        assert_same_rows(zones.silver.read().select("movie_id"), zip(range(5)))
+    run("rejects", *places)
+    rejects = zones.table("rejects").read().select("file_path", "problem")
+    assert tuples(rejects) == [("movie_5.json", "blank")]
+
+
+def test_watching_a_refreshed_folder_doubles_nothing(run, folder, zones):
+    places = ["--landing", folder, "--base", zones.base.path]
+    run("refresh", *places)
+    (folder / "movie_7.json").write_text(json.dumps({"movie": [movie(Id=1), movie(Id=7)]}))
+    run("watch", *places)
+    run("load", *places[2:])
+    assert zones.bronze.read().count() == 3
+    assert_same_rows(zones.silver.read().select("movie_id"), [(1,), (2,), (7,)])
+
+
+def test_commands_ingest_a_list_and_look_after_its_storage(run, folder, tmp_path, zones):
+    base = ["--base", zones.base.path]
+    run("refresh", "--landing", folder, *base, "--format", "orc")
+    (tmp_path / "list").write_text("film.json\nmovie_1.json\n")
+    run("ingest", "--landing", folder, "--list", tmp_path / "list", *base)
+    assert zones.bronze.current().format == "orc"
+    for command in (["requeue"], ["migrate", "--to", "parquet"], ["maintain", "--keep", 1]):
+        run(*command, *base)
+    assert [version.format for version in zones.bronze.versions()] == ["parquet"]
+    assert_same_rows(zones.bronze.read().select("movies.Id"), [(1,), (3,)])
+    run("retract", "--first", "2000-01-01", "--last", "2999-01-01", *base)
+    assert zones.bronze.read().isEmpty()
 
 
 def test_last_of_two_equal_keys_wins_even_beside_an_ill_typed_value(spark, tmp_path):
