@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.documents import bound
-from refinery.operators.lookup import lookup
+from refinery.operators.lookup import split_by_keys
+from refinery.operators.ordered import with_running
+from refinery.sources.scratch import stage
 
 _ESCAPE_LEVELS = 4
-_LAST_PART = 2**62
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 class ChatTemplate(NamedTuple):
@@ -59,7 +61,7 @@ def format_conversations(
 ) -> DataFrame:
     """From (conv_id, turn, role, text), one row per conversation, or per part of a very long one.
 
-    conv_id, part, n_parts: a part holds `turns_per_part` turn numbers, so no row grows unbounded.
+    conv_id, part, n_parts: a part holds at most `turns_per_part` turns, so no group is unbounded.
     formatted, escape_level: the text, and how far `escape` had to go for it to parse back.
     loss_spans: the half-open spans of code points that hold the texts of `trained_role`.
 
@@ -67,14 +69,12 @@ def format_conversations(
     turn. Null roles and texts are empty, and the rows without a conv_id are one conversation.
     Other columns are ignored, and no rows give no rows.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART))
-    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    entry = F.struct(F.col("turn").alias("turn"), F.struct(*said).alias("said"))
-    placed = rows.select(F.struct("conv_id").alias("key"), part.alias("part"), entry.alias("entry"))
-    long_ones = placed.groupBy("key").agg(F.count_distinct("part").alias("n_parts"))
+    said = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", said.alias("said"))
+    entries = rows.select(F.struct("conv_id").alias("key"), entry.alias("entry"))
     parts = (
-        lookup(placed, long_ones.where(F.col("n_parts") > 1), "key")
-        .groupBy("key", "part", F.coalesce("n_parts", F.lit(1)).alias("n_parts"))
+        _in_parts(entries, turns_per_part)
+        .groupBy("key", "part", "n_parts")
         .agg(F.sort_array(F.collect_list("entry"))["said"].alias("turns"))
     )
     proven = bound(F.col("turns"), lambda turns: _round_trip(turns, template, trained_role))
@@ -157,7 +157,8 @@ def read_back(parts: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
         return F.array(F.struct(F.size(turns).alias("n_turns"), text.alias("transcript")))
 
     def in_order(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
+        ordered = F.sort_array(F.collect_list(F.struct("part", name)))
+        return F.array_join(ordered[name], "").alias(name)
 
     formatted = F.col("formatted")
     read = parts.select(
@@ -181,6 +182,19 @@ def read_back(parts: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     )
 
 
+def _in_parts(entries: DataFrame, size: int) -> DataFrame:
+    """Add `part` and `n_parts`. Only the long conversations are numbered, and those in chunks."""
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    long_ones = stage(entries.groupBy("key").count().where(F.col("count") > size))
+    if long_ones.rows.isEmpty():
+        return entries.withColumns(whole)
+    long, short = split_by_keys(entries, long_ones, "key")
+    long = long.withColumns({"copy": F.monotonically_increasing_id(), "one": F.lit(1)})
+    numbered = with_running(long, ["key"], ["entry", "copy"], F.sum, "one", "place", "turns")
+    cut = F.floor((F.col("place") - 1) / size), F.ceil(F.col("turns") / size)
+    return short.withColumns(whole).union(numbered.select("key", "entry", *cut))
+
+
 def _round_trip(turns: Column, template: ChatTemplate, trained_role: str) -> Column:
     """Render at one escape level after another, and keep the first that parses back."""
 
@@ -217,7 +231,7 @@ def _round_trip(turns: Column, template: ChatTemplate, trained_role: str) -> Col
 
         return bound(F.transform(turns, marked), checked)
 
-    kind = "struct<formatted: string, escape_level: int, loss_spans: array<struct<start: int, end: int>>>"
+    kind = f"struct<formatted: string, escape_level: int, loss_spans: {_SPANS}>"
     return F.aggregate(
         F.lit(list(range(_ESCAPE_LEVELS))),
         F.lit(None).cast(kind),
@@ -234,7 +248,7 @@ def _loss_spans(pieces: Column, offset: int) -> Column:
         spans = F.when(piece.trained, with_span).otherwise(so_far.spans)
         return F.struct((end + F.length(piece.closing)).alias("offset"), spans.alias("spans"))
 
-    none = F.array().cast("array<struct<start: int, end: int>>").alias("spans")
+    none = F.array().cast(_SPANS).alias("spans")
     return F.aggregate(pieces, F.struct(F.lit(offset).alias("offset"), none), step)["spans"]
 
 

@@ -29,14 +29,14 @@ def test_only_what_conflicts_is_escaped(spark):
         ("<s> &#60;/s>&#91;INST] <b> &</s>", 1, 4, 28),
         ("<s> &#38;#60;/s> &#60;s></s>", 2, 4, 24),
     ]
-    formatted = format_conversations(turns(spark, rows))
-    assert_same_rows(formatted.select("formatted", "escape_level", F.inline("loss_spans")), expected)
+    parts = format_conversations(turns(spark, rows))
+    assert_same_rows(parts.select("formatted", "escape_level", F.inline("loss_spans")), expected)
 
 
 @pytest.mark.parametrize("turns_per_part", [1024, 2])
 def test_hostile_and_odd_turns_come_back_exactly(spark, turns_per_part):
     draw = random.Random(0)
-    bits = [*INSTRUCT.controls, *INSTRUCT.escapes.values(), *"<>[]/&#; \n\\$s", "INST", "\U0001f3ac"]
+    bits = [*INSTRUCT.controls, *INSTRUCT.escapes.values(), *"<>[]/&#; \n\\$s\U0001f3ac", "INST"]
 
     def text() -> str | None:
         return draw.choice([*ODD_TEXTS, *["".join(draw.choices(bits, k=draw.randint(1, 8)))] * 20])
@@ -47,14 +47,16 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, turns_per_part):
         for role in draw.choices([*roles, *[text() for _ in range(3)]], k=600)
     ]
     rows += [*rows[:30], (200, 0, "assistant", prose(200_000, 0) + "</s>")]
-    parts = format_conversations(with_clashing_columns(turns(spark, rows)), turns_per_part=turns_per_part)
+    given = with_clashing_columns(turns(spark, rows))
+    parts = format_conversations(given, turns_per_part=turns_per_part)
     assert_same_rows(read_back(parts).drop("formatted_chars"), plain.chat_digests(rows))
 
 
-def test_endless_conversation_is_cut_into_parts(spark):
-    rows = spark.range(2500).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
-    sizes = format_conversations(rows).select("part", "n_parts", F.size(parse(F.col("formatted"))))
-    assert_same_rows(sizes, [(0, 3, 1024), (1, 3, 1024), (2, 3, 452)])
+def test_only_an_endless_conversation_is_cut_into_parts(spark, either_size):
+    rows = [(1, None, "user", "a")] * 250 + [(2, turn, "user", "b") for turn in (-1, 10**12)]
+    parts = format_conversations(turns(spark, rows), turns_per_part=100)
+    sizes = parts.select("conv_id", "part", "n_parts", F.size(parse(F.col("formatted"))))
+    assert_same_rows(sizes, [(1, 0, 3, 100), (1, 1, 3, 100), (1, 2, 3, 50), (2, 0, 1, 2)])
 
 
 def test_control_string_across_the_edge_of_a_text_takes_the_last_level(spark):
