@@ -31,9 +31,10 @@ def fit_tree(
     least, best = _impurity(labels.sum(), total), None
     for feature, column in enumerate(values.T):
         order = np.argsort(column)
-        ordered, n_below, yes_below = column[order], np.arange(1, total), labels[order].cumsum()[:-1]
-        impurity = _impurity(yes_below, n_below) + _impurity(labels.sum() - yes_below, n_below[::-1])
-        allowed = (ordered[1:] > ordered[:-1]) & (np.minimum(n_below, n_below[::-1]) >= min_leaf)
+        ordered, yes_below = column[order], labels[order].cumsum()[:-1]
+        n_below, n_above = np.arange(1, total), np.arange(total - 1, 0, -1)
+        impurity = _impurity(yes_below, n_below) + _impurity(labels.sum() - yes_below, n_above)
+        allowed = (ordered[1:] > ordered[:-1]) & (np.minimum(n_below, n_above) >= min_leaf)
         cut = np.where(allowed, impurity, np.inf).argmin()
         if allowed[cut] and impurity[cut] < least - 1e-9:
             least, best = impurity[cut], (feature, float(ordered[cut : cut + 2].mean()))

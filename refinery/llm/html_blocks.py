@@ -22,7 +22,7 @@ _UNSEEN = _names(
     "textarea title video"
 )
 # Elements that are ended by the next of their kind, headings, and a page's furniture.
-_SELF_ENDING = _names("dd dt li p td th tr")
+_SELF_ENDING = _names("a dd dt li td th tr")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _FURNITURE = _names("aside dialog footer form menu nav")
 
@@ -96,9 +96,11 @@ class _BlockParser(HTMLParser):
             elif tag == "br":
                 self._parts.append(" ")
                 self._after_break = True
+            if tag in _BLOCK:
+                self._close("p")
         if tag in _VOID:
             return
-        if tag in ("p", "a") or tag in _SELF_ENDING and self._stack[-1].tag == tag:
+        if tag in _SELF_ENDING and self._stack[-1].tag == tag:
             self._close(tag)
         self._stack.append(self._entered(tag, dict(attrs)))
         self._open[tag] += 1
@@ -124,8 +126,14 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if self._chars:
             words, began = "".join(self._parts).split(), self._began_in
-            links, furniture = self._link_chars / self._chars, 2 * self._furniture_chars > self._chars
-            block = Block(" ".join(words), len(words), links, began.heading, furniture, began.article)
+            block = Block(
+                text=" ".join(words),
+                words=len(words),
+                link_density=self._link_chars / self._chars,
+                heading=began.heading,
+                furniture=2 * self._furniture_chars > self._chars,
+                article=began.article,
+            )
             self.blocks.append(block)
             self._chars = self._link_chars = self._furniture_chars = 0
         self._parts.clear()
@@ -152,4 +160,6 @@ class _BlockParser(HTMLParser):
             furniture |= page_header or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         article |= tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
         link |= tag == "a" and "href" in attrs
-        return _Context(tag, unseen or tag in _UNSEEN, link, heading or tag in _HEADINGS, furniture, article)
+        unseen |= tag in _UNSEEN
+        heading |= tag in _HEADINGS
+        return _Context(tag, unseen, link, heading, furniture, article)

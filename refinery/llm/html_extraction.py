@@ -62,7 +62,8 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
 
 def sample_pages(spark: SparkSession) -> DataFrame:
     """The library's own marked pages: invented ones in common layouts, labelled by hand."""
-    _, *pages = files(__package__).joinpath("labelled_pages.html").read_text("utf-8").split("<html>")
+    marked = files(__package__).joinpath("labelled_pages.html").read_text("utf-8")
+    _, *pages = marked.split("<html>")
     return spark.createDataFrame(pa.table({"html": pages})).coalesce(1)
 
 

@@ -17,15 +17,16 @@ from refinery.llm.html_extraction import (
     sample_pages,
 )
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_same_rows, read_rows, tuples
+from tests.support import assert_same_rows, dicts, read_rows
 
 FIRST, SECOND, OTHER = (prose(40, seed) for seed in range(3))
 MENU = "<ul>" + "<li><a href='/'>Section</a>" * 5 + "</ul>"
-STORY = f"<h1>A title</h1><p>{FIRST}<p>So it goes.<p>{SECOND}</p>"
+STORY = f"<h1>A title</h1><p>{FIRST}<p>So it goes.<p>{SECOND}"
 LAYOUTS = [
     f"<header>{OTHER}</header><nav>{MENU}</nav><article>{STORY}</article><footer>{OTHER}</footer>",
-    f"<div class='cookie-bar'>{OTHER}</div><div id='main-content'>{STORY}<div class='comments'><p>{OTHER}",
-    f"<main><form><p>{OTHER}</form>{STORY}<aside>{OTHER}</aside><div class='adSlot'>Buy</div></main>",
+    f"<div class='cookie-bar'>{OTHER}</div><div id='main-content'>{STORY}"
+    f"<div class='comments'><p>{OTHER}<p>{OTHER}",
+    f"<main><form><p>{OTHER}</form>{STORY}<aside>{OTHER}</aside><p class='adSlot'>Buy</main>",
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>Copyright</div>",
     f"<div class='layout with-sidebar'><p>{OTHER}</p><article>{STORY}</article><p>{OTHER}</div>",
 ]
@@ -38,7 +39,7 @@ def tree(spark):
 
 def extracted(spark, tree, pages):
     rows = spark.createDataFrame([(page, "old") for page in pages], "html string, text string")
-    return [text for text, in tuples(extract_main_text(with_clashing_columns(rows), tree).select("text"))]
+    return [row["text"] for row in dicts(extract_main_text(with_clashing_columns(rows), tree))]
 
 
 @pytest.mark.parametrize(
@@ -47,7 +48,7 @@ def extracted(spark, tree, pages):
         ("<p> a \n<b>b</b>c&nbsp;&amp;&#x41;&lt;p&gt;<br>d<br> <br>e", ["a bc &A<p> d", "e"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<p><b>a<br><p>b</div></span>c<LI>d", ["a", "b", "c", "d"]),
-        ("a<span hidden>b</span><div style='display: none'><p>c</div><svg><g/>d</svg>e", ["a", "e"]),
+        ("a<i hidden>b</i><div style='display: none'><p>c</div><svg><g/>d</svg>e", ["a", "e"]),
         ("1 < 2 <a title='>'>x", ["1 < 2 x"]),
     ],
 )
@@ -83,7 +84,8 @@ def test_tree_is_accurate_on_held_out_blocks(spark):
 def test_tree_splits_where_the_labels_change():
     values = np.array([[a, b] for a in range(4) for b in range(4)], float)
     labels = (values[:, 0] > 1) & (values[:, 1] > 0)
-    assert fit_tree(values, labels, "ab", 5, 1) == Split("a", 1.5, False, Split("b", 0.5, False, True))
+    expected = Split("a", 1.5, False, Split("b", 0.5, False, True))
+    assert fit_tree(values, labels, "ab", 5, 1) == expected
     assert fit_tree(values[:0], labels[:0], "ab", 5, 1) is True
 
 
