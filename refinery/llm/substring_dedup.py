@@ -59,16 +59,21 @@ def remove_repeated_strings(
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
-    """Spans (doc_id, start, end) that may overlap. A piece is `bytes` from an `origin` in a text."""
+    """Spans (doc_id, start, end), which may overlap.
+
+    A piece is some `bytes` from an `origin` in a text: at first the whole text, and later a segment
+    of an oversize bucket. A variant is the first of the segments with one content.
+    """
     origin = F.lit(0).cast("long").alias("origin")
+    end = (F.col("start") + F.col("length")).alias("end")
     pieces = docs.select(F.col("doc_id").cast("long"), origin, _utf8(F.col("text")).alias("bytes"))
     anchor_bytes, found = math.ceil(min_bytes / 3), []
     while True:
         segments = _shared_segments(pieces, min_bytes, anchor_bytes)
         place = F.min(F.struct("doc_id", "origin", "start", "length", "uses")).alias("first")
         variants = stage(segments.groupBy("content").agg(place, F.count("*").alias("copies"))).rows
-        copied = matching(segments, variants.where(F.col("copies") > 1).select("content"), "content")
-        found.append(copied.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end")))
+        copied = variants.where(F.col("copies") > 1).select("content")
+        found.append(matching(segments, copied, "content").select("doc_id", "start", end))
 
         variants = variants.select("content.anchor", "first.*")
         buckets = stage(
@@ -76,17 +81,18 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataF
             .agg(F.sum("length").alias("weight"), F.sum("uses").alias("all_uses"))
             .where(F.col("all_uses") > 1)
         )
-        variants = matching(variants, buckets, "anchor")
+        fetched = _with_bytes(matching(variants, buckets, "anchor"), pieces)
         fits = (F.col("weight") <= bucket_bytes) | F.lit(anchor_bytes == min_bytes)
         weights = buckets.rows.agg(F.sum(F.when(fits, F.col("weight"))), F.count_if(~fits))
         weight, n_oversize = weights.first()
-        found.append(_sorted_out(_with_bytes(variants.where(fits), pieces), weight or 0, min_bytes))
+        if n_oversize:
+            fetched = stage(fetched).rows
+        found.append(_sorted_out(fetched.where(fits), weight or 0, min_bytes))
         if not n_oversize:
             return reduce(DataFrame.union, found)
 
-        oversize = _with_bytes(variants.where(~fits), pieces)
-        pieces = stage(oversize.select("doc_id", F.col("start").alias("origin"), "bytes")).rows
-        anchor_bytes = min_bytes - (min_bytes - anchor_bytes) // 3
+        pieces = fetched.where(~fits).select("doc_id", F.col("start").alias("origin"), "bytes")
+        pieces, anchor_bytes = stage(pieces).rows, min_bytes - (min_bytes - anchor_bytes) // 3
 
 
 def _shared_segments(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -160,7 +166,7 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """Cut the segments' bytes out of their pieces."""
     key = F.struct("doc_id", "origin").alias("piece")
     wanted = segments.groupBy(key).agg(
-        F.collect_list(F.struct("anchor", "start", "length")).alias("wanted")
+        F.collect_list(F.struct("anchor", "weight", "start", "length")).alias("wanted")
     )
     start = F.col("start") - F.col("piece.origin")
     return (
@@ -168,6 +174,7 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
         .select("piece", "bytes", F.inline("wanted"))
         .select(
             "anchor",
+            "weight",
             "piece.doc_id",
             "start",
             _between(F.col("bytes"), start, start + F.col("length")).alias("bytes"),
@@ -189,7 +196,7 @@ def _sorted_out(segments: DataFrame, weight: int, min_bytes: int) -> DataFrame:
         return pa.table({"doc_id": bundle["doc_id"].to_numpy()[owner], **spans})
 
     bundle = F.pmod(F.xxhash64("anchor"), F.lit(weight // _SORTED_AT_ONCE + 1))
-    bundles = segments.withColumn("bundle", bundle).drop("anchor").groupBy("bundle")
+    bundles = segments.select(bundle.alias("bundle"), "doc_id", "start", "bytes").groupBy("bundle")
     return bundles.applyInArrow(sort, "doc_id long, start long, end long")
 
 
