@@ -32,7 +32,9 @@ def repeated_suffixes(data: np.ndarray, room: np.ndarray, depth: int) -> np.ndar
             unsettled &= later > 0
 
 
-def _split_into_buckets(keys: np.ndarray, suffixes: np.ndarray, size: int) -> tuple[np.ndarray, int]:
+def _split_into_buckets(
+    keys: np.ndarray, suffixes: np.ndarray, size: int
+) -> tuple[np.ndarray, int]:
     """Sort suffixes by key. Those with equal keys point to one bucket, and all others to 0."""
     suffixes = suffixes[np.argsort(keys[suffixes])]
     ordered = keys[suffixes]

@@ -32,7 +32,7 @@ def find_contamination(
 
     n_words, n_hit: its terms, and those inside an exact occurrence of a window.
     spans: the hit terms, as half-open runs of positions.
-    items, near_items: the items with a window that occurs exactly, or within `slop`; as sorted text.
+    items, near_items: the sorted ids, as text, of the items that occur exactly, or within `slop`.
     contaminated: whether any term is hit, and at least `percent` of them.
 
     Null text has no terms, in a document or an item. Repeated items count once, and an item
@@ -94,7 +94,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Where each of the distinct `phrases` (phrase, terms) occurs: doc_id, phrase, start, end, shift.
+    """Where the distinct `phrases` (phrase, terms) occur: doc_id, phrase, start, end, shift.
 
     An occurrence of the phrase's rarest term fixes a place for each other term. It is a match if
     every term occurs within `slop` positions of its place, and `shift` is the greatest of those
@@ -174,5 +174,5 @@ def _words() -> Column:
 
 def _folded(word: Column) -> Column:
     """A to Z in lower case. `lower` is much the faster, but would change other letters too."""
-    plain = F.octet_length(word) == F.length(word)
-    return F.when(plain, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+    translated = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)

@@ -32,7 +32,12 @@ _STRUCTURED = re.compile(
 )
 _CLUE = re.compile("[0-9@]")
 _CAPITALISED = regex.compile(r"\p{Lu}(?<!\w.)[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]+)*")
-_NAME_RUN = regex.compile(r"(?: (?:\p{Lu}\. )?((?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}\p{L}+)*)){1,2}")
+# One or two names after a title or given name, each perhaps after an initial.
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}\p{L}+)*"
+_NAME_RUN = regex.compile(rf"(?: (?:\p{{Lu}}\. )?({_NAME})){{1,2}}")
+_ANY_OF_NAMES = r"(?<!\w)(?=\p{Lu})(?i:\L<names>)(?!\w)"
+# The kinds whose spaces and dashes are no part of the value.
+_GROUPED = ("card", "iban", "phone", "ssn")
 _ATTEMPTS_PER_SHAPE = 4
 
 
@@ -70,7 +75,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     noise = _digest(key, f"{kind}\0{value}\0{attempt}", 2 * (len(value) + 2 * extra + 8))
     draws = (high << 8 | low for high, low in zip(noise[::2], noise[1::2]))
     if kind == "ipv4":
-        return ".".join(str(1 + next(draws) % limit) for limit in (223, 254, 254, 254 << extra))
+        # An address cannot grow and stay valid, so that is the very last resort.
+        limits = 223, 254, 254, 254 << extra // 16
+        return ".".join(str(1 + next(draws) % limit) for limit in limits)
     if kind == "email":
         name, dot, top_level = value.rpartition(".")
         return _scrambled("x" * extra + name, draws) + dot + top_level
@@ -92,7 +99,7 @@ def styled_like(original: str, kind: str, surrogate: str) -> str:
     """A surrogate with the separators and capitals of the mention that it replaces."""
     if kind in ("secret", "ipv4"):
         return surrogate
-    if kind in ("card", "iban", "phone", "ssn"):
+    if kind in _GROUPED:
         rest = iter(surrogate)
         return "".join([next(rest) if char.isalnum() else char for char in original] + list(rest))
     if original.isupper():
@@ -109,7 +116,7 @@ def _structured(text: str) -> Iterator[Mention]:
         end = len(text) if end < 0 else end
         for match in _STRUCTURED.finditer(text, start, end):
             kind, value = match.lastgroup.removeprefix("foreign_"), match[match.lastgroup]
-            if kind in ("card", "iban", "phone", "ssn"):
+            if kind in _GROUPED:
                 value = "".join(filter(str.isalnum, value))
             elif kind != "secret":
                 value = value.lower()
@@ -139,7 +146,7 @@ def _people(text: str) -> Iterator[Mention]:
             else:
                 kinds.setdefault(part, "surname")
     if kinds:
-        for word in regex.finditer(r"(?<!\w)(?=\p{Lu})(?i:\L<names>)(?!\w)", text, names=list(kinds)):
+        for word in regex.finditer(_ANY_OF_NAMES, text, names=list(kinds)):
             if kind := kinds.get(word[0].lower()):
                 yield Mention(*word.span(), kind, word[0].lower())
 
@@ -167,8 +174,8 @@ def _alphabet(char: str) -> str:
     if script in names.SOUNDS:
         return "".join(names.SOUNDS[script])
     kind, first = unicodedata.category(char), ord(char) & ~0x7F
-    nearby = map(chr, range(first, first + 0x80))
-    return "".join(c for c in nearby if (names.script_of(c), unicodedata.category(c)) == (script, kind))
+    nearby = [c for c in map(chr, range(first, first + 0x80)) if unicodedata.category(c) == kind]
+    return "".join(other for other in nearby if names.script_of(other) == script)
 
 
 def _coined_name(kind: str, value: str, extra: int, draws: Iterator[int]) -> str:

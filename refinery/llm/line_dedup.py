@@ -7,6 +7,7 @@ the lines that have a close neighbour ever cross a shuffle as text.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +80,8 @@ def dedup_lines(
 
     rows = beside(docs, stage_outcome(docs.sparkSession, surviving), F.col("doc_id"))
     rows = rows.withColumn("new", bound(F.split("doc.text", "\n"), rewritten))
-    return unpacked(rows, text=F.col("new.text"), n_lines_removed=F.coalesce("new.removed", F.lit(0)))
+    n_removed = F.coalesce("new.removed", F.lit(0))
+    return unpacked(rows, text=F.col("new.text"), n_lines_removed=n_removed)
 
 
 def _fingerprinted(docs: DataFrame) -> DataFrame:
@@ -210,31 +212,21 @@ def _components(members: DataFrame, rule: LineSimilarity, tile_lines: int) -> Da
 
 
 def _links(tiles: DataFrame, n_rows: int, rule: LineSimilarity) -> DataFrame:
-    """Edges (a, b) that connect what is linked within each tile (bucket, chunk, party).
-
-    Lines that are connected already are not compared, so n near copies cost about n comparisons.
-    """
+    """Edges (a, b) that connect what is linked within each tile (bucket, chunk, party)."""
 
     def link(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by([("bucket", "ascending"), ("tile", "ascending")])
+        bundle = bundle.sort_by("tile")
         texts = [
-            line
+            line.decode()
             for part in arrays.slices(bundle.to_batches())
             for line in simhash.normalised(b"\n".join(arrays.as_bytes(part["text"]))).split(b"\n")
         ]
-        prints, groups = _prints(bundle), bundle["component"].to_numpy().copy()
-        bounds = arrays.run_bounds(bundle["tile"].to_numpy()).tolist()
-        edges = []
-        for start, end in zip(bounds, bounds[1:]):
-            for row in range(start + 1, end):
-                apart = simhash.bits_apart(prints[:, start:row], prints[:, row])
-                near, text = start + np.flatnonzero(apart <= rule.max_bits_apart), texts[row].decode()
-                while len(near := near[groups[near] != groups[row]]):
-                    other, near = near[0], near[1:]
-                    if simhash.edit_similar(text, texts[other].decode(), rule.percent):
-                        edges.append((row, other))
-                        tile = groups[start:end]
-                        tile[tile == groups[row]] = groups[other]
+        prints, groups = _prints(bundle), bundle["component"].to_numpy()
+        edges = [
+            (start + a, start + b)
+            for start, end in pairwise(arrays.run_bounds(bundle["tile"].to_numpy()).tolist())
+            for a, b in _spanning(texts[start:end], prints[:, start:end], groups[start:end], rule)
+        ]
         ends = bundle["node"].to_numpy()[np.array(edges, np.int64).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -245,5 +237,20 @@ def _links(tiles: DataFrame, n_rows: int, rule: LineSimilarity) -> DataFrame:
     return stage(bundles.applyInArrow(link, "a long, b long")).rows
 
 
+def _spanning(
+    texts: list[str], prints: np.ndarray, groups: np.ndarray, rule: LineSimilarity
+) -> Iterator[tuple[int, int]]:
+    """Links between different groups only, so that n near copies cost about n comparisons."""
+    groups = groups.copy()
+    for row in range(1, len(texts)):
+        apart = simhash.bits_apart(prints[:, :row], prints[:, row])
+        near = np.flatnonzero(apart <= rule.max_bits_apart)
+        while len(near := near[groups[near] != groups[row]]):
+            other, near = near[0], near[1:]
+            if simhash.edit_similar(texts[row], texts[other], rule.percent):
+                groups[groups == groups[row]] = groups[other]
+                yield row, other
+
+
 def _prints(rows: pa.Table) -> np.ndarray:
     return np.array([rows["high"].to_numpy(), rows["low"].to_numpy()]).view(np.uint64)

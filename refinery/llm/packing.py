@@ -86,7 +86,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(sequence_tokens)
         for part in arrays.slices(batches, size=1 << 21):
-            first_sequence, pieces = part["task"][0].as_py() << 32, []
+            first, pieces = part["task"][0].as_py() << 32, []
             for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenize(part["text"])):
                 ids += end
                 total = len(ids) // ID_BYTES
@@ -94,7 +94,7 @@ def pack_documents(
                     size = min(sequence_tokens, total - start)
                     window, offset = levels.place(size)
                     own = ids[ID_BYTES * start : ID_BYTES * (start + size)]
-                    pieces.append((doc_id, start, size, total, first_sequence + window, offset, own))
+                    pieces.append((doc_id, start, size, total, first + window, offset, own))
             yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
 
     return (

@@ -4,16 +4,17 @@ import unicodedata
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 _GIVEN = {
-    ("LATIN", "female"): "alice amelia ana anna barbara camille carmen charlotte chloé claire elena "
-    "elizabeth emily emma fatima hannah helen ingrid isabel jane jennifer jessica julia karen "
-    "katrin laura linda lisa lucía margaret maria maría marie mary monika nancy nathalie olivia "
-    "patricia petra priya sabine sarah sofia sophie susan ursula",
+    ("LATIN", "female"): "alice amelia ana anna barbara camille carmen charlotte chloé claire "
+    "elena elizabeth emily emma fatima hannah helen ingrid isabel jane jennifer jessica julia "
+    "karen katrin laura linda lisa lucía margaret maria maría marie mary monika nancy nathalie "
+    "olivia patricia petra priya sabine sarah sofia sophie susan ursula",
     ("LATIN", "male"): "ahmed alejandro andreas andrew antonio bob carlos charles daniel david "
     "diego edward françois george hans henry jacques james javier john josé joseph juan jürgen "
     "kevin klaus louis luis matthew michael miguel nicolas oliver pablo paul peter pierre richard "
     "robert stefan steven thomas tom william wolfgang",
     ("CYRILLIC", "female"): "анна дарья екатерина елена ирина мария наталья ольга светлана татьяна",
-    ("CYRILLIC", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
+    ("CYRILLIC", "male"): "александр алексей андрей владимир дмитрий иван михаил николай "
+    "павел сергей",
     ("GREEK", "female"): "άννα βασιλική γεωργία δήμητρα ελένη κατερίνα μαρία σοφία",
     ("GREEK", "male"): "αλέξανδρος γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος",
 }

@@ -115,7 +115,7 @@ def fit_quality_model(
 
 
 def describe(texts: pa.Array) -> np.ndarray:
-    """A row of statistics for each whole text. Shares enter by their root, which spreads small ones."""
+    """A row of statistics per whole text. Shares enter by their root, which spreads small ones."""
     data, bounds = arrays.joined(arrays.as_bytes(texts))
     words = arrays.find_words(data)
     word_bounds = np.searchsorted(words.starts, bounds)
@@ -149,7 +149,7 @@ def isotonic(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _repeats(words: np.ndarray) -> tuple[int, int, int, int]:
-    """Repeats of any word, of the commonest word, of the word before, and of five words in a row."""
+    """Repeats of any word, of the commonest word, of the word before, and of five in a row."""
     uses = np.diff(arrays.run_bounds(np.sort(words)))
     phrases = arrays.hash_windows(words, 5)
     return (

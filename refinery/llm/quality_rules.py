@@ -81,7 +81,7 @@ def judge_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `base_failed`, `kept` and `rejected_by`, the first rule that holds, to text statistics."""
+    """Add `base_failed`, `kept` and `rejected_by`, the first rule that holds, to the statistics."""
     reason = decision_list(rules)
     verdict = {"base_failed": _base_failed(), "kept": reason.isNull(), "rejected_by": reason}
     return statistics.withColumns(verdict)

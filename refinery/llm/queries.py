@@ -38,7 +38,8 @@ def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether it is kept, and else the rule that rejects it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_by_rules(docs, labels).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    verdict = ("base_failed", "kept", "rejected_by")
+    return judge_by_rules(docs, labels).select("doc_id", *counts, *verdict)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

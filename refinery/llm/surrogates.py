@@ -75,7 +75,7 @@ def _entities_by_text(texts: DataFrame) -> DataFrame:
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches):
             rows = zip(part["key"].to_pylist(), part["text"].fill_null("").to_pylist())
-            found = {(key, one.kind, one.value) for key, text in rows for one in find_mentions(text)}
+            found = {(key, it.kind, it.value) for key, text in rows for it in find_mentions(text)}
             if found:
                 yield pa.record_batch(list(map(list, zip(*found))), ["key", "kind", "value"])
 

@@ -44,6 +44,9 @@ def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             return entry.text.isin(F.get(ordered, place - 1).text, F.get(ordered, place + 1).text)
@@ -59,10 +62,7 @@ def _repeat_words(words: Column) -> Column:
     n_windows = F.size(words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(0), n_windows - 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")),
-    )
+    windows = F.transform(starts, spelled)
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)

@@ -58,8 +58,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def labelled_corpus(count: int = 400) -> tuple[list[str], list[int]]:
     """Prose and junk of many lengths, with their quality."""
     quality = [int(number % 3 > 0) for number in range(count)]
-    sizes = [25 + number * 7 % 200 for number in range(count)]
-    texts = [prose(n, i) if good else junk(i, n, i) for i, (n, good) in enumerate(zip(sizes, quality))]
+    sizes = enumerate(25 + number * 7 % 200 for number in range(count))
+    texts = [prose(size, n) if quality[n] else junk(n, size, n) for n, size in sizes]
     return texts, quality
 
 

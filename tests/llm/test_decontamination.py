@@ -21,7 +21,8 @@ def test_hits_equal_a_scan_of_every_window(spark):
     items += [(4, "no no"), (5, "É x y"), (6, None), (7, " ?! "), (None, "nobody's item")]
     texts = [*ODD_TEXTS, question.replace(" ", ",\n"), edited(question, 1, 0), "no no no, yes no"]
     texts += [f"{prose(n, 0)} {short}" for n in (247, 248)]
-    texts += ["É X_Y é x y", "Nobody's item", short.rpartition(" ")[0], f"{'no ' * 50_000}{question}"]
+    texts += ["É X_Y é x y", "Nobody's item", short.rpartition(" ")[0]]
+    texts.append("no " * 50_000 + question)
     docs = documents(spark, [*texts, "", question], [*range(len(texts)), 4, None])
     report = find_contamination(with_clashing_columns(docs), benchmark(spark, items))
     assert_same_rows(report.select(*SHOWN), plain.contamination(dict(enumerate(texts)), items))

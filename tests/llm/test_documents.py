@@ -11,8 +11,8 @@ from tests.support import assert_same_rows
 
 
 def test_each_id_keeps_its_greatest_text_and_null_ids_go(spark):
-    docs = documents(spark, ["a", "b", None, "b", None, None, "c", "d"], [1, 1, 1, 1, 2, 2, None, 3])
-    docs = with_clashing_columns(docs)
+    texts, ids = ["a", "b", None, "b", None, None, "c", "d"], [1, 1, 1, 1, 2, 2, None, 3]
+    docs = with_clashing_columns(documents(spark, texts, ids))
     single = one_row_per_id(docs)
     assert single.columns == docs.columns
     assert_same_rows(single.select("doc_id", "text"), [(1, "b"), (2, None), (3, "d")])
@@ -33,7 +33,8 @@ def test_lower_of_conflicting_labels_holds(spark):
 def test_nested_and_touching_spans_merge(spark):
     spans = [(1, 0, 9), (1, 2, 3), (1, 5, 10), (1, 10, 12), (1, 13, 14), (1, 13, 14), (2, 1, 2)]
     merged = merged_spans(spark.createDataFrame(spans, "doc_id long, start long, end long"))
-    assert_same_rows(merged.selectExpr("doc_id", "inline(spans)"), [(1, 0, 12), (1, 13, 14), (2, 1, 2)])
+    expected = [(1, 0, 12), (1, 13, 14), (2, 1, 2)]
+    assert_same_rows(merged.selectExpr("doc_id", "inline(spans)"), expected)
 
 
 @given(st.lists(st.text("ab\0 \t\n", max_size=40), max_size=5))

@@ -48,8 +48,9 @@ def deduplicated(texts: list[str | None], rule: LineSimilarity) -> list[tuple]:
 
 def test_first_of_each_group_stays(spark):
     line = prose(300, 0)
-    texts = [f"Posted on 2024-01-02.\n\n{line}\n---", f"---\n{line}x\n\nown\nown", "POSTÉD  on 1999/12/31"]
-    docs = with_clashing_columns(documents(spark, [*texts, None, "", texts[1], "x"], [*range(5), 1, None]))
+    texts = [f"Posted on 2024-01-02.\n\n{line}\n---", f"---\n{line}x\n\nown\nown"]
+    texts += ["POSTÉD  on 1999/12/31", None, "", texts[1], "x"]
+    docs = with_clashing_columns(documents(spark, texts, [*range(5), 1, None]))
     result = dedup_lines(docs)
     assert result.columns == [*docs.columns, "n_lines_removed"]
     expected = [(0, texts[0], 0), (1, "---\n\nown", 2), (2, "", 1), (3, None, 0), (4, "", 0)]
@@ -98,7 +99,12 @@ def test_fingerprint_has_the_bits_of_the_majority(size):
     assert len(arrays.find_words(np.frombuffer(line, np.uint8)).hashes) == size
 
 
-@given(st.text("ab", max_size=70), st.text("abc", max_size=9), st.integers(0, 70), st.integers(0, 100))
+@given(
+    a=st.text("ab", max_size=70),
+    insert=st.text("abc", max_size=9),
+    place=st.integers(0, 70),
+    percent=st.integers(0, 100),
+)
 def test_edit_similarity_is_exact(a, insert, place, percent):
     b = a[:place] + insert + a[place + 5 :]
     distance, longer = plain.levenshtein(a, b), max(len(a), len(b))

@@ -15,7 +15,7 @@ def tangled_texts() -> list[str | None]:
     """Pairs on both sides of the threshold, a chain, a crowd without its original, boilerplate."""
     run = words(400, "run")
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "a b c", "É", "é", "x " * 5, "x " * 9, "x " * 4]
-    texts += [" ".join(words(104, seed)[:n]) for seed, cut in [(1, 79), (2, 78)] for n in (104, cut)]
+    texts += [prose(size, seed=cut) for cut in (78, 79) for size in (104, cut)]
     texts += [" ".join(run[start : start + 100]) for start in range(0, 300, 12)]
     texts += [edited(prose(150, "crowd"), 1 + n % 5, n) for n in range(120)]
     texts += [f"{prose(40, 'notice')} {prose(n % 14, n)}" for n in range(80)]
@@ -41,10 +41,12 @@ def test_plan_for_large_data_and_odd_ids(spark, as_if_large):
 
 
 def test_a_flood_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
     verified, verify = [], near_dedup._verified
-    monkeypatch.setattr(
-        near_dedup, "_verified", lambda pairs, *a: verified.append(pairs.count()) or verify(pairs, *a)
-    )
+    monkeypatch.setattr(near_dedup, "_verified", counting)
     texts = [edited(prose(150, "flood"), n % 9, n) for n in range(900)]
     groups = near_duplicate_groups(documents(spark, texts))
     assert_same_rows(groups, plain.near_groups(dict(enumerate(texts))))

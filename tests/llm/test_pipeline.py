@@ -30,12 +30,17 @@ def as_documents(rows):
     return rows.withColumns(columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def ids_of(rows) -> set[int | None]:
+    return {row[0] for row in tuples(rows.select("doc_id"))}
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts, quality = labelled_corpus(150)
+    corpus = dict(enumerate(texts)) | PLANTED
     tables = {
-        "documents": as_documents(documents(spark, [*texts, *PLANTED.values()], [*range(150), *PLANTED])),
+        "documents": as_documents(documents(spark, corpus.values(), list(corpus))),
         "labels": label_table(spark, enumerate(quality)),
         "benchmark": spark.createDataFrame([(1, QUESTION)], ["item_id", "text"]),
     }
@@ -49,18 +54,17 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
     for (_, apply), lost in zip(corpus_pipeline.STAGES, [range(0, 150, 3), [1001], [1002], [1003]]):
         after = stage(apply(spark, docs, folder)).rows
         assert after.dtypes == docs.dtypes
-        assert sorted(tuples(docs.select("doc_id").subtract(after.select("doc_id")))) == list(zip(lost))
+        assert ids_of(docs) - ids_of(after) == set(lost)
         docs = after
-    shortened = prose(80, "own")
-    assert tuples(docs.where("doc_id = 1004").select("text", "n_chars")) == [(shortened, len(shortened))]
-    packed = corpus_pipeline.run(spark, folder)
-    assert sorted(tuples(packed.select("doc_id"))) == sorted(tuples(docs.select("doc_id")))
+    own = prose(80, "own")
+    assert tuples(docs.where("doc_id = 1004").select("text", "n_chars")) == [(own, len(own))]
+    assert ids_of(corpus_pipeline.run(spark, folder)) == ids_of(docs)
 
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_stage_copes_with_odd_rows_and_with_none(spark, folder, name, apply):
     texts = [*ODD_TEXTS, prose(50_000, 0), ORIGINAL, ORIGINAL, ORIGINAL]
-    docs = with_clashing_columns(as_documents(documents(spark, texts, [*range(200, 208), 207, None])))
-    ids = {doc for doc, in tuples(apply(spark, docs, folder).select("doc_id"))}
-    assert ids == {*range(200, 208)} | (set() if name == "line_dedup" else {None})
+    ids = [*range(200, 208), 207, None]
+    docs = with_clashing_columns(as_documents(documents(spark, texts, ids)))
+    assert ids_of(apply(spark, docs, folder)) == set(ids[:-1] if name == "line_dedup" else ids)
     assert apply(spark, docs.limit(0), folder).isEmpty()

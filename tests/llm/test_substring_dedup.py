@@ -18,11 +18,16 @@ from tests.support import assert_same_rows, dicts
 
 def assert_exact(docs, texts, min_bytes, **options):
     rows = dicts(remove_repeated_strings(docs, min_bytes, **options))
-    found = [(r["doc_id"], [tuple(span.values()) for span in r["removed"]], r["kept"]) for r in rows]
+    found = [(r["doc_id"], [tuple(s.values()) for s in r["removed"]], r["kept"]) for r in rows]
     assert sorted(found) == plain.without_repeats(dict(enumerate(texts)), min_bytes)
 
 
-@given(st.text("ab\0", max_size=30), st.integers(1, 12), st.text("ab", max_size=30), st.integers(1, 99))
+@given(
+    period=st.text("ab\0", max_size=30),
+    times=st.integers(1, 12),
+    tail=st.text("ab", max_size=30),
+    depth=st.integers(1, 99),
+)
 def test_refinement_finds_just_the_repeated_suffixes(period, times, tail, depth):
     data = (period * times + tail + period).encode()
     seen = Counter(strings := [data[at : at + depth] for at in range(len(data))])
@@ -35,7 +40,8 @@ def test_edges_of_the_rule(spark):
     digits = "".join(random.Random(0).choices("0123456789", k=800))
     shared, too_short, halves = digits[:200], digits[200:399], digits[400:600]
     texts = [*ODD_TEXTS, f"é{shared}é", f"ũ{shared}è", f"a{too_short}a", f"b{too_short}b"]
-    texts += [halves[:100], halves[100:], halves, "x" * 200, "y" * 201, "ab" * 100 + "a", "cd" * 101]
+    texts += [halves[:100], halves[100:], halves, "x" * 200, "y" * 201]
+    texts += ["ab" * 100 + "a", "cd" * 101]
     texts += [prose(20_000, 0), edited(prose(20_000, 0), 400, 0), "z" * 70_000, *[prose(99, 1)] * 3]
     docs = documents(spark, [*texts, "x" * 200, halves], [*range(len(texts)), 13, None])
     assert_exact(with_clashing_columns(docs), texts, 200)
@@ -60,8 +66,9 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_sample(spark, sample_dir, sample_texts):
+    size = {doc: len(text.encode()) for doc, text in sample_texts.items()}
     expected = [
-        (doc, size := len(sample_texts[doc].encode()), size - len(kept), len(spans), plain.sha256(kept))
+        (doc, size[doc], size[doc] - len(kept), len(spans), plain.sha256(kept))
         for doc, spans, kept in plain.without_repeats(sample_texts, 200)
     ]
     assert_same_rows(queries.repeated_strings(spark, sample_dir), expected)

@@ -21,7 +21,7 @@ def rewritten(spark, texts, key=KEY):
 
 
 def shape(text: str) -> str:
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text)
+    return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
 
 
 @pytest.mark.parametrize(
@@ -34,7 +34,8 @@ def shape(text: str) -> str:
         ("at 10.0.0.255. or 2001:DB8::1", [("ipv4", "10.0.0.255"), ("ipv6", "2001:db8::1")]),
         ("078-05-1120, DE89 3704 0044 0532", [("ssn", "078051120"), ("iban", "DE89370400440532")]),
         ('API_KEY = "aB3dE5gH7j"', [("secret", "aB3dE5gH7j")]),
-        ("Dr. O'Neil met Mary J. Roe", [("surname", "o'neil"), ("given_name", "mary"), ("surname", "roe")]),
+        ("Dr. O'Neil came", [("surname", "o'neil")]),
+        ("by Mary J. Roe", [("given_name", "mary"), ("surname", "roe")]),
         ("Version 1.2.3.4.5 of 2024-01-02 10:11:12, pi 3.1415926535897932, 300.1.1.1", []),
         ("The General Public License; a token: something. Anna sang.", []),
     ],
@@ -45,7 +46,8 @@ def test_detection(text, found):
 
 def test_formats_and_check_digits_are_kept(spark):
     texts = ["Ab.9@Mail.example.com", "+1 (682) 555-5413", "4111-1111-1111-1111", "078-05-1120"]
-    texts += ["DE89 3704 0044 0532 0130 00", 'token = "0cf1bbc67ab39b2d"', "2001:db8::1", "10.0.0.1"]
+    texts += ["DE89 3704 0044 0532 0130 00", 'token = "0cf1bbc67ab39b2d"']
+    texts += ["2001:db8::1", "10.0.0.1"]
     new = rewritten(spark, texts)
     assert list(map(shape, new[:-1])) == list(map(shape, texts[:-1])) and not set(new) & set(texts)
     assert [find_mentions(t)[0].kind for t in new] == [find_mentions(t)[0].kind for t in texts]
@@ -61,8 +63,9 @@ def test_names_keep_gender_script_and_coreference(spark):
     story, formal, russian, greek = (text.split() for text in rewritten(spark, texts))
     assert story[0] == story[8] != "Mary" and story[3] != "John"
     assert story[1] == story[4] == story[6].title() == formal[1] != "Roe"
-    kinds = [names.KIND_OF_GIVEN_NAME[n.lower()] for n in (story[0], story[3], russian[0], greek[0])]
-    assert kinds == [("LATIN", "female"), ("LATIN", "male"), ("CYRILLIC", "female"), ("GREEK", "male")]
+    given = story[0], story[3], russian[0], greek[0]
+    scripts, genders = zip(*[names.KIND_OF_GIVEN_NAME[name.lower()] for name in given])
+    assert scripts == ("LATIN", "LATIN", "CYRILLIC", "GREEK") and genders == ("female", "male") * 2
     assert re.fullmatch("[А-Я][а-я]+ова", russian[1]) and russian[1] != "Петрова"
     assert set(map(names.script_of, greek[1])) == {"GREEK"}
 
@@ -90,7 +93,9 @@ def test_odd_rows_pass_unchanged(spark):
 
 
 def test_sample_loses_its_personal_data_and_nothing_else(spark, sample_dir, sample_texts):
-    private = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|(?:\d+\.){3}\d+|[0-9a-fA-F]{40}")
+    private = re.compile(
+        r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|(?:\d+\.){3}\d+|[0-9a-fA-F]{40}"
+    )
     rows = tuples(queries.pseudonymised_texts(spark, sample_dir))
     assert len(rows) == len(sample_texts)
     for doc, text, count in rows:
