@@ -20,8 +20,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the classifier accepts. Null text is judged as empty text."""
-    docs = docs.select(COLUMNS)
-    return classify(docs, quality_model(docs, sf_dir)).where(F.col("predicted") == 1).select(COLUMNS)
+    scored = classify(docs.select(COLUMNS), quality_model(docs, sf_dir))
+    return scored.where(F.col("predicted") == 1).select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
