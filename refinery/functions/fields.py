@@ -27,7 +27,8 @@ def _number(name: str, kind: str, text_as: str) -> Column:
     """An inferred field is text as soon as one record has text there. Spark folds the test away."""
     value = F.col(name)
     spelled = F.regexp_extract(value.cast("string"), _DECIMAL, 1).try_cast(text_as)
-    return F.when(F.typeof(value) == "string", spelled.try_cast(kind)).otherwise(value.try_cast(kind))
+    is_text = F.typeof(value) == "string"
+    return F.when(is_text, spelled.try_cast(kind)).otherwise(value.try_cast(kind))
 
 
 def holds(condition: Column) -> Column:

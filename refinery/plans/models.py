@@ -41,7 +41,8 @@ def estimate_budgets(deliveries: DataFrame, floor: float = BUDGET_FLOOR) -> Data
 
     The plain model is a line through log takings. A richer one adds run time, price and year by
     ridge regression, and a level for every language and genre. It is used only if it clearly beats
-    the line on a quarter of the training movies that it has not seen. No estimate is below the floor.
+    the line on a quarter of the training movies that it has not seen. No estimate is below the
+    floor.
     """
     fields = ("Budget", "Revenue", "RunTime", "Price", "ReleaseDate", "OriginalLanguage", "genres")
     language = F.concat_ws(":", F.lit("language"), F.trim("OriginalLanguage"))
@@ -89,7 +90,7 @@ def _clue_products(movies: DataFrame) -> dict[bool, np.ndarray]:
 
 
 def _takings_line(products: np.ndarray) -> Column:
-    """Least squares of log budget on log takings, and the mean log budget where those are unknown."""
+    """Least squares of log budget on log takings, and the mean log budget without takings."""
     sums, takings = products[0] - products[_NO_TAKINGS], products[_TAKINGS]
     mean = F.lit(products[0, -1] / products[0, 0])
     if not sums[0]:
@@ -150,13 +151,15 @@ def suggest_genres(deliveries: DataFrame) -> DataFrame:
         )
     ).rows
     # Scoring multiplies the rows by words and genres, so they are spread whatever their size.
-    movies = movies.repartition(int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions")), "Id")
+    tasks = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    movies = movies.repartition(tasks, "Id")
     word, share = F.explode("words").alias("word"), 1 / F.size("genre_ids")
 
     # A movie and its words are shared out among its genres.
     examples = movies.where(F.col("split") == TRAIN).withColumn("genre", F.explode("genre_ids"))
     uses = examples.select("*", word).groupBy("word", "genre").agg(F.sum(share).alias("uses"))
-    weights = stage(uses.select("word", "genre", F.log1p(F.col("uses") / WORD_SMOOTHING).alias("weight")))
+    weight = F.log1p(F.col("uses") / WORD_SMOOTHING).alias("weight")
+    weights = stage(uses.select("word", "genre", weight))
     vocabulary = weights.rows.agg(F.count_distinct("word")).first()[0]
     genres = stage(
         examples.groupBy("genre").agg(
@@ -172,7 +175,8 @@ def suggest_genres(deliveries: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("evidence"))
     )
     score = F.col("prior") + F.col("evidence") - F.col("n_words") * F.col("word_cost")
-    best = lookup(evidence, genres, "genre").groupBy("Id").agg(F.max_by("genre", score).alias("genre"))
+    scored = lookup(evidence, genres, "genre")
+    best = scored.groupBy("Id").agg(F.max_by("genre", score).alias("genre"))
     suggestion = F.coalesce("genre", F.lit(commonest)).cast("bigint").alias("suggested_genre_id")
     return movies.join(best, "Id", "left").select("Id", "split", suggestion)
 

@@ -55,7 +55,7 @@ def refine_folder(
             files = read_listed_files(spark, landing)
             records = (infer_records if infer_schema else unpack_files)(files)
         if not allow_empty and records.isEmpty():
-            raise ValueError(f"no record found in {landing}; files need {FILE_MARKER!r} in their name")
+            raise ValueError(f"no record found in {landing}; file names need {FILE_MARKER!r}")
         return refine_records(records, Zones(spark, base, database, format), floor)
 
 

@@ -96,8 +96,8 @@ def _unpaired(records: DataFrame, spare: DataFrame) -> tuple[DataFrame, DataFram
     Only where copies fall short are the records put in order: clean ones first, then by key.
     """
     records = stage(records).rows
-    sides = spare.union(records.select("row", F.lit(-1)))
-    balance = stage(sides.groupBy("row").agg(F.sum("count").alias("count")).where("count <> 0")).rows
+    sides = spare.union(records.select("row", F.lit(-1))).groupBy("row")
+    balance = stage(sides.agg(F.sum("count").alias("count")).where("count <> 0")).rows
     short = matching(records, balance.where("count < 0"), "row").withColumn("one", F.lit(1))
     ranked = with_running(short, ["row"], ["verdict", KEY], F.sum, "one", "place", overall="all")
     left = ranked.where(F.col("place") > F.col("all") + F.col("count"))

@@ -77,7 +77,7 @@ def migrate(table: Table, format: str) -> None:
 
 def _hashed(rows: DataFrame, side: int) -> DataFrame:
     text = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
-    return rows.select(F.lit(side).alias("side"), F.xxhash64(text).cast("decimal(20)").alias("hash"))
+    return rows.select(F.lit(side), F.xxhash64(text).cast("decimal(20)")).toDF("side", "hash")
 
 
 def _merge_pieces(table: Table, small_bytes: int) -> None:

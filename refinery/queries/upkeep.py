@@ -136,7 +136,8 @@ def maintain_table_storage(spark: SparkSession, data_dir: str, keep: int = 2) ->
 
 MAINTAIN_TABLE_STORAGE_SQL = """
     SELECT version, ingestdate, status, count(*) AS row_count, count(DISTINCT movies) AS records
-    FROM (SELECT *, unnest(if(ingestdate < '2024-03-01', [2, 3], [3])) AS version FROM stored_bronze)
+    FROM (SELECT *, unnest(if(ingestdate < '2024-03-01', [2, 3], [3])) AS version
+          FROM stored_bronze)
     GROUP BY ALL"""
 
 

@@ -65,7 +65,7 @@ class Version(NamedTuple):
 class Table:
     """A table in a folder. With a name, it is kept registered as an external table.
 
-    `format` is any file format of Spark's and applies to a new table; an existing one keeps its own.
+    A new table takes `format`, any file format of Spark's. An existing one keeps its own.
     """
 
     def __init__(
@@ -220,9 +220,12 @@ class Table:
     ) -> None:
         """Store rows under their labels as a new version, unless `check` raises on reading them."""
         with self._publishing(version.folder) as pending:
-            if writes:
-                saves = [(rows.write.save, (pending / label).path) for label, rows in writes.items()]
-                side_by_side(self.spark, *[partial(*save, version.format) for save in saves])
+            saves = [
+                partial(rows.write.save, (pending / label).path, version.format)
+                for label, rows in writes.items()
+            ]
+            if saves:
+                side_by_side(self.spark, *saves)
             _describe(pending, version)
             if check:
                 check(self._scan(pending, version))

@@ -113,7 +113,7 @@ def loose_number(value: object, field: str) -> int | float | None:
 
 
 def inferred_records(files: list[dict], text_fields: set[str]) -> list[dict]:
-    """The records that differ in any field, with numbers as written in the fields that hold text."""
+    """The records that differ in any field, with numbers as written where a field holds text."""
 
     def compared(field: str, value: object) -> object:
         if isinstance(value, (list, dict, bool)):
@@ -121,7 +121,7 @@ def inferred_records(files: list[dict], text_fields: set[str]) -> list[dict]:
         return getattr(value, "text", str(value)) if field in text_fields else value
 
     def identity(element: dict) -> frozenset:
-        return frozenset((f, compared(f, value)) for f, value in element.items() if value is not None)
+        return frozenset((f, compared(f, v)) for f, v in element.items() if v is not None)
 
     found = {None if one is None else identity(one): one or {} for _, _, one in elements(files)}
     return list(found.values())

@@ -15,7 +15,7 @@ from refinery.plans.zone_checks import reconcile
 from refinery.queries import audits, bronze, estimates, gold, history
 from refinery.sources.datasets import trial_zones
 from tests.odd_data import START, movie, silver_row, write_folder
-from tests.support import assert_same_rows, frame, read_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 DAY = START.date()
 
@@ -32,17 +32,18 @@ def held(status: str, *records: dict | None) -> list[dict]:
 
 def sent(records: list[dict | None], days: list[float] | None = None, **same) -> list[dict]:
     """One delivery per record, exported in that order and arriving so many days after the start."""
+    same["exported_at"] = START
     return [
-        {"delivery_id": n, "exported_at": START, "arrived_at": START + timedelta(day), "movies": record}
-        | same
+        {"delivery_id": n, "arrived_at": START + timedelta(day), "movies": record} | same
         for n, (record, day) in enumerate(zip(records, days or [0] * len(records)))
     ]
 
 
 def test_requeue_counts_equal_rows(spark, folder, either_size):
     twins = [movie(Title=title) for title in "abc"]
+    others = [movie(Id=2), None, movie(Id=3, Budget=None)]
     stored = {
-        "stored_bronze": held("loaded", *twins, twins[0], movie(Id=2), None, movie(Id=3, Budget=None)),
+        "stored_bronze": held("loaded", *twins, twins[0], *others),
         "stored_silver": [silver_row(record) for record in (twins[0], movie(Id=2))],
     }
     zones = trial_zones(spark, folder(**stored), "bronze", "silver")
@@ -61,7 +62,8 @@ def test_requeue_knows_a_row_after_any_repair(spark, folder, mend):
     mend(zones)
     assert zones.silver.read().count() == 2
     before = zones.bronze.read()
-    assert tuples(requeue_lost(zones).exceptAll(before).select("movies.Id", "status")) == [(2, "new")]
+    changed = requeue_lost(zones).exceptAll(before)
+    assert tuples(changed.select("movies.Id", "status")) == [(2, "new")]
 
 
 def test_each_requeued_record_restores_a_missing_row_and_adds_no_surplus(spark, data_dir):
@@ -91,7 +93,8 @@ def test_a_changed_unit_is_drift_and_a_flooding_movie_is_not(spark, folder):
     flooded = usual + [movie(Id=0, RunTime=9, Price=float(n)) for n in range(500)]
     in_seconds = [record | {"RunTime": 6000} for record in usual]
     deliveries = sent(flooded + in_seconds, [0] * 20 + [1] * 500 + [31] * 20)
-    drift = audits.monthly_value_drift(spark, folder(movie_raw=deliveries, stored_bronze=held("new", *usual)))
+    data = folder(movie_raw=deliveries, stored_bronze=held("new", *usual))
+    drift = audits.monthly_value_drift(spark, data)
     assert tuples(drift.where("drifted")) == [(DAY.replace(month=11), "RunTime", 20, 1.0, True)]
 
 
@@ -116,19 +119,22 @@ def test_reconciliation(spark, folder):
 
 
 def test_marks_before_a_merge(spark, folder):
-    wishes = [(1, "new"), (2, "new"), (2, "new"), (3, "new"), (3, "loaded"), (4, "new"), (None, "new")]
+    wishes = [(1, "new"), (2, "new"), (2, "new"), (3, "new"), (3, "loaded")]
+    wishes += [(4, "new"), (None, "new")]
     marks = [
         {"mark_id": n, "marked_at": START, "status": status, "movies": number and movie(Id=number)}
         for n, (number, status) in enumerate(wishes)
     ]
-    stored = folder(status_marks=marks, stored_bronze=held("new", *[movie(Id=n) for n in (1, 1, 2, 3)]))
+    rows = held("new", *[movie(Id=n) for n in (1, 1, 2, 3)])
+    stored = folder(status_marks=marks, stored_bronze=rows)
     expected = [(0, 2, 0, "ok"), (1, 1, 1, "repeat"), (2, 1, 1, "repeat"), (3, 1, 1, "conflict")]
     expected += [(4, 1, 1, "conflict"), (5, 0, 0, "unmatched"), (6, 0, 0, "null_record")]
     assert_same_rows(bronze.audit_merge_source(spark, stored), expected)
 
 
 def test_uploader_scorecard(spark, folder):
-    rows = sent([movie(), movie(RunTime=0), None, movie(), movie()], [0, 1, 1.5, 2, 3], uploader="a")
+    records = [movie(), movie(RunTime=0), None, movie(), movie()]
+    rows = sent(records, [0, 1, 1.5, 2, 3], uploader="a")
     rows[4]["uploader"] = None
     scorecard = audits.uploader_quality_scorecard(spark, folder(movie_raw=[*rows, rows[1]]))
     assert_same_rows(scorecard, [("a", 4, 2, 1, 1, 0.25, 1, 2), (None, 1, 1, 0, 0, 0.0, 1, 1)])
@@ -137,8 +143,9 @@ def test_uploader_scorecard(spark, folder):
 def test_alert_needs_half_as_many_failures_again_as_the_week_before(spark, folder):
     runtimes, days = [0, 9, 0, 0, 0, 9, 0, 0], [0, 0, 1, 1, 1, 1, 8, 16]
     rows = sent([movie(RunTime=runtime) for runtime in runtimes + [9, 9, 0]], days + [17, 17, 18])
-    expected = [(0, 2, 1, 0.5, None, False), (1, 4, 3, 0.75, 0.5, False), (8, 1, 1, 1.0, 0.75, False)]
-    expected += [(16, 1, 1, 1.0, None, False), (17, 2, 0, 0.0, 1.0, False), (18, 1, 1, 1.0, 1 / 3, True)]
+    expected = [(0, 2, 1, 0.5, None, False), (1, 4, 3, 0.75, 0.5, False)]
+    expected += [(8, 1, 1, 1.0, 0.75, False), (16, 1, 1, 1.0, None, False)]
+    expected += [(17, 2, 0, 0.0, 1.0, False), (18, 1, 1, 1.0, 1 / 3, True)]
     alerts = audits.daily_quarantine_alerts(spark, folder(movie_raw=rows))
     assert_same_rows(alerts, [(DAY + timedelta(day), *rest) for day, *rest in expected])
 
@@ -184,7 +191,8 @@ def test_every_one_of_many_genres_is_learned(spark, folder):
         word = "".join("abcdefghij"[int(digit)] for digit in str(genre))
         return movie(Id=n, Overview=f"the {word} story", genres=[{"id": genre, "name": "g"}])
 
-    suggested = estimates.learn_missing_genres(spark, folder(movie_raw=sent([*map(film, range(3505))])))
+    data = folder(movie_raw=sent([*map(film, range(3505))]))
+    suggested = estimates.learn_missing_genres(spark, data)
     assert suggested.where("suggested_genre_id = Id % 701").count() == 3505
 
 
@@ -192,7 +200,8 @@ def test_every_one_of_many_languages_gets_its_budget_level(spark, folder):
     def film(n: int) -> dict:
         return movie(Id=n, OriginalLanguage=str(n % 401), Budget=1e8 if n % 401 % 2 else 4e6)
 
-    learned = estimates.learn_budget_repair(spark, folder(movie_raw=sent([*map(film, range(16_040))])))
+    data = folder(movie_raw=sent([*map(film, range(16_040))]))
+    learned = estimates.learn_budget_repair(spark, data)
     assert learned.where("(predicted_budget > 2e7) <> (Budget > 2e7)").isEmpty()
 
 

@@ -65,7 +65,7 @@ def test_status_merge_doesnt_shuffle_bronze(bronze, capsys):
 
 
 @pytest.mark.parametrize("marked", [True, False], ids=["marks", "set_status"])
-def test_unmatched_rows_bypass_the_shuffle_of_a_large_merge(spark, as_if_large, monkeypatch, marked):
+def test_unmatched_rows_bypass_a_large_merges_shuffle(spark, as_if_large, monkeypatch, marked):
     def counting(rows, entries):
         shuffled.append(rows.count())
         return salted_join(rows, entries)
