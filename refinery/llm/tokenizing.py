@@ -1,5 +1,7 @@
 """Token ids from a vocabulary file of the `tokenizers` library, computed inside tasks."""
 
+import re
+import struct
 from collections.abc import Callable
 from itertools import islice
 
@@ -12,8 +14,9 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 40
-_WORDS_PER_CALL = 200
-_PROBES = ("Two  words,\tthen it's 42!\n", " é ñ\r\nx")
+_WORDS_PER_CALL = 500
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,:;!?#$%&*]*)")
+_PROBES = ("Two  WORDS,\tthen it's 42!\n", " é ñ\r\nx", "Quick.,:;!?#$%&* jumbo fez vainly. Dog?")
 
 
 def shared_tokenizer(
@@ -21,16 +24,16 @@ def shared_tokenizer(
 ) -> Callable[[pa.Array], list[bytes]]:
     """A function for tasks that gives each text's ids as little-endian 32-bit numbers.
 
-    The vocabulary is read here and broadcast. Set `wordwise` for one that drops white space: each
-    Python worker then remembers the ids of the first `CACHED_WORDS` words that it meets, which
-    gives the same ids several times faster.
+    The vocabulary is read here and broadcast. Set `wordwise` for one that ignores white space and
+    case and parts letters from punctuation: each Python worker then remembers the ids of the first
+    `CACHED_WORDS` words that it meets, which gives the same ids several times faster.
     """
     tokenizer = Tokenizer.from_file(file)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    probes = pa.array(_PROBES)
+    probes = pa.array([*_PROBES, *map(str, tokenizer.get_added_tokens_decoder().values())])
     if wordwise and _by_words(tokenizer, {}, probes) != _by_texts(tokenizer, probes):
-        raise ValueError(f"{file} encodes white space, so its texts cannot be split into words")
+        raise ValueError(f"{file} encodes white space or case, so it cannot go word by word")
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def tokenize(texts: pa.Array) -> list[bytes]:
@@ -54,14 +57,31 @@ def _by_words(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) ->
     missing = np.flatnonzero(np.equal(ids, None))
     for start in range(0, len(missing), _WORDS_PER_CALL):
         places = missing[start : start + _WORDS_PER_CALL]
-        ids[places] = np.array(_encode_words(tokenizer, words[places].tolist()), object)
+        ids[places] = np.array(_encode_words(tokenizer, known, words[places].tolist()), object)
     learned = ((words[n], ids[n]) for n in missing if len(words[n]) <= _LONGEST_CACHED_WORD)
     known.update(islice(learned, CACHED_WORDS - len(known)))
     in_order = pa.array(ids, pa.binary()).take(coded.indices)
     return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _encode_words(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
+    """Plain letters and their punctuation need no normalising or splitting, only the model."""
+    model = tokenizer.model
+
+    def ids_of(piece: str) -> bytes:
+        if (ids := known.get(piece)) is None:
+            tokens = [token.id for token in model.tokenize(piece)]
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
+            if len(known) < CACHED_WORDS and len(piece) <= _LONGEST_CACHED_WORD:
+                known[piece] = ids
+        return ids
+
+    plain = list(map(_PLAIN_WORD.fullmatch, words))
+    others = iter(_encode_fully(tokenizer, [word for word, hit in zip(words, plain) if not hit]))
+    return [ids_of(hit[1].lower()) + ids_of(hit[2]) if hit else next(others) for hit in plain]
+
+
+def _encode_fully(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
     ids = np.array(encoded.ids, "<u4").tobytes()
     bounds = (ID_BYTES * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))).tolist()
