@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import holds
-from refinery.operators.lookup import fits_broadcast, lookup
+from refinery.operators.lookup import fits_broadcast, lookup, split_by_keys
 from refinery.sources.scratch import Stored, stage
 
 KEYS_PER_BLOCK = 32
 # A screen is broadcast, so it has at most 64 MiB. Filled four times over, it passes a third.
 MAX_SCREEN_KEYS = KEYS_PER_BLOCK * 2**20
 _MOST_OVERFILL = 4
+_PASSES = "_passes"
 _WORDS = [f"word{number}" for number in range(8)]
 
 
@@ -39,20 +40,36 @@ def probe_filter(rows: DataFrame, key: str, bloom: Stored, name: str) -> DataFra
     return found.select(*rows.columns, _passes().alias(name))
 
 
-def screened_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def screened_lookup(rows: DataFrame, table: DataFrame | Stored, key: str) -> DataFrame:
     """`lookup` for wide rows of which few match.
 
     If the table is too large to broadcast, a filter of its keys is broadcast instead, and the rows
     that it rules out bypass the shuffle.
     """
-    stored = stage(table)
-    if fits_broadcast(stored) or (keys := stored.rows.count()) > _MOST_OVERFILL * MAX_SCREEN_KEYS:
-        return lookup(rows, stored, key)
-    size = min(keys, MAX_SCREEN_KEYS)
-    screen = F.broadcast(stage(build_filter(stored.rows, key, size)).rows)
+    stored = table if isinstance(table, Stored) else stage(table)
+    if screened := _screened(rows, stored, key):
+        return lookup(screened, stored, key, only=F.col(_PASSES)).drop(_PASSES)
+    return lookup(rows, stored, key)
+
+
+def screened_semi_join(rows: DataFrame, keys: DataFrame | Stored, key: str) -> DataFrame:
+    """The rows whose key is among the given distinct ones, screened as in `screened_lookup`."""
+    stored = keys if isinstance(keys, Stored) else stage(keys)
+    if screened := _screened(rows, stored, key):
+        rows = screened.where(_PASSES).drop(_PASSES)
+    return split_by_keys(rows, stored, key).matched
+
+
+def _screened(rows: DataFrame, table: Stored, key: str) -> DataFrame | None:
+    """The rows with whether they may match, unless the table is too small or large for a screen."""
+    if fits_broadcast(table) or (count := table.rows.count()) > _MOST_OVERFILL * MAX_SCREEN_KEYS:
+        return None
+    # Equal numbers of different widths hash differently.
+    keys = table.rows.select(F.col(key).cast(rows.schema[key].dataType))
+    size = min(count, MAX_SCREEN_KEYS)
+    screen = F.broadcast(stage(build_filter(keys, key, size)).rows)
     probed = _placed(rows, key, size // KEYS_PER_BLOCK + 1).join(screen, "block", "left")
-    screened = probed.select(*rows.columns, _passes().alias("_passes"))
-    return lookup(screened, stored, key, only=F.col("_passes")).drop("_passes")
+    return probed.select(*rows.columns, _passes().alias(_PASSES))
 
 
 def _passes() -> Column:
