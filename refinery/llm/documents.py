@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refinery.operators.lookup import lookup, split_by_keys
+from refinery.operators.bloom import screened_lookup
+from refinery.operators.lookup import split_by_keys
 from refinery.sources.scratch import Stored, stage
 
 
@@ -28,8 +29,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is not among the distinct ones of `unwanted`."""
-    rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    return split_by_keys(rows, unwanted.select("doc_id"), "doc_id").unmatched.select("doc.*")
+    marks = stage(unwanted.select(F.col("doc_id").alias("key"), F.lit(True).alias("unwanted")))
+    return beside(docs, marks, F.col("doc_id")).where(F.col("unwanted").isNull()).select("doc.*")
 
 
 def beside(docs: DataFrame, findings: Stored, key: Column) -> DataFrame:
@@ -37,7 +38,8 @@ def beside(docs: DataFrame, findings: Stored, key: Column) -> DataFrame:
 
     Inside the struct, no column of the documents can clash with one of the findings.
     """
-    return lookup(docs.select(F.struct("*").alias("doc"), key.alias("key")), findings, "key")
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return screened_lookup(rows, findings, "key")
 
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -55,7 +57,7 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.min("quality").cast("int").alias("label"))
-    return lookup(rows, marks, "doc_id").where(F.col("label").isNotNull())
+    return screened_lookup(rows, marks, "doc_id").where(F.col("label").isNotNull())
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ def test_each_id_keeps_its_greatest_text_and_null_ids_go(spark):
     assert_same_rows(single.select("doc_id", "text"), [(1, "b"), (2, None), (3, "d")])
 
 
-def test_only_the_unwanted_ids_go(spark):
-    docs = with_clashing_columns(documents(spark, "abcd", [1, 2, 2, None]))
+def test_only_the_unwanted_ids_go(spark, either_size):
+    docs = documents(spark, "abcd", [1, 2, 2, None]).selectExpr("int(doc_id) AS doc_id", "text")
+    docs = with_clashing_columns(docs)
     left = without_ids(docs, documents(spark, "x", [2]))
     assert_same_rows(left.select("text", "_probe"), [("a", "mine"), ("d", "mine")])
 
 
-def test_lower_of_conflicting_labels_holds(spark):
+def test_lower_of_conflicting_labels_holds(spark, either_size):
     labels = label_table(spark, [(0, 1), (0, 0), (1, 1), (1, None), (2, None), (3, 7), (None, 0)])
     labelled = with_labels(documents(spark, "abcd"), labels)
     assert_same_rows(labelled.select("text", "label"), [("a", 0), ("b", 1)])

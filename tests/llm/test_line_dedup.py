@@ -46,7 +46,7 @@ def deduplicated(texts: list[str | None], rule: LineSimilarity) -> list[tuple]:
     return rows
 
 
-def test_first_of_each_group_stays(spark):
+def test_first_of_each_group_stays(spark, either_size):
     line = prose(300, 0)
     texts = [f"Posted on 2024-01-02.\n\n{line}\n---", f"---\n{line}x\n\nown\nown"]
     texts += ["POSTÉD  on 1999/12/31", None, "", texts[1], "x"]
