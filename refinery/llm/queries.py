@@ -22,16 +22,23 @@ from refinery.llm.quality_rules import judge_by_rules
 from refinery.llm.substring_dedup import remove_repeated_strings
 from refinery.llm.surrogates import replace_personal_data
 from refinery.sources.datasets import dataset_path
+from refinery.sources.location import Location
 
 log = logging.getLogger(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 SURROGATE_SECRET = "spark.refinery.surrogateSecret"
+_SMALL_BYTES, _ROW_GROUP_BYTES = 4 << 20, 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(dataset_path(data_dir, name))
+    """A table of the folder. A few middling files are spread out, as Spark may not split them."""
+    path, cores = dataset_path(data_dir, name), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    size = Location(spark, path).size()
+    few_tasks = _SMALL_BYTES < size < _ROW_GROUP_BYTES * cores and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if few_tasks else rows
 
 
 def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
