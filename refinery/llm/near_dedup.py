@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 from refinery.llm import arrays, crowds
 from refinery.llm.documents import bound, one_row_per_id
 from refinery.operators.components import connected_components
-from refinery.operators.lookup import lookup, matching, split_by_keys
+from refinery.operators.lookup import lookup, matching, shuffled_lookup, split_by_keys
 from refinery.sources.scratch import Stored, stage, stage_outcome
 
 
@@ -96,15 +96,14 @@ def _linked_components(sets: DataFrame, texts: DataFrame, rule: Resemblance) ->
     """The least node of its component for every node that has a link."""
     suspects = stage(_suspects(sets, rule)).rows
     nodes = stage(suspects.select("node"))
-    sketches = stage(split_by_keys(sets.select("node", "sketch"), nodes, "node").matched)
-    stored_texts = stage(split_by_keys(texts, nodes, "node").matched)
+    sketches = stage(split_by_keys(sets.select("node", "sketch"), nodes, "node").matched).rows
+    texts = stage(split_by_keys(texts, nodes, "node").matched).rows
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = stage(_estimated_alike(pairs, sketches, rule)).rows
-        return stage(_verified(likely, stored_texts, rule)).rows
+        return stage(_verified(likely, texts, rule)).rows
 
-    crowded = suspects.where(F.col("in_long_lists") >= F.col("needed")).select("node")
-    crowd = _sketches(split_by_keys(stored_texts.rows, crowded, "node").matched, rule, size=None)
+    crowd = _sketches(texts.join(suspects.where("crowded"), "node", "left_semi"), rule, size=None)
     crowd = crowd.select("node", "size", F.col("sketch").alias("values"))
     prefixes = crowds.prefix_lists(crowd, rule.percent)
 
@@ -140,7 +139,10 @@ def _sketches(texts: DataFrame, rule: Resemblance, size: int | None) -> DataFram
 
 
 def _suspects(sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes that share enough listed values to have a link, with their short lists' values."""
+    """The nodes that share enough listed values to have a link, with their short lists' values.
+
+    A node is `crowded` if its long lists alone could hold all that it shares with a partner.
+    """
     entries = sets.select("node", "size", F.explode(F.slice("sketch", 1, rule.listed)).alias("value"))
     lengths = entries.groupBy("value").count().where(F.col("count") > 1)
     short = F.col("count") <= rule.short_list
@@ -153,17 +155,21 @@ def _suspects(sets: DataFrame, rule: Resemblance) -> DataFrame:
         )
         .withColumn("needed", rule.least_shared(rule.listed, F.col("size")))
         .where(F.size("values") + F.col("in_long_lists") >= F.col("needed"))
+        .withColumn("crowded", F.col("in_long_lists") >= F.col("needed"))
     )
 
 
 def _overlaps(suspects: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs that meet in enough short lists, given what they might share in long ones."""
-    member = F.struct("node", "size", "in_long_lists", "needed")
+    """The pairs that meet in enough short lists, given what they might share in long ones.
+
+    Two crowded nodes are left to `crowds`.
+    """
+    member = F.struct("node", "size", "in_long_lists", "needed", "crowded")
     left, right = (suspects.select(member.alias(n), F.explode("values").alias("value")) for n in "ab")
     a, b = F.col("a"), F.col("b")
     return (
         left.join(right, "value")
-        .where(a.node < b.node)
+        .where((a.node < b.node) & ~(a.crowded & b.crowded))
         .where(100 * F.least(a.size, b.size) >= rule.percent * F.greatest(a.size, b.size))
         .groupBy(
             a.node.alias("a"),
@@ -176,7 +182,7 @@ def _overlaps(suspects: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _estimated_alike(pairs: DataFrame, sketches: Stored, rule: Resemblance) -> DataFrame:
+def _estimated_alike(pairs: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
     """The k smallest values of two sketches sample the union evenly; count those in both."""
     a, b = F.col("sketch_a"), F.col("sketch_b")
 
@@ -188,7 +194,7 @@ def _estimated_alike(pairs: DataFrame, sketches: Stored, rule: Resemblance) -> D
     return _at_both_ends(pairs, sketches, "sketch").where(bound(union_sketch, enough)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, texts: Stored, rule: Resemblance) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """The pairs whose full sets, of words and not of hashes, reach the threshold."""
 
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
@@ -205,16 +211,13 @@ def _verified(pairs: DataFrame, texts: Stored, rule: Resemblance) -> DataFrame:
             both = arrays.as_bytes(part["text_a"]), arrays.as_bytes(part["text_b"])
             yield part.select(["a", "b"]).filter(list(map(linked, *both)))
 
-    # A pair is a few bytes until its texts are added, so a small file of them is much work.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pairs.repartition(tasks, "a", "b")
-    return _at_both_ends(spread, texts, "text").mapInArrow(verify, "a long, b long")
+    return _at_both_ends(pairs, texts, "text").mapInArrow(verify, "a long, b long")
 
 
-def _at_both_ends(pairs: DataFrame, table: Stored, column: str) -> DataFrame:
+def _at_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     for end in ("a", "b"):
-        renamed = table.rows.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
-        pairs = lookup(pairs, table._replace(rows=renamed), end)
+        renamed = table.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
+        pairs = shuffled_lookup(pairs, renamed, end)
     return pairs
 
 
