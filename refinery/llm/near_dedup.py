@@ -21,8 +21,9 @@ from xxhash import xxh3_128_digest
 
 from refinery.llm import arrays, crowds
 from refinery.llm.documents import bound, one_row_per_id
+from refinery.operators.bloom import screened_semi_join
 from refinery.operators.components import connected_components
-from refinery.operators.lookup import lookup, matching, shuffled_lookup, split_by_keys
+from refinery.operators.lookup import lookup, matching, shuffled_lookup
 from refinery.sources.scratch import Stored, stage, stage_outcome
 
 
@@ -96,8 +97,8 @@ def _linked_components(sets: DataFrame, texts: DataFrame, rule: Resemblance) ->
     """The least node of its component for every node that has a link."""
     suspects = stage(_suspects(sets, rule)).rows
     nodes = stage(suspects.select("node"))
-    sketches = stage(split_by_keys(sets.select("node", "sketch"), nodes, "node").matched).rows
-    texts = stage(split_by_keys(texts, nodes, "node").matched).rows
+    sketches = stage(screened_semi_join(sets.select("node", "sketch"), nodes, "node")).rows
+    texts = stage(screened_semi_join(texts, nodes, "node")).rows
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = stage(_estimated_alike(pairs, sketches, rule)).rows
@@ -143,7 +144,8 @@ def _suspects(sets: DataFrame, rule: Resemblance) -> DataFrame:
 
     A node is `crowded` if its long lists alone could hold all that it shares with a partner.
     """
-    entries = sets.select("node", "size", F.explode(F.slice("sketch", 1, rule.listed)).alias("value"))
+    listed = F.explode(F.slice("sketch", 1, rule.listed)).alias("value")
+    entries = sets.select("node", "size", listed)
     lengths = entries.groupBy("value").count().where(F.col("count") > 1)
     short = F.col("count") <= rule.short_list
     return (
@@ -165,17 +167,15 @@ def _overlaps(suspects: DataFrame, rule: Resemblance) -> DataFrame:
     Two crowded nodes are left to `crowds`.
     """
     member = F.struct("node", "size", "in_long_lists", "needed", "crowded")
-    left, right = (suspects.select(member.alias(n), F.explode("values").alias("value")) for n in "ab")
+    value = F.explode("values").alias("value")
+    left, right = (suspects.select(member.alias(end), value) for end in ("a", "b"))
     a, b = F.col("a"), F.col("b")
+    due = F.greatest(a.needed, b.needed) - F.least(a.in_long_lists, b.in_long_lists)
     return (
         left.join(right, "value")
         .where((a.node < b.node) & ~(a.crowded & b.crowded))
         .where(100 * F.least(a.size, b.size) >= rule.percent * F.greatest(a.size, b.size))
-        .groupBy(
-            a.node.alias("a"),
-            b.node.alias("b"),
-            (F.greatest(a.needed, b.needed) - F.least(a.in_long_lists, b.in_long_lists)).alias("due"),
-        )
+        .groupBy(a.node.alias("a"), b.node.alias("b"), due.alias("due"))
         .count()
         .where(F.col("count") >= F.col("due"))
         .select("a", "b")
@@ -191,7 +191,8 @@ def _estimated_alike(pairs: DataFrame, sketches: DataFrame, rule: Resemblance) -
         return shared >= rule.least_shared(rule.sketch_size, F.size(union))
 
     union_sketch = F.slice(F.sort_array(F.array_union(a, b)), 1, rule.sketch_size)
-    return _at_both_ends(pairs, sketches, "sketch").where(bound(union_sketch, enough)).select("a", "b")
+    sketched = _at_both_ends(pairs, sketches, "sketch")
+    return sketched.where(bound(union_sketch, enough)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -224,4 +225,4 @@ def _at_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 def _least_nodes(links: DataFrame) -> Stored:
     labels = stage(connected_components(links)).rows
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return stage(lookup(labels, least, "component").select("node", F.col("least").alias("component")))
+    return stage(lookup(labels, least, "component").selectExpr("node", "least AS component"))
