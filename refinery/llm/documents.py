@@ -1,4 +1,4 @@
-"""What the operators share about tables of documents, which have a `doc_id` and a `text`."""
+"""What the operators share about tables of documents: an integer `doc_id` and a `text`."""
 
 from collections.abc import Callable
 

@@ -1,12 +1,15 @@
 """Normalised lines, their 128-bit SimHashes (Charikar, 2002) and their edit similarity."""
 
+import math
 import unicodedata
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from refinery.llm import arrays
 
 BITS = 128
+EXACT_CHARS = 20_000
 _SPACE, _BREAK = ord(" "), ord("\n")
 _FEATURE_BITS = np.uint64(36)
 _ANCHOR_CHARS = 12
@@ -57,11 +60,23 @@ def bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def edit_similar(a: str, b: str, percent: int) -> bool:
-    """Whether one minus the Levenshtein distance over the greater length reaches `percent`."""
-    allowed = max(len(a), len(b)) * (100 - percent) // 100
+    """Whether one minus the Levenshtein distance over the greater length reaches `percent`.
+
+    The exact distance takes quadratic time. So lines beyond `EXACT_CHARS` that no shared pieces
+    align are compared part by part, which can overstate their distance but never understate it.
+    """
+    longer = max(len(a), len(b))
+    allowed, n_parts = longer * (100 - percent) // 100, math.ceil(longer / EXACT_CHARS)
+
+    def parts(line: str) -> list[str]:
+        bounds = [len(line) * n // n_parts for n in range(n_parts + 1)]
+        return [line[start:end] for start, end in pairwise(bounds)]
+
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _edits_at_most(a, b) <= allowed or edit_distance(a, b) <= allowed
+    if _edits_at_most(a, b) <= allowed:
+        return True
+    return all(edits <= allowed for edits in accumulate(map(edit_distance, parts(a), parts(b))))
 
 
 def edit_distance(a: str, b: str) -> int:

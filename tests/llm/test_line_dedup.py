@@ -77,8 +77,9 @@ def test_most_small_edits_are_found_and_no_other_line_goes(spark):
 
 def test_very_long_lines_and_very_many_lines(spark):
     long = prose(100_000, 0)
-    result = dedup_lines(documents(spark, [long, edited(long, 20, 0), "same\n" * 100_000]))
-    assert_same_rows(result, [(0, long, 0), (1, "", 1), (2, "same\n", 99_999)])
+    turned = " ".join(reversed(long.split()))
+    result = dedup_lines(documents(spark, [long, edited(long, 20, 0), "same\n" * 100_000, turned]))
+    assert_same_rows(result, [(0, long, 0), (1, "", 1), (2, "same\n", 99_999), (3, turned, 0)])
 
 
 def test_no_documents_give_no_rows(spark):
