@@ -43,9 +43,8 @@ def maintain(table: Table, keep: int, small_bytes: int = SMALL_PIECE_BYTES) -> l
             continue
         pieces = folder.all("[^_]*")
         spare = [piece for piece in pieces if f"{folder.name}/{piece.name}" not in borrowed]
-        for piece in spare:
-            if not _UNLABELLED.fullmatch(piece.name):
-                (table.folder / _PAST_LABELS / piece.name).make_folder()
+        for label in _labels(spare):
+            (table.folder / _PAST_LABELS / label).make_folder()
         unneeded += [folder] if len(spare) == len(pieces) else spare
         unneeded += table.patches(folder).folder.all(VERSIONS)
     return [folder.path for folder in unneeded if not remove_if_own(folder)]
@@ -81,16 +80,23 @@ def _hashed(rows: DataFrame, side: int) -> DataFrame:
 
 
 def _merge_pieces(table: Table, small_bytes: int) -> None:
+    """The merged version carries on all labels, so that the last run stays the last."""
     current = table.current()
-    merged = table.next_version()._replace(number=current.number)
+    merged, pieces = table.next_version()._replace(number=current.number), current.pieces()
+    labels = dict.fromkeys(_labels(pieces))
     if table.patches(current.folder).exists():
-        table.publish(merged, {uuid4().hex: table.read()})
+        table.publish(merged, labels | {uuid4().hex: table.read()})
         return
 
-    sizes = {f"{piece.parent.name}/{piece.name}": piece.size() for piece in current.pieces()}
-    small = [piece for piece, size in sizes.items() if size < small_bytes]
+    sizes = {f"{piece.parent.name}/{piece.name}": piece.size() for piece in pieces}
+    small = [piece for piece, size in sizes.items() if 0 < size < small_bytes]
+    large = [piece for piece, size in sizes.items() if size >= small_bytes]
     if len(small) > 1:
         paths = [(table.folder / piece).path for piece in small]
         rows = table.spark.read.load(paths, current.format, current.schema)
         rows = rows.coalesce(sum(map(sizes.get, small)) // small_bytes + 1)
-        table.publish(merged._replace(borrowed=sorted(sizes.keys() - small)), {uuid4().hex: rows})
+        table.publish(merged._replace(borrowed=large), labels | {uuid4().hex: rows})
+
+
+def _labels(pieces: list[Location]) -> list[str]:
+    return [piece.name for piece in pieces if not _UNLABELLED.fullmatch(piece.name)]

@@ -26,22 +26,30 @@ def register_files(
     spark.catalog.createTable(name, path, format, schema, description, recursiveFileLookup="true")
 
 
+def view_parts(name: str) -> dict[str, str]:
+    """The names of the two external tables behind the view of a patched table."""
+    return {part: f"{name}_{part}" for part in ("stored", "patches")}
+
+
 def register_view(spark: SparkSession, name: str, query: str) -> None:
-    entry = _entry(spark, name)
+    """Make a name a view. The query refers to its `view_parts` as {stored} and {patches}."""
+    entry, text = _entry(spark, name), query.format(**view_parts(name))
     if entry and entry.description != _MARK:
         unregister(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_MARK}' AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_MARK}' AS {text}")
 
 
 def unregister(spark: SparkSession, name: str) -> None:
     """Drop a name, if it exists, and keep the data."""
     entry = _entry(spark, name)
-    if not entry:
-        return
-    own_view = entry.description == _MARK
-    if not own_view and entry.tableType != "EXTERNAL":
+    if entry and entry.description == _MARK:
+        spark.sql("DROP VIEW IDENTIFIER(:name)", {"name": name})
+        for part in view_parts(name).values():
+            unregister(spark, part)
+    elif entry and entry.tableType == "EXTERNAL":
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    elif entry:
         raise ValueError(f"{name} is not an external table; dropping it could lose data")
-    spark.sql(f"DROP {'VIEW' if own_view else 'TABLE'} IDENTIFIER(:name)", {"name": name})
 
 
 def registered_format(spark: SparkSession, name: str) -> str:

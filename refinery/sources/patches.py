@@ -29,7 +29,8 @@ def patched_sql(table: StructType, patches: StructType) -> str:
     latest = f"""(
         SELECT {PATCH_KEY}, max_by(patch_values, patch_number) AS patch_values
         FROM {{patches}} GROUP BY {PATCH_KEY})"""
-    matches = f"{latest} ON {rule['key']} = {PATCH_KEY}"
+    key = rule["key"].replace("{", "{{").replace("}", "}}")
+    matches = f"{latest} ON {key} = {PATCH_KEY}"
     if not rule["inserts"]:
         return f"SELECT {', '.join(columns)} FROM {{stored}} LEFT JOIN {matches}"
     whole = ", ".join(f"patch_values.`{name}`" for name in table.names)

@@ -195,7 +195,7 @@ class Table:
 
     def patches(self, version_folder: Location) -> "Table":
         folder = self.folder / f"patches/{version_folder.name}"
-        return Table(self.spark, folder.path, self.name and f"{self.name}_patches")
+        return Table(self.spark, folder.path, self.name and names.view_parts(self.name)["patches"])
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -215,15 +215,20 @@ class Table:
     def publish(
         self,
         version: Version,
-        writes: Mapping[str, DataFrame],
+        writes: Mapping[str, DataFrame | None],
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Store rows under their labels as a new version, unless `check` raises on reading them."""
+        """Store rows under their labels as a new version, unless `check` raises on reading them.
+
+        A label without rows is merely recorded as written.
+        """
         with self._publishing(version.folder) as pending:
-            saves = [
-                partial(rows.write.save, (pending / label).path, version.format)
-                for label, rows in writes.items()
-            ]
+            saves = []
+            for label, rows in writes.items():
+                if rows is None:
+                    (pending / label).make_folder()
+                else:
+                    saves.append(partial(rows.write.save, (pending / label).path, version.format))
             if saves:
                 side_by_side(self.spark, *saves)
             _describe(pending, version)
@@ -241,22 +246,26 @@ class Table:
         if not patches.exists():
             names.register_files(self.spark, self.name, *files)
             return
-        parts = {"stored": f"{self.name}_stored", "patches": patches.name}
-        names.register_files(self.spark, parts["stored"], *files)
+        names.register_files(self.spark, names.view_parts(self.name)["stored"], *files)
         patches.register()
         query = patched_sql(version.schema, patches.current().schema)
-        names.register_view(self.spark, self.name, query.format(**parts))
+        names.register_view(self.spark, self.name, query)
 
     def unregister(self) -> None:
         """Drop the name, if it exists, and keep the data."""
         names.unregister(self.spark, self.name)
 
     def drop_own_history(self, keep: int) -> None:
-        """Remove all but the last `keep` of the versions that this very object wrote."""
+        """Remove all but the last `keep` of the versions that this very object wrote.
+
+        One from which a later version has borrowed a piece is left to upkeep.
+        """
         while len(self._own_versions) > max(keep, 1):
             folder = self._own_versions.pop(0)
-            for own in [folder, *self.patches(folder).folder.all(VERSIONS)]:
-                remove_if_own(own)
+            lent = [piece for version in self.versions() for piece in version.borrowed]
+            if not any(piece.startswith(folder.name) for piece in lent):
+                for own in [folder, *self.patches(folder).folder.all(VERSIONS)]:
+                    remove_if_own(own)
 
     def _current(self) -> Version | None:
         folder = self.folder.last(VERSIONS)

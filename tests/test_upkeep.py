@@ -40,6 +40,7 @@ def test_upkeep_merges_small_pieces_and_leaves_large_ones(spark, table):
     assert sizes(table) == {2: 2, 3: 50_002} and spark.table("numbers").count() == 50_002
     assert large < set(table.read().inputFiles())
     assert len(files := data_files(table.folder.path)) == 3
+    assert table.last_label("*-*") == "night-2"
 
     upkeep.maintain(table, keep=2, small_bytes=10_000)
     for label in ("load-1", "night-2"):
@@ -54,6 +55,12 @@ def test_upkeep_merges_small_pieces_and_leaves_large_ones(spark, table):
     assert sizes(table) == {4: 4} and len(data_files(table.folder.path)) == 1
 
 
+def test_stream_that_drops_its_history_spares_borrowed_pieces(table):
+    upkeep.maintain(table, keep=1, small_bytes=10_000)
+    table.drop_own_history(keep=1)
+    assert table.read().count() == 50_002
+
+
 def test_folders_of_earlier_runs_are_listed_and_not_deleted(table, monkeypatch):
     files = data_files(table.folder.path)
     monkeypatch.setattr(tables, "_published", set())
@@ -97,6 +104,7 @@ def test_patches_show_under_the_name_until_they_are_folded_in(spark, tmp_path):
     assert_same_rows(spark.table("words"), expected)
     upkeep.maintain(table, keep=1)
     assert spark.catalog.getTable("words").tableType == "EXTERNAL"
+    assert not spark.catalog.tableExists("words_patches")
     assert_same_rows(spark.table("words"), expected)
 
     table.patch(spark.sql("SELECT 4L AS patch_key, 'x' AS word"), "id", "unmatched")
