@@ -85,7 +85,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(sequence_tokens)
-        for part in arrays.slices(batches, size=1 << 21):
+        for part in arrays.slices(batches, size=1 << 23):
             first, pieces = part["task"][0].as_py() << 32, []
             for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenize(part["text"])):
                 ids += end

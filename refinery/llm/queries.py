@@ -29,11 +29,17 @@ log = logging.getLogger(__name__)
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 SURROGATE_SECRET = "spark.refinery.surrogateSecret"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BYTES, _ROW_GROUP_BYTES = 4 << 20, 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder. A few middling files are spread out, as Spark may not split them."""
+    """A table of the folder. A few middling files are spread out, as Spark may not split them.
+
+    Spark's default Arrow batches of whole texts hold hundreds of megabytes outside the heap, so a
+    session that has not chosen their size gets a smaller one.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "4m"))
     path, cores = dataset_path(data_dir, name), spark.sparkContext.defaultParallelism
     rows = spark.read.parquet(path)
     size = Location(spark, path).size()

@@ -1,9 +1,8 @@
 """Token ids from a vocabulary file of the `tokenizers` library, computed inside tasks."""
 
-import re
 import struct
 from collections.abc import Callable
-from itertools import islice
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +11,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 40
-_WORDS_PER_CALL = 500
-_PLAIN_WORD = re.compile("([A-Za-z]+)([.,:;!?#$%&*]*)")
+CACHE_BYTES = 20 << 20
+_WORDS_PER_CALL = 200
+_PLAIN_WORD = "^(?P<letters>[A-Za-z]+)(?P<marks>[.,:;!?#$%&*]*)$"
 _PROBES = ("Two  WORDS,\tthen it's 42!\n", " é ñ\r\nx", "Quick.,:;!?#$%&* jumbo fez vainly. Dog?")
 
 
@@ -25,64 +23,77 @@ def shared_tokenizer(
     """A function for tasks that gives each text's ids as little-endian 32-bit numbers.
 
     The vocabulary is read here and broadcast. Set `wordwise` for one that ignores white space and
-    case and parts letters from punctuation: each Python worker then remembers the ids of the first
-    `CACHED_WORDS` words that it meets, which gives the same ids several times faster.
+    case and parts letters from punctuation: each Python worker then remembers the first words that
+    it meets, up to `CACHE_BYTES`, which gives the same ids several times faster.
     """
     tokenizer = Tokenizer.from_file(file)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     probes = pa.array([*_PROBES, *map(str, tokenizer.get_added_tokens_decoder().values())])
-    if wordwise and _by_words(tokenizer, {}, probes) != _by_texts(tokenizer, probes):
+    if wordwise and _WordEncoder(tokenizer).encode(probes) != _encode_texts(tokenizer, probes):
         raise ValueError(f"{file} encodes white space or case, so it cannot go word by word")
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def tokenize(texts: pa.Array) -> list[bytes]:
-        own, known = shared.value
-        texts = texts.fill_null("")
-        return _by_words(own, known, texts) if wordwise else _by_texts(own, texts)
+        own, across_tasks = shared.value
+        if wordwise:
+            return across_tasks.setdefault("encoder", _WordEncoder(own)).encode(texts.fill_null(""))
+        return _encode_texts(own, texts.fill_null(""))
 
     return tokenize
 
 
-def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
     encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    return [np.array(text.ids, "<u4").tobytes() for text in encoded]
-
-
-def _by_words(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
-    split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.array(list(map(known.get, words)), object)
-    missing = np.flatnonzero(np.equal(ids, None))
-    for start in range(0, len(missing), _WORDS_PER_CALL):
-        places = missing[start : start + _WORDS_PER_CALL]
-        ids[places] = np.array(_encode_words(tokenizer, known, words[places].tolist()), object)
-    learned = ((words[n], ids[n]) for n in missing if len(words[n]) <= _LONGEST_CACHED_WORD)
-    known.update(islice(learned, CACHED_WORDS - len(known)))
-    in_order = pa.array(ids, pa.binary()).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
-
-
-def _encode_words(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
-    """Plain letters and their punctuation need no normalising or splitting, only the model."""
-    model = tokenizer.model
-
-    def ids_of(piece: str) -> bytes:
-        if (ids := known.get(piece)) is None:
-            tokens = [token.id for token in model.tokenize(piece)]
-            ids = struct.pack(f"<{len(tokens)}I", *tokens)
-            if len(known) < CACHED_WORDS and len(piece) <= _LONGEST_CACHED_WORD:
-                known[piece] = ids
-        return ids
-
-    plain = list(map(_PLAIN_WORD.fullmatch, words))
-    others = iter(_encode_fully(tokenizer, [word for word, hit in zip(words, plain) if not hit]))
-    return [ids_of(hit[1].lower()) + ids_of(hit[2]) if hit else next(others) for hit in plain]
-
-
-def _encode_fully(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoded.ids, "<u4").tobytes()
-    bounds = (ID_BYTES * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))).tolist()
-    return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    return [_packed(text.ids) for text in encoded]
+
+
+class _WordEncoder:
+    """Encodes each distinct word once. Arrow holds the cache in a fifth of a dict's memory."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = self._cached(split.flatten(), self._new_words)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _cached(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        coded = words.dictionary_encode()
+        wanted = coded.dictionary
+        known = self._known.filter(pc.is_in(self._known["word"], wanted))
+        unknown = wanted.filter(pc.invert(pc.is_in(wanted, known["word"])))
+        learned = pa.table({"word": unknown, "ids": compute(unknown)})
+        if len(learned) and self._known.nbytes + learned.nbytes <= CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        both = pa.concat_tables([known, learned])
+        ids = both["ids"].combine_chunks().take(pc.index_in(wanted, both["word"]))
+        return ids.take(coded.indices)
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Plain letters and their punctuation need no normalising or splitting, only the model."""
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        pieces = pc.ascii_lower(pa.concat_arrays(parts.flatten())).fill_null("")
+        ids = self._cached(pieces, self._by_model)
+        plain = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        others = parts.is_null()
+        return pc.replace_with_mask(plain, others, self._by_tokenizer(words.filter(others)))
+
+    def _by_model(self, pieces: pa.Array) -> pa.Array:
+        tokenized = map(self._tokenizer.model.tokenize, pieces.to_numpy(zero_copy_only=False))
+        return pa.array([_packed([token.id for token in one]) for one in tokenized], pa.binary())
+
+    def _by_tokenizer(self, words: pa.Array) -> pa.Array:
+        found = []
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = ID_BYTES * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+            ids = _packed(encoded.ids)
+            found += [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        return pa.array(found, pa.binary())
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
