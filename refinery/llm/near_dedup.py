@@ -100,19 +100,17 @@ def _linked_components(sets: DataFrame, texts: DataFrame, rule: Resemblance) ->
     sketches = stage(screened_semi_join(sets.select("node", "sketch"), nodes, "node")).rows
     texts = stage(screened_semi_join(texts, nodes, "node")).rows
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = stage(_estimated_alike(pairs, sketches, rule)).rows
-        return stage(_verified(likely, texts, rule)).rows
-
-    crowd = _sketches(texts.join(suspects.where("crowded"), "node", "left_semi"), rule, size=None)
-    crowd = crowd.select("node", "size", F.col("sketch").alias("values"))
+    crowded = screened_semi_join(texts, suspects.where("crowded").select("node"), "node")
+    crowd = _sketches(crowded, rule, size=None).selectExpr("node", "size", "sketch AS values")
     prefixes = crowds.prefix_lists(crowd, rule.percent)
 
-    first = stage(_overlaps(suspects, rule).union(crowds.pairs_with_pivots(prefixes)).distinct())
-    links = confirmed(first.rows)
+    # The pairs of a crowd have met an exact bound, which no estimate could improve on.
+    likely = _estimated_alike(_overlaps(suspects, rule), sketches, rule)
+    first = stage(likely.union(crowds.pairs_with_pivots(prefixes)).distinct()).rows
+    links = _verified(first, texts, rule)
     components = _least_nodes(links)
-    others = stage(crowds.pairs_across(prefixes, components).subtract(first.rows)).rows
-    if others.isEmpty() or (more := confirmed(others)).isEmpty():
+    others = stage(crowds.pairs_across(prefixes, components).subtract(first)).rows
+    if others.isEmpty() or (more := _verified(others, texts, rule)).isEmpty():
         return components
     return _least_nodes(links.union(more))
 
@@ -191,7 +189,8 @@ def _estimated_alike(pairs: DataFrame, sketches: DataFrame, rule: Resemblance) -
         return shared >= rule.least_shared(rule.sketch_size, F.size(union))
 
     union_sketch = F.slice(F.sort_array(F.array_union(a, b)), 1, rule.sketch_size)
-    sketched = _at_both_ends(pairs, sketches, "sketch")
+    # Short lists give a node few partners, so these joins cannot be skewed.
+    sketched = pairs.join(_as_end(sketches, "a"), "a").join(_as_end(sketches, "b"), "b")
     return sketched.where(bound(union_sketch, enough)).select("a", "b")
 
 
@@ -212,14 +211,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFram
             both = arrays.as_bytes(part["text_a"]), arrays.as_bytes(part["text_b"])
             yield part.select(["a", "b"]).filter(list(map(linked, *both)))
 
-    return _at_both_ends(pairs, texts, "text").mapInArrow(verify, "a long, b long")
+    for end in ("a", "b"):
+        pairs = shuffled_lookup(pairs, _as_end(texts, end), end)
+    return stage(pairs.mapInArrow(verify, "a long, b long")).rows
 
 
-def _at_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    for end in ("a", "b"):
-        renamed = table.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
-        pairs = shuffled_lookup(pairs, renamed, end)
-    return pairs
+def _as_end(table: DataFrame, end: str) -> DataFrame:
+    """A table of `node` and one more column, renamed for one end of a pair."""
+    return table.toDF(end, f"{table.columns[1]}_{end}")
 
 
 def _least_nodes(links: DataFrame) -> Stored:
