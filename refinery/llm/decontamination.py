@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.documents import covered, merged_spans, one_row_per_id
-from refinery.operators.lookup import lookup, matching, split_by_keys
+from refinery.operators.bloom import screened_semi_join
+from refinery.operators.lookup import lookup, matching
 from refinery.sources.scratch import Stored, stage, stage_outcome
 
 WINDOW_WORDS = 13
@@ -104,7 +105,9 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     read only for the documents that are left.
     """
     terms = _terms_by_rarity(index, phrases).rows
-    starts = matching(index, terms.where(F.col("rarity") == 0), "term").select(
+    rare = terms.where(F.col("rarity") < 2).select("term").distinct()
+    rare_lists = stage(screened_semi_join(index, rare, "term")).rows
+    starts = matching(rare_lists, terms.where(F.col("rarity") == 0), "term").select(
         "doc_id",
         "phrase",
         (F.col("position") - F.col("offset")).alias("start"),
@@ -115,10 +118,10 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     settled = starts.where(F.col("length") == 1)
 
     second = terms.where(F.col("rarity") == 1)
-    starts = stage(_intersect(starts, second, index, slop, needed=F.lit(1))).rows
+    starts = stage(_intersect(starts, second, rare_lists, slop, needed=F.lit(1))).rows
     settled = settled.union(starts.where(F.col("length") == 2))
 
-    candidates = split_by_keys(index, starts.select("doc_id").distinct(), "doc_id").matched
+    candidates = screened_semi_join(index, starts.select("doc_id").distinct(), "doc_id")
     others = terms.where(F.col("rarity") > 1)
     settled = settled.union(_intersect(starts, others, candidates, slop, F.col("length") - 2))
     end = (F.col("start") + F.col("length")).alias("end")
@@ -128,7 +131,7 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
 def _terms_by_rarity(index: DataFrame, phrases: DataFrame) -> Stored:
     """Each phrase's terms with their `offset`, numbered by `rarity` in the whole index from 0."""
     terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-    wanted = split_by_keys(index.select("term"), terms.select("term").distinct(), "term").matched
+    wanted = screened_semi_join(index.select("term"), terms.select("term").distinct(), "term")
     counted = lookup(terms, wanted.groupBy("term").count(), "term")
     ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("ranked")
     return stage(
@@ -151,7 +154,7 @@ def _intersect(
     place = F.col("start") + F.col("offset")
     stretches = F.sequence(F.floor((place - slop) / stretch), F.floor((place + slop) / stretch))
     expected = matching(starts, terms.select("phrase", "offset", "term"), "phrase")
-    lists = split_by_keys(index, terms.select("term").distinct(), "term").matched
+    lists = screened_semi_join(index, terms.select("term").distinct(), "term")
     lists = lists.withColumn("stretch", F.floor(F.col("position") / stretch))
     distance = F.abs(F.col("position") - place)
     start = ("doc_id", "phrase", "start", "length")
