@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from refinery.functions.fields import total
 from refinery.llm import arrays
 from refinery.llm.bucket_pointers import repeated_suffixes
 from refinery.llm.documents import beside, bound, merged_spans, one_row_per_id, unpacked
@@ -81,17 +82,18 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataF
             .agg(F.sum("length").alias("weight"), F.sum("uses").alias("all_uses"))
             .where(F.col("all_uses") > 1)
         )
-        fetched = _with_bytes(matching(variants, buckets, "anchor"), pieces)
         fits = (F.col("weight") <= bucket_bytes) | F.lit(anchor_bytes == min_bytes)
-        weights = buckets.rows.agg(F.sum(F.when(fits, F.col("weight"))), F.count_if(~fits))
+        weights = buckets.rows.agg(total(F.when(fits, F.col("weight"))), F.count_if(~fits))
         weight, n_oversize = weights.first()
-        if n_oversize:
-            fetched = stage(fetched).rows
-        found.append(_sorted_out(fetched.where(fits), weight or 0, min_bytes))
+        bundle = F.when(fits, F.pmod(F.xxhash64("anchor"), F.lit(weight // _SORTED_AT_ONCE + 1)))
+        bundled = matching(variants, buckets, "anchor").withColumn("bundle", bundle)
+        fetched = _with_bytes(bundled, pieces)
         if not n_oversize:
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found, _sorted_out(fetched, min_bytes))
 
-        pieces = fetched.where(~fits).select("doc_id", F.col("start").alias("origin"), "bytes")
+        fetched = stage(fetched).rows
+        found.append(_sorted_out(fetched.where("bundle IS NOT NULL"), min_bytes))
+        pieces = fetched.where("bundle IS NULL").selectExpr("doc_id", "start AS origin", "bytes")
         pieces, anchor_bytes = stage(pieces).rows, min_bytes - (min_bytes - anchor_bytes) // 3
 
 
@@ -166,24 +168,22 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """Cut the segments' bytes out of their pieces."""
     key = F.struct("doc_id", "origin").alias("piece")
     wanted = segments.groupBy(key).agg(
-        F.collect_list(F.struct("anchor", "weight", "start", "length")).alias("wanted")
-    )
-    start = F.col("start") - F.col("piece.origin")
-    return (
-        matching(pieces.select(key, "bytes"), wanted, "piece")
-        .select("piece", "bytes", F.inline("wanted"))
-        .select(
-            "anchor",
-            "weight",
-            "piece.doc_id",
-            "start",
-            _between(F.col("bytes"), start, start + F.col("length")).alias("bytes"),
-        )
+        F.collect_list(F.struct("bundle", "start", "length")).alias("wanted")
     )
 
+    def cut(data: Column) -> Column:
+        def with_own(segment: Column) -> Column:
+            start = segment.start - F.col("piece.origin")
+            return segment.withField("bytes", _between(data, start, start + segment.length))
+
+        return F.transform("wanted", with_own)
+
+    found = matching(pieces.select(key, "bytes"), wanted, "piece")
+    return found.select("piece.doc_id", F.inline(bound(F.col("bytes"), cut))).drop("length")
+
 
-def _sorted_out(segments: DataFrame, weight: int, min_bytes: int) -> DataFrame:
-    """Sort the suffixes of a few whole buckets at a time, and return the runs of repeated ones."""
+def _sorted_out(segments: DataFrame, min_bytes: int) -> DataFrame:
+    """Sort the suffixes of each bundle, a few whole buckets, and return the repeated runs."""
 
     def sort(bundle: pa.Table) -> pa.Table:
         data, bounds = arrays.joined(arrays.as_bytes(bundle["bytes"]))
@@ -195,9 +195,7 @@ def _sorted_out(segments: DataFrame, weight: int, min_bytes: int) -> DataFrame:
         spans = {"start": edges[::2] + shift, "end": edges[1::2] + shift + min_bytes - 1}
         return pa.table({"doc_id": bundle["doc_id"].to_numpy()[owner], **spans})
 
-    bundle = F.pmod(F.xxhash64("anchor"), F.lit(weight // _SORTED_AT_ONCE + 1))
-    bundles = segments.select(bundle.alias("bundle"), "doc_id", "start", "bytes").groupBy("bundle")
-    return bundles.applyInArrow(sort, "doc_id long, start long, end long")
+    return segments.groupBy("bundle").applyInArrow(sort, "doc_id long, start long, end long")
 
 
 def _utf8(text: Column) -> Column:
