@@ -6,12 +6,18 @@ Yu, 2008), so sets that share only boilerplate never meet. And a pair inside one
 nothing, so once near copies are linked to a pivot, only the outsiders need further partners.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.llm import arrays
 from refinery.operators.lookup import lookup, matching
 from refinery.sources.scratch import Stored, stage, stage_outcome
 
+BLOCK_VALUES = 1 << 18
+
 
 def prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
     """From (node, size, values), lists in one of which each pair of that similarity meets.
@@ -22,26 +28,11 @@ def prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def lists() -> DataFrame:
-        entries = stage(sets).rows.select("node", "size", F.explode("values").alias("value"))
-        shared = entries.groupBy("value").count().where(F.col("count") > 1)
-        commonest_first = F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)
-        overlap, size = F.col("place") + 1, F.col("size")
-        reach = F.floor(overlap.cast("long") * (100 + percent) / percent) - size
-        prefixes = stage(
-            matching(entries, shared, "value")
-            .groupBy("node", "size")
-            .agg(commonest_first["value"].alias("values"))
-            .select("node", "size", F.posexplode("values").alias("place", "value"))
-            .where(overlap >= size * percent / 100)
-            .select("value", F.struct("node", "size", reach.alias("reach")).alias("member"))
-        ).rows
-
-        member = F.col("member")
+        prefixes, member = stage(_prefixes(stage(sets).rows, percent)).rows, F.col("member")
+        easiest = F.struct(F.min(member.size).alias("size"), F.max(member.reach).alias("reach"))
         summaries = prefixes.groupBy("value").agg(
             F.min_by(member, F.struct(member.size - member.reach, member.node)).alias("pivot"),
-            F.struct(F.min(member.size).alias("size"), F.max(member.reach).alias("reach")).alias(
-                "easiest"
-            ),
+            easiest.alias("easiest"),
             F.count("*").alias("members"),
         )
         listed = matching(prefixes, summaries.where(F.col("members") > 1), "value")
@@ -73,6 +64,45 @@ def pairs_across(lists: DataFrame, components: Stored) -> DataFrame:
     return _pairs(met, F.col("member"), F.col("outsider"))
 
 
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each `member` with every `value` that can be the rarest it shares with a similar set.
+
+    The sets of a crowd repeat each other, so they are counted in blocks, and a block sends out and
+    gets back each of its values only once.
+    """
+
+    def count(block: pa.Table) -> pa.Table:
+        values, counts = np.unique(pc.list_flatten(block["values"]).to_numpy(), return_counts=True)
+        number = np.full(len(values), block["block"][0].as_py())
+        return pa.table({"block": number, "value": values, "count": counts})
+
+    def cut(block: pa.Table, shared: pa.Table) -> pa.Table:
+        commonest_first = shared.sort_by([("count", "descending"), ("value", "ascending")])["value"]
+        ranks = pc.index_in(pc.list_flatten(block["values"]), commonest_first.combine_chunks())
+        entries = pa.table({"row": pc.list_parent_indices(block["values"]), "rank": ranks})
+        entries = entries.drop_null().sort_by([("row", "ascending"), ("rank", "ascending")])
+        rows = entries["row"].to_numpy()
+        overlap = arrays.count_up(np.diff(arrays.run_bounds(rows))) + 1
+        node, size = (block[name].to_numpy()[rows] for name in ("node", "size"))
+        reach = overlap * (100 + percent) // percent - size
+        value = commonest_first.to_numpy()[entries["rank"].to_numpy()]
+        members = pa.table({"value": value, "node": node, "size": size, "reach": reach})
+        return members.filter(100 * overlap >= percent * size)
+
+    n_blocks = (sets.agg(F.sum("size")).first()[0] or 0) // BLOCK_VALUES + 1
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks))).groupBy("block")
+    shared = (
+        blocks.applyInArrow(count, "block long, value long, count long")
+        .withColumn("count", F.sum("count").over(Window.partitionBy("value")))
+        .where(F.col("count") > 1)
+    )
+    return (
+        blocks.cogroup(shared.groupBy("block"))
+        .applyInArrow(cut, "value long, node long, size long, reach long")
+        .select("value", F.struct("node", "size", "reach").alias("member"))
+    )
+
+
 def _in_reach(a: Column, b: Column) -> Column:
     return (a.size <= b.reach) & (b.size <= a.reach)
 

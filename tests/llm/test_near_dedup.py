@@ -25,7 +25,8 @@ def tangled_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize("short_list", [1, 16, 1000])
-def test_groups_equal_those_of_all_pairs(spark, short_list):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, short_list):
+    monkeypatch.setattr(crowds, "BLOCK_VALUES", 1000)
     texts = tangled_texts()
     docs = with_clashing_columns(documents(spark, texts))
     groups = near_duplicate_groups(docs, Resemblance(short_list=short_list))
@@ -53,8 +54,10 @@ def test_a_flood_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
     assert sum(verified) < 3 * len(texts)
 
 
-def test_sets_that_share_only_boilerplate_meet_in_no_list(spark):
+def test_sets_that_share_only_boilerplate_or_nothing_meet_in_no_list(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_VALUES", 1)
     sets = [(n, 10, [*range(7), *range(10 * n, 10 * n + 3)]) for n in range(1, 50)]
+    sets += [(-n, 1, [-n]) for n in range(1, 5)]
     lists = crowds.prefix_lists(spark.createDataFrame(sets, ["node", "size", "values"]), 75)
     assert lists.isEmpty()
 
