@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.fields import holds
-from refinery.operators.lookup import fits_broadcast, lookup, split_by_keys
+from refinery.operators.lookup import fits_broadcast, lookup, matching, split_by_keys
 from refinery.sources.scratch import Stored, stage
 
 KEYS_PER_BLOCK = 32
@@ -55,17 +55,26 @@ def screened_lookup(rows: DataFrame, table: DataFrame | Stored, key: str) -> Dat
 def screened_semi_join(rows: DataFrame, keys: DataFrame | Stored, key: str) -> DataFrame:
     """The rows whose key is among the given distinct ones, screened as in `screened_lookup`."""
     stored = keys if isinstance(keys, Stored) else stage(keys)
-    if screened := _screened(rows, stored, key):
-        rows = screened.where(_PASSES).drop(_PASSES)
-    return split_by_keys(rows, stored, key).matched
+    return split_by_keys(_passing(rows, stored, key), stored, key).matched
+
+
+def screened_matching(rows: DataFrame, table: DataFrame | Stored, key: str) -> DataFrame:
+    """`matching` for rows of which few match. The others are dropped before any shuffle."""
+    stored = table if isinstance(table, Stored) else stage(table)
+    return matching(_passing(rows, stored, key), stored, key)
+
+
+def _passing(rows: DataFrame, table: Stored, key: str) -> DataFrame:
+    screened = _screened(rows, table, key)
+    return screened.where(_PASSES).drop(_PASSES) if screened else rows
 
 
 def _screened(rows: DataFrame, table: Stored, key: str) -> DataFrame | None:
     """The rows with whether they may match, unless the table is too small or large for a screen."""
     if fits_broadcast(table) or (count := table.rows.count()) > _MOST_OVERFILL * MAX_SCREEN_KEYS:
         return None
-    # Equal numbers of different widths hash differently.
-    keys = table.rows.select(F.col(key).cast(rows.schema[key].dataType))
+    # Equal numbers of different widths hash differently. A type's name leaves its fields nullable.
+    keys = table.rows.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
     size = min(count, MAX_SCREEN_KEYS)
     screen = F.broadcast(stage(build_filter(keys, key, size)).rows)
     probed = _placed(rows, key, size // KEYS_PER_BLOCK + 1).join(screen, "block", "left")

@@ -8,9 +8,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators import bloom
 from refinery.operators.chunks import CHUNK, MAX_CUTS, Chunking
 from refinery.operators.components import connected_components
-from refinery.operators.lookup import lookup, split_by_keys
+from refinery.operators.lookup import lookup, matching, split_by_keys
 from refinery.operators.medians import middle_values
 from refinery.operators.merge import merge_by_record, upsert
 from refinery.operators.ordered import runs, with_previous, with_row_number, with_running
@@ -217,3 +218,17 @@ def test_trimming_repeats_until_nothing_drops(spark, either_size):
     dropped = [("just beyond", 200), (None, 6000), (None, 360_000), (None, 2**31 - 1)]
     assert_same_rows(trimmed.where("NOT kept").select("key", "value"), dropped)
     assert trimmed.agg(F.sum("count")).first()[0] == len(rows)
+
+
+def test_screened_matching_joins_little_more_than_the_matches(spark, as_if_large, monkeypatch):
+    def counting(rows, *others):
+        joined.append(rows.count())
+        return matching(rows, *others)
+
+    joined = []
+    monkeypatch.setattr(bloom, "matching", counting)
+    rows = spark.range(5000).selectExpr("int(nullif(id, 0)) AS key")
+    entries = [(key, copy) for key in range(100, 5000, 100) for copy in "ab"]
+    table = spark.createDataFrame([*entries, (None, "a"), (-1, "a")], "key long, copy string")
+    assert_same_rows(bloom.screened_matching(rows, table, "key"), entries)
+    assert sum(joined) < 100
