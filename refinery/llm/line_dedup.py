@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from refinery.llm import arrays, simhash
 from refinery.llm.documents import beside, bound, one_row_per_id, unpacked
+from refinery.operators.bloom import screened_matching
 from refinery.operators.components import connected_components
 from refinery.operators.lookup import lookup, matching, split_by_keys
 from refinery.session import task_rows
@@ -120,7 +121,7 @@ def _near_copies(
         return F.transform("wanted", lambda entry: entry.withField("text", texts[entry.line]))
 
     nodes = stage(
-        matching(docs.select("doc_id", "text"), wanted, "doc_id")
+        screened_matching(docs.select("doc_id", "text"), wanted, "doc_id")
         .select("doc_id", F.inline(bound(F.split("text", "\n"), with_texts)))
         .withColumn("node", F.monotonically_increasing_id())
     ).rows

@@ -24,6 +24,7 @@ from refinery.functions.fields import total
 from refinery.llm import arrays
 from refinery.llm.bucket_pointers import repeated_suffixes
 from refinery.llm.documents import beside, bound, merged_spans, one_row_per_id, unpacked
+from refinery.operators.bloom import screened_matching
 from refinery.operators.lookup import matching
 from refinery.sources.scratch import stage, stage_outcome
 
@@ -111,7 +112,7 @@ def _shared_segments(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
     def shared() -> DataFrame:
         segments = stage(pieces.mapInArrow(cut, _SEGMENTS)).rows
         anchors = segments.groupBy("anchor").agg(F.sum("uses").alias("n")).where(F.col("n") > 1)
-        segments = matching(segments, anchors.select("anchor"), "anchor")
+        segments = screened_matching(segments, anchors.select("anchor"), "anchor")
         return segments.withColumn("content", F.struct("anchor", "digest")).drop("anchor", "digest")
 
     return stage_outcome(pieces.sparkSession, shared).rows
@@ -178,7 +179,7 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
 
         return F.transform("wanted", with_own)
 
-    found = matching(pieces.select(key, "bytes"), wanted, "piece")
+    found = screened_matching(pieces.select(key, "bytes"), wanted, "piece")
     return found.select("piece.doc_id", F.inline(bound(F.col("bytes"), cut))).drop("length")
 
 
