@@ -11,14 +11,18 @@ import regex
 
 from refinery.llm import personal_names as names
 
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _HEX = "[0-9A-Fa-f]{1,4}"
+# How the access tokens of widely used services begin, and the HTTP scheme that carries any token.
+_ISSUER = "AKIA|ASIA|AIza|gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|[Bb]earer[ ]"
 # Where several patterns fit, the first holds. Each names the part that is replaced.
 _STRUCTURED = re.compile(
     rf"""(?<![^\W_])(?:
       (?i:token|secret|password|passwd|api[_-]?key)["']?[ ]?[:=][ ]?["']?
-        (?P<secret>(?=[A-Za-z_+/=-]*+\d)[A-Za-z0-9_+/=-]{{8,}})
+        (?P<secret>(?=[A-Za-z_+/=-]{{0,256}}+[0-9])[A-Za-z0-9_+/=-]{{8,}})
     | (?<![.%+_-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]+)*\.[^\W\d_]{{2,}})
+    | (?:{_ISSUER})
+        (?P<issued_secret>(?=[A-Za-z_.-]{{0,256}}+[0-9])(?a:[\w-]{{16,}}(?:\.[\w-]+)*))
     | (?P<iban>[A-Z]{{2}}\d\d(?:[ ]?[A-Z]{{4}})?(?:[ ]?\d{{4}}){{2,7}}(?:[ ]?\d{{1,3}})?)
     | (?<!\d\.)(?P<card>\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}|\d{{15,16}})
     | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
@@ -30,13 +34,13 @@ _STRUCTURED = re.compile(
     )(?![^\W_])""",
     re.VERBOSE,
 )
-_CLUE = re.compile("[0-9@]")
+_CLUE = re.compile(r"[\d@]")
 _CAPITALISED = regex.compile(r"\p{Lu}(?<!\w.)[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]+)*")
 # One or two names after a title or given name, each perhaps after an initial.
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}\p{L}+)*"
 _NAME_RUN = regex.compile(rf"(?: (?:\p{{Lu}}\. )?({_NAME})){{1,2}}")
 _ANY_OF_NAMES = r"(?<!\w)(?=\p{Lu})(?i:\L<names>)(?!\w)"
-# The kinds whose spaces and dashes are no part of the value.
+# The kinds whose spaces, dashes and script of digits are no part of the value.
 _GROUPED = ("card", "iban", "phone", "ssn")
 _ATTEMPTS_PER_SHAPE = 4
 
@@ -96,11 +100,12 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 
 def styled_like(original: str, kind: str, surrogate: str) -> str:
-    """A surrogate with the separators and capitals of the mention that it replaces."""
+    """A surrogate with the separators, capitals and numerals of the mention that it replaces."""
     if kind in ("secret", "ipv4"):
         return surrogate
     if kind in _GROUPED:
-        rest = iter(surrogate)
+        zero = next(ord(char) - int(char) for char in original if char.isdecimal())
+        rest = iter(surrogate.translate({ord(digit): zero + int(digit) for digit in digits}))
         return "".join([next(rest) if char.isalnum() else char for char in original] + list(rest))
     if original.isupper():
         return surrogate.upper()
@@ -115,9 +120,9 @@ def _structured(text: str) -> Iterator[Mention]:
         start, end = text.rfind("\n", 0, clue.start()) + 1, text.find("\n", clue.end())
         end = len(text) if end < 0 else end
         for match in _STRUCTURED.finditer(text, start, end):
-            kind, value = match.lastgroup.removeprefix("foreign_"), match[match.lastgroup]
+            kind, value = match.lastgroup.rpartition("_")[2], match[match.lastgroup]
             if kind in _GROUPED:
-                value = "".join(filter(str.isalnum, value))
+                value = "".join(str(unicodedata.decimal(c, c)) for c in value if c.isalnum())
             elif kind != "secret":
                 value = value.lower()
             yield Mention(*match.span(match.lastgroup), kind, value)

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import time
 
 import pytest
 
@@ -34,6 +35,10 @@ def shape(text: str) -> str:
         ("at 10.0.0.255. or 2001:DB8::1", [("ipv4", "10.0.0.255"), ("ipv6", "2001:db8::1")]),
         ("078-05-1120, DE89 3704 0044 0532", [("ssn", "078051120"), ("iban", "DE89370400440532")]),
         ('API_KEY = "aB3dE5gH7j"', [("secret", "aB3dE5gH7j")]),
+        (f"use ghp_{'a1B2' * 5}.", [("secret", "a1B2" * 5)]),
+        (f"Authorization: Bearer {'aB3d' * 4}.x9.Qq", [("secret", "aB3d" * 4 + ".x9.Qq")]),
+        ("اتصل ٦٨٢-٥٥٥-٥٤١٣", [("phone", "6825555413")]),
+        ("1 sk-learn-compatible-estimator, the bearer of 2 letters, ١٢.١٢.١٢.١٢", []),
         ("Dr. O'Neil came", [("surname", "o'neil")]),
         ("by Mary J. Roe", [("given_name", "mary"), ("surname", "roe")]),
         ("Version 1.2.3.4.5 of 2024-01-02 10:11:12, pi 3.1415926535897932, 300.1.1.1", []),
@@ -44,6 +49,13 @@ def test_detection(text, found):
     assert [mention[2:] for mention in find_mentions(text)] == found
 
 
+@pytest.mark.parametrize("lead", ["token=", "sk-"])
+def test_a_flood_of_leads_is_not_rescanned_from_each(lead):
+    started = time.process_time()
+    assert find_mentions(lead * 100_000 + " 1") == []
+    assert time.process_time() - started < 10
+
+
 def test_formats_and_check_digits_are_kept(spark):
     texts = ["Ab.9@Mail.example.com", "+1 (682) 555-5413", "4111-1111-1111-1111", "078-05-1120"]
     texts += ["DE89 3704 0044 0532 0130 00", 'token = "0cf1bbc67ab39b2d"']
@@ -77,6 +89,15 @@ def test_an_entity_has_one_surrogate_per_key(spark):
     assert rewritten(spark, texts[:1]) == [first] != rewritten(spark, texts[:1], b"another")
 
 
+def test_numbers_keep_their_numerals_and_tokens_their_issuer(spark):
+    texts = ["682-555-5413", "٦٨٢-٥٥٥-٥٤١٣", "६८२-५५५-५४१३", "ghp_" + "a1Z2" * 5]
+    *numbers, token = new = rewritten(spark, texts)
+    assert not set(new) & set(texts)
+    assert all(map(re.fullmatch, ["[0-9-]{12}", "[٠-٩-]{12}", "[०-९-]{12}"], numbers))
+    assert len({int(number.replace("-", "")) for number in numbers}) == 1
+    assert token.startswith("ghp_") and shape(token) == shape(texts[-1])
+
+
 def test_collisions_are_resolved_across_documents(spark):
     texts = [f"{a}@{b}.org" for a in range(10) for b in range(8)]
     assert len({propose(KEY, "email", text, 0) for text in texts} - set(texts)) < len(texts)
