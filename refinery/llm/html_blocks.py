@@ -38,6 +38,10 @@ _ARTICLE_WORDS = _names("article content entry main post story")
 _QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Ends any quote, tag or comment left open. The parser would else rescan the rest from each "<".
+_ENDING = """<!-- '" -->"""
 
 
 class Block(NamedTuple):
@@ -70,9 +74,10 @@ def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
     One <br> is white space and two in a row end a block. Unclosed and stray tags do no harm.
+    As in a browser, "<![" opens a comment, and a tag or comment that is cut off shows nothing.
     """
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! [") + _ENDING)
     parser.close()
     parser.end_block()
     return parser.blocks

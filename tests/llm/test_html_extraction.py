@@ -50,12 +50,25 @@ def extracted(spark, tree, pages):
         ("<p><b>a<br><p>b</div></span>c<LI>d", ["a", "b", "c", "d"]),
         ("a<i hidden>b</i><div style='display: none'><p>c</div><svg><g/>d</svg>e", ["a", "e"]),
         ("1 < 2 <a title='>'>x", ["1 < 2 x"]),
+        ("a<![foo[ b ]]><![ c><![CDATA[d]]><!--[if IE]>e<![endif]--><![if x]>f<![endif]>", ["af"]),
+        ("a &amp", ["a &"]),
     ],
 )
 def test_blocks_hold_the_visible_text(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
 
 
+def test_references_of_thousands_of_digits_are_decoded():
+    page = f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65; &#{'9' * 5000};"
+    assert [block.text for block in split_blocks(page)] == ["A \ufffd"]
+
+
+@pytest.mark.parametrize("times", [1, 50_001])
+@pytest.mark.parametrize("cut_off", ["<a ", "<a b='", '<a b="', "</a ", "<!-- >", "<![ ", "<? "])
+def test_markup_that_is_cut_off_shows_nothing(cut_off, times):
+    assert [block.text for block in split_blocks("<p>kept" + cut_off * times)] == ["kept"]
+
+
 def test_link_density_is_the_share_of_linked_characters():
     [block] = split_blocks("<p>abc <a href='/'>d</a></p>")
     assert (block.words, block.link_density) == (2, 0.25)
