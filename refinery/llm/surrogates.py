@@ -24,7 +24,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite `text` with surrogates, and add `n_replaced`, the number of mentions.
 
     Covers names, e-mail and IP addresses, phone, card, bank account and social security numbers,
-    and assigned secrets. A surrogate has its entity's type, script and format, and a name's gender.
+    and secrets with a digit that are assigned to a telling name or have a known issuer's prefix.
+    A surrogate has its entity's type, script and format, and a name's gender.
     Different entities get different ones, and none is a value of the corpus, except that listed
     given names are swapped among themselves. If a format has no free value, the surrogate grows.
 
