@@ -1,11 +1,11 @@
 """Keep one occurrence of each line in the corpus, counting near copies of a line as that line.
 
-A line's SimHash is cut into blocks. By the pigeonhole principle, fingerprints that differ in fewer
-bits than there are blocks agree in one of them, and those a little further apart often do. Lines
-that share a block form a bucket. Buckets are first screened by their fingerprints alone, so only
-the lines that have a close neighbour ever cross a shuffle as text.
+Lines whose SimHashes are close, directly or through others, form a bucket, so every link lies
+within one. Buckets are found from the fingerprints alone (see `hamming`), and only the lines that
+have a close neighbour ever cross a shuffle as text.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,28 +16,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from refinery.llm import arrays, simhash
+from refinery.llm import arrays, hamming, simhash
 from refinery.llm.documents import beside, bound, one_row_per_id, unpacked
 from refinery.operators.bloom import screened_matching
 from refinery.operators.components import connected_components
-from refinery.operators.lookup import lookup, matching, split_by_keys
+from refinery.operators.lookup import lookup, matching
 from refinery.session import task_rows
 from refinery.sources.scratch import stage, stage_outcome
 
-_SAMPLES_PER_TILE = 20
+# A fingerprint is so small that a task holds this many in place of one usual row.
+_PRINTS_PER_ROW = 25
 _LINKED_AT_ONCE = 4000
 
 
 class LineSimilarity(NamedTuple):
-    """Two lines are linked if they share a block and pass both other tests.
+    """Two lines are linked if they pass the tests of both `max_bits_apart` and `percent`.
 
-    blocks: how many the 128 bits are cut into, 3 to 8. More find more near copies, in fuller
-        buckets: five suit up to some billions of distinct lines, and four a few hundred billion.
+    blocks: the least number of blocks that the search cuts the 128 bits into. More give fewer
+        keys per line but fuller buckets, which changes no result.
     max_bits_apart: the greatest Hamming distance of their fingerprints.
     percent: the least edit similarity of the normalised lines.
     """
 
-    blocks: int = 5
+    blocks: int = 3
     max_bits_apart: int = 24
     percent: int = 80
 
@@ -64,7 +65,7 @@ def dedup_lines(
             _fingerprinted(docs)
             .groupBy("digest", "high", "low", wordless)
             .agg(F.min(place).alias("first"))
-            .select("first.*", "high", "low")
+            .select("first.*", "high", "low", F.monotonically_increasing_id().alias("node"))
         ).rows
         near = _near_copies(firsts.where(F.col("high").isNotNull()), docs, rule, tile_lines)
         marked = firsts.select("doc_id", "line").unionByName(
@@ -108,70 +109,62 @@ def _fingerprinted(docs: DataFrame) -> DataFrame:
 def _near_copies(
     lines: DataFrame, docs: DataFrame, rule: LineSimilarity, tile_lines: int
 ) -> DataFrame:
-    """Of distinct lines (doc_id, line, high, low), those that are not the first of their group."""
+    """Of distinct lines (doc_id, line, high, low, node), those not the first of their group."""
+    buckets = connected_components(_close_links(lines, rule))
     wanted = (
-        _screened(lines, rule, tile_lines)
-        .groupBy("doc_id", "line", "high", "low")
-        .agg(F.collect_list("bucket").alias("buckets"))
+        matching(lines, buckets.withColumnRenamed("component", "bucket"), "node")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("line", "high", "low", "buckets")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line", "high", "low", "node", "bucket")).alias("wanted"))
     )
 
     def with_texts(texts: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("text", texts[entry.line]))
 
-    nodes = stage(
-        screened_matching(docs.select("doc_id", "text"), wanted, "doc_id")
-        .select("doc_id", F.inline(bound(F.split("text", "\n"), with_texts)))
-        .withColumn("node", F.monotonically_increasing_id())
+    members = stage(
+        screened_matching(docs.select("doc_id", "text"), wanted, "doc_id").select(
+            "doc_id", F.inline(bound(F.split("text", "\n"), with_texts))
+        )
     ).rows
-    members = nodes.select("node", "high", "low", "text", F.explode("buckets").alias("bucket"))
-    places = nodes.select("node", F.struct("doc_id", "line").alias("place"))
+    places = members.select("node", F.struct("doc_id", "line").alias("place"))
     grouped = matching(places, _components(members, rule, tile_lines), "node")
     firsts = grouped.groupBy("component").agg(F.min("place").alias("place"))
     return grouped.join(firsts, "place", "left_anti").select("place.*")
 
 
-def _buckets(blocks: int) -> Column:
-    """Each block of the fingerprint with its number. A block takes bits from both halves."""
-    keys = []
-    for block in range(blocks):
-        first, last = (simhash.BITS * edge // blocks for edge in (block, block + 1))
-        key = F.lit(block).cast("long")
-        for half, odd in (("high", 0), ("low", 1)):
-            start, width = (first + odd) // 2, (last + odd) // 2 - (first + odd) // 2
-            bits = F.shiftrightunsigned(half, start).bitwiseAND((1 << width) - 1)
-            key = F.shiftleft(key, 24).bitwiseOR(bits)
-        keys.append(key)
-    return F.explode(F.array(keys)).alias("bucket")
-
-
-def _screened(lines: DataFrame, rule: LineSimilarity, tile_lines: int) -> DataFrame:
-    """Each line with the buckets in which it has a close neighbour.
+def _close_links(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """Edges (a, b) that connect all lines whose fingerprints are close.
 
-    A sample finds the crowded buckets, whose lines pass unseen. It only steers the balance.
+    A line has about a thousand keys, so tasks make them and only fingerprints are shuffled. Lines
+    are dealt evenly into shards, however alike they are, and every two shards meet in a task.
+    While that leaves cores idle, several tasks share the masks of such a meeting.
     """
-
-    def screen(bundle: pa.Table) -> pa.Table:
-        order = np.argsort(bundle["bucket"].to_numpy())
-        buckets, prints = bundle["bucket"].to_numpy()[order], _prints(bundle)[:, order]
-        close, left, gap = np.zeros(len(order), bool), np.arange(len(order)), 0
-        while len(left):
-            gap += 1
-            left = left[left + gap < len(order)]
-            left = left[buckets[left] == buckets[left + gap]]
-            apart = simhash.bits_apart(prints[:, left], prints[:, left + gap])
-            hits = left[apart <= rule.max_bits_apart]
-            close[hits] = close[hits + gap] = True
-        return bundle.take(order[close])
-
-    sample = lines.where(F.pmod(F.xxhash64("doc_id", "line"), tile_lines) < _SAMPLES_PER_TILE)
-    sampled = sample.select(_buckets(rule.blocks)).groupBy("bucket").count()
-    hot = sampled.where(F.col("count") > min(_SAMPLES_PER_TILE, tile_lines)).select("bucket")
-    crowded, usual = split_by_keys(lines.select("*", _buckets(rule.blocks)), hot, "bucket")
-    n_bundles = lines.count() * rule.blocks // task_rows(lines.sparkSession) + 1
-    usual = usual.withColumn("bundle", F.pmod(F.xxhash64("bucket"), F.lit(n_bundles)))
-    return usual.groupBy("bundle").applyInArrow(screen, usual.schema).drop("bundle").union(crowded)
+    spark, n_lines = lines.sparkSession, lines.count()
+    masks = hamming.covering_masks(rule.max_bits_apart, rule.blocks)
+    n_shards = max(2, math.ceil(2 * n_lines / (_PRINTS_PER_ROW * task_rows(spark))))
+    n_meetings = math.comb(n_shards, 2)
+    cores = min(spark.sparkContext.defaultParallelism, n_lines // _LINKED_AT_ONCE + 1)
+    n_shares = min(math.ceil(cores / n_meetings), len(masks))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            own_masks = masks[rows["task"][0].as_py() % n_shares :: n_shares]
+            roots = hamming.close_groups(_prints(rows), own_masks, rule.max_bits_apart)
+            nodes, joined = rows["node"].to_numpy(), roots != np.arange(len(roots))
+            yield pa.record_batch([nodes[joined], nodes[roots[joined]]], ["a", "b"])
+
+    own, other = F.pmod(F.xxhash64("doc_id", "line"), F.lit(n_shards)), F.col("other")
+    later = F.greatest(own, other)
+    meeting = F.shiftright(later * (later - 1), 1) + F.least(own, other)
+    task = (meeting * n_shares + F.col("share")).cast("int")
+    return stage(
+        lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+        .where(own != other)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        .select("node", "high", "low", task.alias("task"))
+        .repartitionById(n_meetings * n_shares, F.col("task"))
+        .mapInArrow(link, "a long, b long")
+    ).rows
 
 
 def _components(members: DataFrame, rule: LineSimilarity, tile_lines: int) -> DataFrame:

@@ -5,19 +5,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from refinery.llm import arrays, simhash
+from refinery.llm import arrays, hamming, simhash
 from refinery.llm.line_dedup import LineSimilarity, dedup_lines
+from refinery.session import TASK_ROWS, settings
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, tuples
 
 
-def blocks(high: int, low: int, count: int) -> set[tuple]:
-    """Blocks are runs of the bits of both halves taken in turn."""
-    bits = [half >> place & 1 for place in range(64) for half in (low, high)]
-    return {(n, *bits[128 * n // count : 128 * (n + 1) // count]) for n in range(count)}
-
-
 def deduplicated(texts: list[str | None], rule: LineSimilarity) -> list[tuple]:
     def key(line: str) -> str:
         return simhash.normalised(line.encode()).decode()
@@ -29,11 +24,10 @@ def deduplicated(texts: list[str | None], rule: LineSimilarity) -> list[tuple]:
     lines = {place: line for line, place in first.items() if line}
     halves = simhash.fingerprints([line.encode() for line in lines.values()]).T.tolist()
     prints = dict(zip(lines, halves))
-    cut = {place: blocks(*halves, rule.blocks) for place, halves in prints.items()}
 
     def linked(a: tuple, b: tuple) -> bool:
         apart = sum((x ^ y).bit_count() for x, y in zip(prints[a], prints[b]))
-        if not cut[a] & cut[b] or apart > rule.max_bits_apart:
+        if apart > rule.max_bits_apart:
             return False
         longer = max(len(lines[a]), len(lines[b]))
         return 100 * (longer - simhash.edit_distance(lines[a], lines[b])) >= rule.percent * longer
@@ -75,6 +69,35 @@ def test_most_small_edits_are_found_and_no_other_line_goes(spark):
     assert removed[0] == 0 and removed[1] > 140
 
 
+@pytest.mark.parametrize("size, task_rows", [(10, 100_000), (20, 100_000), (40, 8)])
+def test_short_near_copies_go_unless_their_fingerprints_are_too_far(spark, size, task_rows):
+    lines = [prose(size, n) for n in range(200)]
+    copies = [edited(line, 1, n) for n, line in enumerate(lines)]
+    texts = ["\n".join(lines), "\n".join(copies)]
+    with settings(spark, {TASK_ROWS: task_rows}):
+        result = sorted(tuples(dedup_lines(documents(spark, texts))))
+    assert result == deduplicated(texts, LineSimilarity())
+    pairs = zip(*(simhash.normalised(text.encode()).decode().split("\n") for text in texts))
+    similar = sum(5 * simhash.edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs)
+    assert result[1][2] >= (0.85 if size == 10 else 0.99) * similar
+
+
+@pytest.mark.parametrize("radius, blocks", [(24, 3), (24, 5), (24, 8), (0, 3), (40, 3)])
+def test_some_mask_hides_any_difference_within_the_radius(radius, blocks):
+    bits = np.random.default_rng(0).random((2000, simhash.BITS)).argsort(axis=1) < radius
+    differences = np.packbits(bits, axis=1).view(np.uint64)
+    seen = differences[:, None] & hamming.covering_masks(radius, blocks)
+    assert (seen == 0).all(axis=2).any(axis=1).all()
+
+
+def test_close_groups_in_a_flood_equal_those_of_all_pairs():
+    bits = np.random.default_rng(0).random((600, simhash.BITS)) < np.linspace(0.3, 0, 600)[:, None]
+    prints = np.packbits(bits, axis=1).view(np.uint64).T
+    close = simhash.bits_apart(prints[:, :, None], prints) <= 24
+    groups = hamming.close_groups(prints, hamming.covering_masks(24, 3), 24)
+    assert dict(enumerate(groups)) == plain.least_reachable([*range(600)], lambda a, b: close[a, b])
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     long = prose(100_000, 0)
     turned = " ".join(reversed(long.split()))
