@@ -1,18 +1,16 @@
 """Normalised lines, their 128-bit SimHashes (Charikar, 2002) and their edit similarity."""
 
-import math
 import unicodedata
-from itertools import accumulate, pairwise
 
 import numpy as np
 
 from refinery.llm import arrays
 
 BITS = 128
-EXACT_CHARS = 20_000
 _SPACE, _BREAK = ord(" "), ord("\n")
 _FEATURE_BITS = np.uint64(36)
 _ANCHOR_CHARS = 12
+_STRIP_CHARS = 32
 
 
 def normalised(text: bytes) -> bytes:
@@ -60,38 +58,53 @@ def bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def edit_similar(a: str, b: str, percent: int) -> bool:
-    """Whether one minus the Levenshtein distance over the greater length reaches `percent`.
-
-    The exact distance takes quadratic time. So lines beyond `EXACT_CHARS` that no shared pieces
-    align are compared part by part, which can overstate their distance but never understate it.
-    """
-    longer = max(len(a), len(b))
-    allowed, n_parts = longer * (100 - percent) // 100, math.ceil(longer / EXACT_CHARS)
-
-    def parts(line: str) -> list[str]:
-        bounds = [len(line) * n // n_parts for n in range(n_parts + 1)]
-        return [line[start:end] for start, end in pairwise(bounds)]
-
+    """Whether one minus the Levenshtein distance over the greater length reaches `percent`."""
+    allowed = max(len(a), len(b)) * (100 - percent) // 100
     if abs(len(a) - len(b)) > allowed:
         return False
-    if _edits_at_most(a, b) <= allowed:
-        return True
-    return all(edits <= allowed for edits in accumulate(map(edit_distance, parts(a), parts(b))))
+    return _edits_at_most(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed
+
 
+def edit_distance(a: str, b: str, limit: int | None = None) -> int:
+    """The Levenshtein distance by Myers' bit vectors (1999), or `limit` + 1 if it is greater.
 
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance by Myers' bit vectors (1999), one integer per column."""
+    Columns are taken in strips, each with only the rows that `limit` edits can pass through
+    (Ukkonen, 1985). Distances never fall along the diagonal that ends in the last cell, so the
+    work stops as soon as it exceeds the limit.
+    """
+    if len(a) < len(b):
+        a, b = b, a
+    limit = len(a) if limit is None else limit
+    distance = surplus = len(a) - len(b)
+    reach, strip = (limit - surplus) // 2, max(_STRIP_CHARS, limit // 8)
     places: dict[str, int] = {}
-    for place, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << place
-    full = (1 << len(a)) - 1
-    rises, falls = full, 0
-    for char in b:
-        equal = places.get(char, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (down | ~(level | up)) & full, up & level & full
-    return len(b) + rises.bit_count() - falls.bit_count()
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(b), strip):
+        if distance > limit:
+            break
+        end, dropped = min(start + strip, len(b)), max(0, start - reach) - top
+        at_top += _climb(rises, falls, dropped) + end - start
+        top, rises, falls = top + dropped, rises >> dropped, falls >> dropped
+        places = {char: bits >> dropped for char, bits in places.items() if bits}
+        added = a[bottom : end + surplus + reach]
+        for place, char in enumerate(added, bottom - top):
+            places[char] = places.get(char, 0) | 1 << place
+        rises |= ((1 << len(added)) - 1) << (bottom - top)
+        bottom += len(added)
+        full = (1 << (bottom - top)) - 1
+        for char in b[start:end]:
+            equal = places.get(char, 0)
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            up, down = (falls | full ^ (level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (down | full ^ (level | up)) & full, up & level & full
+        distance = at_top + _climb(rises, falls, end + surplus - top)
+    return min(distance, limit + 1)
+
+
+def _climb(rises: int, falls: int, n_rows: int) -> int:
+    """How much the distance grows down the first rows of a column."""
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
 
 
 def _edits_at_most(a: str, b: str) -> int:

@@ -134,3 +134,20 @@ def test_edit_similarity_is_exact(a, insert, place, percent):
     distance, longer = plain.levenshtein(a, b), max(len(a), len(b))
     assert simhash.edit_distance(a, b) == distance
     assert simhash.edit_similar(a, b, percent) == (100 * (longer - distance) >= percent * longer)
+
+
+@pytest.mark.parametrize("shift", [0, 1, 9, 33, 70])
+@pytest.mark.parametrize("length", [0, 100, 150])
+def test_limited_distance_is_exact_up_to_every_limit(shift, length):
+    a, b = prose(80, 0)[:150], edited(prose(80, 0), 3, 0)[shift : shift + length]
+    distance = plain.levenshtein(a, b)
+    for limit in range(152):
+        assert simhash.edit_distance(a, b, limit) == min(distance, limit + 1)
+        assert simhash.edit_distance(b, a, limit) == min(distance, limit + 1)
+
+
+def test_a_long_line_is_similar_to_its_shifted_copy():
+    text = prose(30_000, 0)
+    line, shifted = text[:100_000], text[8_000:108_000]
+    assert simhash.edit_similar(line, shifted, 80) and simhash.edit_similar(shifted, line, 80)
+    assert not simhash.edit_similar(line, shifted, 85)
