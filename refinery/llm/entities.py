@@ -13,16 +13,22 @@ from refinery.llm import personal_names as names
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _HEX = "[0-9A-Fa-f]{1,4}"
-# How the access tokens of widely used services begin, and the HTTP scheme that carries any token.
-_ISSUER = "AKIA|ASIA|AIza|gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|[Bb]earer[ ]"
+# How the access tokens of widely used services begin, and the HTTP header that carries any token.
+_SURE_ISSUER = (
+    "AKIA|ASIA(?=[A-Z]{16}(?![A-Za-z]))|AIza|gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_"
+    "|sk-(?=proj-|[A-Za-z]{32})|(?i:authorization[\"']?:[ ]?[\"']?bearer[ ])"
+)
+# Ordinary words also begin like this, so what follows must hold a digit.
+_LIKELY_ISSUER = "ASIA|sk-|[Bb]earer[ ]"
 # Where several patterns fit, the first holds. Each names the part that is replaced.
 _STRUCTURED = re.compile(
     rf"""(?<![^\W_])(?:
-      (?i:token|secret|password|passwd|api[_-]?key)["']?[ ]?[:=][ ]?["']?
-        (?P<secret>(?=[A-Za-z_+/=-]{{0,256}}+[0-9])[A-Za-z0-9_+/=-]{{8,}})
+      (?i:token|secret|password|passwd|api[_-]?key)["']?[ ]?[:=][ ]?
+        (?:["'](?=[^\s"']*+["'])|["']?(?=[A-Za-z_+/=-]{{0,256}}+[0-9]))
+        (?P<secret>[A-Za-z0-9_+/=-]{{8,}})
     | (?<![.%+_-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]+)*\.[^\W\d_]{{2,}})
-    | (?:{_ISSUER})
-        (?P<issued_secret>(?=[A-Za-z_.-]{{0,256}}+[0-9])(?a:[\w-]{{16,}}(?:\.[\w-]+)*))
+    | (?:{_SURE_ISSUER}|(?:{_LIKELY_ISSUER})(?=[A-Za-z_.-]{{0,256}}+[0-9]))
+        (?P<issued_secret>(?a:[\w-]{{16,}}(?:\.[\w-]+)*))
     | (?P<iban>[A-Z]{{2}}\d\d(?:[ ]?[A-Z]{{4}})?(?:[ ]?\d{{4}}){{2,7}}(?:[ ]?\d{{1,3}})?)
     | (?<!\d\.)(?P<card>\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}|\d{{15,16}})
     | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
@@ -34,7 +40,8 @@ _STRUCTURED = re.compile(
     )(?![^\W_])""",
     re.VERBOSE,
 )
-_CLUE = re.compile(r"[\d@]")
+# Every match holds one of these. A secret's name ends in : or =, and most prefixes in _ or -.
+_CLUE = re.compile(r"[\d@:=_A-](?:(?<!A)|KIA|SIA|Iza)")
 _CAPITALISED = regex.compile(r"\p{Lu}(?<!\w.)[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]+)*")
 # One or two names after a title or given name, each perhaps after an initial.
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}\p{L}+)*"
@@ -114,7 +121,7 @@ def styled_like(original: str, kind: str, surrogate: str) -> str:
 
 
 def _structured(text: str) -> Iterator[Mention]:
-    """Only the lines with a digit or an at sign are searched."""
+    """Lines without a clue are skipped, as no pattern can match in them."""
     end = 0
     while clue := _CLUE.search(text, end):
         start, end = text.rfind("\n", 0, clue.start()) + 1, text.find("\n", clue.end())

@@ -49,6 +49,31 @@ def test_detection(text, found):
     assert [mention[2:] for mention in find_mentions(text)] == found
 
 
+# These credentials are made up for the test.
+@pytest.mark.parametrize(
+    "form, secret",
+    [
+        ('password = "{}"', "CorrectHorseBattery"),
+        ("'API_KEY': '{}',", "onlysmallletters"),
+        ("id AKIA{}", "ABCD" * 4),
+        ("id ASIA{}", "ABCD" * 4),
+        ("use ghp_{}.", "wXyZ" * 9),
+        ("use sk-{}", "wXyZ" * 12),
+        ("Authorization: Bearer {}", "wXyZ" * 5),
+    ],
+)
+def test_a_clearly_marked_secret_needs_no_digit(form, secret):
+    found = find_mentions(f"before\n{form.format(secret)}\nafter")
+    assert [mention[2:] for mention in found] == [("secret", secret)]
+    surrogate = propose(KEY, "secret", secret, 0)
+    assert surrogate != secret and shape(surrogate) == shape(secret)
+
+
+def test_words_after_a_doubtful_lead_are_no_secrets():
+    text = 'ASIA-PACIFIC-COOPERATION, bearer responsibilities, a secret: "everything is fine"'
+    assert find_mentions(text) == []
+
+
 @pytest.mark.parametrize("lead", ["token=", "sk-"])
 def test_a_flood_of_leads_is_not_rescanned_from_each(lead):
     started = time.process_time()
