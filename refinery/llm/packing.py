@@ -4,6 +4,7 @@ The rule (Csirik, Johnson, Kenyon, Orlin, Shor and Weber, 2006) is online: a pie
 soon as it is tokenized. Each task packs its own documents, so nothing is shuffled.
 """
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,27 +25,29 @@ _PIECES_DDL = ", ".join(f"{name} long" for name in _PIECES.names[:-1]) + ", ids
 
 
 class Levels:
-    """The partly filled windows of one task, counted by how full they are."""
+    """The partly filled windows of one task, counted by how full they are.
 
-    def __init__(self, capacity: int, max_open: int = 1 << 20):
+    All of them stay open, at eight bytes each, and a document adds at most one. For an endless
+    input, `max_open` bounds their total: a new window beyond it is closed as it is.
+    """
+
+    def __init__(self, capacity: int, max_open: int | None = None):
         self.capacity = capacity
         self.counts = np.zeros(capacity + 1, np.int32)
-        self._windows: dict[int, list[int]] = defaultdict(list)
-        self._most_per_level = max(1, max_open // capacity)
+        self._windows: dict[int, array] = defaultdict(lambda: array("q"))
+        self._max_open = max_open
         self._opened = 0
 
     def place(self, size: int) -> tuple[int, int]:
-        """Put a piece in a window, and return that window's number and the offset in it.
-
-        A window that reaches an overfull level is closed as it is, which bounds the memory.
-        """
+        """Put a piece in a window, and return that window's number and the offset in it."""
         level = self.best_level(size)
         if level:
             window = self._windows[level].pop()
             self.counts[level] -= 1
         else:
             window, self._opened = self._opened, self._opened + 1
-        if level + size < self.capacity and self.counts[level + size] < self._most_per_level:
+        has_room = self._max_open is None or self.counts.sum() < self._max_open
+        if level + size < self.capacity and has_room:
             self._windows[level + size].append(window)
             self.counts[level + size] += 1
         return window, level
