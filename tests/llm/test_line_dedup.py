@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from refinery.llm import arrays, hamming, simhash
+from refinery.llm import arrays, hamming, line_dedup, simhash
 from refinery.llm.line_dedup import LineSimilarity, dedup_lines
 from refinery.session import TASK_ROWS, settings
 from tests.llm import plain
@@ -98,6 +98,30 @@ def test_close_groups_in_a_flood_equal_those_of_all_pairs():
     assert dict(enumerate(groups)) == plain.least_reachable([*range(600)], lambda a, b: close[a, b])
 
 
+@pytest.mark.parametrize("length, most_seats", [("pow(1.01, id + 300)", 3), ("id % 2 + 4", 19)])
+def test_lines_meet_all_of_like_length_in_few_and_even_meetings(spark, length, most_seats):
+    lines = spark.range(400).selectExpr("id AS doc_id", "0 AS line", f"int({length}) AS length")
+    seated, n_meetings = line_dedup._meetings(lines, 20, 80)
+    docs, meetings, sizes = np.array(tuples(seated.select("doc_id", "meeting", "length"))).T
+    attends, lengths = np.zeros((400, n_meetings), bool), np.zeros(400)
+    attends[docs, meetings], lengths[docs] = True, sizes
+    alike = 5 * np.minimum.outer(lengths, lengths) >= 4 * np.maximum.outer(lengths, lengths)
+    assert (attends @ attends.T)[alike].all()
+    assert len(docs) <= 400 * most_seats and attends.sum(axis=0).max() <= 42
+
+
+@pytest.mark.parametrize("task_rows", [100_000, 1])
+def test_copies_of_just_four_fifths_the_length_are_found(spark, task_rows):
+    def line(n: int, repeats: int) -> str:
+        word = chr(0x4E00 + n)
+        return " ".join([word * 2, *[word] * (repeats - 1)])
+
+    texts = ["\n".join(line(n, part * n) for n in range(1, 81)) for part in (5, 4, 3)]
+    with settings(spark, {TASK_ROWS: task_rows}):
+        result = dedup_lines(documents(spark, texts))
+    assert_same_rows(result, [(0, texts[0], 0), (1, "", 80), (2, texts[2], 0)])
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     long = prose(100_000, 0)
     turned = " ".join(reversed(long.split()))
