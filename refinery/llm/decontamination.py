@@ -18,8 +18,9 @@ from refinery.sources.scratch import Stored, stage, stage_outcome
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# A term is a run of ASCII letters, digits and characters beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A term is a run of ASCII letters, digits and characters beyond ASCII. Java looks up listed
+# characters in one table, while it would try ranges one after another.
+_SEPARATORS = "[" + "".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum()) + "]+"
 
 
 def find_contamination(
@@ -172,10 +173,14 @@ def _intersect(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TERM), 0)
+    """Splitting between the words is several times faster than extracting each of them."""
+    return F.array_remove(F.split(F.coalesce("text", F.lit("")), _SEPARATORS), "")
 
 
 def _folded(word: Column) -> Column:
     """A to Z in lower case. `lower` is much the faster, but would change other letters too."""
-    translated = F.translate(word, ascii_uppercase, ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+    return (
+        F.when(F.octet_length(word) == F.length(word), F.lower(word))
+        .when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase))
+        .otherwise(word)
+    )

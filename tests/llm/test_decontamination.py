@@ -40,6 +40,15 @@ def test_index_is_built_without_python_or_a_shuffle(spark, capsys):
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_terms_are_split_off_at_every_separator_and_not_extracted(spark, capsys):
+    texts = [f"{char}Ab{char}{char}ÉZ{char}éÉ{char}" for char in map(chr, range(300))] + ODD_TEXTS
+    index = postings(documents(spark, texts).repartition(2))
+    assert "regexp_extract_all" not in plan_of(index, capsys)
+    terms = [list(enumerate(map(bytes.decode, plain.terms(text)))) for text in texts]
+    expected = [(doc, *term) for doc, own in enumerate(terms) for term in own or [(None, None)]]
+    assert_same_rows(index, expected)
+
+
 @pytest.mark.parametrize("texts, items", [([], [(1, "a")]), (["a"], [])])
 def test_empty_tables(spark, texts, items):
     report = find_contamination(documents(spark, texts), benchmark(spark, items))
